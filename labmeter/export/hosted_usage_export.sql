@@ -1,0 +1,3 @@
+-- The files of the hosted export hold exactly the rows that are due.
+-- uses: multi_tenant_export
+SELECT * FROM multi_tenant_export

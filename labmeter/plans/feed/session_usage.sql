@@ -1,0 +1,3 @@
+-- The sessions in the feed.
+-- uses: usage_export
+SELECT * FROM usage_export WHERE usage_type <> 'Unused'
