@@ -34,9 +34,10 @@ class Period:
         """The ``days`` days that lead up to ``end``."""
         return cls(end - timedelta(days=days), end)
 
-    @property
-    def days(self) -> int:
-        return (self.end - self.start).days
+    @classmethod
+    def after(cls, start: date, days: int) -> Period:
+        """The ``days`` days that begin with ``start``."""
+        return cls(start, start + timedelta(days=days))
 
 
 @dataclass(frozen=True)
@@ -82,5 +83,10 @@ class Settings:
     def logged_period(self) -> Period:
         return Period(self.logs_start, self.run_date)
 
+    @property
+    def latest_month(self) -> Period:
+        """The month of the last complete day, which models hold out to judge their predictions."""
+        return Period((self.run_date - timedelta(days=1)).replace(day=1), self.run_date)
+
 
 DEFAULTS = Settings()
