@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import micros
 from labmeter.functions.csv import record_bytes
-from labmeter.functions.numbers import HOUR, ceil_div, default_zero, div
-from labmeter.operators.joins import join_summary
+from labmeter.functions.numbers import ceil_div, default_zero, div
 from labmeter.operators.running import running, up_to
-from labmeter.session import shuffle_partitions
+from labmeter.operators.slicing import Slicing
 from labmeter.settings import ASSUMED_ROW_BYTES, CHUNK_BUDGET_BYTES, MAX_CHUNK_BYTES
 from labmeter.storage.scratch import materialize
 
+_PLACEMENT = ["chunk", "_copies", "_offset"]
+_POSITIONS = 2**62
+
 
 class RecordTooLarge(ValueError):
     """A single record does not fit into a chunk."""
@@ -39,25 +41,33 @@ class ByteCap:
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
         """The distinct ``rows`` of each ``series`` and ``chunk``, with their ``_copies`` and ``_offset``."""
         records = materialize(_distinct_records(rows).withColumn("_bytes", record_bytes(record)))
-        size = F.col("_bytes")
-        if too_large := records.where(size > self.max_bytes).select(size).first():
-            raise RecordTooLarge(f"a record of {too_large[0]} bytes exceeds the cap of {self.max_bytes}")
-
-        # The stretch leaves room for the last record to run over its end. Records of more than half
-        # the cap would shrink it too far, so they come first and take up one whole stretch each.
-        is_large = size * 2 > self.max_bytes
-        fits = F.sum(size * F.col("_copies")) <= self.max_bytes
-        overrun = F.when(fits, 0).otherwise(default_zero(F.max(F.when(~is_large, size - 1))))
-        stretches = records.groupBy("series").agg(fits.alias("_fits"), (self.max_bytes - overrun).alias("_stretch"))
-        alone, scattered = is_large & ~F.col("_fits"), F.shiftrightunsigned("_hash", 2)
-        weighed = join_summary(records, stretches, ["series"]).withColumns(
+        series = materialize(self._measure_series(records))
+        if oversized := series.where(F.col("_longest") > self.max_bytes).first():
+            raise RecordTooLarge(f"a record of {oversized['_longest']} bytes exceeds {self.max_bytes}")
+
+        # Large records come first and take up one whole stretch each.
+        alone, scattered = self._is_large() & F.col("_is_split"), F.pmod("_hash", F.lit(_POSITIONS))
+        weighed = records.join(series, "series").withColumns(
             {
-                "_position": F.when(alone, -scattered - 1).otherwise(scattered),
-                "_weight": F.when(alone, F.col("_stretch")).otherwise(size),
+                "_position": F.when(alone, scattered - _POSITIONS).otherwise(scattered),
+                "_weight": F.when(alone, F.col("_stretch")).otherwise(F.col("_bytes")),
             }
         )
-        slices = 8 * shuffle_partitions(rows.sparkSession)
-        return _lay_out(weighed, 2**62 // slices).select(*rows.columns, "chunk", "_copies", "_offset")
+        slicing = Slicing.even(rows.sparkSession, "_is_split", -_POSITIONS, _POSITIONS)
+        return _lay_out(weighed, slicing).select(*rows.columns, *_PLACEMENT)
+
+    def _is_large(self) -> Column:
+        return F.col("_bytes") * 2 > self.max_bytes
+
+    def _measure_series(self, records: DataFrame) -> DataFrame:
+        """A stretch is the cap less the room that its last record, unless large, needs to run over."""
+        is_split = F.sum(F.col("_bytes") * F.col("_copies")) > self.max_bytes
+        overrun = F.when(is_split, F.max(F.when(~self._is_large(), F.col("_bytes") - 1)))
+        return records.groupBy("series").agg(
+            is_split.alias("_is_split"),
+            (self.max_bytes - default_zero(overrun)).alias("_stretch"),
+            F.max("_bytes").alias("_longest"),
+        )
 
 
 @dataclass(frozen=True)
@@ -89,7 +99,8 @@ class RowBudget:
                 "_stretch": F.lit(self.rows_per_chunk),
             }
         )
-        return _lay_out(weighed, HOUR).select(*rows.columns, "chunk", "_copies", "_offset")
+        slicing = Slicing.measure(weighed, ["series"], "_position")
+        return _lay_out(weighed, slicing).select(*rows.columns, *_PLACEMENT)
 
 
 Packing = ByteCap | RowBudget
@@ -104,11 +115,11 @@ def _distinct_records(rows: DataFrame) -> DataFrame:
     )
 
 
-def _lay_out(records: DataFrame, slice_width: int) -> DataFrame:
+def _lay_out(records: DataFrame, slicing: Slicing) -> DataFrame:
     """Number the chunks from 1. Copies that reach over several chunks become one row in each."""
     copies, weight, stretch, offset = map(F.col, ("_copies", "_weight", "_stretch", "_offset"))
     ends = {"_end": up_to(F.sum, copies * weight)}
-    placed = running(records, ["series"], "_position", ends, ties=["_hash", "_id"], slice_width=slice_width)
+    placed = running(records, ["series"], "_position", ends, slicing, ties=["_hash", "_id"])
     indexes = F.sequence(div(offset, stretch), div(F.col("_end") - weight, stretch))
 
     def copies_before(index: Column) -> Column:

@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike, as_column
-from labmeter.functions.numbers import MILLISECOND, SECOND, div, floor_to
+from labmeter.functions.numbers import DAY, HOUR, MILLISECOND, SECOND, div, floor_to
 from labmeter.settings import Period
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 _HALF_SECOND = "INTERVAL '0.5' SECOND"
+_WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+_FIRST_MONDAY = 4 * DAY
 
 
 def instant(moment: date | datetime) -> Column:
@@ -42,9 +44,13 @@ def from_millis(count: ColumnLike) -> Column:
     return from_micros(as_column(count) * MILLISECOND)
 
 
+def nearest_second(count: ColumnLike) -> Column:
+    """Microseconds rounded to a whole second, halves up, so 23:59:59.6 belongs to the next day."""
+    return floor_to(as_column(count) + SECOND // 2, SECOND)
+
+
 def round_to_second(time: ColumnLike) -> Column:
-    """The nearest second, halves up, so 23:59:59.6 belongs to the next day."""
-    return from_micros(floor_to(micros(time) + SECOND // 2, SECOND))
+    return from_micros(nearest_second(micros(time)))
 
 
 def day_of(time: ColumnLike) -> Column:
@@ -61,18 +67,19 @@ def days_between(start: ColumnLike, end: ColumnLike) -> Column:
     return F.when(as_column(start) < as_column(end), F.sequence(start, F.date_sub(end, 1)))
 
 
-def local_hour(time: ColumnLike, zone: ColumnLike) -> Column:
-    """The hour on the clock in ``zone``, from ``00`` to ``23``."""
-    return F.lpad(F.hour(_wall_clock(time, zone)).cast("string"), 2, "0")
+def local_hour(count: ColumnLike, zone: Column) -> Column:
+    """The hour on the clock in ``zone`` at a given microsecond, from ``00`` to ``23``."""
+    return F.lpad(div(F.pmod(_wall_clock(count, zone), F.lit(DAY)), HOUR).cast("string"), 2, "0")
 
 
-def local_weekday(time: ColumnLike, zone: ColumnLike) -> Column:
-    """The English name of the day in ``zone``."""
-    return F.date_format(day_of(_wall_clock(time, zone)), "EEEE")
+def local_weekday(count: ColumnLike, zone: Column) -> Column:
+    """The English name of the day in ``zone`` at a given microsecond."""
+    since_monday = F.pmod(_wall_clock(count, zone) - _FIRST_MONDAY, F.lit(7 * DAY))
+    return F.get(F.lit(_WEEKDAYS), div(since_monday, DAY).cast("int"))
 
 
-def _wall_clock(time: ColumnLike, zone: ColumnLike) -> Column:
-    return F.convert_timezone(F.lit("UTC"), as_column(zone), time)
+def _wall_clock(count: ColumnLike, zone: Column) -> Column:
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(count), zone))
 
 
 def half_open_window(time: ColumnLike, period: Period) -> Column:

@@ -41,7 +41,7 @@ def booking_outcomes(lab: Lab) -> DataFrame:
     log = lab.reservation_events
     first_rows = successful_changes(log).groupBy(RESERVATION).agg(micros(F.min("event_time")).alias("first_seen"))
     booked = bookings(log).drop("start_time", "end_time").join(first_rows, RESERVATION)
-    return with_attendance(booked, lab.device_events).withColumn("no_show", ~F.col("attended"))
+    return with_attendance(booked, lab).withColumn("no_show", ~F.col("attended"))
 
 
 def train_no_shows(outcomes: DataFrame, folder: str) -> None:

@@ -15,19 +15,20 @@ from labmeter.functions.columns import is_true
 from labmeter.functions.numbers import default_zero, floor_to
 from labmeter.operators.joins import join_summary
 from labmeter.operators.running import after, before, look_up, look_up_both_ends, running, up_to
+from labmeter.operators.slicing import Slicing
 
 
-def flatten(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def flatten(intervals: DataFrame, keys: Sequence[str], slicing: Slicing) -> DataFrame:
     """Disjoint intervals that cover the same instants. Neighbours may touch."""
     longest = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"))
     return (
-        running(longest, keys, "start", {"reach": before(F.max, "end")})
+        running(longest, keys, "start", {"reach": before(F.max, "end")}, slicing)
         .select(*keys, F.greatest("start", "reach").alias("start"), "end")
         .where(F.col("start") < F.col("end"))
     )
 
 
-def timeline(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def timeline(intervals: DataFrame, keys: Sequence[str], slicing: Slicing) -> DataFrame:
     """Cut time at every end point and count the intervals that cover each piece.
 
     ``opened`` and ``closed`` count the intervals that begin and end at the piece's ``start``, and
@@ -38,27 +39,31 @@ def timeline(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.col("side") == 0).alias("opened"), F.count_if(F.col("side") == 1).alias("closed")
     )
     depth = up_to(F.sum, F.col("opened") - F.col("closed"))
-    return running(changes, keys, "start", {"depth": depth, "end": after(F.min, "start")})
+    return running(changes, keys, "start", {"depth": depth, "end": after(F.min, "start")}, slicing)
 
 
-def with_covered_length(slots: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_covered_length(
+    slots: DataFrame, intervals: DataFrame, keys: Sequence[str], slicing: Slicing
+) -> DataFrame:
     """Add ``covered``: how much of each distinct slot lies under at least one interval."""
-    pieces = flatten(intervals, keys).withColumnRenamed("start", "at")
+    pieces = flatten(intervals, keys, slicing).withColumnRenamed("start", "at")
     aggregates = {"begun": before(F.sum, F.col("end") - F.col("at")), "reach": before(F.max, "end")}
     # All pieces that began before an instant, less the part of the last one that is still to come.
     covered_until = {
         side: default_zero(f"begun_at_{side}") - F.greatest(F.col(f"reach_at_{side}") - F.col(side), F.lit(0))
         for side in ("start", "end")
     }
-    return look_up_both_ends(slots, pieces, keys, aggregates).select(
+    return look_up_both_ends(slots, pieces, keys, aggregates, slicing).select(
         *slots.columns, (covered_until["end"] - covered_until["start"]).alias("covered")
     )
 
 
-def with_overlap_flag(slots: DataFrame, intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_overlap_flag(
+    slots: DataFrame, intervals: DataFrame, keys: Sequence[str], slicing: Slicing
+) -> DataFrame:
     """Add ``overlapped``: whether any interval shares an instant with the slot."""
-    starts = intervals.groupBy(*keys, F.col("start").alias("at")).agg(F.max("end").alias("end"))
-    found = look_up(slots.withColumn("at", F.col("end")), starts, keys, {"reach": before(F.max, "end")})
+    ends, starts = slots.withColumn("at", F.col("end")), intervals.withColumnRenamed("start", "at")
+    found = look_up(ends, starts, keys, {"reach": before(F.max, "end")}, slicing)
     return found.select(*slots.columns, is_true(F.col("reach") > F.col("start")).alias("overlapped"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from labmeter.functions.columns import ColumnLike
 from labmeter.session import shuffle_partitions
 
+_HEATS_MERGED = 16
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the highest ``version`` of each key. Null is a key like any other.
@@ -26,17 +29,21 @@ def top_rows(
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``position``.
 
-    The rows of a key first compete in as many heats as the session has shuffle partitions. Only the
-    winners of the heats meet in one task. If ``copies`` names a column, each row takes up that many
-    positions.
+    The rows of a key first compete in as many heats as the session has shuffle partitions. The winners
+    go on to fewer and fewer heats, so no task ranks more than a fixed multiple of ``limit`` after the
+    first. If ``copies`` names a column, each row takes up that many positions.
     """
-    heat = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-    winners = rows.withColumn("_heat", heat)
-    for group in ([*keys, "_heat"], keys):
-        in_order = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        if copies:
-            position = F.sum(copies).over(in_order) - F.col(copies) + 1
-        else:
-            position = F.row_number().over(in_order)
-        winners = winners.withColumn("position", position).where(F.col("position") <= limit)
-    return winners.drop("_heat")
+    lot = F.xxhash64(*rows.columns)
+    heats = shuffle_partitions(rows.sparkSession)
+    while heats > 1:
+        rows = _first_rows(rows, [*keys, F.pmod(lot, F.lit(heats))], order, limit, copies)
+        heats = math.ceil(heats / _HEATS_MERGED)
+    return _first_rows(rows, keys, order, limit, copies)
+
+
+def _first_rows(
+    rows: DataFrame, keys: Sequence[ColumnLike], order: Sequence[ColumnLike], limit: int, copies: str | None
+) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    position = F.sum(copies).over(in_order) - F.col(copies) + 1 if copies else F.row_number().over(in_order)
+    return rows.withColumn("position", position).where(F.col("position") <= limit)

@@ -1,23 +1,21 @@
 """Running aggregates, and the range and as-of lookups built on them, without a task per key.
 
 A window partitioned by device would send every row of the busiest device to one task. Here the rows of
-a key are cut into slices along their position, usually an hour of time. Each slice is summarised, a
-window over the summaries finds what every slice inherits from the others, and that inheritance joins
-the slice as one extra row. No task sees more than a slice of one key, or its one row per slice.
+a hot key are cut into slices along their position. Each slice is summarised, a window over the
+summaries finds what every slice inherits from the others, and that inheritance joins the slice as one
+extra row. All other keys are a single slice and cost no more than a plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike, as_column
-from labmeter.functions.numbers import HOUR, div
+from labmeter.operators.slicing import Slicing
 
 Combine = Callable[[ColumnLike], Column]
 
@@ -61,28 +59,23 @@ def running(
     keys: Sequence[str],
     position: str,
     aggregates: Mapping[str, Running],
-    *,
+    slicing: Slicing,
     ties: Sequence[str] = (),
-    slice_width: int = HOUR,
 ) -> DataFrame:
     """Add one column per running aggregate.
 
     Args:
         keys: Columns that separate the sequences. Null is a key like any other.
-        position: A bigint column that orders a sequence. It must not be null.
+        position: A bigint column that orders a sequence. A row without one must have no values.
+        slicing: How hot keys are divided. Its keys must be among ``keys``.
         ties: Columns that order rows at one position. Only inclusive aggregates support them.
-        slice_width: The stretch of positions that one task may have to hold for a key.
     """
     values = {name: as_column(aggregate.value) for name, aggregate in aggregates.items()}
-    sliced = rows.withColumns({"_slice": div(position, slice_width), **values})
+    sliced = rows.withColumns({"_slice": slicing.slice_of(position), **values})
 
-    summaries = sliced.groupBy(*keys, "_slice").agg(
-        *[aggregate.combine(name).alias(name) for name, aggregate in aggregates.items()]
-    )
+    summaries = _combine(sliced.where(slicing.is_hot()), [*keys, "_slice"], aggregates)
     from_other_slices = {name: replace(aggregate, inclusive=False) for name, aggregate in aggregates.items()}
-    inherited = _accumulate(summaries, keys, ["_slice"], from_other_slices).where(
-        reduce(or_, [F.isnotnull(name) for name in aggregates])
-    )
+    inherited = _accumulate(summaries, keys, ["_slice"], from_other_slices)
 
     # The inherited row has no position, and null sorts first in both directions.
     seeded = sliced.unionByName(inherited, allowMissingColumns=True)
@@ -90,6 +83,10 @@ def running(
     return totals.where(F.isnotnull(position)).drop("_slice")
 
 
+def _combine(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[aggregate.combine(name).alias(name) for name, aggregate in aggregates.items()])
+
+
 def _accumulate(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
@@ -107,7 +104,11 @@ def _accumulate(
 
 
 def look_up(
-    probes: DataFrame, points: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]
+    probes: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Running],
+    slicing: Slicing,
 ) -> DataFrame:
     """Give each probe the running aggregates of the points, as of the probe's position.
 
@@ -117,13 +118,21 @@ def look_up(
     values = points.select(
         *keys, "at", *[as_column(aggregate.value).alias(name) for name, aggregate in aggregates.items()]
     )
+    # No cut can part the points at one position, so those of a hot key are combined beforehand.
+    hot = slicing.is_hot()
+    values = values.where(~hot).unionByName(_combine(values.where(hot), [*keys, "at"], aggregates))
+
     merged = probes.withColumn("_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
     by_name = {name: replace(aggregate, value=name) for name, aggregate in aggregates.items()}
-    return running(merged, keys, "at", by_name).where("_probe").drop("_probe")
+    return running(merged, keys, "at", by_name, slicing).where("_probe").drop("_probe")
 
 
 def look_up_both_ends(
-    slots: DataFrame, points: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]
+    slots: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Running],
+    slicing: Slicing,
 ) -> DataFrame:
     """Look the points up at the ``start`` and ``end`` of each distinct slot.
 
@@ -133,7 +142,7 @@ def look_up_both_ends(
     ends = slots.select("*", F.posexplode(F.array("start", "end")).alias("_side", "at"))
     sides = {"start": F.col("_side") == 0, "end": F.col("_side") == 1}
     return (
-        look_up(ends, points, keys, aggregates)
+        look_up(ends, points, keys, aggregates, slicing)
         .groupBy(*slots.columns)
         .agg(
             *[

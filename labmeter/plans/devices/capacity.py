@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from labmeter.functions.clock import from_micros, instant, micros
 from labmeter.functions.numbers import DAY, default_zero
 from labmeter.operators.intervals import flatten, gaps, timeline
+from labmeter.operators.slicing import Slicing
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
+from labmeter.storage.scratch import materialize
 from labmeter.views.directory import devices
 from labmeter.views.events import DEVICE, busy_intervals
+from labmeter.views.skew import busy_devices
 
 _FLEET = ["fqdn", "model"]
 
@@ -41,9 +44,10 @@ def model_capacity_plan(spark: SparkSession, source: Source, shortage_percent: i
     """
     lab = Lab.open(spark, source)
     fleet = devices(lab).select(*DEVICE, "model")
-    busy = flatten(busy_intervals(lab.device_events), DEVICE).join(fleet, DEVICE)
+    in_use = flatten(busy_intervals(lab.device_events), DEVICE, busy_devices(lab.device_events))
+    busy = materialize(in_use.join(fleet, DEVICE).drop("handset_id"))
     levels = (
-        timeline(busy, _FLEET)
+        timeline(busy, _FLEET, Slicing.measure(busy, _FLEET, "start"))
         .where(F.col("depth") > 0)
         .groupBy(*_FLEET, "depth")
         .agg(F.sum(F.col("end") - F.col("start")).alias("micros"))

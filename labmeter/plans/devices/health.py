@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from labmeter.functions.clock import from_micros, micros
 from labmeter.functions.numbers import MILLISECOND
 from labmeter.operators.running import after, before, onward, running
+from labmeter.operators.slicing import Slicing
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import CLOSE, DEVICE, OPEN, USER_ON_DEVICE, events_of_type, not_failed
+from labmeter.views.skew import busy_devices
 
 
 def open_close_pairing(spark: SparkSession, source: Source) -> DataFrame:
@@ -19,9 +21,9 @@ def open_close_pairing(spark: SparkSession, source: Source) -> DataFrame:
     """
     # Twice the time, plus one for an open: a single number that orders a close before an open.
     tick = micros("event_time") * 2 + (F.col("event_type") == OPEN).cast("long")
+    log = events_of_type(Lab.open(spark, source).device_events, OPEN, CLOSE)
     events = (
-        events_of_type(Lab.open(spark, source).device_events, OPEN, CLOSE)
-        .where(not_failed())
+        log.where(not_failed())
         .dropna(subset=USER_ON_DEVICE)
         .groupBy(*USER_ON_DEVICE, tick.alias("tick"))
         .agg(F.max("duration_in_millis").alias("millis"))
@@ -30,7 +32,7 @@ def open_close_pairing(spark: SparkSession, source: Source) -> DataFrame:
     is_open = {name: F.col(name).bitwiseAND(1) == 1 for name in ("previous", "tick", "next")}
 
     # A pair is reported by its close, so an open stays only if no close follows it.
-    reported = running(events, USER_ON_DEVICE, "tick", neighbours).where(
+    reported = running(events, USER_ON_DEVICE, "tick", neighbours, Slicing.measure(log, DEVICE, tick)).where(
         ~is_open["tick"] | is_open["next"] | F.isnull("next")
     )
     time, previous_time = F.shiftright("tick", 1), F.shiftright("previous", 1)
@@ -52,16 +54,16 @@ def device_failure_streaks(spark: SparkSession, source: Source, min_failures: in
 
     All opens of a device at one instant are one attempt, which failed only if each of them did.
     """
+    log = events_of_type(Lab.open(spark, source).device_events, OPEN)
     opens = (
-        events_of_type(Lab.open(spark, source).device_events, OPEN)
-        .dropna(subset=["handset_id", "status"])
+        log.dropna(subset=["handset_id", "status"])
         .groupBy(*DEVICE, micros("event_time").alias("at"), F.lower("username").alias("username"))
         .agg(F.bool_or(not_failed()).alias("worked"))
     )
     # The failures of one streak are those that wait for the same successful attempt.
     recovery = {"recovered": onward(F.min, F.when(F.col("worked"), F.col("at")))}
     return (
-        running(opens, DEVICE, "at", recovery)
+        running(opens, DEVICE, "at", recovery, busy_devices(log))
         .where(~F.col("at").eqNullSafe(F.col("recovered")))
         .groupBy(*DEVICE, "recovered")
         .agg(

@@ -1,7 +1,7 @@
 """The two kinds of time in the feed, before users and devices are looked up.
 
-Both have the columns ``fqdn``, ``usage_type``, ``event_time`` (rounded to a second), ``clock_time``
-(from which the local hour and weekday are read), ``duration_hours``, ``handset_id`` and ``username``.
+Both have the columns ``fqdn``, ``usage_type``, ``event_time`` (rounded to a second), ``duration_hours``,
+``handset_id``, ``username``, and ``clock``: the microsecond from which local hour and weekday are read.
 """
 
 from __future__ import annotations
@@ -9,14 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import from_micros, instant, micros, round_to_second, rounded_window
+from labmeter.functions.clock import from_micros, instant, micros, nearest_second, rounded_window
 from labmeter.functions.numbers import HOUR, MILLISECOND, default_zero, millis_to_hours
 from labmeter.functions.text import in_domain
 from labmeter.operators.running import before, look_up_both_ends, up_to
+from labmeter.operators.slicing import Slicing
 from labmeter.settings import Period, Settings
 from labmeter.sources.lab import Lab
 from labmeter.views.events import CLOSE, DEVICE, events_of_type, not_failed, valid_sessions
 from labmeter.views.reservations import is_live, latest_reservation_state, since_first_slot, with_slot_span
+from labmeter.views.skew import busy_devices
 
 CUSTOMER = "Customer"
 UNUSED = "Unused"
@@ -36,12 +38,12 @@ def session_facts(events: DataFrame, period: Period, settings: Settings) -> Data
 def session_fact_columns(settings: Settings) -> list[Column]:
     """How a close becomes a fact. Staff are told by their login, as the user may have been deleted."""
     is_staff_login = in_domain("username", settings.staff_domain)
-    closed_at = round_to_second("event_time")
+    closed = nearest_second(micros("event_time"))
     return [
         F.col("fqdn"),
         F.when(is_staff_login, settings.staff_label).otherwise(CUSTOMER).alias("usage_type"),
-        closed_at.alias("event_time"),
-        closed_at.alias("clock_time"),
+        from_micros(closed).alias("event_time"),
+        closed.alias("clock"),
         millis_to_hours("duration_in_millis").alias("duration_hours"),
         F.col("handset_id"),
         F.lower("username").alias("username"),
@@ -54,15 +56,14 @@ def unused_facts(lab: Lab, period: Period) -> DataFrame:
     It is put down to whoever acted on the reservation last, under the name exactly as logged.
     """
     unused = F.col("end") - F.col("start") - F.col("used_millis") * MILLISECOND
-    ended_at = from_micros("end")
     return (
         reserved_and_used(lab, period)
         .where(unused > 0)
         .select(
             "fqdn",
             F.lit(UNUSED).alias("usage_type"),
-            round_to_second(ended_at).alias("event_time"),
-            ended_at.alias("clock_time"),
+            from_micros(nearest_second("end")).alias("event_time"),
+            F.col("end").alias("clock"),
             (unused / HOUR).alias("duration_hours"),
             "handset_id",
             "username",
@@ -80,22 +81,19 @@ def reserved_and_used(lab: Lab, period: Period) -> DataFrame:
     closes = events_of_type(lab.device_events, CLOSE).where(
         not_failed() & (F.col("event_time") < instant(period.end))
     )
-    return device_time_in_interval(slots, since_first_slot(closes, log.where(ends_in_period)))
+    ended = log.where(ends_in_period)
+    closes = since_first_slot(closes, ended)
+    return device_time_in_interval(slots, closes, busy_devices(closes, ended))
 
 
-def device_time_in_interval(slots: DataFrame, closes: DataFrame) -> DataFrame:
+def device_time_in_interval(slots: DataFrame, closes: DataFrame, slicing: Slicing) -> DataFrame:
     """Add ``used_millis``: the durations of all closes on the device in ``[start, end]``, by anyone.
 
     A session counts in full where it closes and not at all elsewhere, so one that outlasts a slot
     leaves it unused. ``reservation_occupancy`` measures the true overlap instead.
     """
-    points = (
-        closes.dropna(subset="handset_id")
-        .groupBy(*DEVICE, micros("event_time").alias("at"))
-        .agg(F.sum("duration_in_millis").alias("millis"))
-    )
-    totals = look_up_both_ends(
-        slots, points, DEVICE, {"before": before(F.sum, "millis"), "up_to": up_to(F.sum, "millis")}
-    )
+    points = closes.dropna(subset="handset_id").withColumn("at", micros("event_time"))
+    sums = {"before": before(F.sum, "duration_in_millis"), "up_to": up_to(F.sum, "duration_in_millis")}
+    totals = look_up_both_ends(slots, points, DEVICE, sums, slicing)
     used = default_zero("up_to_at_end") - default_zero("before_at_start")
     return totals.select(*slots.columns, used.alias("used_millis"))

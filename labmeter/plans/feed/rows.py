@@ -85,9 +85,9 @@ def _in_one_zone(facts: DataFrame, lab: Lab, settings: Settings) -> DataFrame:
 
 
 def with_local_time(facts: DataFrame, zone: Column) -> DataFrame:
-    """Replace ``clock_time`` by the hour and weekday in ``zone``."""
-    local = {"hour_of_day": local_hour("clock_time", zone), "day": local_weekday("clock_time", zone)}
-    return facts.withColumns(local).drop("clock_time")
+    """Replace ``clock`` by the hour and weekday in ``zone``."""
+    local = {"hour_of_day": local_hour("clock", zone), "day": local_weekday("clock", zone)}
+    return facts.withColumns(local).drop("clock")
 
 
 def describe(facts: DataFrame, lab: Lab) -> DataFrame:

@@ -22,6 +22,7 @@ from labmeter.views.reservations import (
     with_attendance,
     with_slot_span,
 )
+from labmeter.views.skew import busy_devices
 
 _SCOPED_DEVICE = [*DEVICE, "person"]
 
@@ -37,6 +38,7 @@ def reservation_occupancy(spark: SparkSession, source: Source) -> DataFrame:
         slots.select(*_SCOPED_DEVICE, "reservation_id", "start", "end"),
         _in_both_scopes(busy_intervals(lab.device_events), "username"),
         _SCOPED_DEVICE,
+        busy_devices(lab.device_events, lab.reservation_events),
     )
     return (
         covered.groupBy(*RESERVATION, (F.col("end") - F.col("start")).alias("reserved_micros"))
@@ -65,7 +67,7 @@ def reservation_outcomes(spark: SparkSession, source: Source, settings: Settings
     # Microseconds summed over a large tenant would overflow a bigint.
     reserved = F.sum((F.col("end") - F.col("start")).cast("decimal(20,0)")).cast("double")
     return (
-        with_attendance(slots, lab.device_events)
+        with_attendance(slots, lab)
         .groupBy("fqdn", "month", outcome.alias("outcome"))
         .agg(
             F.count("*").alias("reservations"),
@@ -81,12 +83,14 @@ def session_reservation_cover(spark: SparkSession, source: Source) -> DataFrame:
     openings = _in_both_scopes(with_session_span(sessions(lab.device_events)), "username").select(
         *_SCOPED_DEVICE, F.col("start").alias("at"), month_of("event_time").alias("month"), "duration_in_millis"
     )
-    held = (
-        _in_both_scopes(bookings(lab.reservation_events).dropna(subset="handset_id"), "reserved_to")
-        .groupBy(*_SCOPED_DEVICE, F.col("start").alias("at"))
-        .agg(F.max("end").alias("end"))
+    held = _in_both_scopes(bookings(lab.reservation_events).dropna(subset="handset_id"), "reserved_to")
+    found = look_up(
+        openings,
+        held.withColumnRenamed("start", "at"),
+        _SCOPED_DEVICE,
+        {"held_until": up_to(F.max, "end")},
+        busy_devices(lab.device_events, lab.reservation_events),
     )
-    found = look_up(openings, held, _SCOPED_DEVICE, {"held_until": up_to(F.max, "end")})
 
     # An own booking is also anyone's, so subtracting it spares bringing a session's two rows together.
     booked, anyone = is_true(F.col("held_until") > F.col("at")), F.isnull("person")

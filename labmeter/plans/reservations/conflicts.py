@@ -10,8 +10,10 @@ from labmeter.functions.numbers import default_zero
 from labmeter.operators.intervals import timeline
 from labmeter.operators.running import before, look_up_both_ends, up_to
 from labmeter.sources.lab import Lab, Source
+from labmeter.storage.scratch import materialize
 from labmeter.views.events import DEVICE
 from labmeter.views.reservations import RESERVATION, bookings
+from labmeter.views.skew import busy_devices
 
 
 def reservation_conflicts(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,19 +22,17 @@ def reservation_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     No pairs are formed. A booking collides with all those that began before its end, except itself
     and those that were over by its start.
     """
-    held = (
-        bookings(Lab.open(spark, source).reservation_events)
-        .dropna(subset="handset_id")
-        .select(*RESERVATION, "handset_id", "start", "end")
-    )
-    pieces = timeline(held, DEVICE).withColumnRenamed("start", "at")
+    log = Lab.open(spark, source).reservation_events
+    slicing = busy_devices(reservations=log)
+    held = materialize(bookings(log).dropna(subset="handset_id").select(*RESERVATION, "handset_id", "start", "end"))
+    pieces = timeline(held, DEVICE, slicing).withColumnRenamed("start", "at")
     aggregates = {
         "begun": before(F.sum, "opened"),
         "over": up_to(F.sum, "closed"),
         "contested": before(F.sum, F.when(F.col("depth") > 1, F.col("end") - F.col("at"))),
     }
     return (
-        look_up_both_ends(held, pieces, DEVICE, aggregates)
+        look_up_both_ends(held, pieces, DEVICE, aggregates, slicing)
         .select(
             *RESERVATION,
             "handset_id",

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.columns import is_true
 from labmeter.operators.running import after, before, running, up_to
+from labmeter.operators.slicing import Slicing
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.reservations import DELETE, RESERVATION, successful_changes
 
-# Ids are unique within a tenant, so no task holds more rows of one reservation than this.
-_IDS_PER_SLICE = 4096
-
 
 def reservation_history(spark: SparkSession, source: Source) -> DataFrame:
     """The successive versions of each reservation, with who made each and the period in which it held.
@@ -28,12 +26,13 @@ def reservation_history(spark: SparkSession, source: Source) -> DataFrame:
         F.col("username").alias("changed_by"),
         F.col("event_time").alias("valid_from"),
     )
+    slicing = Slicing.measure(changes, RESERVATION, "id")
     previous = {"previous": before(F.max, F.struct("id", "state"))}
-    openings = running(changes, RESERVATION, "id", previous, slice_width=_IDS_PER_SLICE).where(
+    openings = running(changes, RESERVATION, "id", previous, slicing).where(
         ~F.col("state").eqNullSafe(F.col("previous.state"))
     )
     numbering = {"version": up_to(F.sum, F.lit(1)), "next": after(F.min, F.struct("id", "valid_from"))}
-    return running(openings, RESERVATION, "id", numbering, slice_width=_IDS_PER_SLICE).select(
+    return running(openings, RESERVATION, "id", numbering, slicing).select(
         *RESERVATION,
         F.col("version").cast("int"),
         "state.*",

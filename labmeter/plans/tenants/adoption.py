@@ -31,7 +31,7 @@ def tenant_health_scorecard(
     by_customer, unused = F.col("usage_type") == CUSTOMER, F.col("usage_type") == UNUSED
     activity = (
         feed_facts(lab, settings.report_period, settings)
-        .drop("clock_time")
+        .drop("clock")
         .distinct()
         .groupBy("fqdn")
         .agg(

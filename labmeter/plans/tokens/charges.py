@@ -9,6 +9,7 @@ from labmeter.functions.clock import from_micros, half_open_window, micros
 from labmeter.functions.columns import is_true
 from labmeter.functions.numbers import MILLISECOND, default_zero, minutes_to_tokens
 from labmeter.operators.running import look_up_both_ends, onward
+from labmeter.operators.slicing import Slicing
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_reported_customer, join_known_entities, users, with_plan
@@ -22,6 +23,7 @@ from labmeter.views.reservations import (
     successful_changes,
     with_slot_span,
 )
+from labmeter.views.skew import busy_devices
 
 # The triggers of billing segments that are charged to the user.
 BILLABLE_TRIGGERS = ("INTERACTIVE", "ALLOCATION_CONTINUE", "SCRIPT")
@@ -106,7 +108,7 @@ def reservation_charges(lab: Lab, settings: Settings) -> DataFrame:
         .join(payers, USER, "semi")
     )
     closes = since_first_slot(events_of_type(lab.device_events, CLOSE).where(succeeded()), ended)
-    return with_occupied_time(slots, closes).withColumns(
+    return with_occupied_time(slots, closes, busy_devices(closes, ended)).withColumns(
         {
             "tokens_charged": minutes_to_tokens(F.col("end") - F.col("start")),
             "tokens_used": minutes_to_tokens("occupied"),
@@ -114,7 +116,7 @@ def reservation_charges(lab: Lab, settings: Settings) -> DataFrame:
     )
 
 
-def with_occupied_time(slots: DataFrame, closes: DataFrame) -> DataFrame:
+def with_occupied_time(slots: DataFrame, closes: DataFrame, slicing: Slicing) -> DataFrame:
     """Add ``occupied``: the microseconds of a slot that billing regards as used by its holder.
 
     Sessions that close inside the slot count in full, less the part of the first one that lies before
@@ -122,17 +124,13 @@ def with_occupied_time(slots: DataFrame, closes: DataFrame) -> DataFrame:
     at one of those two instants, the longest is taken. Overlapping sessions each count.
     """
     duration = default_zero("duration_in_millis") * MILLISECOND
-    points = (
-        closes.dropna(subset=USER_ON_DEVICE)
-        .groupBy(*USER_ON_DEVICE, micros("event_time").alias("at"))
-        .agg(F.sum(duration).alias("total"), F.max(duration).alias("longest"))
-    )
-    next_close = F.struct("at", (F.col("at") - F.col("longest")).alias("opened"))
-    aggregates = {"remaining": onward(F.sum, "total"), "next": onward(F.min, next_close)}
-    found = look_up_both_ends(slots, points, USER_ON_DEVICE, aggregates)
+    points = closes.dropna(subset=USER_ON_DEVICE).withColumn("at", micros("event_time"))
+    next_close = F.struct("at", (F.col("at") - duration).alias("opened"))
+    aggregates = {"remaining": onward(F.sum, "duration_in_millis"), "next": onward(F.min, next_close)}
+    found = look_up_both_ends(slots, points, USER_ON_DEVICE, aggregates, slicing)
 
     start, end = F.col("start"), F.col("end")
-    inside = default_zero("remaining_at_start") - default_zero("remaining_at_end")
+    inside = (default_zero("remaining_at_start") - default_zero("remaining_at_end")) * MILLISECOND
     first_opened = F.when(F.col("next_at_start.at") < end, F.col("next_at_start.opened"))
     head = _at_least_zero(start - first_opened)
     tail = F.least(_at_least_zero(end - F.col("next_at_end.opened")), end - start)

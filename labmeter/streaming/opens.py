@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from labmeter.functions.clock import from_micros, in_micros, instant, micros
 from labmeter.functions.columns import is_true
 from labmeter.operators.running import onward, running
+from labmeter.operators.slicing import Slicing
 from labmeter.storage.tables import AppendTable
 from labmeter.streaming.job import MAX_LATENESS, StreamJob, event_horizon, on_time
 from labmeter.views.events import CLOSE, OPEN, USER_ON_DEVICE, not_failed
@@ -65,13 +66,15 @@ class UnclosedOpens(StreamJob):
         if horizon is None:
             return
         carried = self._waiting.read_last().where("NOT overdue").drop("overdue")
-        events = carried.unionByName(self._watched(batch)).distinct()
+        events = carried.unionByName(self._watched(batch))
 
         at, is_open = F.col("at"), F.col("is_open")
         due = at + in_micros(self.patience)
         closed = is_true(F.col("next_close") <= due)
+        next_close = {"next_close": onward(F.min, F.when(~is_open, at))}
+        slicing = Slicing.measure(events, USER_ON_DEVICE, "at")
         waiting = (
-            running(events, USER_ON_DEVICE, "at", {"next_close": onward(F.min, F.when(~is_open, at))})
+            running(events.distinct(), USER_ON_DEVICE, "at", next_close, slicing)
             .where(F.when(is_open, ~closed).otherwise(at >= horizon))
             .withColumn("overdue", is_open & (due < horizon))
         )

@@ -9,7 +9,9 @@ from labmeter.functions.clock import micros
 from labmeter.functions.columns import is_true
 from labmeter.operators.intervals import with_overlap_flag
 from labmeter.operators.ranking import latest_per_key
+from labmeter.sources.lab import Lab
 from labmeter.views.events import DEVICE, busy_intervals, succeeded
+from labmeter.views.skew import busy_devices
 
 # Event types of the reservation log.
 ADD = "RESERVATION_ADD"
@@ -74,10 +76,11 @@ def bookings(log: DataFrame) -> DataFrame:
     )
 
 
-def with_attendance(slots: DataFrame, events: DataFrame) -> DataFrame:
+def with_attendance(slots: DataFrame, lab: Lab) -> DataFrame:
     """Add ``attended``: whether the holder had a session on the device at any instant of the slot."""
-    used = busy_intervals(events).withColumnRenamed("username", "reserved_to").dropna(subset="reserved_to")
-    flagged = with_overlap_flag(slots, used, [*DEVICE, "reserved_to"])
+    used = busy_intervals(lab.device_events).dropna(subset="username").withColumnRenamed("username", "reserved_to")
+    slicing = busy_devices(lab.device_events, lab.reservation_events)
+    flagged = with_overlap_flag(slots, used, [*DEVICE, "reserved_to"], slicing)
     return flagged.withColumnRenamed("overlapped", "attended")
 
 
