@@ -55,7 +55,9 @@ def split_record(line: ColumnLike) -> Column:
     """The fields of a one-line record, still quoted; null if a quoted field is not properly closed."""
     terminated = F.concat(line, F.lit(","))
     fields = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(terminated.rlike(rf"\A(?:{_FIELD},)++\z"), fields)
+    well_formed = terminated.rlike(rf"\A(?:{_FIELD},)++\z")
+    # Most lines hold no quote and need none of these patterns.
+    return F.when(~as_column(line).contains('"'), F.split(line, ",")).when(well_formed, fields)
 
 
 def unquoted(field: ColumnLike) -> Column:

@@ -26,7 +26,8 @@ def user_segments(
     The habits are scaled to equal variance first. The numbers of the segments have no meaning.
     """
     habits = materialize(_habits(Lab.open(spark, source).device_events, min_sessions))
-    if habits.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if len(habits.select(HABITS).distinct().take(2)) < 2:
         return habits.withColumn("segment", F.lit(0))
     steps = [
         VectorAssembler(inputCols=HABITS, outputCol="habits"),

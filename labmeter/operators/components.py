@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from itertools import count, islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -57,7 +57,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     ship_with_tasks(__name__)
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     return (
-        ranked.mapInPandas(_label_partition, "node string, component string, rank long")
+        ranked.mapInArrow(_label_partition, "node string, component string, rank long")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
     )
@@ -74,18 +74,18 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def _label_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while held := list(islice(batches, _BATCHES_IN_MEMORY)):
-        edges = pd.concat(held)
-        ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])
-        codes, nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]]))
-        node_ranks = np.empty(len(nodes), dtype=np.int64)
-        node_ranks[codes] = ranks
-
-        by_rank = np.argsort(node_ranks)
-        numbers = np.argsort(by_rank)[codes]
-        roots = by_rank[_lowest_connected(*np.split(numbers, 2), len(nodes))]
-        yield pd.DataFrame({"node": nodes[by_rank], "component": nodes[roots], "rank": node_ranks[roots]})
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in held]).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.empty(len(nodes), dtype=np.int64)
+        ranks[codes] = np.concatenate([batch[f"rank_{end}"] for end in "ab" for batch in held])
+
+        # With the nodes numbered in order of rank, the lowest number is the lowest rank.
+        by_rank = np.argsort(ranks)
+        a, b = np.split(np.argsort(by_rank)[codes], 2)
+        roots = by_rank[_lowest_connected(a, b, len(nodes))]
+        yield pa.record_batch({"node": nodes.take(by_rank), "component": nodes.take(roots), "rank": ranks[roots]})
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

@@ -5,6 +5,7 @@ from labmeter.plans.devices.capacity import idle_device_spells, model_capacity_p
 from labmeter.plans.devices.catalog import device_catalog, os_version_share
 from labmeter.plans.devices.health import device_failure_streaks, open_close_pairing
 from labmeter.plans.estimates import approx_active_users, approx_duration_quantiles, approx_heavy_hitters
+from labmeter.plans.feed.facts import reserved_time_balance
 from labmeter.plans.feed.rows import multi_tenant_export, session_usage, unused_reservations, usage_export
 from labmeter.plans.feed.size import approx_export_size
 from labmeter.plans.reports.detail import device_usage_detail, last_usage
@@ -24,8 +25,10 @@ from labmeter.plans.tenants.monitoring import (
     export_backlog,
     export_coverage_gaps,
 )
+from labmeter.plans.tenants.quality import late_sessions, unlisted_names
+from labmeter.plans.tokens.audit import billing_segment_audit, reservation_charge_breakdown
 from labmeter.plans.tokens.charges import token_reservations, token_sessions
-from labmeter.plans.tokens.ledger import token_credits, token_ledger
+from labmeter.plans.tokens.ledger import token_balances, token_credits, token_ledger
 from labmeter.plans.tokens.waste import token_waste_leaders
 from labmeter.plans.users.access import role_access_mismatches, user_directory
 from labmeter.plans.users.activity import rolling_active_users, user_retention_cohorts
@@ -38,6 +41,7 @@ __all__ = [
     "approx_export_size",
     "approx_heavy_hitters",
     "automation_adoption",
+    "billing_segment_audit",
     "booking_delegation_rank",
     "delivery_run_status",
     "device_catalog",
@@ -49,27 +53,32 @@ __all__ = [
     "export_coverage_gaps",
     "idle_device_spells",
     "last_usage",
+    "late_sessions",
     "model_capacity_plan",
     "monthly_usage",
     "multi_tenant_export",
     "open_close_pairing",
     "os_version_share",
     "report_reconciliation",
+    "reservation_charge_breakdown",
     "reservation_conflicts",
     "reservation_history",
     "reservation_occupancy",
     "reservation_outcomes",
+    "reserved_time_balance",
     "role_access_mismatches",
     "role_monthly_usage",
     "rolling_active_users",
     "session_reservation_cover",
     "session_usage",
     "tenant_health_scorecard",
+    "token_balances",
     "token_credits",
     "token_ledger",
     "token_reservations",
     "token_sessions",
     "token_waste_leaders",
+    "unlisted_names",
     "unused_reservations",
     "usage_export",
     "user_directory",

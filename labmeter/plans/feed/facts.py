@@ -6,7 +6,7 @@ Both have the columns ``fqdn``, ``usage_type``, ``event_time`` (rounded to a sec
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.functions.clock import from_micros, instant, micros, nearest_second, rounded_window
@@ -14,8 +14,8 @@ from labmeter.functions.numbers import HOUR, MILLISECOND, default_zero, millis_t
 from labmeter.functions.text import in_domain
 from labmeter.operators.running import before, look_up_both_ends, up_to
 from labmeter.operators.slicing import Slicing
-from labmeter.settings import Period, Settings
-from labmeter.sources.lab import Lab
+from labmeter.settings import DEFAULTS, Period, Settings
+from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import CLOSE, DEVICE, events_of_type, not_failed, valid_sessions
 from labmeter.views.reservations import is_live, latest_reservation_state, since_first_slot, with_slot_span
 from labmeter.views.skew import busy_devices
@@ -57,7 +57,7 @@ def unused_facts(lab: Lab, period: Period) -> DataFrame:
     """
     unused = F.col("end") - F.col("start") - F.col("used_millis") * MILLISECOND
     return (
-        reserved_and_used(lab, period)
+        _reserved_and_used(lab, period)
         .where(unused > 0)
         .select(
             "fqdn",
@@ -71,7 +71,19 @@ def unused_facts(lab: Lab, period: Period) -> DataFrame:
     )
 
 
-def reserved_and_used(lab: Lab, period: Period) -> DataFrame:
+def reserved_time_balance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Reserved against used hours of every live reservation, including the full ones that the feed omits."""
+    return _reserved_and_used(Lab.open(spark, source), settings.report_period).select(
+        "fqdn",
+        "reservation_id",
+        "handset_id",
+        from_micros("end").alias("end_time"),
+        ((F.col("end") - F.col("start")) / HOUR).alias("reserved_hours"),
+        millis_to_hours("used_millis").alias("used_hours"),
+    )
+
+
+def _reserved_and_used(lab: Lab, period: Period) -> DataFrame:
     """The live reservations that ended in the period, with the ``used_millis`` of their device."""
     log, ends_in_period = lab.reservation_events, rounded_window("end_time", period)
     current = latest_reservation_state(log).where(

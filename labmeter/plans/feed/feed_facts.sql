@@ -1,17 +1,5 @@
 -- Sessions and unused reserved time over all history.
--- uses: sessions
-WITH last_rows AS (
-    SELECT * FROM reservation_events QUALIFY id = max(id) OVER (PARTITION BY fqdn, reservation_id)
-),
-remainders AS (
-    SELECT r.fqdn, r.id, r.end_time, r.handset_id, r.username,
-        epoch_us(r.end_time) - epoch_us(r.start_time) - 1000 * coalesce(sum(e.duration_in_millis), 0) AS micros
-    FROM last_rows r
-    LEFT JOIN (SELECT * FROM device_events WHERE event_type = 'HS_CLOSE' AND status <> 'Error') e
-        ON e.fqdn = r.fqdn AND e.handset_id = r.handset_id AND e.event_time BETWEEN r.start_time AND r.end_time
-    WHERE r.status = 'Success' AND (r.event_type <> 'RESERVATION_DELETE' OR r.event_time >= r.start_time)
-    GROUP BY r.fqdn, r.id, r.start_time, r.end_time, r.handset_id, r.username
-)
+-- uses: sessions, reserved_and_used
 SELECT
     fqdn,
     if(ends_with(lower(username), '@internal.example'), 'Internal', 'Customer') AS usage_type,
@@ -24,6 +12,6 @@ FROM sessions s
 UNION ALL
 SELECT
     fqdn, 'Unused', date_trunc('second', end_time + INTERVAL 500 MILLISECONDS), end_time,
-    micros::BIGINT / 3600000000, handset_id, username
-FROM remainders
-WHERE micros > 0
+    (reserved_micros - 1000 * used_millis) / 3600000000 AS hours, handset_id, username
+FROM reserved_and_used
+WHERE hours > 0

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import half_open_window
+from labmeter.functions.clock import day_of, half_open_window
 from labmeter.functions.numbers import default_zero, millis_to_hours, millis_to_minutes
 from labmeter.functions.text import wrapped_role_list
 from labmeter.plans.reports.layout import limit_per_tenant, without_commas
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
+from labmeter.storage.scratch import materialize
 from labmeter.views.directory import (
     DEVICE_DETAILS,
     USER_DETAILS,
@@ -19,7 +20,7 @@ from labmeter.views.directory import (
     labelled_devices,
     labelled_users,
 )
-from labmeter.views.events import CLOSE, DEVICE, OPEN, USER, events_of_type, not_failed
+from labmeter.views.events import CLOSE, DEVICE, OPEN, USER, USER_ON_DEVICE, events_of_type, not_failed
 
 DETAIL_COLUMNS = [
     "fqdn",
@@ -56,13 +57,11 @@ def device_usage_detail(spark: SparkSession, source: Source, settings: Settings
     lab = Lab.open(spark, source)
     tie_breakers = ["handset_id", "username", "duration_in_millis", "cradle_id", "event_data"]
     order = [F.desc("event_time"), *map(F.asc_nulls_last, tie_breakers)]
-    closes = (
-        events_of_type(lab.device_events, CLOSE)
-        .where(not_failed() & half_open_window("event_time", settings.report_period))
-        .groupBy("fqdn", "event_time", *tie_breakers)
-        .count()
+    closes = events_of_type(lab.device_events, CLOSE).where(
+        not_failed() & half_open_window("event_time", settings.report_period)
     )
-    of_customers = join_known_entities(closes, lab, is_reported_customer(settings))
+    candidates = _of_newest_days(closes, lab, settings).groupBy("fqdn", "event_time", *tie_breakers).count()
+    of_customers = join_known_entities(candidates, lab, is_reported_customer(settings))
     newest = limit_per_tenant(of_customers, order, settings, copies="count")
 
     millis = default_zero("duration_in_millis")
@@ -77,6 +76,21 @@ def device_usage_detail(spark: SparkSession, source: Source, settings: Settings
     return without_commas(lines, keep=["cradle_id"])
 
 
+def _of_newest_days(closes: DataFrame, lab: Lab, settings: Settings) -> DataFrame:
+    """The closes of just enough days to fill each report. Counting first spares shuffling long texts."""
+    if settings.report_limit is None:
+        return closes
+    dated = closes.withColumn("day", day_of("event_time"))
+    counts = dated.groupBy(*USER_ON_DEVICE, "day").count()
+    daily = (
+        join_known_entities(counts, lab, is_reported_customer(settings))
+        .groupBy("fqdn", "day")
+        .agg(F.sum("count").alias("count"))
+    )
+    days = materialize(limit_per_tenant(daily, [F.desc("day")], settings, copies="count"))
+    return dated.join(days, ["fqdn", "day"], "semi")
+
+
 def with_details(rows: DataFrame, lab: Lab) -> DataFrame:
     """Add what the directories know of each row's device and user, including the array ``groups``."""
     roles = wrapped_role_list("roles")

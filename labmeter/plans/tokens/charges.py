@@ -117,11 +117,12 @@ def reservation_charges(lab: Lab, settings: Settings) -> DataFrame:
 
 
 def with_occupied_time(slots: DataFrame, closes: DataFrame, slicing: Slicing) -> DataFrame:
-    """Add ``occupied``: the microseconds of a slot that billing regards as used by its holder.
+    """Add ``occupied``, the microseconds of a slot that billing regards as used, and the parts of it.
 
-    Sessions that close inside the slot count in full, less the part of the first one that lies before
-    it. The first session to close at or after its end adds the part that lies inside. If several close
-    at one of those two instants, the longest is taken. Overlapping sessions each count.
+    The holder's sessions that close in the slot count in full (``inside``), less the part of the first
+    one that lies before the slot (``head``). The first session to close at or after the end adds its
+    part within the slot (``tail``). Where several close at one of those two instants, the longest is
+    taken. Sessions that overlap each other all count.
     """
     duration = default_zero("duration_in_millis") * MILLISECOND
     points = closes.dropna(subset=USER_ON_DEVICE).withColumn("at", micros("event_time"))
@@ -130,12 +131,18 @@ def with_occupied_time(slots: DataFrame, closes: DataFrame, slicing: Slicing) ->
     found = look_up_both_ends(slots, points, USER_ON_DEVICE, aggregates, slicing)
 
     start, end = F.col("start"), F.col("end")
-    inside = (default_zero("remaining_at_start") - default_zero("remaining_at_end")) * MILLISECOND
-    first_opened = F.when(F.col("next_at_start.at") < end, F.col("next_at_start.opened"))
-    head = _at_least_zero(start - first_opened)
-    tail = F.least(_at_least_zero(end - F.col("next_at_end.opened")), end - start)
-    occupied = F.when(start < end, inside - head + tail).otherwise(0)
-    return found.select(*slots.columns, occupied.alias("occupied"))
+    first = F.when(F.col("next_at_start.at") < end, F.col("next_at_start"))
+    parts = {
+        "inside": (default_zero("remaining_at_start") - default_zero("remaining_at_end")) * MILLISECOND,
+        "head": _at_least_zero(start - first["opened"]),
+        "tail": F.least(_at_least_zero(end - F.col("next_at_end.opened")), end - start),
+    }
+    return found.select(
+        *slots.columns,
+        first["at"].alias("first_close"),
+        F.col("next_at_end.at").alias("next_close"),
+        *[F.when(start < end, part).otherwise(0).alias(name) for name, part in parts.items()],
+    ).withColumn("occupied", F.col("inside") - F.col("head") + F.col("tail"))
 
 
 def _at_least_zero(length: Column) -> Column:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import half_open_window
-from labmeter.functions.numbers import tokens_wasted
+from labmeter.functions.clock import from_micros, half_open_window, month_of
+from labmeter.functions.numbers import default_zero, tokens_wasted
 from labmeter.functions.text import group_list, modified_label
 from labmeter.plans.reports.detail import with_details
 from labmeter.plans.reports.layout import limit_per_tenant, without_commas
-from labmeter.plans.tokens.charges import CHARGE_COLUMNS, token_reservations, token_sessions
+from labmeter.plans.tokens.charges import (
+    CHARGE_COLUMNS,
+    reservation_charges,
+    token_reservations,
+    token_sessions,
+)
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_reported_customer, users
@@ -55,7 +60,7 @@ def token_ledger(spark: SparkSession, source: Source, settings: Settings = DEFAU
     leading = ["start_time", "handset_id"]
     tie_breakers = [name for name in CHARGE_COLUMNS if name not in leading]
     order = [F.desc_nulls_first("start_time"), *map(F.asc_nulls_last, ["handset_id", *tie_breakers])]
-    newest = limit_per_tenant(ledger_entries(spark, lab, settings), order, settings)
+    newest = limit_per_tenant(_entries(spark, lab, settings), order, settings)
     return _ledger_lines(with_details(newest, lab).orderBy("fqdn", *order))
 
 
@@ -65,7 +70,30 @@ def token_credits(spark: SparkSession, source: Source, settings: Settings = DEFA
     return _ledger_lines(with_details(_credits(lab, settings), lab))
 
 
-def ledger_entries(spark: SparkSession, lab: Lab, settings: Settings) -> DataFrame:
+def token_balances(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each account's tokens bought and spent per month, and its balance since the period began.
+
+    An entry belongs to the month in which it ends. Users without an account share the null account.
+    """
+    lab = Lab.open(spark, source)
+    # Unlike the ledger, this takes a reservation once however often it was added.
+    reserved = reservation_charges(lab, settings).withColumn("end_time", from_micros("end"))
+    spent = token_sessions(spark, lab, settings).unionByName(reserved, allowMissingColumns=True)
+    bought = _credits(lab, settings).select(*USER, "end_time", (-F.col("tokens_charged")).alias("bought"))
+    totals = [default_zero(F.sum(name)).alias(name) for name in ("bought", "spent")]
+    so_far = Window.partitionBy("fqdn", "account_id").orderBy("month")
+    return (
+        bought.unionByName(spent.withColumnRenamed("tokens_charged", "spent"), allowMissingColumns=True)
+        .groupBy(*USER, month_of("end_time").alias("month"))
+        .agg(*totals)
+        .join(users(lab), USER)
+        .groupBy("fqdn", "account_id", "month")
+        .agg(*totals)
+        .withColumn("balance", F.sum(F.col("bought") - F.col("spent")).over(so_far))
+    )
+
+
+def _entries(spark: SparkSession, lab: Lab, settings: Settings) -> DataFrame:
     """All charges and credits of the period. Each of the three kinds is free of repeats by itself."""
     charges = token_sessions(spark, lab, settings).unionByName(token_reservations(spark, lab, settings))
     return charges.unionByName(_credits(lab, settings))

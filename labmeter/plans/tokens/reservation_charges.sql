@@ -21,19 +21,24 @@ closes AS (
     FROM device_events
     WHERE event_type = 'HS_CLOSE' AND status = 'Success'
 ),
+paired AS (
+    SELECT *, closed >= s AND closed < e AS within, closed >= e AS later
+    FROM slots LEFT JOIN closes USING (fqdn, username, handset_id)
+),
 measured AS (
     SELECT
-        slots.*,
-        coalesce(sum(closed - opened) FILTER (closed >= s AND closed < e), 0) AS inside,
-        coalesce(first(opened ORDER BY closed, opened) FILTER (closed >= s AND closed < e), any_value(s)) AS first_open,
-        coalesce(first(opened ORDER BY closed, opened) FILTER (closed >= e), any_value(e)) AS next_open
-    FROM slots LEFT JOIN closes USING (fqdn, username, handset_id)
+        fqdn, reservation_id,
+        make_timestamp(min(closed) FILTER (within)) AS first_close,
+        make_timestamp(min(closed) FILTER (later)) AS next_close,
+        coalesce(sum(closed - opened) FILTER (within), 0)::BIGINT AS inside_micros,
+        greatest(first(s - opened ORDER BY closed, opened) FILTER (within), 0) AS head_micros,
+        greatest(first(e - greatest(opened, s) ORDER BY closed, opened) FILTER (later AND s < e), 0)
+            AS tail_micros
+    FROM paired
     GROUP BY ALL
 )
 SELECT
-    * EXCLUDE (s, e, inside, first_open, next_open),
+    * EXCLUDE (s, e),
     ceil((e - s) / 60000000)::BIGINT AS tokens_charged,
-    ceil(
-        if(s < e, inside - greatest(s - first_open, 0) + greatest(e - greatest(next_open, s), 0), 0) / 60000000
-    )::BIGINT AS tokens_used
-FROM measured
+    ceil((inside_micros - head_micros + tail_micros) / 60000000)::BIGINT AS tokens_used
+FROM slots JOIN measured USING (fqdn, reservation_id)

@@ -1,7 +1,8 @@
 -- One charge per reservation and time at which it was added.
 -- uses: reservation_charges
 SELECT DISTINCT
-    c.* RENAME (reservation_id AS charging_or_reservation_id),
+    c.fqdn, c.reservation_id AS charging_or_reservation_id, c.username, c.initiated_by, c.handset_id,
+    c.start_time, c.end_time, tokens_charged, tokens_used,
     'Reservation' AS usage_type,
     a.event_time AS initiation_time,
     EXISTS (

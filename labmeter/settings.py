@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Any
 
 # Roles that grant product features and say nothing about a person's team.
 SYSTEM_ROLES = (
@@ -75,6 +77,17 @@ class Settings:
     email_pattern: str = "%"
     report_limit: int | None = 10_000
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings from parsed JSON, in which dates are ISO text and tuples are lists."""
+
+        def convert(name: str, value: Any) -> Any:
+            if isinstance(getattr(cls, name, None), date) and isinstance(value, str):
+                return date.fromisoformat(value)
+            return tuple(value) if isinstance(value, list) else value
+
+        return cls(**{name: convert(name, value) for name, value in values.items()})
+
     @property
     def report_period(self) -> Period:
         return Period(self.report_start, self.run_date)

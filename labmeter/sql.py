@@ -1,25 +1,32 @@
 """Plain SQL statements of what the queries return.
 
 Beside most queries lies a ``.sql`` file in DuckDB's dialect that computes the same result in the
-most direct way, with no regard for scale. The files document the rules, and the tests hold each Spark
-plan to its statement. A line ``-- uses: a, b`` makes other files available as named subqueries.
+most direct way, for the default settings and with no regard for scale. The files document the rules,
+and the tests hold each Spark plan to its statement. A line ``-- uses: a, b`` makes other files
+available as named subqueries.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
-_PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
+
+
+def statement_names() -> set[str]:
+    return set(_files())
+
+
 def statement(name: str) -> str:
     """The runnable statement kept in ``<name>.sql`` somewhere in this package."""
-    files = list(_PACKAGE.rglob(f"{name}.sql"))
-    if len(files) != 1:
-        raise LookupError(f"expected one file named {name}.sql, found {len(files)}")
-    return with_subqueries(files[0].read_text(encoding="utf-8"))
+    return with_subqueries(_files()[name].read_text(encoding="utf-8"))
 
 
 def with_subqueries(text: str) -> str:

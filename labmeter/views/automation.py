@@ -12,6 +12,7 @@ from labmeter.functions.clock import day_of, from_millis
 from labmeter.functions.columns import is_true
 from labmeter.functions.csv import split_record, unquoted
 from labmeter.operators.joins import join_summary
+from labmeter.session import shuffle_partitions
 
 COUNTS = ["executions", "passed", "failed", "duration_millis"]
 FIELDS = ["tenant", "project", *COUNTS]
@@ -35,7 +36,9 @@ def stats_lines(downloads: DataFrame) -> DataFrame:
     ``ok`` lines carry ``fqdn``, ``project`` and the counts; ``line`` is always the raw text.
     """
     places = {name: F.array_position("header", name).cast("int") for name in FIELDS}
-    files = _with_header(downloads).where(_is_readable()).withColumns({**places, "width": F.size("header")})
+    # Text compresses so well that one input split can hold far more parsing than a task should do.
+    spread = downloads.repartition(shuffle_partitions(downloads.sparkSession), "download_id")
+    files = _with_header(spread).where(_is_readable()).withColumns({**places, "width": F.size("header")})
     lines = (
         files.select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from labmeter.sources.schemas import TABLES
+from labmeter.sql import with_subqueries
 
 
 def run_sql(folder: Path | str, sql: str) -> pa.Table:
@@ -20,6 +21,11 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(folder: Path | str, sql: str) -> list[tuple]:
+    """The rows of ``sql``, which may use the library's statements, in the order of :func:`rows_of`."""
+    return in_order(tuple(row.values()) for row in run_sql(folder, with_subqueries(sql)).to_pylist())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as tuples in a fixed order with nulls last."""
     return in_order(map(tuple, frame.select(*(columns or ["*"])).collect()))
@@ -30,7 +36,7 @@ def in_order(rows) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
-    assert_same_table(frame.toArrow(), run_sql(folder, sql))
+    assert_same_table(frame.toArrow(), run_sql(folder, with_subqueries(sql)))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
