@@ -6,7 +6,9 @@ WITH listed AS (
     WHERE url IS NOT NULL
     GROUP BY ALL
 ),
-delivered AS (SELECT fqdn, max(window_end) FILTER (succeeded) AS reached FROM delivery_run_status GROUP BY fqdn)
+delivered AS (
+    SELECT fqdn, max(window_end) FILTER (succeeded) AS reached FROM delivery_run_status GROUP BY fqdn
+)
 SELECT
     fqdn, coalesce(since, DATE '2017-01-01') AS previous_sync,
     greatest(previous_sync, reached) AS last_sync, last_sync <> previous_sync AS advanced

@@ -62,7 +62,9 @@ class FeedExport:
         lab = Lab.open(self.spark, source)
         return self._run(lab, exportable_entries(lab.tenants, settings).drop("last_sync"), settings, packing)
 
-    def run_on_premises(self, source: Source, settings: Settings, packing: Packing = RowBudget()) -> ExportRun:
+    def run_on_premises(
+        self, source: Source, settings: Settings, packing: Packing = RowBudget()
+    ) -> ExportRun:
         """Export whichever sites the logs hold, in the zone of the settings. No registry is needed."""
         lab = Lab.open(self.spark, source)
         sites = lab.device_events.select("fqdn").union(lab.reservation_events.select("fqdn")).distinct()
@@ -72,8 +74,12 @@ class FeedExport:
     def _run(self, lab: Lab, entries: DataFrame, settings: Settings, packing: Packing) -> ExportRun:
         run_id = f"run-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:12]}"
         run_folder = f"{self.folder}/runs/{run_id}"
-        resumed = entries.join(self.dates.read(), "fqdn", "left").withColumn("since", F.greatest("since", "last_sync"))
-        entries = materialize(resumed.drop("last_sync").distinct())
+        entries = materialize(
+            entries.join(self.dates.read(), "fqdn", "left")
+            .withColumn("since", F.greatest("since", "last_sync"))
+            .drop("last_sync")
+            .distinct()
+        )
         windows = (
             entries.groupBy("fqdn")
             .agg(F.min("since").alias("window_start"), F.lit(settings.run_date).alias("window_end"))

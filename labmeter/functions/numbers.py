@@ -16,7 +16,7 @@ DAY = 24 * HOUR
 
 
 def div(value: ColumnLike, divisor: Column | int) -> Column:
-    """Integer division that rounds toward zero."""
+    """Integer division with the remainder cut off."""
     return F.call_function("div", as_column(value), F.lit(divisor))
 
 
@@ -27,7 +27,7 @@ def floor_to(value: ColumnLike, step: int) -> Column:
 
 
 def ceil_div(value: ColumnLike, divisor: Column | int) -> Column:
-    """Integer division that rounds up."""
+    """Integer division, rounded up."""
     value = as_column(value)
     return div(value + F.pmod(-value, F.lit(divisor)), divisor)
 

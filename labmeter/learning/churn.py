@@ -14,7 +14,7 @@ from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize, scratch_folder
 from labmeter.views.events import USER, logins
 
-# A user is judged if active in the HISTORY_DAYS before a cutoff, and has churned if they then stay
+# A user is scored if active in the HISTORY_DAYS before a cutoff, and has churned if they then stay
 # away for SILENT_DAYS.
 HISTORY_DAYS = 60
 SILENT_DAYS = 30
@@ -45,7 +45,8 @@ def train_churn(events: DataFrame, known_until: date, folder: str) -> None:
 
 def score_churn(events: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Score the users active before ``cutoff``. ``churned`` is final once 30 more days are logged."""
-    return Classifier(folder, _FEATURES).score(_users_at(events, cutoff)).select(*USER, "churned", "probability")
+    scored = Classifier(folder, _FEATURES).score(_users_at(events, cutoff))
+    return scored.select(*USER, "churned", "probability")
 
 
 def _users_at(events: DataFrame, cutoff: date) -> DataFrame:

@@ -25,7 +25,8 @@ class Classifier:
         outcome in it, then still gets a model with finite odds.
         """
         observed = examples.select(F.col(label).cast("double"), *self.features)
-        prior = examples.sparkSession.range(2, numPartitions=1).select("id", *[F.lit(0.0)] * len(self.features))
+        neutral = [F.lit(0.0)] * len(self.features)
+        prior = examples.sparkSession.range(2, numPartitions=1).select("id", *neutral)
         learner = LogisticRegression(labelCol=label, regParam=1e-3, tol=1e-4)
         learner.fit(self._with_vector(observed.union(prior))).save(self.path)
 

@@ -39,14 +39,17 @@ def reservation_no_show_model(
 def booking_outcomes(lab: Lab) -> DataFrame:
     """Every booking with ``no_show``, and ``first_seen``: the time of its first successful row."""
     log = lab.reservation_events
-    first_rows = successful_changes(log).groupBy(RESERVATION).agg(micros(F.min("event_time")).alias("first_seen"))
+    first_seen = micros(F.min("event_time")).alias("first_seen")
+    first_rows = successful_changes(log).groupBy(RESERVATION).agg(first_seen)
     booked = bookings(log).drop("start_time", "end_time").join(first_rows, RESERVATION)
     return with_attendance(booked, lab).withColumn("no_show", ~F.col("attended"))
 
 
 def train_no_shows(outcomes: DataFrame, folder: str) -> None:
     """Save each holder's record of missed and kept bookings, and a classifier that builds on it."""
-    tally = outcomes.groupBy(_HOLDER).agg(F.count_if("no_show").alias("missed"), F.count_if("attended").alias("kept"))
+    tally = outcomes.groupBy(_HOLDER).agg(
+        F.count_if("no_show").alias("missed"), F.count_if("attended").alias("kept")
+    )
     examples = outcomes.join(store(tally, f"{folder}/holders"), _HOLDER, "left")
     # A booking must not vouch for itself, so its own outcome is taken out of its holder's record.
     missed = F.col("missed") - F.col("no_show").cast("long")
@@ -55,7 +58,7 @@ def train_no_shows(outcomes: DataFrame, folder: str) -> None:
 
 
 def score_no_shows(outcomes: DataFrame, folder: str) -> DataFrame:
-    """Score bookings with the saved model. Nothing that was logged after a booking's start is used."""
+    """Score bookings with the saved model. No feature draws on a row logged after a booking's start."""
     records = outcomes.sparkSession.read.schema(_RECORD_COLUMNS).parquet(f"{folder}/holders")
     described = _with_features(outcomes.join(records, _HOLDER, "left"), F.col("missed"), F.col("kept"))
     return _classifier(folder).score(described).select(*RESERVATION, "no_show", "probability")

@@ -22,7 +22,7 @@ _MODEL = ["fqdn", "model"]
 def device_model_recommendations(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, suggestions: int = 5
 ) -> DataFrame:
-    """Suggestions as they would have been made when the latest month began, so that it can judge them."""
+    """Suggestions as of the start of the latest month, which can then be held against that month."""
     return recommend_models(Lab.open(spark, source), settings.latest_month.start, suggestions)
 
 

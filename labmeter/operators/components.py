@@ -85,7 +85,8 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[codes], 2)
         roots = by_rank[_lowest_connected(a, b, len(nodes))]
-        yield pa.record_batch({"node": nodes.take(by_rank), "component": nodes.take(roots), "rank": ranks[roots]})
+        labels = {"node": nodes.take(by_rank), "component": nodes.take(roots), "rank": ranks[roots]}
+        yield pa.record_batch(labels)
 
 
 def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:

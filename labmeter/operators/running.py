@@ -84,7 +84,8 @@ def running(
 
 
 def _combine(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[aggregate.combine(name).alias(name) for name, aggregate in aggregates.items()])
+    totals = [aggregate.combine(name).alias(name) for name, aggregate in aggregates.items()]
+    return rows.groupBy(*keys).agg(*totals)
 
 
 def _accumulate(

@@ -59,12 +59,12 @@ def device_model_bundles(
         .select(*DEVICE, F.lower("username").alias("username"), month_of("event_time").alias("month"))
         .distinct()
     )
-    baskets = materialize(
-        with_model(uses, lab).groupBy(*USER, "month").agg(F.collect_set("model").alias("items")).select("items")
-    )
+    # No basket is larger than the catalogue of models.
+    items = F.collect_set("model").alias("items")
+    baskets = materialize(with_model(uses, lab).groupBy(*USER, "month").agg(items).select("items"))
     total = baskets.count()
     needed = max(min_baskets, math.ceil(total / one_in))
-    # FP-growth rounds its share of the baskets up, so half a basket less yields exactly the count.
+    # FP-growth takes the ceiling of share times baskets, so half a basket less yields exactly the count.
     share = (needed - 0.5) / max(total, needed)
     miner = FPGrowth(itemsCol="items", minSupport=share, numPartitions=shuffle_partitions(spark))
     return (

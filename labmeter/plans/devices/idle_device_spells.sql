@@ -16,6 +16,9 @@ spells AS (
         opened_at AS idle_until
     FROM marks
 )
-SELECT *, (epoch_us(idle_until) - epoch_us(idle_from)) / 86400000000 AS idle_days, idle_until = DATE '2024-04-01' AS ongoing
+SELECT
+    *,
+    (epoch_us(idle_until) - epoch_us(idle_from)) / 86400000000 AS idle_days,
+    idle_until = DATE '2024-04-01' AS ongoing
 FROM spells
 WHERE idle_until >= idle_from + INTERVAL 14 DAYS

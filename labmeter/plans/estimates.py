@@ -54,7 +54,7 @@ def approx_duration_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("fqdn", "os")
         .agg(
             F.count("*").alias("sessions"),
-            *[quantiles[index].alias(f"p{percentile}_millis") for index, percentile in enumerate(_PERCENTILES)],
+            *[quantiles[index].alias(f"p{rank}_millis") for index, rank in enumerate(_PERCENTILES)],
             F.max("duration_in_millis").alias("max_millis"),
         )
     )

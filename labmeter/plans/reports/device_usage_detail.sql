@@ -11,7 +11,8 @@ WITH newest AS (
     WHERE event_type = 'HS_CLOSE' AND status <> 'Error' AND NOT ends_with(lower(email), '@internal.example')
         AND event_time >= DATE '2017-01-01' AND event_time < DATE '2024-04-01'
     QUALIFY 10000 >= row_number() OVER (
-        PARTITION BY fqdn ORDER BY event_time DESC, handset_id, username, duration_in_millis, cradle_id, event_data
+        PARTITION BY fqdn
+        ORDER BY event_time DESC, handset_id, username, duration_in_millis, cradle_id, event_data
     )
 ),
 lines AS (

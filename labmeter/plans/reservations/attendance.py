@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import instant, month_of
 from labmeter.functions.columns import is_true
-from labmeter.functions.numbers import HOUR, default_zero
+from labmeter.functions.numbers import HOUR
 from labmeter.operators.intervals import with_covered_length
 from labmeter.operators.running import look_up, up_to
 from labmeter.settings import DEFAULTS, Settings
@@ -53,7 +53,8 @@ def reservation_occupancy(spark: SparkSession, source: Source) -> DataFrame:
 def reservation_outcomes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per tenant and month, the reservations that were cancelled, used, not shown up for, or lie ahead."""
     lab = Lab.open(spark, source)
-    settled = F.when(cancelled(), "cancelled").when(F.col("end_time") > instant(settings.run_date), "upcoming")
+    unfinished = F.col("end_time") > instant(settings.run_date)
+    settled = F.when(cancelled(), "cancelled").when(unfinished, "upcoming")
     slots = with_slot_span(latest_successful_reservation(lab.reservation_events).where(has_slot())).select(
         *DEVICE,
         "reserved_to",
@@ -81,7 +82,10 @@ def session_reservation_cover(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant and month, the sessions begun in the user's own booking, in another's, or in none."""
     lab = Lab.open(spark, source)
     openings = _in_both_scopes(with_session_span(sessions(lab.device_events)), "username").select(
-        *_SCOPED_DEVICE, F.col("start").alias("at"), month_of("event_time").alias("month"), "duration_in_millis"
+        *_SCOPED_DEVICE,
+        F.col("start").alias("at"),
+        month_of("event_time").alias("month"),
+        "duration_in_millis",
     )
     held = _in_both_scopes(bookings(lab.reservation_events).dropna(subset="handset_id"), "reserved_to")
     found = look_up(
@@ -94,15 +98,15 @@ def session_reservation_cover(spark: SparkSession, source: Source) -> DataFrame:
 
     # An own booking is also anyone's, so subtracting it spares bringing a session's two rows together.
     booked, anyone = is_true(F.col("held_until") > F.col("at")), F.isnull("person")
-    own = (booked & ~anyone).cast("long")
-    weights = {"own": own, "other": (booked & anyone).cast("long") - own, "none": (~booked & anyone).cast("long")}
+    in_own, in_any = (booked & ~anyone).cast("long"), (booked & anyone).cast("long")
+    weights = {"own": in_own, "other": in_any - in_own, "none": anyone.cast("long") - in_any}
     return (
         found.withColumns(weights)
         .unpivot(["fqdn", "month", "duration_in_millis"], list(weights), "cover", "weight")
         .groupBy("fqdn", "month", "cover")
         .agg(
             F.sum("weight").alias("sessions"),
-            default_zero(F.sum(F.col("weight") * F.col("duration_in_millis"))).alias("total_millis"),
+            F.sum(F.col("weight") * F.col("duration_in_millis")).alias("total_millis"),
         )
         .where(F.col("sessions") > 0)
     )

@@ -24,7 +24,7 @@ def reservation_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """
     log = Lab.open(spark, source).reservation_events
     slicing = busy_devices(reservations=log)
-    held = materialize(bookings(log).dropna(subset="handset_id").select(*RESERVATION, "handset_id", "start", "end"))
+    held = materialize(bookings(log).select(*RESERVATION, "handset_id", "start", "end").dropna())
     pieces = timeline(held, DEVICE, slicing).withColumnRenamed("start", "at")
     aggregates = {
         "begun": before(F.sum, "opened"),

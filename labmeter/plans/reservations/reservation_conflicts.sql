@@ -5,7 +5,8 @@ WITH collisions AS (
         a.fqdn, a.reservation_id, a.handset_id, a.start_time, a.end_time,
         epoch_us(greatest(a.start_time, b.start_time)) AS s, epoch_us(least(a.end_time, b.end_time)) AS e
     FROM bookings a
-    JOIN bookings b ON a.fqdn = b.fqdn AND a.handset_id = b.handset_id AND a.reservation_id <> b.reservation_id
+    JOIN bookings b
+        ON a.fqdn = b.fqdn AND a.handset_id = b.handset_id AND a.reservation_id <> b.reservation_id
         AND a.start_time < b.end_time AND b.start_time < a.end_time
 ),
 merged AS (

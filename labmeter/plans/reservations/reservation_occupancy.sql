@@ -21,7 +21,8 @@ fresh AS (
 totals AS (
     SELECT
         fqdn, reservation_id, epoch_us(end_time) - epoch_us(start_time) AS reserved_micros,
-        coalesce(sum(by_anyone), 0)::BIGINT AS occupied_micros, coalesce(sum(by_holder), 0)::BIGINT AS own_micros
+        coalesce(sum(by_anyone), 0)::BIGINT AS occupied_micros,
+        coalesce(sum(by_holder), 0)::BIGINT AS own_micros
     FROM bookings LEFT JOIN fresh USING (fqdn, reservation_id)
     GROUP BY ALL
 )

@@ -72,7 +72,7 @@ def automation_adoption(spark: SparkSession, source: Source) -> DataFrame:
     lab = Lab.open(spark, source)
     counts = ["executions", "passed", "failed"]
     tests = current_totals(download_totals(lab.automation_downloads)).select(
-        "fqdn", month_of("stats_date").alias("month"), *counts, F.col("duration_millis").cast("double")
+        "fqdn", month_of("stats_date").alias("month"), *counts, "duration_millis"
     )
     device_time = sessions(lab.device_events).select(
         "fqdn", month_of("event_time").alias("month"), "duration_in_millis"
@@ -81,9 +81,9 @@ def automation_adoption(spark: SparkSession, source: Source) -> DataFrame:
         tests.unionByName(device_time, allowMissingColumns=True)
         .groupBy("fqdn", "month")
         .agg(
-            *[default_zero(F.sum(name)).alias(name) for name in counts],
-            F.try_divide(F.sum("passed"), F.sum("executions")).alias("pass_rate"),
-            millis_to_hours(default_zero(F.sum("duration_millis"))).alias("automation_hours"),
+            *[default_zero(F.sum(name)).cast("long").alias(name) for name in counts],
+            F.try_divide(F.sum("passed").cast("double"), F.sum("executions")).alias("pass_rate"),
+            millis_to_hours(default_zero(F.sum("duration_millis")).cast("double")).alias("automation_hours"),
             millis_to_hours(default_zero(F.sum("duration_in_millis"))).alias("session_hours"),
         )
     )

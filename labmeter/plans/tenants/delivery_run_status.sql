@@ -1,6 +1,8 @@
 -- What was accepted of each delivery.
 WITH receipts AS (
-    SELECT DISTINCT *, (CASE WHEN json_valid(body) THEN json_extract(body, '$.result')::VARCHAR = 'true' END) IS TRUE AS ok
+    SELECT DISTINCT
+        *,
+        (CASE WHEN json_valid(body) THEN json_extract(body, '$.result')::VARCHAR = 'true' END) IS TRUE AS ok
     FROM upload_receipts
 ),
 chunks AS (

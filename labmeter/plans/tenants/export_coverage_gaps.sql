@@ -14,10 +14,13 @@ missed AS (
     )
 ),
 runs AS (
-    SELECT fqdn, min(day) AS gap_start, max(day) + 1 AS gap_end, count(*)::INTEGER AS days FROM missed GROUP BY fqdn, run
+    SELECT fqdn, min(day) AS gap_start, max(day) + 1 AS gap_end, count(*)::INTEGER AS days
+    FROM missed
+    GROUP BY fqdn, run
 )
 SELECT *, (
     SELECT count(*) FROM sessions s
-    WHERE s.fqdn = r.fqdn AND (s.event_time + INTERVAL 500 MILLISECONDS)::DATE BETWEEN r.gap_start AND r.gap_end - 1
+    WHERE s.fqdn = r.fqdn
+        AND (s.event_time + INTERVAL 500 MILLISECONDS)::DATE BETWEEN r.gap_start AND r.gap_end - 1
 ) AS sessions_lost
 FROM runs r

@@ -58,7 +58,7 @@ def export_backlog(spark: SparkSession, source: Source, settings: Settings = DEF
 
 
 def export_coverage_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The runs of days that no successful delivery covered since a tenant's first, and the sessions in them."""
+    """The runs of days since a tenant's first delivery that none covered, and the sessions lost in them."""
     lab = Lab.open(spark, source)
     owed = lab.upload_receipts.groupBy("fqdn").agg(
         F.unix_date(F.min("window_start")).alias("start"), F.unix_date(F.lit(settings.run_date)).alias("end")

@@ -2,13 +2,15 @@
 -- uses: usage_export, active_entries
 WITH facts AS (
     SELECT DISTINCT
-        fqdn, usage_type, event_time, duration_hours, device_id, username, usage_type = 'Customer' AS customer,
+        fqdn, usage_type, event_time, duration_hours, device_id, username,
+        usage_type = 'Customer' AS customer,
         event_time >= DATE '2024-03-02' AS recent, event_time >= DATE '2024-02-01' AND NOT recent AS previous
     FROM usage_export
 ),
 hosts AS (
     SELECT DISTINCT fqdn, (
-        SELECT count(*) FROM lab_users u WHERE u.fqdn = e.fqdn AND NOT ends_with(lower(name), '@internal.example')
+        SELECT count(*) FROM lab_users u
+        WHERE u.fqdn = e.fqdn AND NOT ends_with(lower(name), '@internal.example')
     ) AS listed_users
     FROM active_entries e
     WHERE fqdn IS NOT NULL

@@ -21,8 +21,8 @@ detailed AS (
         if(usage_type = 'Credit', NULL, u.group_list) AS user_groups,
         row_number() OVER (
             PARTITION BY fqdn
-            ORDER BY start_time DESC NULLS FIRST, handset_id, usage_type, end_time, tokens_charged, tokens_used,
-                username, initiated_by, charging_or_reservation_id, initiation_time
+            ORDER BY start_time DESC NULLS FIRST, handset_id, usage_type, end_time, tokens_charged,
+                tokens_used, username, initiated_by, charging_or_reservation_id, initiation_time
         ) AS position
     FROM entries
     JOIN labelled_users u USING (fqdn, username)
@@ -30,7 +30,8 @@ detailed AS (
     WHERE NOT ends_with(lower(email), '@internal.example')
 )
 SELECT
-    position, fqdn, charging_or_reservation_id, initiation_time, start_time, end_time, tokens_charged, tokens_used,
+    position, fqdn, charging_or_reservation_id, initiation_time, start_time, end_time,
+    tokens_charged, tokens_used,
     coalesce(tokens_charged, 0) - coalesce(tokens_used, 0) AS tokens_wasted,
     if(modified, 'Yes', '') AS modified,
     replace(

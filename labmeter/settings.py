@@ -98,7 +98,7 @@ class Settings:
 
     @property
     def latest_month(self) -> Period:
-        """The month of the last complete day, which models hold out to judge their predictions."""
+        """The month of the last complete day, which models hold out to test their predictions."""
         return Period((self.run_date - timedelta(days=1)).replace(day=1), self.run_date)
 
 

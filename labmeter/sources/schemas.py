@@ -113,7 +113,7 @@ TABLES: dict[str, dict[str, str]] = {
 }
 
 # The tables that lie in each tenant's own database. The others are kept by the lab's operator.
-TENANT_TABLES = [name for name in TABLES if name not in {"tenants", "upload_receipts", "automation_downloads"}]
+TENANT_TABLES = sorted(TABLES.keys() - {"tenants", "upload_receipts", "automation_downloads"})
 
 # Other types that a source may use for a declared one, as they convert without loss.
 _CONVERTIBLE = {

@@ -6,29 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from labmeter.sources.schemas import TABLES, ddl
 from labmeter.storage.tables import AppendTable, KeyedTable
 from labmeter.streaming.job import StreamJob
-from labmeter.views.automation import COUNTS, current_totals, download_totals
+from labmeter.views.automation import COUNTS, REQUEST, current_totals, download_totals
 
 _DAY = ["fqdn", "stats_date"]
 _SUMS = ["lines", *COUNTS]
-_TOTAL_COLUMNS = "fqdn string, stats_date date, " + ", ".join(f"{name} bigint" for name in _SUMS)
-_DOWNLOAD_COLUMNS = f"download_id bigint, service string, start_millis bigint, end_millis bigint, {_TOTAL_COLUMNS}"
+_DAY_COLUMNS = {"fqdn": "string", "stats_date": "date"}
+_TOTAL_COLUMNS = _DAY_COLUMNS | dict.fromkeys(_SUMS, "bigint")
+_DOWNLOAD_COLUMNS = {
+    **{name: TABLES["automation_downloads"][name] for name in ["download_id", *REQUEST]},
+    **_DAY_COLUMNS,
+    **dict.fromkeys(_SUMS, "decimal(38,0)"),
+}
 
 
 class DailyTestTotals(StreamJob):
     """Each tenant's test totals per day, from the newest readable download of every request.
 
     Downloads may arrive in any order. Each is parsed once and its totals are kept; a batch then adds up
-    anew only the days that it touches. A tenant that a newer download omits loses its row.
+    anew only the days that it touches. A tenant that a newer download omits loses its row. A total too
+    large for a bigint becomes null instead of stopping the stream.
     """
 
     table = "automation_downloads"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._downloads = AppendTable(spark, f"{folder}/downloads", _DOWNLOAD_COLUMNS)
-        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTAL_COLUMNS, _DAY)
+        self._downloads = AppendTable(spark, f"{folder}/downloads", ddl(_DOWNLOAD_COLUMNS))
+        self._totals = KeyedTable(spark, f"{folder}/totals", ddl(_TOTAL_COLUMNS), _DAY)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -44,6 +51,6 @@ class DailyTestTotals(StreamJob):
             current_totals(touched)
             .unionByName(touched.select(_DAY), allowMissingColumns=True)
             .groupBy(_DAY)
-            .agg(*[F.sum(name).alias(name) for name in _SUMS])
+            .agg(*[F.sum(name).try_cast("long").alias(name) for name in _SUMS])
         )
         self._totals.upsert(totals, delete_where=F.isnull("lines"))

@@ -33,7 +33,8 @@ class StandingBookings(StreamJob):
         return self._bookings.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        row = F.struct("id", "event_type", "event_time", "reserved_to", "handset_id", "start_time", "end_time")
+        slot = ["reserved_to", "handset_id", "start_time", "end_time"]
+        row = F.struct("id", "event_type", "event_time", *slot)
         current = (
             successful_changes(stream)
             .groupBy(RESERVATION)

@@ -58,7 +58,7 @@ class SessionFeed(StreamJob):
     def _apply(self, facts: DataFrame, batch_id: int) -> None:
         # The stream's own session plans without adaptive execution, which the lookups need for hot keys.
         stored = materialize(facts, self.spark)
-        if stored.isEmpty():
-            return
-        rows = describe(with_local_time(stored, F.lit(self.settings.zone)), Lab.open(self.spark, self.directory))
-        self._feed.append_once(rows, f"batch-{batch_id}")
+        if not stored.isEmpty():
+            lab = Lab.open(self.spark, self.directory)
+            rows = describe(with_local_time(stored, F.lit(self.settings.zone)), lab)
+            self._feed.append_once(rows, f"batch-{batch_id}")

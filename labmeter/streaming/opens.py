@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -68,8 +68,7 @@ class UnclosedOpens(StreamJob):
         carried = self._waiting.read_last().where("NOT overdue").drop("overdue")
         events = carried.unionByName(self._watched(batch))
 
-        at, is_open = F.col("at"), F.col("is_open")
-        due = at + in_micros(self.patience)
+        at, is_open, due = F.col("at"), F.col("is_open"), self._due()
         closed = is_true(F.col("next_close") <= due)
         next_close = {"next_close": onward(F.min, F.when(~is_open, at))}
         slicing = Slicing.measure(events, USER_ON_DEVICE, "at")
@@ -92,6 +91,9 @@ class UnclosedOpens(StreamJob):
             .select(*USER_ON_DEVICE, micros("event_time").alias("at"), (kind == OPEN).alias("is_open"))
         )
 
+    def _due(self) -> Column:
+        return F.col("at") + in_micros(self.patience)
+
     def _alert(self, opens: DataFrame, label: str) -> None:
-        times = {"opened_at": from_micros("at"), "due_at": from_micros(F.col("at") + in_micros(self.patience))}
+        times = {"opened_at": from_micros("at"), "due_at": from_micros(self._due())}
         self._alerts.append_once(opens.withColumns(times), label)

@@ -12,7 +12,6 @@ from labmeter.functions.clock import day_of, from_millis
 from labmeter.functions.columns import is_true
 from labmeter.functions.csv import split_record, unquoted
 from labmeter.operators.joins import join_summary
-from labmeter.session import shuffle_partitions
 
 COUNTS = ["executions", "passed", "failed", "duration_millis"]
 FIELDS = ["tenant", "project", *COUNTS]
@@ -37,7 +36,7 @@ def stats_lines(downloads: DataFrame) -> DataFrame:
     """
     places = {name: F.array_position("header", name).cast("int") for name in FIELDS}
     # Text compresses so well that one input split can hold far more parsing than a task should do.
-    spread = downloads.repartition(shuffle_partitions(downloads.sparkSession), "download_id")
+    spread = downloads.repartition("download_id")
     files = _with_header(spread).where(_is_readable()).withColumns({**places, "width": F.size("header")})
     lines = (
         files.select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
@@ -61,10 +60,12 @@ def stats_lines(downloads: DataFrame) -> DataFrame:
 
 def download_totals(downloads: DataFrame) -> DataFrame:
     """The sums of the good lines of each download and tenant, dated by the start of the day asked for."""
+    # A few counts of 18 digits would overflow a bigint.
+    sums = [F.sum(F.col(name).cast("decimal(18,0)")).alias(name) for name in COUNTS]
     return (
         stats_lines(downloads)
         .groupBy("download_id", *REQUEST, "fqdn")
-        .agg(F.count("fqdn").alias("lines"), *[F.sum(name).alias(name) for name in COUNTS])
+        .agg(F.count("fqdn").alias("lines"), *sums)
         .where(F.col("lines") > 0)
         .withColumn("stats_date", day_of(from_millis("start_millis")))
     )

@@ -78,7 +78,7 @@ def bookings(log: DataFrame) -> DataFrame:
 
 def with_attendance(slots: DataFrame, lab: Lab) -> DataFrame:
     """Add ``attended``: whether the holder had a session on the device at any instant of the slot."""
-    used = busy_intervals(lab.device_events).dropna(subset="username").withColumnRenamed("username", "reserved_to")
+    used = busy_intervals(lab.device_events).dropna().withColumnRenamed("username", "reserved_to")
     slicing = busy_devices(lab.device_events, lab.reservation_events)
     flagged = with_overlap_flag(slots, used, [*DEVICE, "reserved_to"], slicing)
     return flagged.withColumnRenamed("overlapped", "attended")

@@ -1,7 +1,9 @@
 -- Every non-empty line after the header of a readable download, with its verdict.
-WITH lines AS (
-    SELECT download_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INTEGER AS line_no
-    FROM (SELECT download_id, string_split(replace(body, E'\r\n', E'\n'), E'\n') AS parts FROM automation_downloads)
+WITH files AS (
+    SELECT download_id, string_split(replace(body, E'\r\n', E'\n'), E'\n') AS parts FROM automation_downloads
+),
+lines AS (
+    SELECT download_id, unnest(parts) AS line, generate_subscripts(parts, 1)::INTEGER AS line_no FROM files
 ),
 tokens AS (
     SELECT *, regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) AS raw FROM lines
@@ -17,7 +19,8 @@ picked AS (
         r.download_id, r.line_no, len(r.fields) = len(h.fields) AS well_shaped,
         r.fields[list_position(h.fields, 'tenant')] AS tenant,
         r.fields[list_position(h.fields, 'project')] AS project,
-        [r.fields[list_position(h.fields, n)] FOR n IN ['executions', 'passed', 'failed', 'duration_millis']] AS numbers
+        [r.fields[list_position(h.fields, n)] FOR n IN ['executions', 'passed', 'failed', 'duration_millis']]
+            AS numbers
     FROM records r JOIN records h ON h.download_id = r.download_id AND h.line_no = 1
     WHERE r.line_no > 1 AND r.line <> ''
         AND list_has_all(h.fields, ['tenant', 'project', 'executions', 'passed', 'failed', 'duration_millis'])

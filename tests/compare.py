@@ -52,4 +52,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for found, wanted in zip(actual.select(exact).to_pylist(), expected.select(exact).to_pylist()):
         assert found == wanted
     for name in doubles:
-        np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), rtol=1e-9, err_msg=name)
+        found, wanted = actual[name].to_numpy(), expected[name].to_numpy()
+        np.testing.assert_allclose(found, wanted, rtol=1e-9, err_msg=name)

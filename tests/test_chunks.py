@@ -10,7 +10,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from labmeter import Lab
 from labmeter.export.chunks import chunk_by_bytes, chunk_by_rows, write_chunks
@@ -48,7 +47,9 @@ def sized_records() -> dict[str, list[str]]:
         "half": [50] * 7 + [4],
         **{f"mixed{n}": [choose([4, 9, 33, 49, 50, 51, 99]) for _ in range(5 * n)] for n in range(1, 6)},
     }
-    records = {name: [str(n).ljust(size - 1, "x") for n, size in enumerate(each)] for name, each in sizes.items()}
+    records = {
+        name: [str(n).ljust(size - 1, "x") for n, size in enumerate(each)] for name, each in sizes.items()
+    }
     return records | {"copies": ["same"] * 150 + ["other", "x" * 70] * 2}
 
 
@@ -72,21 +73,24 @@ def test_chunks_respect_the_cap_lose_nothing_and_are_few(spark, tmp_path):
         assert len(chunks[series]) <= (1 if total <= CAP else math.ceil(2 * total / CAP))
 
     described = rows_of(manifest, "series", "chunk", "records", "record_bytes")
-    assert described == sorted((s, n, len(chunks[s][n]), file.stat().st_size - 5) for (s, n), file in files.items())
+    sizes = {key: file.stat().st_size - len("text\n") for key, file in files.items()}
+    assert described == sorted((series, n, len(chunks[series][n]), sizes[series, n]) for series, n in files)
 
 
 def test_the_same_records_give_the_same_files(spark, tmp_path):
     contents = []
     for partitions in (1, 5):
-        write_sized(spark, tmp_path / str(partitions), partitions)
-        contents.append({key: file.read_bytes() for key, file in files_in(tmp_path / str(partitions)).items()})
+        folder = tmp_path / str(partitions)
+        write_sized(spark, folder, partitions)
+        contents.append({key: file.read_bytes() for key, file in files_in(folder).items()})
     assert contents[0] == contents[1]
 
 
 def test_the_audit_log_is_written_exactly(spark, messy, tmp_path):
     found = rows_of(chunk_by_bytes(spark, messy, str(tmp_path), max_bytes=20_000))
     events = Lab.open(spark, messy).device_events.drop("received_at")
-    assert Counter(record for _, record, _ in found) == Counter(",".join(map(csv_field, r)) for r in rows_of(events))
+    expected = Counter(",".join(map(csv_field, row)) for row in rows_of(events))
+    assert Counter(record for _, record, _ in found) == expected
 
     header = (",".join(events.columns) + "\n").encode()
     for (_, number), file in files_in(tmp_path).items():

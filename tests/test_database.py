@@ -22,7 +22,8 @@ LONGS = st.integers(-(2**63), 2**63 - 1)
 
 @pytest.fixture
 def url(spark) -> str:
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     return f"jdbc:derby:memory:{uuid.uuid4().hex}"
 
 
@@ -41,15 +42,17 @@ def test_every_value_falls_into_exactly_one_range(extent, parts, values):
 
 
 def test_a_shared_database_is_extracted_unchanged_and_by_tenant(spark, url, tmp_path):
+    precise = datetime(2024, 3, 1, 1, 2, 3, 4)
     wanted = [
-        reservation(2**63 - 1, username="", reserved_to="Émile 品 ", event_time=datetime(2024, 3, 1, 1, 2, 3, 4)),
+        reservation(2**63 - 1, username="", reserved_to="Émile 品 ", event_time=precise),
         reservation(-(2**63), reservation_id=None, start_time=None, handset_id=None),
         reservation(5, fqdn="007"),
     ]
     load(frame(spark, "reservation_events", [*wanted, reservation(6, fqdn="off")]), url, "reservation_events")
-    registry = [tenant(HOST.upper()), tenant(HOST, tz=None), tenant("007"), tenant("off", validity="N"), tenant(None)]
+    active = [tenant(HOST.upper()), tenant(HOST, tz=None), tenant("007"), tenant(None)]
+    registry = frame(spark, "tenants", [*active, tenant("off", validity="N")])
 
-    stored = extract_table(frame(spark, "tenants", registry), Database(url), "reservation_events", str(tmp_path))
+    stored = extract_table(registry, Database(url), "reservation_events", str(tmp_path))
     assert rows_of(stored) == rows_of(frame(spark, "reservation_events", wanted))
     assert rows_of(Lab.open(spark, tmp_path).reservation_events) == rows_of(stored)
     assert {folder.name for folder in tmp_path.glob("*/fqdn=*")} == {f"fqdn={HOST}", "fqdn=007"}

@@ -17,7 +17,7 @@ from tests.compare import rows_of, sql_rows
 
 def many(spark, row: dict, count: int, **varying: str) -> Lab:
     """A lab whose log repeats ``row``, with columns that vary as SQL expressions of ``n``."""
-    numbered = frame(spark, "device_events", [row]).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    numbered = frame(spark, "device_events", [row]).selectExpr("*", f"explode(sequence(1, {count})) AS n")
     events = numbered.repartition(8).withColumns({name: F.expr(sql) for name, sql in varying.items()})
     return lab_of(spark).with_tables(device_events=events)
 
@@ -32,7 +32,8 @@ def test_few_active_users_are_counted_exactly(spark, messy):
 def test_many_active_users_are_estimated_closely(spark):
     lab = many(spark, opened(at(0)), 120_000, username="string(n % 60000)")
     users = pytest.approx(60_000, rel=0.03)
-    assert rows_of(plans.approx_active_users(spark, lab), "period", "users") == [("2024-02", users), ("all", users)]
+    found = rows_of(plans.approx_active_users(spark, lab), "period", "users")
+    assert found == [("2024-02", users), ("all", users)]
 
 
 def assert_ranks_hold(durations: list[int], sessions: int, *quantiles: int) -> None:
@@ -62,7 +63,7 @@ def test_quantiles_of_a_large_group(spark):
 def test_heavy_hitters_are_those_above_the_share(spark, messy):
     log = sql_rows(messy, "SELECT fqdn, lower(username), handset_id FROM device_events")
     counts = Counter(item for t, user, device in log for item in [("user", t, user), ("device", t, device)])
-    expected = [(*item, n, len(log)) for item, n in counts.items() if item[2] is not None and n * 40 >= len(log)]
+    expected = [(*item, n, len(log)) for item, n in counts.items() if None not in item and n * 40 >= len(log)]
     assert rows_of(plans.approx_heavy_hitters(spark, messy, one_in=40)) == sorted(expected)
 
 

@@ -59,7 +59,8 @@ def test_only_tenants_with_a_failed_chunk_are_sent_again(spark, tmp_path):
     ]
     first = received(tmp_path / "first")
     assert len(first) > 6 and rows_of(job.receipts.read(), "upload_id") == sorted(zip(first))
-    assert rows_of(job.receipts.read().dropna(subset="error"), "fqdn", "chunk", "body") == [("crashed", 1, None)]
+    unanswered = job.receipts.read().dropna(subset="error")
+    assert rows_of(unanswered, "fqdn", "chunk", "body") == [("crashed", 1, None)]
     status = plans.delivery_run_status(spark, lab.with_tables(upload_receipts=job.receipts.read()))
     assert rows_of(status.where("succeeded"), "fqdn") == [("fine",)]
 
@@ -73,7 +74,8 @@ def test_only_tenants_with_a_failed_chunk_are_sent_again(spark, tmp_path):
 
 
 def test_a_site_resumes_after_a_crash_and_then_sends_only_new_days(spark, tmp_path, monkeypatch):
-    lab = lab_of(spark, device_events=[closed(datetime(2024, 2, 29, 23, 59, 59), 30), closed(datetime(2024, 3, 1))])
+    events = [closed(datetime(2024, 2, 29, 23, 59, 59), 30), closed(datetime(2024, 3, 1))]
+    lab = lab_of(spark, device_events=events)
 
     def run(inbox: str, run_date: date) -> dict[str, bytes]:
         job = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / inbox))

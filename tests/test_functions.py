@@ -68,7 +68,12 @@ def test_the_trailing_window_is_the_day_before_now(spark):
 
 
 def test_the_major_version_ends_at_the_first_dot(spark):
-    cases = {("iOS", "10.3.1"): "iOS 10", ("iOS", "11"): "iOS 11", ("Wren.OS", "3.2"): "Wren", ("iOS", None): None}
+    cases = {
+        ("iOS", "10.3.1"): "iOS 10",
+        ("iOS", "11"): "iOS 11",
+        ("Wren.OS", "3.2"): "Wren",
+        ("iOS", None): None,
+    }
     check(spark, text.os_major_version("x.os", "x.version"), "struct<os: string, version: string>", cases)
 
 
@@ -87,7 +92,8 @@ def test_lists_are_null_without_a_name(spark):
 def test_only_what_needs_quotes_gets_them(spark):
     untouched = {value: value for value in (" a ", "#a", "a\\b", "\t", "'")}
     cases = {None: "", "": '""', 'a"b': '"a""b"', "x,y": '"x,y"', "a\rb": '"a\rb"', **untouched}
-    check(spark, csv.csv_record(["x", F.lit(1)]), "string", {raw: f"{field},1" for raw, field in cases.items()})
+    records = {raw: f"{field},1" for raw, field in cases.items()}
+    check(spark, csv.csv_record(["x", F.lit(1)]), "string", records)
 
 
 def test_records_split_into_fields(spark):
@@ -105,7 +111,11 @@ def test_records_split_into_fields(spark):
 
 def test_only_a_true_result_in_one_whole_object_is_an_acceptance(spark):
     # Made-up replies, most of them deliberately broken.
-    accepted = ['{"result":true}', ' {"a": [1, {"b": null}],\n "result" : true}\n', '{"result":true,"a":1,"a":2}']
+    accepted = [
+        '{"result":true}',
+        ' {"a": [1, {"b": null}],\n "result" : true}\n',
+        '{"result":true,"a":1,"a":2}',
+    ]
     refused = [
         None,
         "",

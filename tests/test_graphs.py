@@ -39,7 +39,11 @@ def test_components_of_a_chain_a_hub_and_loners_scattered_over_tasks(spark):
 
 
 def test_device_sharing_clusters(spark, folder):
-    links = sql_rows(folder, "-- uses: sessions\nSELECT DISTINCT fqdn, lower(username), handset_id FROM sessions")
+    links = sql_rows(
+        folder,
+        """-- uses: sessions
+        SELECT DISTINCT fqdn, lower(username), handset_id FROM sessions""",
+    )
     groups = groups_of(((t, "user", u), (t, "device", d)) for t, u, d in links if None not in (u, d))
     expected = []
     for member, group in groups.items():
@@ -55,7 +59,9 @@ def test_user_identity_clusters(spark, folder):
     for fqdn, name, _ in users:
         logins[min(groups[name.lower()])].append((fqdn, name))
     expected = [
-        (*login, person, len(own), len({fqdn for fqdn, _ in own})) for person, own in logins.items() for login in own
+        (*login, person, len(own), len({fqdn for fqdn, _ in own}))
+        for person, own in logins.items()
+        for login in own
     ]
     assert rows_of(plans.user_identity_clusters(spark, folder)) == sorted(expected)
 
@@ -63,7 +69,8 @@ def test_user_identity_clusters(spark, folder):
 def test_missing_emails_link_nobody_but_an_email_may_be_another_login(spark):
     people = [user("a", email=""), user("b", email=""), user("c", email=None), user("D", email="C")]
     found = plans.user_identity_clusters(spark, lab_of(spark, lab_users=people))
-    assert rows_of(found, "username", "person", "logins") == [("D", "c", 2), ("a", "a", 1), ("b", "b", 1), ("c", "c", 2)]
+    expected = [("D", "c", 2), ("a", "a", 1), ("b", "b", 1), ("c", "c", 2)]
+    assert rows_of(found, "username", "person", "logins") == expected
 
 
 def pagerank(weights: dict[tuple[str, str], int]) -> dict[str, float]:
@@ -105,7 +112,10 @@ def test_device_model_bundles(spark, folder):
         GROUP BY s.fqdn, lower(username), date_trunc('month', event_time)""",
     )
     counts = Counter(
-        bundle for (basket,) in baskets for size in range(2, len(basket) + 1) for bundle in combinations(basket, size)
+        bundle
+        for (basket,) in baskets
+        for size in range(2, len(basket) + 1)
+        for bundle in combinations(basket, size)
     )
     expected = [
         (";".join(bundle), len(bundle), count, count / len(baskets))

@@ -85,7 +85,8 @@ def test_no_shows_are_predicted_without_the_sessions_that_decide_them(spark, mes
     assert_matches_sql(predictions.drop("probability"), messy, NO_SHOWS)
 
     # Sessions that close during the first of March still decide bookings of February.
-    blind = learning.reservation_no_show_model(spark, with_events_before(Lab.open(spark, messy), date(2024, 3, 2)))
+    past = with_events_before(Lab.open(spark, messy), date(2024, 3, 2))
+    blind = learning.reservation_no_show_model(spark, past)
     assert probabilities(blind) == pytest.approx(probabilities(predictions))
 
 

@@ -28,7 +28,9 @@ def test_lines_are_typed_or_quarantined_and_unreadable_files_listed(spark, tmp_p
     verdicts = {4: "bad_shape", 5: "bad_shape", 6: "no_tenant", 7: "bad_number", 8: "bad_number"}
     assert rows_of(loaded) == [good, *((1, n, verdict, *[None] * 6) for n, verdict in verdicts.items())]
 
-    stats, quarantine, refused = (spark.read.parquet(f"{tmp_path}/{t}") for t in ("stats", "quarantine", "refused"))
+    stats, quarantine, refused = (
+        spark.read.parquet(f"{tmp_path}/{table}") for table in ("stats", "quarantine", "refused")
+    )
     assert rows_of(stats, "line_no", "executions") == [(2, 8)]
     assert rows_of(quarantine, "line_no", "line") == [(n, lines[n - 1]) for n in verdicts]
     assert rows_of(refused) == [(2, "no_body"), (3, "bad_header")]

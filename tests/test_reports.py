@@ -34,7 +34,8 @@ def test_the_detail_limit_counts_repeats_but_not_groups(spark, limit, minutes):
 
 def test_users_who_never_came_are_listed_last(spark):
     people = [user("never@corp.example"), user(), user("bo@corp.example"), user("x@other.example")]
-    lab = lab_of(spark, lab_users=people, device_events=[opened(at(9)), opened(at(5), username="bo@corp.example")])
+    events = [opened(at(9)), opened(at(5), username="bo@corp.example")]
+    lab = lab_of(spark, lab_users=people, device_events=events)
     report = plans.last_usage(spark, lab, Settings(email_pattern="%@corp.example"))
     assert [line.username for line in report.collect()] == ["bo@corp.example", ANN, "never@corp.example"]
 

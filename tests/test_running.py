@@ -28,7 +28,8 @@ with_each_slicing = pytest.mark.parametrize("slicing", SLICINGS.values(), ids=SL
 
 def random_points(count: int, seed: int) -> list[tuple]:
     choose = random.Random(seed).choice
-    return [(choose(["a", "a", "b", None]), choose(range(-10, 11)), choose([None, *range(-3, 9)])) for _ in range(count)]
+    keys, positions, values = ["a", "a", "b", None], range(-10, 11), [None, *range(-3, 9)]
+    return [(choose(keys), choose(positions), choose(values)) for _ in range(count)]
 
 
 def brute_force(points: list[tuple], key: str | None, position: int) -> tuple:
@@ -62,7 +63,8 @@ def test_look_up(spark, slicing):
 
 @with_each_slicing
 def test_ties_order_the_rows_at_one_position(spark, slicing):
-    rows = spark.createDataFrame([("a", 0, "y"), ("a", 0, "x"), ("a", -9, "z")], "key string, at long, tie string")
+    tied = [("a", 0, "y"), ("a", 0, "x"), ("a", -9, "z")]
+    rows = spark.createDataFrame(tied, "key string, at long, tie string")
     numbered = running(rows, ["key"], "at", {"n": up_to(F.sum, F.lit(1))}, slicing, ties=["tie"])
     assert rows_of(numbered, "n", "tie") == [(1, "z"), (2, "x"), (3, "y")]
 

@@ -54,7 +54,7 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(spark.createDataFrame([("a", 1)], SCHEMA))
-    failing = spark.range(8).selectExpr("string(id) AS key", "int(if(id = 7, raise_error('stop'), id)) AS value")
+    failing = spark.range(8).selectExpr("string(id) AS key", "if(id = 7, raise_error('stop'), 1) AS value")
     with pytest.raises(PySparkException, match="stop"):
         table.upsert(failing)
     assert rows_of(table.read()) == [("a", 1)]

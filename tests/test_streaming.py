@@ -40,7 +40,8 @@ class Feeder:
 
 
 def statistics(*tenants: str) -> str:
-    return "\n".join(["tenant,project,executions,passed,failed,duration_millis", *(f"{t},p,3,2,1,9" for t in tenants)])
+    header = "tenant,project,executions,passed,failed,duration_millis"
+    return "\n".join([header, *(f"{tenant},p,3,2,1,9" for tenant in tenants)])
 
 
 def test_bookings_come_and_go_by_id_and_not_by_arrival(spark, tmp_path):
@@ -54,12 +55,19 @@ def test_bookings_come_and_go_by_id_and_not_by_arrival(spark, tmp_path):
 def test_a_newer_download_replaces_an_older_one_unless_it_is_broken(spark, tmp_path):
     feeder, shown = Feeder(spark, tmp_path, DailyTestTotals), ["fqdn", "lines", "executions"]
     elsewhere = download(1, statistics("a"), service="other.example")
-    assert rows_of(feeder.feed(download(5, statistics("a", "B")), elsewhere), *shown) == [("a", 2, 6), ("b", 1, 3)]
+    first = feeder.feed(download(5, statistics("a", "B")), elsewhere)
+    assert rows_of(first, *shown) == [("a", 2, 6), ("b", 1, 3)]
     assert rows_of(feeder.feed(download(7, statistics("a", "a"))), *shown) == [("a", 3, 9)]
     ignored = [download(6, statistics("c")), download(8, statistics()), download(9, None)]
     assert rows_of(feeder.feed(*ignored), *shown) == [("a", 3, 9)]
 
 
+def test_a_total_that_overflows_does_not_stop_the_stream(spark, tmp_path):
+    absurd = statistics(*"a" * 10).replace(",9", "," + "9" * 18)
+    totals = Feeder(spark, tmp_path, DailyTestTotals).feed(download(1, absurd))
+    assert rows_of(totals, "executions", "duration_millis") == [(30, None)]
+
+
 def test_an_alert_waits_until_no_close_can_arrive(spark, tmp_path):
     feeder = Feeder(spark, tmp_path, UnclosedOpens)
     names = ["lost", "closed too late", "closed at the limit", "close arrives late", "close arrives too late"]
@@ -82,7 +90,8 @@ def test_an_alert_waits_until_no_close_can_arrive(spark, tmp_path):
 
     feeder.job().finish()
     feeder.job().finish()
-    assert rows_of(feeder.job().read(), "handset_id", "due_at") == [*alerts, ("newest", at(8 * DAY + 8 * HOUR))]
+    alerts.append(("newest", at(8 * DAY + 8 * HOUR)))
+    assert rows_of(feeder.job().read(), "handset_id", "due_at") == alerts
     with pytest.raises(RuntimeError, match="ended"):
         feeder.resume()
 
@@ -93,7 +102,8 @@ def test_a_late_event_joins_two_visits_and_a_repeat_changes_nothing(spark, tmp_p
     assert rows_of(apart, *shown) == [(at(0), at(0), 1, 1), (at(60), at(60), 1, 1)]
 
     late = {"received_at": at(7 * DAY)}
-    joined = feeder.feed(opened(at(30), handset_id=None, **late), opened(at(0), **late), opened(at(-1), **late))
+    bridge, repeat, too_late = opened(at(30), handset_id=None), opened(at(0)), opened(at(-1))
+    joined = feeder.feed(bridge | late, repeat | late, too_late | late)
     assert rows_of(joined, *shown) == [(at(0), at(60), 3, 2)]
 
 
@@ -106,9 +116,11 @@ def test_an_endless_visit_keeps_only_its_recent_events(spark, tmp_path):
 
 
 def test_late_sessions_reach_the_feed_once(spark, tmp_path):
-    feeder = Feeder(spark, tmp_path, SessionFeed, directory=lab_of(spark, lab_users=[user(company_name="Corp")]))
+    directory = lab_of(spark, lab_users=[user(company_name="Corp")])
+    feeder = Feeder(spark, tmp_path, SessionFeed, directory=directory)
     feeder.feed(closed(at(0)), closed(at(0)), closed(at(1), status="Error"))
-    feed = feeder.feed(closed(at(0), received_at=at(12 * DAY)), closed(at(-90 * DAY), received_at=at(12 * DAY)))
+    late = {"received_at": at(12 * DAY)}
+    feed = feeder.feed(closed(at(0), **late), closed(at(-90 * DAY), **late))
     assert rows_of(feed, "event_time", "organization") == [(at(-90 * DAY), "Corp"), (at(0), "Corp")]
 
 
@@ -120,7 +132,7 @@ DOWNLOAD_BATCHES = [[download(1, statistics("a", "b"))], [download(2, statistics
     "kind, batches",
     [(UserVisits, EVENT_BATCHES), (UnclosedOpens, EVENT_BATCHES), (DailyTestTotals, DOWNLOAD_BATCHES)],
 )
-def test_a_batch_counts_once_though_the_job_crashes_after_each_write(spark, tmp_path, monkeypatch, kind, batches):
+def test_a_batch_counts_once_despite_a_crash_after_each_write(spark, tmp_path, monkeypatch, kind, batches):
     feeder, append = Feeder(spark, tmp_path / "crashing", kind), AppendTable.append
 
     def append_and_crash(*arguments):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -35,7 +35,8 @@ def overlaps(spark):
         for case, (sessions, *_) in OVERLAPS.items()
         for minute, minutes in sessions
     ]
-    return lab_of(spark, reservation_events=log, device_events=events, lab_users=[user()], accounts=[account()])
+    people = {"lab_users": [user()], "accounts": [account()]}
+    return lab_of(spark, reservation_events=log, device_events=events, **people)
 
 
 def test_billing_corrects_the_sessions_at_both_edges(spark, overlaps):
@@ -64,7 +65,8 @@ def test_reservations_are_charged_as_of_their_last_success(spark):
     ]
     people = {"lab_users": [user(), user("bo", account_id=2)], "accounts": [account(), account(0.99, 2)]}
     charges = plans.token_reservations(spark, lab_of(spark, reservation_events=log, **people))
-    assert rows_of(charges, "charging_or_reservation_id", "tokens_charged", "initiation_time", "modified") == [
+    shown = ["charging_or_reservation_id", "tokens_charged", "initiation_time", "modified"]
+    assert rows_of(charges, *shown) == [
         ("failed update", 60, at(-24 * 60), False),
         ("only cancelled", 60, None, True),
         ("twice", 61, at(-20), False),
@@ -75,6 +77,7 @@ def test_reservations_are_charged_as_of_their_last_success(spark):
 def test_the_ledger_lists_charges_and_credits_newest_first(spark):
     logged = {"fqdn": HOST, "username": ANN, "status": "Success"}
     segment = logged | {"charging_id": "c,1", "handsets": PHONE, "billing_trigger_type": "SCRIPT"}
+    order = logged | {"event_type": "ORDER_CREATE", "event_time": at(-5), "num_of_tokens": 100}
     midnight = datetime(2024, 2, 6)
     lab = lab_of(
         spark,
@@ -82,15 +85,15 @@ def test_the_ledger_lists_charges_and_credits_newest_first(spark):
             segment | {"start_time": at(690), "end_time": at(705), "num_of_tokens": 15},
             segment | {"start_time": at(705), "end_time": midnight, "num_of_tokens": 15},
         ],
-        billing_admin=[logged | {"event_type": "ORDER_CREATE", "event_time": at(-5), "num_of_tokens": 100}] * 2,
+        billing_admin=[order, order],
         reservation_events=[reservation(1, "UPDATE")],
         lab_users=[user(last_name="Lee, Jr.")],
         accounts=[account()],
         devices=[device()],
     )
     ledger = plans.token_ledger(spark, lab, Settings(run_date=midnight.date()))
-    shown = ledger.select("charging_or_reservation_id", "tokens_charged", "tokens_wasted", "modified", "last_name")
-    assert shown.collect() == [
+    shown = ["charging_or_reservation_id", "tokens_charged", "tokens_wasted", "modified", "last_name"]
+    assert ledger.select(shown).collect() == [
         ("c,1", 15, 0, "", "Lee Jr."),
         ("r1", 60, 60, "Yes", "Lee Jr."),
         (None, -100, -100, "", "Lee Jr."),
