@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from labmeter import learning, plans, streaming
 from labmeter.export.feed import FeedExport
 from labmeter.export.relay import relay_downloads
+from labmeter.export.reports import publish_report
 from labmeter.functions.clock import from_millis, trailing_window
-from labmeter.functions.csv import REPORT_TIME
 from labmeter.functions.replies import parse_acknowledgement
 from labmeter.loads.automation import automation_stats_load
 from labmeter.loads.extract import extract_table
 from labmeter.loads.reservation_state import ReservationState
 from labmeter.session import build_session
 from labmeter.settings import Settings
-from labmeter.sources.csv import write_csv
 from labmeter.sources.database import Database
 from labmeter.sources.lab import Lab
 from labmeter.sources.schemas import TENANT_TABLES
@@ -53,7 +52,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     options = {"settings": _settings(args)} if "settings" in inspect.signature(query).parameters else {}
     result = query(spark, _lab(spark, args), **options)
     if args.csv:
-        write_csv(result, args.csv, REPORT_TIME)
+        publish_report(result, args.csv)
     elif args.parquet:
         result.write.parquet(args.parquet)
     else:

@@ -24,14 +24,19 @@ class Chunks:
     """Written chunks, as read back from storage.
 
     Attributes:
+        folder: Where the files lie.
         manifest: Per file: ``series``, ``chunk``, ``path``, ``records``, ``record_bytes``, ``file_bytes``.
         records: The rows in the files, with their ``series`` and ``chunk``.
-        payloads: Per file: its ``path`` and its bytes as ``payload``.
     """
 
+    folder: str
     manifest: DataFrame
     records: DataFrame
-    payloads: DataFrame
+
+    def payloads(self) -> DataFrame:
+        """Per file: its ``path`` and its bytes as ``payload``."""
+        contents = self.manifest.sparkSession.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        return contents.selectExpr("_metadata.file_path AS path", "content AS payload")
 
 
 def write_chunks(
@@ -68,9 +73,7 @@ def write_chunks(
         file_bytes.alias("file_bytes"),
         *summaries,
     )
-    contents = spark.read.load(files, "binaryFile", recursiveFileLookup=True)
-    payloads = contents.select(path, F.col("content").alias("payload"))
-    return Chunks(store(manifest, f"{folder}/manifest"), records, payloads)
+    return Chunks(files, store(manifest, f"{folder}/manifest"), records)
 
 
 def chunk_by_bytes(

@@ -104,7 +104,7 @@ def _uploads(chunks: Chunks, windows: DataFrame) -> DataFrame:
         .withColumn("upload_id", F.format_string("%s_%d", "series", "chunk"))
         .join(windows, "series")
     )
-    return chunks.payloads.join(described, "path").drop("series", "path")
+    return chunks.payloads().join(described, "path").drop("series", "path")
 
 
 def _outcome(windows: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -1,0 +1,3 @@
+-- The report of last use, as text.
+-- uses: last_usage
+SELECT * REPLACE (strftime(r.last_usage, '%Y-%m-%d %H:%M:%S.%g') AS last_usage) FROM last_usage r

@@ -1,8 +1,8 @@
 """Deciding which chunk each record goes into, without a pass over all records in one task.
 
 The records of a series are laid end to end by a running sum of their weights, and a record belongs to
-the chunk in whose stretch it starts. Equal records travel as one row with a number of copies. The same
-records always give the same chunks, however the input is partitioned.
+the chunk in whose stretch it starts. The same records always give the same chunks, however the input is
+partitioned, so a chunk that is sent again has the same content.
 """
 
 from __future__ import annotations
@@ -39,19 +39,19 @@ class ByteCap:
     max_bytes: int = MAX_CHUNK_BYTES
 
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
-        """The distinct ``rows`` of each ``series`` and ``chunk``, with their ``_copies`` and ``_offset``."""
-        records = materialize(_distinct_records(rows).withColumn("_bytes", record_bytes(record)))
+        """Add each row's ``chunk`` in its ``series``, its order ``_offset``, and its ``_copies`` there."""
+        records = _staged(rows, _bytes=record_bytes(record))
         series = materialize(self._measure_series(records))
         if oversized := series.where(F.col("_longest") > self.max_bytes).first():
             raise RecordTooLarge(f"a record of {oversized['_longest']} bytes exceeds {self.max_bytes}")
 
         # Large records come first and take up one whole stretch each.
         alone, scattered = self._is_large() & F.col("_is_split"), F.pmod("_hash", F.lit(_POSITIONS))
-        weighed = records.join(series, "series").withColumns(
-            {
-                "_position": F.when(alone, scattered - _POSITIONS).otherwise(scattered),
-                "_weight": F.when(alone, F.col("_stretch")).otherwise(F.col("_bytes")),
-            }
+        weighed = (
+            _with_copies(records)
+            .join(series, "series")
+            .withColumn("_position", F.when(alone, scattered - _POSITIONS).otherwise(scattered))
+            .withColumn("_weight", F.when(alone, F.col("_stretch")).otherwise(F.col("_bytes")))
         )
         slicing = Slicing.even(rows.sparkSession, "_is_split", -_POSITIONS, _POSITIONS)
         return _lay_out(weighed, slicing).select(*rows.columns, *_PLACEMENT)
@@ -61,7 +61,7 @@ class ByteCap:
 
     def _measure_series(self, records: DataFrame) -> DataFrame:
         """A stretch is the cap less the room that its last record, unless large, needs to run over."""
-        is_split = F.sum(F.col("_bytes") * F.col("_copies")) > self.max_bytes
+        is_split = F.sum("_bytes") > self.max_bytes
         overrun = F.when(is_split, F.max(F.when(~self._is_large(), F.col("_bytes") - 1)))
         return records.groupBy("series").agg(
             is_split.alias("_is_split"),
@@ -92,7 +92,7 @@ class RowBudget:
 
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
         """Like :meth:`ByteCap.pack`, but the text of a record plays no part."""
-        weighed = materialize(_distinct_records(rows)).withColumns(
+        weighed = _with_copies(_staged(rows)).withColumns(
             {
                 "_position": default_zero(micros(self.time)),
                 "_weight": F.lit(1),
@@ -106,13 +106,21 @@ class RowBudget:
 Packing = ByteCap | RowBudget
 
 
-def _distinct_records(rows: DataFrame) -> DataFrame:
-    """Must be stored before use: ``_id``, which orders the rare records of equal hash, is not repeatable."""
-    return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumns({"_hash": F.xxhash64(*rows.columns), "_id": F.monotonically_increasing_id()})
+def _staged(rows: DataFrame, **measures: Column) -> DataFrame:
+    """The rows stored with a ``_hash`` that orders them repeatably, and an ``_id`` that orders equal ones."""
+    identity = {"_hash": F.xxhash64(*rows.columns), "_id": F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(identity | measures))
+
+
+def _with_copies(records: DataFrame) -> DataFrame:
+    """Fold a record into one row with its ``_copies`` if there are too many of them for one task."""
+    repeated = Slicing.measure(records, ["_hash"], "_hash").is_hot()
+    folded = (
+        records.where(repeated)
+        .groupBy(records.drop("_id").columns)
+        .agg(F.min("_id").alias("_id"), F.count("*").alias("_copies"))
     )
+    return records.where(~repeated).withColumn("_copies", F.lit(1)).unionByName(folded)
 
 
 def _lay_out(records: DataFrame, slicing: Slicing) -> DataFrame:

@@ -71,7 +71,7 @@ def running(
         ties: Columns that order rows at one position. Only inclusive aggregates support them.
     """
     values = {name: as_column(aggregate.value) for name, aggregate in aggregates.items()}
-    sliced = rows.withColumns({"_slice": slicing.slice_of(position), **values})
+    sliced = slicing.with_slices(rows.withColumns(values), position)
 
     summaries = _combine(sliced.where(slicing.is_hot()), [*keys, "_slice"], aggregates)
     from_other_slices = {name: replace(aggregate, inclusive=False) for name, aggregate in aggregates.items()}

@@ -68,18 +68,17 @@ class Slicing:
     def is_hot(self) -> Column:
         return F.expr(self.hot)
 
-    def slice_of(self, position: str) -> Column:
-        """For a hot key the number of cuts up to ``position``, found by bisection; 0 for any other."""
-        if not self.cuts:
-            return F.lit(0)
-        cuts = F.expr(f"array({_listed(self.cuts)})")
-        steps = [2**power for power in reversed(range(len(self.cuts).bit_length()))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + step) <= F.col(position)
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+    def with_slices(self, rows: DataFrame, position: str) -> DataFrame:
+        """Add ``_slice``: for a hot key the number of cuts up to ``position``, and 0 for any other.
+
+        This is a bisection with one projection per step, which keeps it within generated code.
+        """
+        rows = rows.withColumns({"_slice": F.lit(0), "_sought": F.when(self.is_hot(), F.col(position))})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            midpoints = _listed(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            in_upper_half = f"_sought >= get(array({midpoints}), _slice)"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({in_upper_half}, 1, 0)"))
+        return rows.drop("_sought")
 
 
 def _slices(spark: SparkSession) -> int:

@@ -16,8 +16,13 @@ from labmeter.operators.running import before, look_up_both_ends, up_to
 from labmeter.operators.slicing import Slicing
 from labmeter.settings import DEFAULTS, Period, Settings
 from labmeter.sources.lab import Lab, Source
-from labmeter.views.events import CLOSE, DEVICE, events_of_type, not_failed, valid_sessions
-from labmeter.views.reservations import is_live, latest_reservation_state, since_first_slot, with_slot_span
+from labmeter.views.events import DEVICE, not_failed, valid_sessions
+from labmeter.views.reservations import (
+    closes_since_first_slot,
+    is_live,
+    latest_reservation_state,
+    with_slot_span,
+)
 from labmeter.views.skew import busy_devices
 
 CUSTOMER = "Customer"
@@ -26,12 +31,12 @@ UNUSED = "Unused"
 
 def feed_facts(lab: Lab, period: Period, settings: Settings) -> DataFrame:
     """Sessions and unused reservations together. Repeats are still present."""
-    return session_facts(lab.device_events, period, settings).unionByName(unused_facts(lab, period))
+    return session_facts(lab, period, settings).unionByName(unused_facts(lab, period))
 
 
-def session_facts(events: DataFrame, period: Period, settings: Settings) -> DataFrame:
+def session_facts(lab: Lab, period: Period, settings: Settings) -> DataFrame:
     """One fact per session that closed in the period."""
-    closes = valid_sessions(events).where(rounded_window("event_time", period))
+    closes = valid_sessions(lab.near(period).device_events).where(rounded_window("event_time", period))
     return closes.select(session_fact_columns(settings))
 
 
@@ -90,11 +95,10 @@ def _reserved_and_used(lab: Lab, period: Period) -> DataFrame:
         is_live() & ends_in_period & (F.col("start_time") <= F.col("end_time"))
     )
     slots = with_slot_span(current).select(*DEVICE, "reservation_id", "username", "start", "end")
-    closes = events_of_type(lab.device_events, CLOSE).where(
+    ended = log.where(ends_in_period)
+    closes = closes_since_first_slot(lab, ended).where(
         not_failed() & (F.col("event_time") < instant(period.end))
     )
-    ended = log.where(ends_in_period)
-    closes = since_first_slot(closes, ended)
     return device_time_in_interval(slots, closes, busy_devices(closes, ended))
 
 

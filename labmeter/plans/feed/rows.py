@@ -52,7 +52,7 @@ def usage_export(spark: SparkSession, source: Source, settings: Settings = DEFAU
 def session_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The part of the feed that describes sessions, labelled as a customer's or a staff member's."""
     lab = Lab.open(spark, source)
-    return _in_one_zone(session_facts(lab.device_events, settings.report_period, settings), lab, settings)
+    return _in_one_zone(session_facts(lab, settings.report_period, settings), lab, settings)
 
 
 def unused_reservations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -54,7 +54,7 @@ def device_usage_detail(spark: SparkSession, source: Source, settings: Settings
     The limit counts logged closes, repeats included, before they are spread over groups. A report can
     therefore have fewer or more lines than the limit. A missing duration shows as 0 minutes and hours.
     """
-    lab = Lab.open(spark, source)
+    lab = Lab.open(spark, source).near(settings.report_period)
     tie_breakers = ["handset_id", "username", "duration_in_millis", "cradle_id", "event_data"]
     order = [F.desc("event_time"), *map(F.asc_nulls_last, tie_breakers)]
     closes = events_of_type(lab.device_events, CLOSE).where(
@@ -104,7 +104,7 @@ def last_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULT
 
     Users who opened none come last, so they are the first to fall outside the limit.
     """
-    lab = Lab.open(spark, source)
+    lab = Lab.open(spark, source).near(settings.report_period)
     last_opens = (
         events_of_type(lab.device_events, OPEN)
         .where(not_failed() & half_open_window("event_time", settings.report_period))

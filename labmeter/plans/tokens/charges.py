@@ -13,13 +13,13 @@ from labmeter.operators.slicing import Slicing
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_reported_customer, join_known_entities, users, with_plan
-from labmeter.views.events import CLOSE, USER, USER_ON_DEVICE, events_of_type, succeeded
+from labmeter.views.events import USER, USER_ON_DEVICE, succeeded
 from labmeter.views.reservations import (
     RESERVATION,
+    closes_since_first_slot,
     is_creation,
     is_modification,
     latest_successful_reservation,
-    since_first_slot,
     successful_changes,
     with_slot_span,
 )
@@ -57,7 +57,7 @@ def token_sessions(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     lab = Lab.open(spark, source)
     charges = (
-        billable_segments(lab.billing_usage)
+        billable_segments(lab.near(settings.report_period).billing_usage)
         .where(half_open_window("end_time", settings.report_period))
         .groupBy(*USER_ON_DEVICE, F.col("charging_id").alias("charging_or_reservation_id"))
         .agg(
@@ -107,7 +107,7 @@ def reservation_charges(lab: Lab, settings: Settings) -> DataFrame:
         .select(*USER_ON_DEVICE, "reservation_id", "initiated_by", "start", "end")
         .join(payers, USER, "semi")
     )
-    closes = since_first_slot(events_of_type(lab.device_events, CLOSE).where(succeeded()), ended)
+    closes = closes_since_first_slot(lab, ended).where(succeeded())
     return with_occupied_time(slots, closes, busy_devices(closes, ended)).withColumns(
         {
             "tokens_charged": minutes_to_tokens(F.col("end") - F.col("start")),

@@ -114,7 +114,7 @@ def _credits(lab: Lab, settings: Settings) -> DataFrame:
         "modified": F.lit(False),
     }
     return (
-        events_of_type(lab.billing_admin, ORDER_CREATE)
+        events_of_type(lab.near(settings.report_period).billing_admin, ORDER_CREATE)
         .where(succeeded() & half_open_window("event_time", settings.report_period))
         .join(users(lab).where(is_reported_customer(settings)), USER, "semi")
         .withColumns(derived)

@@ -6,11 +6,12 @@ from collections.abc import Callable
 from functools import cache, lru_cache
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labmeter.sources.schemas import TABLES, conform
+from labmeter.settings import Period
+from labmeter.sources.schemas import DATE_PARTITION, DATED_BY, TABLES, conform
 
 
 class Lab:
@@ -34,7 +35,8 @@ class Lab:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         """``read`` returns the table of a given name."""
-        self.table = cache(lambda name: conform(read(name), name))
+        self._stored = cache(read)
+        self.table = cache(lambda name: conform(self._stored(name), name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -45,7 +47,7 @@ class Lab:
     def open(cls, spark: SparkSession, source: Source) -> Lab:
         """The lab kept in a folder as ``<table>.parquet``, or ``source`` itself if it is a lab.
 
-        A table may be one file or a folder, which may be divided into ``fqdn=`` subfolders.
+        A table may be one file or a folder, which may be partitioned by ``fqdn`` and ``event_date``.
         """
         if isinstance(source, Lab):
             return source
@@ -58,19 +60,38 @@ class Lab:
 
     def with_tables(self, **tables: DataFrame) -> Lab:
         """This lab with some of its tables replaced."""
-        return Lab(lambda name: tables[name] if name in tables else self.table(name))
+        return Lab(lambda name: tables[name] if name in tables else self._stored(name))
 
     def for_tenant(self, fqdn: str) -> Lab:
         """This lab as one tenant sees it. The filter reaches every scan."""
 
         def read(name: str) -> DataFrame:
-            rows = self.table(name)
+            rows = self._stored(name)
             if name == "tenants":
                 return rows.where(F.lower("url") == fqdn.lower())
             return rows.where(F.col("fqdn") == fqdn.lower()) if "fqdn" in TABLES[name] else rows
 
         return Lab(read)
 
+    def near(self, period: Period) -> Lab:
+        """This lab without the date partitions that a period does not reach, even after rounding times."""
+        return self.between(F.date_sub(F.lit(period.start), 1), F.lit(period.end))
+
+    def between(self, first_day: Column, last_day: Column | None = None) -> Lab:
+        """This lab without the date partitions outside the given days. Callers still filter exactly.
+
+        Spark skips no Parquet data on a condition over ``timestamp_ntz``. Only with logs partitioned by
+        ``event_date`` does a short period therefore read less than the whole history.
+        """
+
+        def read(name: str) -> DataFrame:
+            rows, day = self._stored(name), F.col(DATE_PARTITION)
+            if name not in DATED_BY or DATE_PARTITION not in rows.columns:
+                return rows
+            return rows.where(day >= first_day if last_day is None else day.between(first_day, last_day))
+
+        return Lab(read)
+
 
 Source = Lab | str | PathLike
 

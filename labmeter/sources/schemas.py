@@ -115,6 +115,10 @@ TABLES: dict[str, dict[str, str]] = {
 # The tables that lie in each tenant's own database. The others are kept by the lab's operator.
 TENANT_TABLES = sorted(TABLES.keys() - {"tenants", "upload_receipts", "automation_downloads"})
 
+# A log may be stored in partitions named ``event_date``, which hold the UTC date of the given column.
+DATE_PARTITION = "event_date"
+DATED_BY = {"device_events": "event_time", "billing_usage": "end_time", "billing_admin": "event_time"}
+
 # Other types that a source may use for a declared one, as they convert without loss.
 _CONVERTIBLE = {
     "bigint": {"int", "smallint", "tinyint"},

@@ -63,7 +63,7 @@ class UserVisits(StreamJob):
         if horizon is None:
             return
         carried = self._parts.read_last().where("NOT settled").drop("settled")
-        parts = self._regroup(_without_repeats(carried.unionByName(self._new_parts(batch))), horizon)
+        parts = self._regroup(carried.unionByName(self._new_parts(batch)), horizon)
         label = f"batch-{batch_id}"
         self._visits.append_once(_summarise(self._parts.append_once(parts, label)), label)
 
@@ -84,10 +84,14 @@ class UserVisits(StreamJob):
         )
 
     def _regroup(self, parts: DataFrame, horizon: int) -> DataFrame:
-        """Give every part the bounds of its visit, and fold the events before the horizon into counts."""
+        """Give each distinct part the bounds of its visit, and fold events before the horizon into counts."""
         gap = in_micros(self.gap)
+        # A single event is known by what it is, a folded count by the visit that it belonged to.
+        folded_into = F.when(F.isnull("event"), F.col("start"))
         return (
             with_islands(parts, USER, gap)
+            .select(*USER_ON_DEVICE, "event", folded_into, "events", "island_start", "island_end")
+            .distinct()
             .groupBy(
                 *USER_ON_DEVICE,
                 F.when(F.col("event.at") >= horizon, F.col("event")).alias("event"),
@@ -99,16 +103,6 @@ class UserVisits(StreamJob):
         )
 
 
-def _without_repeats(parts: DataFrame) -> DataFrame:
-    """A single event is known by what it is, a folded count by the visit that it belongs to."""
-    folded_into = F.when(F.isnull("event"), F.col("start")).alias("folded_into")
-    return (
-        parts.groupBy(*USER_ON_DEVICE, "event", folded_into)
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max("events").alias("events"))
-        .drop("folded_into")
-    )
-
-
 def _summarise(parts: DataFrame) -> DataFrame:
     bounds = [from_micros("start").alias("visit_start"), from_micros("end").alias("visit_end")]
     return parts.groupBy(*USER, *bounds, "settled").agg(

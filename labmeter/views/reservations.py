@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import micros
+from labmeter.functions.clock import day_of, micros
 from labmeter.functions.columns import is_true
 from labmeter.operators.intervals import with_overlap_flag
 from labmeter.operators.ranking import latest_per_key
 from labmeter.sources.lab import Lab
-from labmeter.views.events import DEVICE, busy_intervals, succeeded
+from labmeter.views.events import CLOSE, DEVICE, busy_intervals, events_of_type, succeeded
 from labmeter.views.skew import busy_devices
 
 # Event types of the reservation log.
@@ -84,7 +84,8 @@ def with_attendance(slots: DataFrame, lab: Lab) -> DataFrame:
     return flagged.withColumnRenamed("overlapped", "attended")
 
 
-def since_first_slot(events: DataFrame, log: DataFrame) -> DataFrame:
-    """The events from the earliest slot in ``log`` onward, so that a short period reads little history."""
+def closes_since_first_slot(lab: Lab, log: DataFrame) -> DataFrame:
+    """The closes from the earliest slot in ``log`` onward, so that a short period needs little history."""
     earliest = log.select(F.min(F.least("start_time", "end_time"))).scalar()
-    return events.where(F.col("event_time") >= earliest)
+    events = lab.between(day_of(earliest)).device_events
+    return events_of_type(events, CLOSE).where(F.col("event_time") >= earliest)

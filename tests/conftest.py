@@ -17,13 +17,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving, so that any dependence on the zone shows."""
+    """A session that retries a failed task once, in a zone whose daylight saving would show in results."""
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from labmeter import Settings, plans
 from labmeter.export.dates import SyncDates, advance_sync_dates
@@ -118,3 +120,14 @@ def test_the_relay_sends_files_with_records_unchanged_until_they_are_accepted(sp
 
     relay_downloads(downloads, str(tmp_path), destination(tmp_path / "second"))
     assert list(received(tmp_path / "second")) == ["automation_1"]
+
+
+def test_a_task_that_dies_while_sending_leaves_one_receipt_per_upload(spark, tmp_path):
+    def die_at_first(upload: Upload) -> str:
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return '{"result":true}'
+
+    downloads = frame(spark, "automation_downloads", [download(n, "h\nrecord\n") for n in (1, 2)])
+    receipts = relay_downloads(downloads, str(tmp_path), die_at_first)
+    assert rows_of(receipts, "download_id", "body") == [(n, '{"result":true}') for n in (1, 2)]

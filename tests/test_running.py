@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 import random
+from bisect import bisect_right
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,8 +86,14 @@ def test_measured_slices_spread_a_hot_key_even_through_a_burst(spark):
     )
     slicing = Slicing.measure(rows, ["key"], "at")
     assert rows_of(rows.where(slicing.is_hot()).select("key").distinct()) == [(-1,)]
-    largest = rows.groupBy("key", slicing.slice_of("at")).count().agg(F.max("count")).first()[0]
-    assert largest < total / 50
+    sizes = slicing.with_slices(rows, "at").groupBy("key", "_slice").count()
+    assert sizes.agg(F.max("count")).first()[0] < total / 50
+
+
+def test_a_slice_is_numbered_by_the_cuts_up_to_it(spark):
+    cuts = [2, 3, 7, 8, 15]
+    sliced = Slicing("true", cuts).with_slices(spark.range(20), "id")
+    assert rows_of(sliced) == [(position, bisect_right(cuts, position)) for position in range(20)]
 
 
 def test_small_keys_are_left_whole(spark):

@@ -8,6 +8,7 @@ from labmeter import plans
 from labmeter.export.dates import advance_sync_dates
 from labmeter.export.feed import hosted_usage_export, incremental_export
 from labmeter.export.relay import automation_stats_relay
+from labmeter.export.reports import last_usage_csv
 from labmeter.loads.automation import automation_stats_load
 from labmeter.sql import statement, statement_names
 from tests.compare import assert_same_table, run_sql
@@ -18,6 +19,7 @@ _JOBS = [
     automation_stats_relay,
     hosted_usage_export,
     incremental_export,
+    last_usage_csv,
 ]
 _QUERIES = [getattr(plans, name) for name in plans.__all__ if name in statement_names()]
 
