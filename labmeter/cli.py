@@ -27,6 +27,7 @@ from labmeter.sources.database import Database
 from labmeter.sources.lab import Lab
 from labmeter.sources.schemas import TENANT_TABLES
 from labmeter.sources.stream import read_stream
+from labmeter.views.registry import skipped_entries
 
 QUERIES = {name: getattr(package, name) for package in (plans, learning) for name in package.__all__}
 STREAMS = {
@@ -61,9 +62,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> int:
     """Send the feed from each tenant's last sync date up to the run date."""
-    job = FeedExport(spark, args.folder, args.destination)
-    run = job.run_on_premises if args.on_premises else job.run_hosted
-    return _report_refusals(run(_lab(spark, args), _settings(args)).outcome.where("NOT succeeded"))
+    job, lab, settings = FeedExport(spark, args.folder, args.destination), _lab(spark, args), _settings(args)
+    if args.on_premises:
+        run = job.run_on_premises(lab, settings)
+    else:
+        _show_any("Skipped for want of a host name or time zone:", skipped_entries(lab.tenants, settings))
+        run = job.run_hosted(lab, settings)
+    _show_any(f"Delivered in {run.run_id}:", run.outcome.where("succeeded"))
+    return int(_show_any("Refused, to be sent again:", run.outcome.where("NOT succeeded")))
 
 
 def _relay(spark: SparkSession, args: Namespace) -> int:
@@ -74,7 +80,7 @@ def _relay(spark: SparkSession, args: Namespace) -> int:
         recent = trailing_window(from_millis("end_millis"), now, timedelta(hours=args.last_hours))
         downloads = downloads.where(recent)
     receipts = relay_downloads(downloads, args.folder, args.destination)
-    return _report_refusals(receipts.where(~parse_acknowledgement("body")))
+    return int(_show_any("Refused, to be sent again:", receipts.where(~parse_acknowledgement("body"))))
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -107,11 +113,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job.catch_up(rows)
 
 
-def _report_refusals(refused: DataFrame) -> int:
-    if refused.isEmpty():
-        return 0
-    refused.show(truncate=100)
-    return 1
+def _show_any(heading: str, rows: DataFrame) -> bool:
+    """Print the first rows under a heading, and say whether there were any."""
+    if rows.isEmpty():
+        return False
+    print(heading)
+    rows.show(100, truncate=100)
+    return True
 
 
 def _lab(spark: SparkSession, args: Namespace) -> Lab:

@@ -14,6 +14,7 @@ from labmeter.session import shuffle_partitions
 from labmeter.sources.csv import read_csv_extract
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import scratch_folder, store
+from labmeter.storage.tables import empty_frame
 from labmeter.views.events import valid_sessions
 
 _SMALL_CHUNK_BYTES = 1_000_000
@@ -34,9 +35,12 @@ class Chunks:
     records: DataFrame
 
     def payloads(self) -> DataFrame:
-        """Per file: its ``path`` and its bytes as ``payload``."""
-        contents = self.manifest.sparkSession.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        return contents.selectExpr("_metadata.file_path AS path", "content AS payload")
+        """Per file: its ``series`` and ``chunk``, and its bytes as ``payload``."""
+        spark = self.manifest.sparkSession
+        contents = spark.read.load(self.folder, "binaryFile")
+        if "chunk" not in contents.columns:
+            return empty_frame(spark, "series string, chunk bigint, payload binary")
+        return contents.selectExpr("string(series) AS series", "bigint(chunk) AS chunk", "content AS payload")
 
 
 def write_chunks(

@@ -24,7 +24,7 @@ class Upload(NamedTuple):
         id: The same whenever this upload is sent again, whether by a later run or a retried task.
             Delivery is at least once, so a destination should replace what it holds under an id.
         payload: The bytes to deliver.
-        details: What the job knows about the payload, such as its tenant and number of records.
+        details: What the job knows about the payload, such as its tenant, its window and its place.
     """
 
     id: str

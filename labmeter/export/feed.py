@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.export.chunks import Chunks, write_chunks
@@ -88,36 +88,41 @@ class FeedExport:
 
         feed = feed_for_entries(lab, entries, settings).join(windows, "fqdn").select(*FEED_COLUMNS, "series")
         chunks = write_chunks(feed, run_folder, packing, FEED_TIME)
-        uploads = _uploads(chunks, windows).withColumn("run_id", F.lit(run_id))
-        receipts = self.receipts.append(deliver(uploads, self.destination), run_id)
-
-        outcome = store(_outcome(windows, receipts), f"{run_folder}/outcome")
+        planned = materialize(_with_totals(windows, chunks.manifest))
+        receipts = self._send(chunks, planned, run_id)
+        outcome = store(_outcome(planned, receipts), f"{run_folder}/outcome")
         self.dates.advance(outcome.where("succeeded"))
         return ExportRun(run_id, outcome, chunks)
 
+    def _send(self, chunks: Chunks, planned: DataFrame, run_id: str) -> DataFrame:
+        """Deliver every file and store the replies. Files are sent by the tasks that read them."""
+        uploads = (
+            chunks.payloads()
+            .join(planned.drop("records_sent"), "series")
+            .withColumns({"run_id": F.lit(run_id), "upload_id": F.format_string("%s_%d", "series", "chunk")})
+        )
+        replies = deliver(uploads, self.destination).join(chunks.manifest, ["series", "chunk"], "left")
+        return self.receipts.append(replies, run_id)
+
 
-def _uploads(chunks: Chunks, windows: DataFrame) -> DataFrame:
-    """Each file with its tenant, window, record count, and place among the tenant's ``chunks``."""
-    described = (
-        chunks.manifest.select("series", "chunk", "path", "records")
-        .withColumn("chunks", F.max("chunk").over(Window.partitionBy("series")))
-        .withColumn("upload_id", F.format_string("%s_%d", "series", "chunk"))
-        .join(windows, "series")
+def _with_totals(windows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Add the number of ``chunks`` and of ``records_sent`` to each tenant's window."""
+    return (
+        windows.join(manifest, "series", "left")
+        .groupBy(windows.columns)
+        .agg(F.count("chunk").alias("chunks"), default_zero(F.sum("records")).alias("records_sent"))
     )
-    return chunks.payloads().join(described, "path").drop("series", "path")
 
 
-def _outcome(windows: DataFrame, receipts: DataFrame) -> DataFrame:
-    """A tenant with nothing to send has succeeded too."""
-    sent = receipts.groupBy("fqdn").agg(
-        F.sum("records").alias("records"), F.bool_and(parse_acknowledgement("body")).alias("accepted")
-    )
-    succeeded = F.coalesce("accepted", F.lit(True))
-    return windows.join(sent, "fqdn", "left").select(
+def _outcome(planned: DataFrame, receipts: DataFrame) -> DataFrame:
+    """A tenant has succeeded if it has an acceptance for each of its chunks, even if it has none."""
+    acceptances = receipts.where(parse_acknowledgement("body")).groupBy("fqdn").count()
+    succeeded = default_zero("count") == F.col("chunks")
+    return planned.join(acceptances, "fqdn", "left").select(
         "fqdn",
         "window_start",
         "window_end",
-        default_zero("records").alias("records_sent"),
+        "records_sent",
         succeeded.alias("succeeded"),
         F.greatest("window_start", F.when(succeeded, F.col("window_end"))).alias("last_sync"),
     )

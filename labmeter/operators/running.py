@@ -67,7 +67,7 @@ def running(
     Args:
         keys: Columns that separate the sequences. Null is a key like any other.
         position: A bigint column that orders a sequence. A row without one must have no values.
-        slicing: How hot keys are divided. Its keys must be among ``keys``.
+        slicing: How hot keys are divided. Its condition must give one answer for each key.
         ties: Columns that order rows at one position. Only inclusive aggregates support them.
     """
     values = {name: as_column(aggregate.value) for name, aggregate in aggregates.items()}

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import from_micros, instant, micros, nearest_second, rounded_window
+from labmeter.functions.clock import day_of, from_micros, instant, micros, nearest_second, rounded_window
 from labmeter.functions.numbers import HOUR, MILLISECOND, default_zero, millis_to_hours
 from labmeter.functions.text import in_domain
 from labmeter.operators.running import before, look_up_both_ends, up_to
 from labmeter.operators.slicing import Slicing
-from labmeter.settings import DEFAULTS, Period, Settings
+from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import DEVICE, not_failed, valid_sessions
 from labmeter.views.reservations import (
@@ -29,17 +29,27 @@ CUSTOMER = "Customer"
 UNUSED = "Unused"
 
 
-def feed_facts(lab: Lab, period: Period, settings: Settings) -> DataFrame:
-    """Sessions and unused reservations together. Repeats are still present."""
-    return session_facts(lab, period, settings).unionByName(unused_facts(lab, period))
+def feed_facts(lab: Lab, settings: Settings, since: Column | None = None) -> DataFrame:
+    """Sessions and unused reservations of the report period together. Repeats are still present.
+
+    ``since`` may give each tenant a later start, or null for none. That saves work but is not exact:
+    facts of the day before it may remain.
+    """
+    return session_facts(lab, settings, since).unionByName(unused_facts(lab, settings, since))
 
 
-def session_facts(lab: Lab, period: Period, settings: Settings) -> DataFrame:
+def session_facts(lab: Lab, settings: Settings, since: Column | None = None) -> DataFrame:
     """One fact per session that closed in the period."""
-    closes = valid_sessions(lab.near(period).device_events).where(rounded_window("event_time", period))
+    events = lab.between(_first_day(settings, since), F.lit(settings.run_date)).device_events
+    closes = valid_sessions(events).where(rounded_window("event_time", settings.report_period))
     return closes.select(session_fact_columns(settings))
 
 
+def _first_day(settings: Settings, since: Column | None) -> Column:
+    """The day before the start, whose last half second is rounded into the period."""
+    return F.date_sub(F.lit(settings.report_start) if since is None else since, 1)
+
+
 def session_fact_columns(settings: Settings) -> list[Column]:
     """How a close becomes a fact. Staff are told by their login, as the user may have been deleted."""
     is_staff_login = in_domain("username", settings.staff_domain)
@@ -55,14 +65,14 @@ def session_fact_columns(settings: Settings) -> list[Column]:
     ]
 
 
-def unused_facts(lab: Lab, period: Period) -> DataFrame:
+def unused_facts(lab: Lab, settings: Settings, since: Column | None = None) -> DataFrame:
     """One fact per live reservation that ended in the period and was longer than the time used in it.
 
     It is put down to whoever acted on the reservation last, under the name exactly as logged.
     """
     unused = F.col("end") - F.col("start") - F.col("used_millis") * MILLISECOND
     return (
-        _reserved_and_used(lab, period)
+        _reserved_and_used(lab, settings, since)
         .where(unused > 0)
         .select(
             "fqdn",
@@ -78,7 +88,7 @@ def unused_facts(lab: Lab, period: Period) -> DataFrame:
 
 def reserved_time_balance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Reserved against used hours of every live reservation, including the full ones that the feed omits."""
-    return _reserved_and_used(Lab.open(spark, source), settings.report_period).select(
+    return _reserved_and_used(Lab.open(spark, source), settings).select(
         "fqdn",
         "reservation_id",
         "handset_id",
@@ -88,9 +98,10 @@ def reserved_time_balance(spark: SparkSession, source: Source, settings: Setting
     )
 
 
-def _reserved_and_used(lab: Lab, period: Period) -> DataFrame:
+def _reserved_and_used(lab: Lab, settings: Settings, since: Column | None = None) -> DataFrame:
     """The live reservations that ended in the period, with the ``used_millis`` of their device."""
-    log, ends_in_period = lab.reservation_events, rounded_window("end_time", period)
+    log, period = lab.reservation_events, settings.report_period
+    ends_in_period = rounded_window("end_time", period) & (day_of("end_time") >= _first_day(settings, since))
     current = latest_reservation_state(log).where(
         is_live() & ends_in_period & (F.col("start_time") <= F.col("end_time"))
     )

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.functions.clock import local_hour, local_weekday
 from labmeter.functions.text import os_and_version, os_major_version, role_list
+from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.plans.feed.facts import UNUSED, feed_facts, session_facts, unused_facts
-from labmeter.settings import DEFAULTS, Period, Settings
+from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.sources.schemas import ddl
 from labmeter.storage.tables import empty_frame
@@ -46,19 +49,19 @@ def usage_export(spark: SparkSession, source: Source, settings: Settings = DEFAU
     A fact appears once per group of its user, each time with its full duration.
     """
     lab = Lab.open(spark, source)
-    return _in_one_zone(feed_facts(lab, settings.report_period, settings), lab, settings)
+    return _in_one_zone(feed_facts(lab, settings), lab, settings)
 
 
 def session_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The part of the feed that describes sessions, labelled as a customer's or a staff member's."""
     lab = Lab.open(spark, source)
-    return _in_one_zone(session_facts(lab, settings.report_period, settings), lab, settings)
+    return _in_one_zone(session_facts(lab, settings), lab, settings)
 
 
 def unused_reservations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The part of the feed that describes reserved hours in which the device was not used."""
     lab = Lab.open(spark, source)
-    return _in_one_zone(unused_facts(lab, settings.report_period), lab, settings)
+    return _in_one_zone(unused_facts(lab, settings), lab, settings)
 
 
 def multi_tenant_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +78,8 @@ def feed_for_entries(lab: Lab, entries: DataFrame, settings: Settings) -> DataFr
     earliest = entries.agg(F.min("since")).first()[0]
     if earliest is None or earliest >= settings.run_date:
         return empty_frame(entries.sparkSession, ddl(FEED_COLUMNS))
-    facts = feed_facts(lab, Period(earliest, settings.run_date), settings).join(entries, "fqdn")
+    since = earliest_day_per_key(entries, "fqdn", "since")
+    facts = feed_facts(lab, replace(settings, report_start=earliest), since).join(entries, "fqdn")
     due = facts.where(F.col("event_time") >= F.col("since").cast("timestamp_ntz"))
     return describe(with_local_time(due, F.col("tz")).distinct(), lab)
 

@@ -25,7 +25,7 @@ def approx_export_size(
     Facts are counted per user and device first, so text is looked up and measured once for each pair.
     """
     lab = Lab.open(spark, source)
-    facts = with_local_time(feed_facts(lab, settings.report_period, settings), F.lit(settings.zone))
+    facts = with_local_time(feed_facts(lab, settings), F.lit(settings.zone))
     pairs = (
         facts.distinct()
         .groupBy(*USER_ON_DEVICE, "usage_type")

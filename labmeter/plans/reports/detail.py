@@ -7,20 +7,18 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of, half_open_window
 from labmeter.functions.numbers import default_zero, millis_to_hours, millis_to_minutes
-from labmeter.functions.text import wrapped_role_list
 from labmeter.plans.reports.layout import limit_per_tenant, without_commas
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize
 from labmeter.views.directory import (
-    DEVICE_DETAILS,
     USER_DETAILS,
     is_reported_customer,
     join_known_entities,
-    labelled_devices,
     labelled_users,
+    with_details,
 )
-from labmeter.views.events import CLOSE, DEVICE, OPEN, USER, USER_ON_DEVICE, events_of_type, not_failed
+from labmeter.views.events import CLOSE, OPEN, USER, USER_ON_DEVICE, events_of_type, not_failed
 
 DETAIL_COLUMNS = [
     "fqdn",
@@ -54,7 +52,7 @@ def device_usage_detail(spark: SparkSession, source: Source, settings: Settings
     The limit counts logged closes, repeats included, before they are spread over groups. A report can
     therefore have fewer or more lines than the limit. A missing duration shows as 0 minutes and hours.
     """
-    lab = Lab.open(spark, source).near(settings.report_period)
+    lab = Lab.open(spark, source).during(settings.report_period)
     tie_breakers = ["handset_id", "username", "duration_in_millis", "cradle_id", "event_data"]
     order = [F.desc("event_time"), *map(F.asc_nulls_last, tie_breakers)]
     closes = events_of_type(lab.device_events, CLOSE).where(
@@ -91,20 +89,12 @@ def _of_newest_days(closes: DataFrame, lab: Lab, settings: Settings) -> DataFram
     return dated.join(days, ["fqdn", "day"], "semi")
 
 
-def with_details(rows: DataFrame, lab: Lab) -> DataFrame:
-    """Add what the directories know of each row's device and user, including the array ``groups``."""
-    roles = wrapped_role_list("roles")
-    device_details = labelled_devices(lab).select(*DEVICE, *DEVICE_DETAILS, roles.alias("device_roles"))
-    user_details = labelled_users(lab).select(*USER, *USER_DETAILS, roles.alias("user_roles"), "groups")
-    return rows.join(device_details, DEVICE, "left").join(user_details, USER, "left")
-
-
 def last_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """When each customer last opened a device in the period, once per group, longest ago first.
 
     Users who opened none come last, so they are the first to fall outside the limit.
     """
-    lab = Lab.open(spark, source).near(settings.report_period)
+    lab = Lab.open(spark, source).during(settings.report_period)
     last_opens = (
         events_of_type(lab.device_events, OPEN)
         .where(not_failed() & half_open_window("event_time", settings.report_period))

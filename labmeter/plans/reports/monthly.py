@@ -46,7 +46,7 @@ def _customer_months(lab: Lab, settings: Settings) -> DataFrame:
     """Totals per user, device and month. Summing before the lookups keeps a busy account out of the joins."""
     seconds = whole_seconds("duration_in_millis").alias("seconds")
     totals = (
-        events_of_type(lab.near(settings.report_period).device_events, CLOSE)
+        events_of_type(lab.during(settings.report_period).device_events, CLOSE)
         .where(closed_window("event_time", settings.report_period))
         .select(*USER_ON_DEVICE, "event_time", "event_data", "cradle_id", seconds)
         .distinct()

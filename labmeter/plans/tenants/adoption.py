@@ -30,7 +30,7 @@ def tenant_health_scorecard(
     previous = half_open_window("event_time", Period.before(recent_days.start, days))
     by_customer, unused = F.col("usage_type") == CUSTOMER, F.col("usage_type") == UNUSED
     activity = (
-        feed_facts(lab, settings.report_period, settings)
+        feed_facts(lab, settings)
         .drop("clock")
         .distinct()
         .groupBy("fqdn")

@@ -57,7 +57,7 @@ def token_sessions(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     lab = Lab.open(spark, source)
     charges = (
-        billable_segments(lab.near(settings.report_period).billing_usage)
+        billable_segments(lab.during(settings.report_period).billing_usage)
         .where(half_open_window("end_time", settings.report_period))
         .groupBy(*USER_ON_DEVICE, F.col("charging_id").alias("charging_or_reservation_id"))
         .agg(

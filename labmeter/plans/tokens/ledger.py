@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from labmeter.functions.clock import from_micros, half_open_window, month_of
 from labmeter.functions.numbers import default_zero, tokens_wasted
 from labmeter.functions.text import group_list, modified_label
-from labmeter.plans.reports.detail import with_details
 from labmeter.plans.reports.layout import limit_per_tenant, without_commas
 from labmeter.plans.tokens.charges import (
     CHARGE_COLUMNS,
@@ -18,7 +17,7 @@ from labmeter.plans.tokens.charges import (
 )
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
-from labmeter.views.directory import is_reported_customer, users
+from labmeter.views.directory import is_reported_customer, users, with_details
 from labmeter.views.events import USER, events_of_type, succeeded
 
 ORDER_CREATE = "ORDER_CREATE"
@@ -114,7 +113,7 @@ def _credits(lab: Lab, settings: Settings) -> DataFrame:
         "modified": F.lit(False),
     }
     return (
-        events_of_type(lab.near(settings.report_period).billing_admin, ORDER_CREATE)
+        events_of_type(lab.during(settings.report_period).billing_admin, ORDER_CREATE)
         .where(succeeded() & half_open_window("event_time", settings.report_period))
         .join(users(lab).where(is_reported_customer(settings)), USER, "semi")
         .withColumns(derived)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labmeter.functions.clock import day_of
 from labmeter.settings import Period
 from labmeter.sources.schemas import DATE_PARTITION, DATED_BY, TABLES, conform
 
@@ -73,21 +74,25 @@ class Lab:
 
         return Lab(read)
 
-    def near(self, period: Period) -> Lab:
-        """This lab without the date partitions that a period does not reach, even after rounding times."""
-        return self.between(F.date_sub(F.lit(period.start), 1), F.lit(period.end))
+    def during(self, period: Period) -> Lab:
+        """This lab with its device and billing logs cut to a period and the day on which it ends."""
+        return self.between(F.lit(period.start), F.lit(period.end))
 
     def between(self, first_day: Column, last_day: Column | None = None) -> Lab:
-        """This lab without the date partitions outside the given days. Callers still filter exactly.
+        """This lab with its device and billing logs cut to the given days, which may depend on ``fqdn``.
 
         Spark skips no Parquet data on a condition over ``timestamp_ntz``. Only with logs partitioned by
         ``event_date`` does a short period therefore read less than the whole history.
         """
 
         def read(name: str) -> DataFrame:
-            rows, day = self._stored(name), F.col(DATE_PARTITION)
-            if name not in DATED_BY or DATE_PARTITION not in rows.columns:
+            rows = self._stored(name)
+            if name not in DATED_BY:
                 return rows
+            if DATE_PARTITION in rows.columns:
+                day = F.col(DATE_PARTITION)
+            else:
+                rows, day = self.table(name), day_of(DATED_BY[name])
             return rows.where(day >= first_day if last_day is None else day.between(first_day, last_day))
 
         return Lab(read)

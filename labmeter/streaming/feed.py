@@ -23,9 +23,9 @@ from labmeter.views.events import valid_sessions
 class SessionFeed(StreamJob):
     """Feed rows for sessions as they arrive, described from the directories in ``directory``.
 
-    Progress is tracked by arrival, so a session that comes in after its day was processed is still
-    included; the export by date would miss it. A repeat is dropped if it arrives within ``memory`` of
-    the first copy. Unused reservations stay with the batch export, because later rows revise them.
+    Rows must come in order of ``received_at``. A session that arrives after its day was processed is
+    still included, whereas the export by date would miss it. A repeat is dropped if it arrives within
+    ``memory`` of the first copy. Unused reservations stay with the batch export, as later rows revise them.
     """
 
     table = "device_events"

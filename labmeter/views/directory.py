@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import is_true
-from labmeter.functions.text import in_domain
+from labmeter.functions.text import in_domain, wrapped_role_list
 from labmeter.settings import Settings
 from labmeter.sources.lab import Lab
 from labmeter.views.events import DEVICE, USER
@@ -56,6 +56,14 @@ def _labels_by_owner(lab: Lab, owner: str) -> DataFrame:
     )
 
 
+def with_details(rows: DataFrame, lab: Lab) -> DataFrame:
+    """Add what the directories know of each row's device and user, including the array ``groups``."""
+    roles = wrapped_role_list("roles")
+    device_details = labelled_devices(lab).select(*DEVICE, *DEVICE_DETAILS, roles.alias("device_roles"))
+    user_details = labelled_users(lab).select(*USER, *USER_DETAILS, roles.alias("user_roles"), "groups")
+    return rows.join(device_details, DEVICE, "left").join(user_details, USER, "left")
+
+
 def with_plan(people: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the ``unit_cost`` of each user's account, and ``metered``: whether tokens are counted."""
     prices = accounts.withColumnRenamed("id", "account_id")

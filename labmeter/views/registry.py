@@ -36,6 +36,15 @@ def exportable_entries(tenants: DataFrame, settings: Settings) -> DataFrame:
 
     An entry with a missing or mistyped zone is passed over and keeps its date until it is corrected.
     """
-    known_zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col("tz")).isNotNull()
-    entries = active_entries(tenants, settings).where(F.isnotnull("fqdn") & known_zone)
-    return entries.withColumn("since", sync_start(settings))
+    return active_entries(tenants, settings).where(_is_complete()).withColumn("since", sync_start(settings))
+
+
+def skipped_entries(tenants: DataFrame, settings: Settings) -> DataFrame:
+    """The active entries that cannot be exported, which someone needs to correct."""
+    return active_entries(tenants, settings).where(~_is_complete())
+
+
+def _is_complete() -> Column:
+    """Spark's time functions fail on an unknown zone, so the JVM is asked whether it knows this one."""
+    zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col("tz"))
+    return F.isnotnull("fqdn") & zone.isNotNull()

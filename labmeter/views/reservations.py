@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of, micros
 from labmeter.functions.columns import is_true
+from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.intervals import with_overlap_flag
 from labmeter.operators.ranking import latest_per_key
 from labmeter.sources.lab import Lab
@@ -85,7 +86,6 @@ def with_attendance(slots: DataFrame, lab: Lab) -> DataFrame:
 
 
 def closes_since_first_slot(lab: Lab, log: DataFrame) -> DataFrame:
-    """The closes from the earliest slot in ``log`` onward, so that a short period needs little history."""
-    earliest = log.select(F.min(F.least("start_time", "end_time"))).scalar()
-    events = lab.between(day_of(earliest)).device_events
-    return events_of_type(events, CLOSE).where(F.col("event_time") >= earliest)
+    """Each tenant's closes from the day of its first slot in ``log``, so a short period needs few of them."""
+    first_day = earliest_day_per_key(log, "fqdn", day_of(F.least("start_time", "end_time")))
+    return events_of_type(lab.between(first_day).device_events, CLOSE)

@@ -97,6 +97,13 @@ def test_a_site_resumes_after_a_crash_and_then_sends_only_new_days(spark, tmp_pa
     assert list(run("next", APRIL)) == [f"{HOST}_2024-03-01_2024-04-01_1"]
 
 
+def test_a_host_name_that_is_awkward_in_a_path_is_delivered(spark, tmp_path):
+    host = "bücher/a b%20:8443"
+    lab = lab_of(spark, device_events=[closed(at(0), fqdn=host)], tenants=[tenant(host)])
+    run = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / "inbox")).run_hosted(lab, Settings())
+    assert rows_of(run.outcome, *OUTCOME) == [(host, 1, True, APRIL)]
+
+
 def test_no_date_moves_back(spark, tmp_path):
     dates = SyncDates(spark, str(tmp_path))
     for reached in ([("a", MARCH), ("b", JANUARY)], [("a", JANUARY), ("c", JANUARY), ("c", APRIL)]):

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labmeter import Lab, Settings, plans
+from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.joins import join_summary
-from tests.compare import rows_of
+from labmeter.sql import statement
+from tests.compare import assert_matches_sql, rows_of
 
 # The registry is numbered in one task, and the heavy hitters are a summary of fixed size.
 _BOUNDED = {"active_tenants", "approx_heavy_hitters"}
@@ -56,24 +58,42 @@ def test_the_feed_reads_only_the_rows_and_columns_that_it_needs(spark, messy):
         assert "event_data" not in scan
 
 
-def test_a_short_period_does_not_open_old_date_partitions(spark, messy, tmp_path):
-    shutil.copytree(messy, tmp_path, dirs_exist_ok=True, ignore=shutil.ignore_patterns("device_events*"))
+def partitioned_without(spark, messy, folder, unneeded: str) -> Lab:
+    """The lab with a partitioned audit log, in which the ``unneeded`` partitions fail if they are read."""
+    shutil.copytree(messy, folder, dirs_exist_ok=True, ignore=shutil.ignore_patterns("device_events*"))
     dated = Lab.open(spark, messy).device_events.withColumn("event_date", F.to_date("event_time"))
-    dated.write.partitionBy("fqdn", "event_date").parquet(f"{tmp_path}/device_events.parquet")
-    lab = Lab.open(spark, tmp_path)
+    dated.write.partitionBy("fqdn", "event_date").parquet(f"{folder}/device_events.parquet")
+    lab = Lab.open(spark, folder)
     lab.table("device_events")
 
-    # Deliberately corrupted for the test: reading one of these files would fail the query.
-    old_files = list(tmp_path.glob("device_events.parquet/*/event_date=2023-*/*.parquet"))
-    for file in old_files:
+    files = list(folder.glob(f"device_events.parquet/{unneeded}/*.parquet"))
+    assert files
+    for file in files:
+        # Made-up content that corrupts the file on purpose.
         file.write_text("not Parquet")
+    return lab
+
 
+def test_a_short_period_does_not_open_old_date_partitions(spark, messy, tmp_path):
+    lab = partitioned_without(spark, messy, tmp_path, "*/event_date=2023-*")
     march = Settings(report_start=date(2024, 3, 1))
-    assert old_files
     for query in (plans.usage_export, plans.token_reservations, plans.monthly_usage, plans.last_usage):
         assert rows_of(query(spark, lab, march)) == rows_of(query(spark, messy, march))
 
 
+def test_one_tenants_first_export_does_not_open_the_history_of_the_others(spark, messy, tmp_path):
+    lab = partitioned_without(spark, messy, tmp_path, "fqdn=a.lab.example/event_date=2023-*")
+    assert_matches_sql(plans.multi_tenant_export(spark, lab), messy, statement("multi_tenant_export"))
+
+
+@pytest.mark.parametrize("max_keys, days", [(2, [1, 2, None]), (1, [1, 1, 1])])
+def test_too_many_keys_share_the_earliest_day(spark, max_keys, days):
+    limits = [("a", date(2024, 1, 1)), ("b", date(2024, 1, 3)), ("b", date(2024, 1, 2)), ("c", None)]
+    rows = spark.createDataFrame(limits, "key string, day date")
+    bound = F.dayofmonth(earliest_day_per_key(rows, "key", "day", max_keys))
+    assert rows_of(rows.select("key", bound).distinct()) == list(zip("abc", days))
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
     small_cluster = {
