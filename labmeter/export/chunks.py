@@ -17,6 +17,7 @@ from labmeter.storage.scratch import scratch_folder, store
 from labmeter.storage.tables import empty_frame
 from labmeter.views.events import valid_sessions
 
+# The default size for dumps of the audit log. Pass a larger one for a large log, to keep the files few.
 _SMALL_CHUNK_BYTES = 1_000_000
 
 

@@ -71,6 +71,16 @@ class FeedExport:
         entries = sites.withColumns({"tz": F.lit(settings.zone), "since": F.lit(settings.first_sync)})
         return self._run(lab, entries, settings, packing)
 
+    def with_progress(self, source: Source) -> Lab:
+        """The lab with this export's dates in its registry and its receipts, for the monitoring queries."""
+        lab = Lab.open(self.spark, source)
+        reached = self.dates.read().toDF("fqdn", "reached")
+        registry = lab.tenants.join(reached, F.lower("url") == F.col("fqdn"), "left")
+        return lab.with_tables(
+            tenants=registry.withColumn("last_sync", F.greatest("last_sync", "reached")),
+            upload_receipts=self.receipts.read(),
+        )
+
     def _run(self, lab: Lab, entries: DataFrame, settings: Settings, packing: Packing) -> ExportRun:
         run_id = f"run-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:12]}"
         run_folder = f"{self.folder}/runs/{run_id}"

@@ -16,6 +16,7 @@ HOT_KEY_ROWS = "spark.labmeter.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 1_000
 _SLICES_PER_PARTITION = 8
+_POSITIONS_PER_SLICE = 20
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,8 @@ class Slicing:
             if not largest:
                 return cls()
             among_largest = f"IN ({_listed(row.key for row in largest)})"
-            slices = _slices(spark)
-            shares = [index / slices for index in range(1, slices)]
-            cuts = sample.where(f"key {among_largest}").approxQuantile("position", shares, 0.25 / slices)
-            return cls(f"{key} {among_largest}", sorted(set(map(int, cuts))))
+            positions = sample.where(f"key {among_largest}").select("position").dropna()
+            return cls(f"{key} {among_largest}", _quantiles(positions, sum(row["count"] for row in largest)))
         finally:
             sample.unpersist()
 
@@ -85,6 +84,14 @@ def _slices(spark: SparkSession) -> int:
     return _SLICES_PER_PARTITION * shuffle_partitions(spark)
 
 
+def _quantiles(positions: DataFrame, count: int) -> list[int]:
+    """The cuts between equally full slices, from a fixed number of sampled positions for each slice."""
+    slices = _slices(positions.sparkSession)
+    share = min(1.0, _POSITIONS_PER_SLICE * slices / count)
+    ordered = sorted(row.position for row in positions.sample(share, seed=1).collect())
+    return sorted(set(ordered[:: max(1, len(ordered) // slices)]))
+
+
 def _listed(numbers: Iterable[int]) -> str:
     """SQL text, which reaches the JVM in one call however many numbers there are."""
     return ", ".join(map(str, numbers))

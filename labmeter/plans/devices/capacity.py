@@ -52,6 +52,7 @@ def model_capacity_plan(spark: SparkSession, source: Source, shortage_percent: i
         .groupBy(*_FLEET, "depth")
         .agg(F.sum(F.col("end") - F.col("start")).alias("micros"))
     )
+    # A model has no more levels than it has had devices busy at once.
     of_model = Window.partitionBy(*_FLEET)
     at_or_above = F.sum("micros").over(of_model.orderBy(F.desc("depth")))
     too_common = at_or_above * 100 > F.sum("micros").over(of_model) * shortage_percent

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of
+from labmeter.session import shuffle_partitions
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize
 from labmeter.views.directory import devices
@@ -64,7 +65,8 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, one_in: int = 500)
     """The users and devices behind at least one of every ``one_in`` rows of the audit log.
 
     A first pass keeps a fixed number of counters per task and yields candidates among which no heavy
-    hitter is missing. A second pass counts these exactly. Neither shuffles the log.
+    hitter is missing. They are no more than the counters, so a second pass can broadcast them and count
+    them exactly. Neither pass shuffles the log.
     """
     events = Lab.open(spark, source).device_events
     total = events.count()
@@ -73,8 +75,13 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, one_in: int = 500)
 
     # A row holds two items, which halves an item's share; halving again leaves a margin.
     counters = 4 * one_in
-    summary = items.select(F.struct("kind", "fqdn", "name").alias("item")).freqItems(["item"], 1 / counters)
-    candidates = summary.select(F.inline("item_freqItems"))
+    candidates = (
+        items.select(F.struct("kind", "fqdn", "name").alias("item"))
+        # One task merges the counters of all others, so their number must not grow with the files.
+        .coalesce(shuffle_partitions(spark))
+        .freqItems(["item"], 1 / counters)
+        .select(F.inline("item_freqItems"))
+    )
     return (
         items.join(F.broadcast(candidates), candidates.columns, "semi")
         .groupBy(candidates.columns)

@@ -63,8 +63,10 @@ def test_only_tenants_with_a_failed_chunk_are_sent_again(spark, tmp_path):
     assert len(first) > 6 and rows_of(job.receipts.read(), "upload_id") == sorted(zip(first))
     unanswered = job.receipts.read().dropna(subset="error")
     assert rows_of(unanswered, "fqdn", "chunk", "body") == [("crashed", 1, None)]
-    status = plans.delivery_run_status(spark, lab.with_tables(upload_receipts=job.receipts.read()))
-    assert rows_of(status.where("succeeded"), "fqdn") == [("fine",)]
+    monitored = job.with_progress(lab)
+    assert rows_of(plans.delivery_run_status(spark, monitored).where("succeeded"), "fqdn") == [("fine",)]
+    waiting = plans.export_backlog(spark, monitored).where("pending_sessions > 0")
+    assert rows_of(waiting, "fqdn") == [("crashed",), ("refused",)]
 
     _, outcome = run("second")
     assert [row[:2] for row in outcome] == [("crashed", 12), ("fine", 0), ("refused", 12), ("silent", 0)]
