@@ -22,6 +22,7 @@ from labmeter.storage.scratch import materialize
 
 _PLACEMENT = ["chunk", "_copies", "_offset"]
 _POSITIONS = 2**62
+_SPREAD = 2**10
 
 
 class RecordTooLarge(ValueError):
@@ -93,15 +94,20 @@ class RowBudget:
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
         """Like :meth:`ByteCap.pack`, but the text of a record plays no part."""
         weighed = _with_copies(_staged(rows)).withColumns(
-            {
-                "_position": default_zero(micros(self.time)),
-                "_weight": F.lit(1),
-                "_stretch": F.lit(self.rows_per_chunk),
-            }
+            {"_position": self._position(), "_weight": F.lit(1), "_stretch": F.lit(self.rows_per_chunk)}
         )
         slicing = Slicing.measure(weighed, ["series"], "_position")
         return _lay_out(weighed, slicing).select(*rows.columns, *_PLACEMENT)
 
+    def _position(self) -> Column:
+        """The time, with the records of one microsecond spread out so that slices can part them.
+
+        Times too far from 1970 to leave room for that in a bigint keep their order and are not spread.
+        """
+        time, limit = default_zero(micros(self.time)), _POSITIONS // _SPREAD
+        near = F.least(F.greatest(time, F.lit(-limit)), F.lit(limit))
+        return near * _SPREAD + F.when(F.abs(time) < limit, F.pmod("_hash", _SPREAD)).otherwise(time - near)
+
 
 Packing = ByteCap | RowBudget
 

@@ -4,12 +4,15 @@ A window partitioned by device would send every row of the busiest device to one
 a hot key are cut into slices along their position. Each slice is summarised, a window over the
 summaries finds what every slice inherits from the others, and that inheritance joins the slice as one
 extra row. All other keys are a single slice and cost no more than a plain window.
+
+No cut can part the rows at one position. But they all get the same result, so where they are many, that
+whole result is put into the inherited row, and the rows themselves are scattered with a copy of it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +36,13 @@ class Running:
     looks_back: bool
     inclusive: bool
 
+    def over(self, column: str, keys: Sequence[str], order: Sequence[str], inclusive: bool) -> Column:
+        """The aggregate of ``column`` as an ordinary window, with nulls first in either direction."""
+        direction = F.asc_nulls_first if self.looks_back else F.desc_nulls_first
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        last = Window.currentRow if inclusive else -1
+        return self.combine(column).over(window.rangeBetween(Window.unboundedPreceding, last))
+
 
 def before(combine: Combine, value: ColumnLike) -> Running:
     """Over the rows at lower positions."""
@@ -66,42 +76,14 @@ def running(
 
     Args:
         keys: Columns that separate the sequences. Null is a key like any other.
-        position: A bigint column that orders a sequence. A row without one must have no values.
+        position: A bigint column that orders a sequence. Rows without one are left out.
         slicing: How hot keys are divided. Its condition must give one answer for each key.
-        ties: Columns that order rows at one position. Only inclusive aggregates support them.
+        ties: Columns that order rows at one position. Only inclusive aggregates support them, and
+            rows that they order are never scattered.
     """
     values = {name: as_column(aggregate.value) for name, aggregate in aggregates.items()}
-    sliced = slicing.with_slices(rows.withColumns(values), position)
-
-    summaries = _combine(sliced.where(slicing.is_hot()), [*keys, "_slice"], aggregates)
-    from_other_slices = {name: replace(aggregate, inclusive=False) for name, aggregate in aggregates.items()}
-    inherited = _accumulate(summaries, keys, ["_slice"], from_other_slices)
-
-    # The inherited row has no position, and null sorts first in both directions.
-    seeded = sliced.unionByName(inherited, allowMissingColumns=True)
-    totals = _accumulate(seeded, [*keys, "_slice"], [position, *ties], aggregates)
-    return totals.where(F.isnotnull(position)).drop("_slice")
-
-
-def _combine(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running]) -> DataFrame:
-    totals = [aggregate.combine(name).alias(name) for name, aggregate in aggregates.items()]
-    return rows.groupBy(*keys).agg(*totals)
-
-
-def _accumulate(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Running]
-) -> DataFrame:
-    """Replace each value column by its running aggregate, with ordinary windows."""
-    columns = {}
-    for name, aggregate in aggregates.items():
-        direction = F.asc_nulls_first if aggregate.looks_back else F.desc_nulls_first
-        frame = (
-            Window.partitionBy(*keys)
-            .orderBy(*map(direction, order))
-            .rangeBetween(Window.unboundedPreceding, Window.currentRow if aggregate.inclusive else -1)
-        )
-        columns[name] = aggregate.combine(name).over(frame)
-    return rows.withColumns(columns)
+    valued = rows.withColumns({**values, "_wanted": F.lit(True)})
+    return _scan(valued, keys, position, aggregates, slicing, ties)
 
 
 def look_up(
@@ -119,13 +101,8 @@ def look_up(
     values = points.select(
         *keys, "at", *[as_column(aggregate.value).alias(name) for name, aggregate in aggregates.items()]
     )
-    # No cut can part the points at one position, so those of a hot key are combined beforehand.
-    hot = slicing.is_hot()
-    values = values.where(~hot).unionByName(_combine(values.where(hot), [*keys, "at"], aggregates))
-
-    merged = probes.withColumn("_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
-    by_name = {name: replace(aggregate, value=name) for name, aggregate in aggregates.items()}
-    return running(merged, keys, "at", by_name, slicing).where("_probe").drop("_probe")
+    merged = probes.withColumn("_wanted", F.lit(True)).unionByName(values, allowMissingColumns=True)
+    return _scan(merged, keys, "at", aggregates, slicing)
 
 
 def look_up_both_ends(
@@ -153,3 +130,39 @@ def look_up_both_ends(
             ]
         )
     )
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    aggregates: Mapping[str, Running],
+    slicing: Slicing,
+    ties: Sequence[str] = (),
+) -> DataFrame:
+    """Replace each aggregate's column of values by its result, and keep the rows marked ``_wanted``."""
+    crowded = F.lit(False) if ties else slicing.is_crowded(position)
+    salt = F.when(crowded, F.pmod(F.xxhash64(*rows.columns), "_ways")).otherwise(0)
+    sliced = slicing.with_slices(rows.where(F.isnotnull(position)), position).withColumn("_salt", salt)
+    task = [*keys, "_slice", "_salt"]
+
+    sums, inheritances, own_values, results = [], {}, {}, {}
+    for name, aggregate in aggregates.items():
+        whole_result = aggregate.over(name, keys, ["_slice"], aggregate.inclusive)
+        other_slices = aggregate.over(name, keys, ["_slice"], inclusive=False)
+        sums.append(aggregate.combine(name).alias(name))
+        inheritances[name] = F.when(F.col("_crowded"), whole_result).otherwise(other_slices)
+        own_values[name] = F.when(~crowded, F.col(name))
+        results[name] = aggregate.over(name, task, [position, *ties], aggregate.inclusive)
+
+    # An inherited row has no position, and so comes first in its slice.
+    summaries = sliced.where(slicing.is_hot()).groupBy(*task, crowded.alias("_crowded")).agg(*sums)
+    inherited = summaries.withColumns(inheritances).drop("_crowded")
+    return (
+        sliced.where(~crowded | F.col("_wanted"))
+        .withColumns(own_values)
+        .unionByName(inherited, allowMissingColumns=True)
+        .withColumns(results)
+        .where("_wanted")
+        .drop("_wanted", "_slice", "_ways", "_salt")
+    )

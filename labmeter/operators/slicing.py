@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -28,7 +29,8 @@ class Slicing:
 
     Attributes:
         hot: A SQL condition that is never null and is the same for all rows of a key.
-        cuts: Ascending positions, each the first of a slice.
+        cuts: Positions at which a slice begins. One that is given several times is *crowded*: it gets a
+            slice to itself, whose rows are spread over that many tasks.
     """
 
     hot: str = "false"
@@ -67,17 +69,29 @@ class Slicing:
     def is_hot(self) -> Column:
         return F.expr(self.hot)
 
+    def is_crowded(self, position: str) -> Column:
+        crowded = self._crowded()
+        return self.is_hot() & F.expr(f"{position} IN ({_listed(crowded)})") if crowded else F.lit(False)
+
+    def _crowded(self) -> dict[int, int]:
+        return {cut: times for cut, times in Counter(self.cuts).items() if times > 1}
+
     def with_slices(self, rows: DataFrame, position: str) -> DataFrame:
-        """Add ``_slice``: for a hot key the number of cuts up to ``position``, and 0 for any other.
+        """Add the number of each row's ``_slice``, 0 unless its key is hot, and the ``_ways`` to spread it.
 
-        This is a bisection with one projection per step, which keeps it within generated code.
+        The search is a bisection with one projection per step, which keeps it within generated code.
+        Never filter on its columns: pushing the filter down would double its size at every step.
         """
+        ways = self._crowded()
+        starts = sorted({*self.cuts, *(cut + 1 for cut in ways)})
         rows = rows.withColumns({"_slice": F.lit(0), "_sought": F.when(self.is_hot(), F.col(position))})
-        for power in reversed(range(len(self.cuts).bit_length())):
-            midpoints = _listed(self.cuts[2**power - 1 :: 2 ** (power + 1)])
-            in_upper_half = f"_sought >= get(array({midpoints}), _slice)"
+        for power in reversed(range(len(starts).bit_length())):
+            midpoints = _array(starts[2**power - 1 :: 2 ** (power + 1)])
+            in_upper_half = f"_sought >= get({midpoints}, _slice)"
             rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({in_upper_half}, 1, 0)"))
-        return rows.drop("_sought")
+
+        ways_by_slice = f"get({_array(ways.get(start, 1) for start in [None, *starts])}, _slice)"
+        return rows.withColumn("_ways", F.expr(ways_by_slice if ways else "1")).drop("_sought")
 
 
 def _slices(spark: SparkSession) -> int:
@@ -89,9 +103,14 @@ def _quantiles(positions: DataFrame, count: int) -> list[int]:
     slices = _slices(positions.sparkSession)
     share = min(1.0, _POSITIONS_PER_SLICE * slices / count)
     ordered = sorted(row.position for row in positions.sample(share, seed=1).collect())
-    return sorted(set(ordered[:: max(1, len(ordered) // slices)]))
+    return ordered[:: max(1, len(ordered) // slices)]
 
 
 def _listed(numbers: Iterable[int]) -> str:
     """SQL text, which reaches the JVM in one call however many numbers there are."""
     return ", ".join(map(str, numbers))
+
+
+def _array(numbers: Iterable[int]) -> str:
+    """A constant array, written as one string so that a long one does not slow down planning."""
+    return f"CAST(split('{_listed(numbers)}', ', ') AS array<bigint>)"

@@ -44,8 +44,8 @@ def model_capacity_plan(spark: SparkSession, source: Source, shortage_percent: i
     """
     lab = Lab.open(spark, source)
     fleet = devices(lab).select(*DEVICE, "model")
-    in_use = flatten(busy_intervals(lab.device_events), DEVICE, busy_devices(lab.device_events))
-    busy = materialize(in_use.join(fleet, DEVICE).drop("handset_id"))
+    used = busy_intervals(lab.device_events)
+    busy = materialize(flatten(used, DEVICE, busy_devices(used)).join(fleet, DEVICE).drop("handset_id"))
     levels = (
         timeline(busy, _FLEET, Slicing.measure(busy, _FLEET, "start"))
         .where(F.col("depth") > 0)

@@ -11,7 +11,6 @@ from labmeter.operators.running import after, before, onward, running
 from labmeter.operators.slicing import Slicing
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import CLOSE, DEVICE, OPEN, USER_ON_DEVICE, events_of_type, not_failed
-from labmeter.views.skew import busy_devices
 
 
 def open_close_pairing(spark: SparkSession, source: Source) -> DataFrame:
@@ -63,7 +62,7 @@ def device_failure_streaks(spark: SparkSession, source: Source, min_failures: in
     # The failures of one streak are those that wait for the same successful attempt.
     recovery = {"recovered": onward(F.min, F.when(F.col("worked"), F.col("at")))}
     return (
-        running(opens, DEVICE, "at", recovery, busy_devices(log))
+        running(opens, DEVICE, "at", recovery, Slicing.measure(log, DEVICE, micros("event_time")))
         .where(~F.col("at").eqNullSafe(F.col("recovered")))
         .groupBy(*DEVICE, "recovered")
         .agg(

@@ -16,7 +16,7 @@ from labmeter.operators.running import before, look_up_both_ends, up_to
 from labmeter.operators.slicing import Slicing
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
-from labmeter.views.events import DEVICE, not_failed, valid_sessions
+from labmeter.views.events import DEVICE, not_failed, valid_sessions, with_session_span
 from labmeter.views.reservations import (
     closes_since_first_slot,
     is_live,
@@ -110,7 +110,8 @@ def _reserved_and_used(lab: Lab, settings: Settings, since: Column | None = None
     closes = closes_since_first_slot(lab, ended).where(
         not_failed() & (F.col("event_time") < instant(period.end))
     )
-    return device_time_in_interval(slots, closes, busy_devices(closes, ended))
+    slicing = busy_devices(with_session_span(closes), with_slot_span(ended))
+    return device_time_in_interval(slots, closes, slicing)
 
 
 def device_time_in_interval(slots: DataFrame, closes: DataFrame, slicing: Slicing) -> DataFrame:

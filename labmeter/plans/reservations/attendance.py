@@ -16,13 +16,13 @@ from labmeter.views.events import DEVICE, busy_intervals, sessions, with_session
 from labmeter.views.reservations import (
     RESERVATION,
     bookings,
+    busy_in_either_log,
     cancelled,
     has_slot,
     latest_successful_reservation,
     with_attendance,
     with_slot_span,
 )
-from labmeter.views.skew import busy_devices
 
 _SCOPED_DEVICE = [*DEVICE, "person"]
 
@@ -38,7 +38,7 @@ def reservation_occupancy(spark: SparkSession, source: Source) -> DataFrame:
         slots.select(*_SCOPED_DEVICE, "reservation_id", "start", "end"),
         _in_both_scopes(busy_intervals(lab.device_events), "username"),
         _SCOPED_DEVICE,
-        busy_devices(lab.device_events, lab.reservation_events),
+        busy_in_either_log(lab),
     )
     return (
         covered.groupBy(*RESERVATION, (F.col("end") - F.col("start")).alias("reserved_micros"))
@@ -56,7 +56,8 @@ def reservation_outcomes(spark: SparkSession, source: Source, settings: Settings
     unfinished = F.col("end_time") > instant(settings.run_date)
     settled = F.when(cancelled(), "cancelled").when(unfinished, "upcoming")
     slots = with_slot_span(latest_successful_reservation(lab.reservation_events).where(has_slot())).select(
-        *DEVICE,
+        *RESERVATION,
+        "handset_id",
         "reserved_to",
         "start",
         "end",
@@ -81,11 +82,8 @@ def reservation_outcomes(spark: SparkSession, source: Source, settings: Settings
 def session_reservation_cover(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant and month, the sessions begun in the user's own booking, in another's, or in none."""
     lab = Lab.open(spark, source)
-    openings = _in_both_scopes(with_session_span(sessions(lab.device_events)), "username").select(
-        *_SCOPED_DEVICE,
-        F.col("start").alias("at"),
-        month_of("event_time").alias("month"),
-        "duration_in_millis",
+    openings = _in_both_scopes(with_session_span(sessions(lab.device_events)), "username").withColumns(
+        {"at": F.col("start"), "month": month_of("event_time")}
     )
     held = _in_both_scopes(bookings(lab.reservation_events).dropna(subset="handset_id"), "reserved_to")
     found = look_up(
@@ -93,7 +91,7 @@ def session_reservation_cover(spark: SparkSession, source: Source) -> DataFrame:
         held.withColumnRenamed("start", "at"),
         _SCOPED_DEVICE,
         {"held_until": up_to(F.max, "end")},
-        busy_devices(lab.device_events, lab.reservation_events),
+        busy_in_either_log(lab),
     )
 
     # An own booking is also anyone's, so subtracting it spares bringing a session's two rows together.

@@ -23,8 +23,8 @@ def reservation_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     and those that were over by its start.
     """
     log = Lab.open(spark, source).reservation_events
-    slicing = busy_devices(reservations=log)
     held = materialize(bookings(log).select(*RESERVATION, "handset_id", "start", "end").dropna())
+    slicing = busy_devices(held)
     pieces = timeline(held, DEVICE, slicing).withColumnRenamed("start", "at")
     aggregates = {
         "begun": before(F.sum, "opened"),

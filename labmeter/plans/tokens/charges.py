@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import from_micros, half_open_window, micros
+from labmeter.functions.clock import from_micros, half_open_window
 from labmeter.functions.columns import is_true
 from labmeter.functions.numbers import MILLISECOND, default_zero, minutes_to_tokens
 from labmeter.operators.running import look_up_both_ends, onward
@@ -13,7 +13,7 @@ from labmeter.operators.slicing import Slicing
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_reported_customer, join_known_entities, users, with_plan
-from labmeter.views.events import USER, USER_ON_DEVICE, succeeded
+from labmeter.views.events import USER, USER_ON_DEVICE, succeeded, with_session_span
 from labmeter.views.reservations import (
     RESERVATION,
     closes_since_first_slot,
@@ -108,7 +108,8 @@ def reservation_charges(lab: Lab, settings: Settings) -> DataFrame:
         .join(payers, USER, "semi")
     )
     closes = closes_since_first_slot(lab, ended).where(succeeded())
-    return with_occupied_time(slots, closes, busy_devices(closes, ended)).withColumns(
+    slicing = busy_devices(with_session_span(closes), with_slot_span(ended))
+    return with_occupied_time(slots, closes, slicing).withColumns(
         {
             "tokens_charged": minutes_to_tokens(F.col("end") - F.col("start")),
             "tokens_used": minutes_to_tokens("occupied"),
@@ -124,9 +125,8 @@ def with_occupied_time(slots: DataFrame, closes: DataFrame, slicing: Slicing) ->
     part within the slot (``tail``). Where several close at one of those two instants, the longest is
     taken. Sessions that overlap each other all count.
     """
-    duration = default_zero("duration_in_millis") * MILLISECOND
-    points = closes.dropna(subset=USER_ON_DEVICE).withColumn("at", micros("event_time"))
-    next_close = F.struct("at", (F.col("at") - duration).alias("opened"))
+    points = with_session_span(closes.dropna(subset=USER_ON_DEVICE)).withColumnRenamed("end", "at")
+    next_close = F.struct("at", F.coalesce("start", "at").alias("opened"))
     aggregates = {"remaining": onward(F.sum, "duration_in_millis"), "next": onward(F.min, next_close)}
     found = look_up_both_ends(slots, points, USER_ON_DEVICE, aggregates, slicing)
 

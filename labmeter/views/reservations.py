@@ -10,6 +10,7 @@ from labmeter.functions.columns import is_true
 from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.intervals import with_overlap_flag
 from labmeter.operators.ranking import latest_per_key
+from labmeter.operators.slicing import Slicing
 from labmeter.sources.lab import Lab
 from labmeter.views.events import CLOSE, DEVICE, busy_intervals, events_of_type, succeeded
 from labmeter.views.skew import busy_devices
@@ -77,11 +78,15 @@ def bookings(log: DataFrame) -> DataFrame:
     )
 
 
+def busy_in_either_log(lab: Lab) -> Slicing:
+    """The slicing for work that sets all sessions against all bookings."""
+    return busy_devices(busy_intervals(lab.device_events), with_slot_span(lab.reservation_events))
+
+
 def with_attendance(slots: DataFrame, lab: Lab) -> DataFrame:
     """Add ``attended``: whether the holder had a session on the device at any instant of the slot."""
     used = busy_intervals(lab.device_events).dropna().withColumnRenamed("username", "reserved_to")
-    slicing = busy_devices(lab.device_events, lab.reservation_events)
-    flagged = with_overlap_flag(slots, used, [*DEVICE, "reserved_to"], slicing)
+    flagged = with_overlap_flag(slots, used, [*DEVICE, "reserved_to"], busy_in_either_log(lab))
     return flagged.withColumnRenamed("overlapped", "attended")
 
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from labmeter.functions.clock import micros
 from labmeter.operators.slicing import Slicing
 from labmeter.views.events import DEVICE
 
 
-def busy_devices(events: DataFrame | None = None, reservations: DataFrame | None = None) -> Slicing:
-    """How to divide the time of the devices, such as shared virtual ones, that dominate the given logs."""
-    logs = [(events, "event_time"), (reservations, "start_time")]
-    first, *others = [log.select(*DEVICE, time) for log, time in logs if log is not None]
-    moments = first.union(*others) if others else first
-    return Slicing.measure(moments, DEVICE, micros(moments.columns[-1]))
+def busy_devices(*intervals: DataFrame) -> Slicing:
+    """How to divide the time of the devices, such as shared virtual ones, that dominate these intervals."""
+    ends = reduce(DataFrame.union, [spans.select(*DEVICE, "start", "end") for spans in intervals])
+    return Slicing.measure(ends, DEVICE, F.explode(F.array("start", "end")))

@@ -114,6 +114,13 @@ def test_no_record_gives_no_file_and_one_gives_one(spark, tmp_path, job, records
     assert result.count() == len(files_in(tmp_path)) == records
 
 
+def test_far_off_times_keep_their_order(spark, tmp_path):
+    times = [datetime(year, 1, 1, 0, 0, 0, micro) for year in (1, 1700, 1969, 2024, 9999) for micro in (0, 1)]
+    lab = lab_of(spark, device_events=[closed(time) for time in reversed(times)])
+    one_each = chunk_by_rows(spark, lab, str(tmp_path), budget_bytes=3 * 725)
+    assert rows_of(one_each, "chunk", "first_time") == list(enumerate(times, start=1))
+
+
 def test_rows_per_chunk():
     assert RowBudget().rows_per_chunk == 108_964
     assert RowBudget(1_000_000).rows_per_chunk == 1_377

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from labmeter.operators.running import after, before, look_up, look_up_both_ends, onward, running, up_to
 from labmeter.operators.slicing import Slicing
+from tests.builders import configured
 from tests.compare import in_order, rows_of
 
 SLICINGS = {
     "uncut": Slicing(),
     "one key": Slicing("key <=> 'a'", [-5, 0, 1, 7]),
     "every position": Slicing("true", range(-12, 13)),
+    "crowded positions": Slicing("true", [-10, -10, -4, 0, 0, 0, 1, 1, 5, 5, 8, 8]),
 }
 SIDES = {before: operator.lt, up_to: operator.le, onward: operator.ge, after: operator.gt}
 COMBINERS = {F.sum: sum, F.min: min, F.max: max}
@@ -72,10 +74,11 @@ def test_ties_order_the_rows_at_one_position(spark, slicing):
 
 @with_each_slicing
 def test_a_slot_without_a_start_is_still_looked_up_at_its_end(spark, slicing):
-    slots = spark.createDataFrame([("a", None, 5), ("a", 2, 9)], "key string, start long, end long")
-    points = spark.createDataFrame([("a", 1, 10), ("a", 8, 20)], "key string, at long, value long")
-    found = look_up_both_ends(slots, points, ["key"], {"sum": up_to(F.sum, "value")}, slicing)
-    assert rows_of(found, "end", "sum_at_start", "sum_at_end") == [(5, None, 10), (9, 10, 30)]
+    slots = spark.createDataFrame([("a", None, 5), ("a", -20, 9)], "key string, start long, end long")
+    amounts = [("a", 1, 10), ("a", 8, 20), ("a", None, 40)]
+    points = spark.createDataFrame(amounts, "key string, at long, n long")
+    found = look_up_both_ends(slots, points, ["key"], {"sum": onward(F.sum, "n")}, slicing)
+    assert rows_of(found, "end", "sum_at_start", "sum_at_end") == [(5, None, 20), (9, 30, None)]
 
 
 def test_measured_slices_spread_a_hot_key_even_through_a_burst(spark):
@@ -90,10 +93,26 @@ def test_measured_slices_spread_a_hot_key_even_through_a_burst(spark):
     assert sizes.agg(F.max("count")).first()[0] < total / 50
 
 
+def test_probes_and_points_that_crowd_one_position_are_scattered(spark):
+    rows = spark.range(600_000).selectExpr("'a' AS key", "least(id, 200000) AS at", "id")
+    found = look_up(rows, rows, ["key"], {"n": up_to(F.sum, F.lit(1))}, Slicing.measure(rows, ["key"], "at"))
+    right = found.where("n = if(at < 200000, at + 1, 600000)")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = [count for _, count in rows_of(right.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 600_000 and max(per_task) < 200_000
+
+
+def test_the_cuts_of_a_large_cluster_still_make_a_workable_plan(spark):
+    rows = spark.range(5_000).selectExpr("'a' AS key", "id * 13 AS at")
+    slicing = Slicing("true", [*range(64_000), *range(0, 64_000, 100)])
+    found = look_up(rows, rows, ["key"], {"n": up_to(F.sum, F.lit(1))}, slicing)
+    assert rows_of(found, "at", "n") == [(13 * n, n + 1) for n in range(5_000)]
+
+
 def test_a_slice_is_numbered_by_the_cuts_up_to_it(spark):
     cuts = [2, 3, 7, 8, 15]
     sliced = Slicing("true", cuts).with_slices(spark.range(20), "id")
-    assert rows_of(sliced) == [(position, bisect_right(cuts, position)) for position in range(20)]
+    assert rows_of(sliced, "id", "_slice") == [(at, bisect_right(cuts, at)) for at in range(20)]
 
 
 def test_small_keys_are_left_whole(spark):

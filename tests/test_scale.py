@@ -16,6 +16,7 @@ from labmeter import Lab, Settings, plans
 from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.joins import join_summary
 from labmeter.sql import statement
+from tests.builders import configured
 from tests.compare import assert_matches_sql, rows_of
 
 # The registry is numbered in one task, and the heavy hitters are a summary of fixed size.
@@ -30,17 +31,6 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
-@contextlib.contextmanager
-def configured(spark, conf: dict[str, str]):
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in conf:
-            spark.conf.unset(key)
-
-
 @pytest.mark.parametrize("name", sorted(set(plans.__all__) - _BOUNDED - _ITERATIVE))
 def test_no_plan_pairs_rows_forces_a_broadcast_or_leaves_the_jvm(spark, messy, name):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
