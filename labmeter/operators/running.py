@@ -141,28 +141,35 @@ def _scan(
     ties: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each aggregate's column of values by its result, and keep the rows marked ``_wanted``."""
-    crowded = F.lit(False) if ties else slicing.is_crowded(position)
-    salt = F.when(crowded, F.pmod(F.xxhash64(*rows.columns), "_ways")).otherwise(0)
-    sliced = slicing.with_slices(rows.where(F.isnotnull(position)), position).withColumn("_salt", salt)
-    task = [*keys, "_slice", "_salt"]
+    rows, task = rows.where(F.isnotnull(position)), keys
+    if slicing.cuts:
+        crowded = F.lit(False) if ties else slicing.is_crowded(position)
+        salt = F.when(crowded, F.pmod(F.xxhash64(*rows.columns), "_ways")).otherwise(0)
+        sliced = slicing.with_slices(rows, position).withColumn("_salt", salt).drop("_ways")
+        inherited = _inherited(sliced.where(slicing.is_hot()), keys, aggregates, crowded)
+        # The values of crowded rows are already part of what they inherit.
+        own = sliced.where(~crowded | F.col("_wanted")).withColumns(
+            {name: F.when(~crowded, F.col(name)) for name in aggregates}
+        )
+        rows, task = own.unionByName(inherited, allowMissingColumns=True), [*keys, "_slice", "_salt"]
+
+    results = {
+        name: aggregate.over(name, task, [position, *ties], aggregate.inclusive)
+        for name, aggregate in aggregates.items()
+    }
+    return rows.withColumns(results).where("_wanted").drop("_wanted", "_slice", "_salt")
 
-    sums, inheritances, own_values, results = [], {}, {}, {}
+
+def _inherited(
+    hot_rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Running], crowded: Column
+) -> DataFrame:
+    """One row for each slice and salt, with what it inherits. Having no position, it will sort first."""
+    summaries = hot_rows.groupBy(*keys, "_slice", "_salt", crowded.alias("_crowded")).agg(
+        *[aggregate.combine(name).alias(name) for name, aggregate in aggregates.items()]
+    )
+    inheritances = {}
     for name, aggregate in aggregates.items():
         whole_result = aggregate.over(name, keys, ["_slice"], aggregate.inclusive)
         other_slices = aggregate.over(name, keys, ["_slice"], inclusive=False)
-        sums.append(aggregate.combine(name).alias(name))
         inheritances[name] = F.when(F.col("_crowded"), whole_result).otherwise(other_slices)
-        own_values[name] = F.when(~crowded, F.col(name))
-        results[name] = aggregate.over(name, task, [position, *ties], aggregate.inclusive)
-
-    # An inherited row has no position, and so comes first in its slice.
-    summaries = sliced.where(slicing.is_hot()).groupBy(*task, crowded.alias("_crowded")).agg(*sums)
-    inherited = summaries.withColumns(inheritances).drop("_crowded")
-    return (
-        sliced.where(~crowded | F.col("_wanted"))
-        .withColumns(own_values)
-        .unionByName(inherited, allowMissingColumns=True)
-        .withColumns(results)
-        .where("_wanted")
-        .drop("_wanted", "_slice", "_ways", "_salt")
-    )
+    return summaries.withColumns(inheritances).drop("_crowded")
