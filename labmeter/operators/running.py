@@ -12,7 +12,7 @@ whole result is put into the inherited row, and the rows themselves are scattere
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from labmeter.functions.columns import ColumnLike, as_column
 from labmeter.operators.slicing import Slicing
 
 Combine = Callable[[ColumnLike], Column]
+Ties = Sequence[str] | None
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,12 @@ class Running:
     looks_back: bool
     inclusive: bool
 
-    def over(self, column: str, keys: Sequence[str], order: Sequence[str], inclusive: bool) -> Column:
+    def over(self, column: str, keys: Sequence[str], position: str, ties: Ties = None) -> Column:
         """The aggregate of ``column`` as an ordinary window, with nulls first in either direction."""
         direction = F.asc_nulls_first if self.looks_back else F.desc_nulls_first
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        last = Window.currentRow if inclusive else -1
-        return self.combine(column).over(window.rangeBetween(Window.unboundedPreceding, last))
+        window = Window.partitionBy(*keys).orderBy(*map(direction, [position, *(ties or ())]))
+        between = window.rangeBetween if ties is None else window.rowsBetween
+        return self.combine(column).over(between(Window.unboundedPreceding, 0 if self.inclusive else -1))
 
 
 def before(combine: Combine, value: ColumnLike) -> Running:
@@ -70,7 +71,7 @@ def running(
     position: str,
     aggregates: Mapping[str, Running],
     slicing: Slicing,
-    ties: Sequence[str] = (),
+    ties: Ties = None,
 ) -> DataFrame:
     """Add one column per running aggregate.
 
@@ -78,8 +79,8 @@ def running(
         keys: Columns that separate the sequences. Null is a key like any other.
         position: A bigint column that orders a sequence. Rows without one are left out.
         slicing: How hot keys are divided. Its condition must give one answer for each key.
-        ties: Columns that order rows at one position. Only inclusive aggregates support them, and
-            rows that they order are never scattered.
+        ties: Columns that tell apart the rows at one position, or an empty list if positions never
+            repeat. Rows are then taken one by one. By default those at one position count together.
     """
     values = {name: as_column(aggregate.value) for name, aggregate in aggregates.items()}
     valued = rows.withColumns({**values, "_wanted": F.lit(True)})
@@ -138,12 +139,12 @@ def _scan(
     position: str,
     aggregates: Mapping[str, Running],
     slicing: Slicing,
-    ties: Sequence[str] = (),
+    ties: Ties = None,
 ) -> DataFrame:
     """Replace each aggregate's column of values by its result, and keep the rows marked ``_wanted``."""
     rows, task = rows.where(F.isnotnull(position)), keys
     if slicing.cuts:
-        crowded = F.lit(False) if ties else slicing.is_crowded(position)
+        crowded = slicing.is_crowded(position) if ties is None else F.lit(False)
         salt = F.when(crowded, F.pmod(F.xxhash64(*rows.columns), "_ways")).otherwise(0)
         sliced = slicing.with_slices(rows, position).withColumn("_salt", salt).drop("_ways")
         inherited = _inherited(sliced.where(slicing.is_hot()), keys, aggregates, crowded)
@@ -153,10 +154,7 @@ def _scan(
         )
         rows, task = own.unionByName(inherited, allowMissingColumns=True), [*keys, "_slice", "_salt"]
 
-    results = {
-        name: aggregate.over(name, task, [position, *ties], aggregate.inclusive)
-        for name, aggregate in aggregates.items()
-    }
+    results = {name: aggregate.over(name, task, position, ties) for name, aggregate in aggregates.items()}
     return rows.withColumns(results).where("_wanted").drop("_wanted", "_slice", "_salt")
 
 
@@ -169,7 +167,7 @@ def _inherited(
     )
     inheritances = {}
     for name, aggregate in aggregates.items():
-        whole_result = aggregate.over(name, keys, ["_slice"], aggregate.inclusive)
-        other_slices = aggregate.over(name, keys, ["_slice"], inclusive=False)
+        whole_result = aggregate.over(name, keys, "_slice")
+        other_slices = replace(aggregate, inclusive=False).over(name, keys, "_slice")
         inheritances[name] = F.when(F.col("_crowded"), whole_result).otherwise(other_slices)
     return summaries.withColumns(inheritances).drop("_crowded")

@@ -28,11 +28,11 @@ def reservation_history(spark: SparkSession, source: Source) -> DataFrame:
     )
     slicing = Slicing.measure(changes, RESERVATION, "id")
     previous = {"previous": before(F.max, F.struct("id", "state"))}
-    openings = running(changes, RESERVATION, "id", previous, slicing).where(
+    openings = running(changes, RESERVATION, "id", previous, slicing, ties=[]).where(
         ~F.col("state").eqNullSafe(F.col("previous.state"))
     )
     numbering = {"version": up_to(F.sum, F.lit(1)), "next": after(F.min, F.struct("id", "valid_from"))}
-    return running(openings, RESERVATION, "id", numbering, slicing).select(
+    return running(openings, RESERVATION, "id", numbering, slicing, ties=[]).select(
         *RESERVATION,
         F.col("version").cast("int"),
         "state.*",

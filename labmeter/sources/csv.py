@@ -7,9 +7,19 @@ from pyspark.sql.types import StructType
 
 from labmeter.functions.csv import EXACT_TIME, write_options
 
-# The reader gives an unquoted empty field this value and then turns it into null. With its default,
-# the empty string, a quoted empty field would become null as well.
-_MISSING = "\uffff"
+_READ_OPTIONS = {
+    "header": "true",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
+    "multiLine": "true",
+    "lineSep": "\n",
+    "escape": '"',
+    # The default is the NUL character, which would then get lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    # An unquoted empty field is given this value and then turned into null. With the default, the
+    # empty string, a quoted empty field would become null as well.
+    "nullValue": "\uffffnull\uffff",
+}
 
 
 def write_csv(rows: DataFrame, path: str, time_format: str = EXACT_TIME) -> None:
@@ -20,11 +30,9 @@ def write_csv(rows: DataFrame, path: str, time_format: str = EXACT_TIME) -> None
 def read_csv_extract(
     spark: SparkSession, path: str, schema: StructType | str | None = None, time_format: str = EXACT_TIME
 ) -> DataFrame:
-    """Read CSV without changing it: null and empty text stay apart, and quoted line breaks survive.
+    """Read CSV with LF line ends unchanged: null and empty text stay apart, and quoted breaks survive.
 
     Without a schema every column is text. With one, a header that differs from it or a value that does
     not fit fails the job.
     """
-    options = {"header": True, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    dialect = {"escape": '"', "lineSep": "\n", "nullValue": _MISSING, "timestampNTZFormat": time_format}
-    return spark.read.options(**options, **dialect).csv(path, schema)
+    return spark.read.options(**_READ_OPTIONS, timestampNTZFormat=time_format).csv(path, schema)

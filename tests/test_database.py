@@ -47,15 +47,17 @@ def test_a_shared_database_is_extracted_unchanged_and_by_tenant(spark, url, tmp_
         reservation(2**63 - 1, username="", reserved_to="Émile 品 ", event_time=precise),
         reservation(-(2**63), reservation_id=None, start_time=None, handset_id=None),
         reservation(5, fqdn="007"),
+        reservation(7, fqdn=""),
     ]
     load(frame(spark, "reservation_events", [*wanted, reservation(6, fqdn="off")]), url, "reservation_events")
-    active = [tenant(HOST.upper()), tenant(HOST, tz=None), tenant("007"), tenant(None)]
+    active = [tenant(HOST.upper()), tenant(HOST, tz=None), tenant("007"), tenant(""), tenant(None)]
     registry = frame(spark, "tenants", [*active, tenant("off", validity="N")])
 
     stored = extract_table(registry, Database(url), "reservation_events", str(tmp_path))
     assert rows_of(stored) == rows_of(frame(spark, "reservation_events", wanted))
-    assert rows_of(Lab.open(spark, tmp_path).reservation_events) == rows_of(stored)
-    assert {folder.name for folder in tmp_path.glob("*/fqdn=*")} == {f"fqdn={HOST}", "fqdn=007"}
+    assert rows_of(Lab.open(spark, tmp_path).reservation_events.fillna("", "fqdn")) == rows_of(stored)
+    folders = {folder.name.removeprefix("fqdn=") for folder in tmp_path.glob("*/fqdn=*")}
+    assert folders == {HOST, "007", "__HIVE_DEFAULT_PARTITION__"}
 
 
 def test_databases_of_their_own_are_tagged_with_their_tenant(spark, url):

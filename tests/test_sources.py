@@ -41,7 +41,7 @@ def test_one_tenant_gets_its_part_of_the_whole_result(spark, messy):
 
 
 def test_csv_keeps_every_text_exactly(spark, tmp_path):
-    letters = ["a", ",", '"', "\r", "\n", " ", "\\", "#", "品"]
+    letters = ["a", ",", '"', "\r", "\n", " ", "\\", "#", "品", "\0", "\uffff"]
     texts = [None, *("".join(word) for length in range(4) for word in product(letters, repeat=length))]
     rows = [(text, datetime(2024, 3, 10, 2, 30, 0, 1), text) for text in texts]
     schema = "first string, time timestamp_ntz, last string"
