@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
 
@@ -11,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from labmeter import Lab, plans
+from labmeter.cli import main
 from labmeter.loads.extract import extract_table
 from labmeter.sources.database import Database, database_lab, range_predicates
 from labmeter.sources.schemas import SchemaMismatch
-from tests.builders import HOST, at, closed, frame, lab_of, reservation, tenant
+from tests.builders import HOST, at, closed, frame, lab_of, reservation, tenant, write_lab
 from tests.compare import rows_of
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -74,6 +76,19 @@ def test_databases_of_their_own_are_tagged_with_their_tenant(spark, url):
     assert len(feed) == 40 and feed == rows_of(plans.session_usage(spark, local))
 
 
+def test_the_extract_command_divides_the_audit_log_by_tenant_and_date(spark, url, tmp_path):
+    events = frame(spark, "device_events", [closed(at(0)), closed(at(0), event_time=None)])
+    load(events, url, "audit")
+    database, copy = tmp_path / "database.json", tmp_path / "copy"
+    database.write_text(json.dumps({"url": url, "tables": {"device_events": "audit"}}))
+    source = write_lab(tmp_path, tenants=[tenant()])
+
+    options = ["--source", source, "--database", database, "--folder", copy, "--tables", "device_events"]
+    assert main(["extract", *map(str, options)]) == 0
+    assert rows_of(Lab.open(spark, copy).device_events) == rows_of(events)
+    assert (copy / f"device_events.parquet/fqdn={HOST}/event_date=2024-02-05").is_dir()
+
+
 def test_the_columns_are_checked_before_anything_is_written(spark, url, tmp_path):
     load(frame(spark, "reservation_events", [reservation(1)]).drop("id"), url, "reservation_events")
     with pytest.raises(SchemaMismatch, match="id is missing"):
