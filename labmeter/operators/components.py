@@ -25,9 +25,9 @@ _BATCHES_IN_MEMORY = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected edges ``(a, b)``, which are non-null strings or structs.
+    """Label the nodes of the undirected edges ``(a, b)``, which are non-null strings, numbers or structs.
 
-    Returns ``(node, component)``, where the component is an arbitrary string that its nodes share.
+    Returns ``(node, component)``, where the component is an arbitrary value that its nodes share.
     A node without neighbours takes part through an edge to itself.
     """
     node_type = edges.schema["a"].dataType
@@ -56,8 +56,9 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the lowest-ranked node that any one task found it connected to."""
     ship_with_tasks(__name__)
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        ranked.mapInArrow(_label_partition, "node string, component string, rank long")
+        ranked.mapInArrow(_label_partition, f"node {node_type}, component {node_type}, rank long")
         .groupBy("node")
         .agg(F.min(F.struct("rank", "component"))["component"].alias("component"))
     )
@@ -84,12 +85,12 @@ def _label_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         # With the nodes numbered in order of rank, the lowest number is the lowest rank.
         by_rank = np.argsort(ranks)
         a, b = np.split(np.argsort(by_rank)[codes], 2)
-        roots = by_rank[_lowest_connected(a, b, len(nodes))]
+        roots = by_rank[lowest_connected(a, b, len(nodes))]
         labels = {"node": nodes.take(by_rank), "component": nodes.take(roots), "rank": ranks[roots]}
         yield pa.record_batch(labels)
 
 
-def _lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For each of the nodes ``0..size-1``, the lowest node that the edges connect it to."""
     parent = np.arange(size)
     while not np.array_equal(parent[a], parent[b]):

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labmeter.session import shuffle_partitions
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -14,3 +17,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     shuffle. An aggregate is already partitioned by its keys and gets none, so it is redistributed here.
     """
     return rows.join(summary.hint("rebalance"), list(keys), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a lookup table of any size, spreading every key whatever the session's settings.
+
+    The rows of a key are dealt over the shuffle partitions by a hash of ``spread_by``. A lookup row is
+    copied only to the salts that its key's rows drew, so rare keys cost one copy. ``rows`` is read twice.
+    """
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
