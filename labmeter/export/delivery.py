@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from labmeter.session import ship_with_tasks
 
 REPLY_COLUMNS = "sent_at timestamp_ntz, body string, error string"
 
@@ -48,7 +47,6 @@ def deliver(uploads: DataFrame, destination: Destination) -> DataFrame:
     If the destination raises, ``body`` is null, ``error`` says why, and the other uploads go ahead.
     Every action on the result sends again, so store it once and go on from the stored rows.
     """
-    ship_with_tasks(__name__)
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reply_fields = [("sent_at", pa.timestamp("us")), ("body", pa.string()), ("error", pa.string())]

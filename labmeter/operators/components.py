@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from labmeter.session import ship_with_tasks
 from labmeter.storage.scratch import materialize
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at once.
@@ -54,7 +53,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """For every node, the lowest-ranked node that any one task found it connected to."""
-    ship_with_tasks(__name__)
     ranked = edges.withColumns({f"rank_{end}": F.xxhash64(end, F.lit(seed)) for end in "ab"})
     node_type = edges.schema["a"].dataType.simpleString()
     return (

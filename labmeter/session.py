@@ -33,5 +33,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def ship_with_tasks(module: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need no installation."""
+    """Send a package's code along with the tasks that call it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module])
