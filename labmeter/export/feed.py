@@ -138,7 +138,7 @@ def _outcome(planned: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def hosted_usage_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def hosted_feed_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Rehearse the hosted export in a scratch folder, and return the rows in the files it would send."""
     run = FeedExport(spark, scratch_folder(spark, "export"), dry_run).run_hosted(source, settings)
     return run.chunks.records.select(*FEED_COLUMNS)

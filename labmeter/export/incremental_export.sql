@@ -1,3 +1,3 @@
 -- The files of a first on-premises export hold the whole feed.
--- uses: usage_export
-SELECT * FROM usage_export
+-- uses: feed_export
+SELECT * FROM feed_export

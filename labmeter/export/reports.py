@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labmeter.functions.csv import REPORT_TIME
-from labmeter.plans.reports.detail import last_usage
+from labmeter.plans.reports.detail import last_opened
 from labmeter.settings import DEFAULTS, Settings
 from labmeter.sources.csv import read_csv_extract, write_csv
 from labmeter.sources.lab import Source
@@ -18,8 +18,8 @@ def publish_report(report: DataFrame, folder: str) -> DataFrame:
     return read_csv_extract(report.sparkSession, folder)
 
 
-def last_usage_csv(
+def last_opened_csv(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
 ) -> DataFrame:
     """Publish the list of customers and their last use, for administrators to work through."""
-    return publish_report(last_usage(spark, source, settings), folder or scratch_folder(spark, "report"))
+    return publish_report(last_opened(spark, source, settings), folder or scratch_folder(spark, "report"))

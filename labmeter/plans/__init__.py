@@ -6,10 +6,10 @@ from labmeter.plans.devices.catalog import device_catalog, os_version_share
 from labmeter.plans.devices.health import device_failure_streaks, open_close_pairing
 from labmeter.plans.estimates import approx_active_users, approx_duration_quantiles, approx_heavy_hitters
 from labmeter.plans.feed.facts import reserved_time_balance
-from labmeter.plans.feed.rows import multi_tenant_export, session_usage, unused_reservations, usage_export
+from labmeter.plans.feed.rows import multi_tenant_export, feed_sessions, unused_reservations, feed_export
 from labmeter.plans.feed.size import approx_export_size
-from labmeter.plans.reports.detail import device_usage_detail, last_usage
-from labmeter.plans.reports.monthly import monthly_usage, role_monthly_usage
+from labmeter.plans.reports.detail import session_detail, last_opened
+from labmeter.plans.reports.monthly import monthly_hours, role_monthly_hours
 from labmeter.plans.reports.reconciliation import report_reconciliation
 from labmeter.plans.reservations.attendance import (
     reservation_occupancy,
@@ -48,14 +48,14 @@ __all__ = [
     "device_failure_streaks",
     "device_model_bundles",
     "device_sharing_clusters",
-    "device_usage_detail",
+    "session_detail",
     "export_backlog",
     "export_coverage_gaps",
     "idle_device_spells",
-    "last_usage",
+    "last_opened",
     "late_sessions",
     "model_capacity_plan",
-    "monthly_usage",
+    "monthly_hours",
     "multi_tenant_export",
     "open_close_pairing",
     "os_version_share",
@@ -67,10 +67,10 @@ __all__ = [
     "reservation_outcomes",
     "reserved_time_balance",
     "role_access_mismatches",
-    "role_monthly_usage",
+    "role_monthly_hours",
     "rolling_active_users",
     "session_reservation_cover",
-    "session_usage",
+    "feed_sessions",
     "tenant_health_scorecard",
     "token_balances",
     "token_credits",
@@ -80,7 +80,7 @@ __all__ = [
     "token_waste_leaders",
     "unlisted_names",
     "unused_reservations",
-    "usage_export",
+    "feed_export",
     "user_directory",
     "user_identity_clusters",
     "user_retention_cohorts",

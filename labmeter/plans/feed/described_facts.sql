@@ -1,8 +1,8 @@
 -- The facts with their device and user, once per organization and group.
 -- uses: feed_facts, labelled_devices, labelled_users, user_labels
 SELECT
-    f.fqdn, f.usage_type, f.event_time, timezone('UTC', f.clock_time) AS clock_time, f.duration_hours,
-    if(f.usage_type = 'Unused', 'N/A', d.location) AS location,
+    f.fqdn, f.feed_type, f.event_time, timezone('UTC', f.clock_time) AS clock_time, f.duration_hours,
+    if(f.feed_type = 'Unused', 'N/A', d.location) AS location,
     f.handset_id AS device_id, d.manufacturer, d.model, d.os, d.os_version, d.os_and_version,
     string_split(d.os_and_version, '.')[1] AS os_major_version,
     d.role_list AS device_roles, o.company_name AS organization, g.label AS group_name,

@@ -1,6 +1,6 @@
 """The two kinds of time in the feed, before users and devices are looked up.
 
-Both have the columns ``fqdn``, ``usage_type``, ``event_time`` (rounded to a second), ``duration_hours``,
+Both have the columns ``fqdn``, ``feed_type``, ``event_time`` (rounded to a second), ``duration_hours``,
 ``handset_id``, ``username``, and ``clock``: the microsecond from which local hour and weekday are read.
 """
 
@@ -56,7 +56,7 @@ def session_fact_columns(settings: Settings) -> list[Column]:
     closed = nearest_second(micros("event_time"))
     return [
         F.col("fqdn"),
-        F.when(is_staff_login, settings.staff_label).otherwise(CUSTOMER).alias("usage_type"),
+        F.when(is_staff_login, settings.staff_label).otherwise(CUSTOMER).alias("feed_type"),
         from_micros(closed).alias("event_time"),
         closed.alias("clock"),
         millis_to_hours("duration_in_millis").alias("duration_hours"),
@@ -76,7 +76,7 @@ def unused_facts(lab: Lab, settings: Settings, since: Column | None = None) -> D
         .where(unused > 0)
         .select(
             "fqdn",
-            F.lit(UNUSED).alias("usage_type"),
+            F.lit(UNUSED).alias("feed_type"),
             from_micros(nearest_second("end")).alias("event_time"),
             F.col("end").alias("clock"),
             (unused / HOUR).alias("duration_hours"),

@@ -2,7 +2,7 @@
 -- uses: sessions, reserved_and_used
 SELECT
     fqdn,
-    if(ends_with(lower(username), '@internal.example'), 'Internal', 'Customer') AS usage_type,
+    if(ends_with(lower(username), '@internal.example'), 'Internal', 'Customer') AS feed_type,
     date_trunc('second', s.event_time + INTERVAL 500 MILLISECONDS) AS event_time,
     date_trunc('second', s.event_time + INTERVAL 500 MILLISECONDS) AS clock_time,
     duration_in_millis / 3600000 AS duration_hours,

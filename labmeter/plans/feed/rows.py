@@ -22,7 +22,7 @@ from labmeter.views.registry import exportable_entries
 # The columns of the feed, in the order that the destination expects.
 FEED_COLUMNS = {
     "fqdn": "string",
-    "usage_type": "string",
+    "feed_type": "string",
     "event_time": "timestamp_ntz",
     "hour_of_day": "string",
     "day": "string",
@@ -43,7 +43,7 @@ FEED_COLUMNS = {
 }
 
 
-def usage_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def feed_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole feed for the report period: sessions and unused reserved time, without repeats.
 
     A fact appears once per group of its user, each time with its full duration.
@@ -52,7 +52,7 @@ def usage_export(spark: SparkSession, source: Source, settings: Settings = DEFAU
     return _in_one_zone(feed_facts(lab, settings), lab, settings)
 
 
-def session_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def feed_sessions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The part of the feed that describes sessions, labelled as a customer's or a staff member's."""
     lab = Lab.open(spark, source)
     return _in_one_zone(session_facts(lab, settings), lab, settings)
@@ -108,7 +108,7 @@ def with_directory_columns(facts: DataFrame, lab: Lab) -> DataFrame:
         facts.join(_device_profiles(lab), DEVICE, "left")
         .join(_user_profiles(lab), USER, "left")
         .withColumn("group_name", F.explode_outer("groups"))
-        .withColumn("location", F.when(F.col("usage_type") == UNUSED, "N/A").otherwise(F.col("location")))
+        .withColumn("location", F.when(F.col("feed_type") == UNUSED, "N/A").otherwise(F.col("location")))
         .withColumnRenamed("handset_id", "device_id")
         .drop("groups")
     )

@@ -28,7 +28,7 @@ def approx_export_size(
     facts = with_local_time(feed_facts(lab, settings), F.lit(settings.zone))
     pairs = (
         facts.distinct()
-        .groupBy(*USER_ON_DEVICE, "usage_type")
+        .groupBy(*USER_ON_DEVICE, "feed_type")
         .agg(F.count("*").alias("records"), F.sum(F.length("day")).alias("day_bytes"))
     )
 

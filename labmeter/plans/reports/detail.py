@@ -46,7 +46,7 @@ DETAIL_COLUMNS = [
 ]
 
 
-def device_usage_detail(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def session_detail(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each tenant's newest customer sessions, with the details of device and user, once per group.
 
     The limit counts logged closes, repeats included, before they are spread over groups. A report can
@@ -89,7 +89,7 @@ def _of_newest_days(closes: DataFrame, lab: Lab, settings: Settings) -> DataFram
     return dated.join(days, ["fqdn", "day"], "semi")
 
 
-def last_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def last_opened(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """When each customer last opened a device in the period, once per group, longest ago first.
 
     Users who opened none come last, so they are the first to fall outside the limit.
@@ -99,15 +99,15 @@ def last_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULT
         events_of_type(lab.device_events, OPEN)
         .where(not_failed() & half_open_window("event_time", settings.report_period))
         .groupBy(USER)
-        .agg(F.max("event_time").alias("last_usage"))
+        .agg(F.max("event_time").alias("last_opened"))
     )
     lines = (
         labelled_users(lab)
         .where(is_reported_customer(settings))
         .join(last_opens, USER, "left")
         .withColumn("user_groups", F.explode_outer("groups"))
-        .select("fqdn", "last_usage", "username", "user_groups", *USER_DETAILS)
+        .select("fqdn", "last_opened", "username", "user_groups", *USER_DETAILS)
     )
-    order = [F.asc_nulls_last(name) for name in ("last_usage", "username", "user_groups")]
+    order = [F.asc_nulls_last(name) for name in ("last_opened", "username", "user_groups")]
     report = limit_per_tenant(lines, order, settings).orderBy("fqdn", *order)
     return without_commas(report, keep=["user_groups"])

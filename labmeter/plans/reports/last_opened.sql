@@ -7,10 +7,10 @@ WITH lines AS (
             SELECT max(event_time) FROM device_events e
             WHERE e.fqdn = u.fqdn AND e.username = u.name AND event_type = 'HS_OPEN' AND status <> 'Error'
                 AND event_time >= DATE '2017-01-01' AND event_time < DATE '2024-04-01'
-        ) AS last_usage
+        ) AS last_opened
     FROM lab_users u LEFT JOIN user_labels g ON g.fqdn = u.fqdn AND g.username = u.name AND g.kind = 'group'
     WHERE NOT ends_with(lower(email), '@internal.example')
 )
-SELECT fqdn, last_usage, user_groups, replace(COLUMNS(* EXCLUDE (fqdn, last_usage, user_groups)), ',', '')
+SELECT fqdn, last_opened, user_groups, replace(COLUMNS(* EXCLUDE (fqdn, last_opened, user_groups)), ',', '')
 FROM lines l
-QUALIFY 10000 >= row_number() OVER (PARTITION BY l.fqdn ORDER BY l.last_usage, l.username, l.user_groups)
+QUALIFY 10000 >= row_number() OVER (PARTITION BY l.fqdn ORDER BY l.last_opened, l.username, l.user_groups)

@@ -20,13 +20,13 @@ from labmeter.views.directory import is_staff, join_known_entities, labelled_use
 from labmeter.views.events import CLOSE, USER, USER_ON_DEVICE, events_of_type
 
 
-def monthly_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_hours(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of distinct customer sessions and their whole hours, per tenant and month."""
     lab = Lab.open(spark, source)
     return _monthly_totals(_customer_months(lab, settings), ["year", "month"], settings)
 
 
-def role_monthly_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def role_monthly_hours(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Customer sessions and hours per tenant, user role and month.
 
     A session counts in full under each role of its user. System roles are left out, and so are users

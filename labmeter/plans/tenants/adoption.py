@@ -28,7 +28,7 @@ def tenant_health_scorecard(
     recent_days = Period.before(settings.run_date, days)
     recent = half_open_window("event_time", recent_days)
     previous = half_open_window("event_time", Period.before(recent_days.start, days))
-    by_customer, unused = F.col("usage_type") == CUSTOMER, F.col("usage_type") == UNUSED
+    by_customer, unused = F.col("feed_type") == CUSTOMER, F.col("feed_type") == UNUSED
     activity = (
         feed_facts(lab, settings)
         .drop("clock")

@@ -1,11 +1,11 @@
 -- Adoption, trend and unused time of each active tenant.
--- uses: usage_export, active_entries
+-- uses: feed_export, active_entries
 WITH facts AS (
     SELECT DISTINCT
-        fqdn, usage_type, event_time, duration_hours, device_id, username,
-        usage_type = 'Customer' AS customer,
+        fqdn, feed_type, event_time, duration_hours, device_id, username,
+        feed_type = 'Customer' AS customer,
         event_time >= DATE '2024-03-02' AS recent, event_time >= DATE '2024-02-01' AND NOT recent AS previous
-    FROM usage_export
+    FROM feed_export
 ),
 hosts AS (
     SELECT DISTINCT fqdn, (
@@ -19,7 +19,7 @@ SELECT
     fqdn, listed_users, count(DISTINCT username) FILTER (customer AND recent) AS active_users,
     coalesce(sum(duration_hours) FILTER (customer AND recent), 0) AS recent_hours,
     coalesce(sum(duration_hours) FILTER (customer AND previous), 0) AS previous_hours,
-    coalesce(sum(duration_hours) FILTER (usage_type = 'Unused' AND recent), 0) AS unused_hours,
+    coalesce(sum(duration_hours) FILTER (feed_type = 'Unused' AND recent), 0) AS unused_hours,
     active_users / nullif(listed_users, 0) AS adoption, recent_hours / nullif(previous_hours, 0) AS trend,
     max(event_time) FILTER (customer) AS last_session
 FROM hosts LEFT JOIN facts USING (fqdn)

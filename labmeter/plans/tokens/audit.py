@@ -41,7 +41,7 @@ def billing_segment_audit(spark: SparkSession, source: Source) -> DataFrame:
     while one of the same charge that started earlier still runs, those ``after_gap`` start when all of
     these are over, and ``mispriced`` ones do not cost their started minutes.
     """
-    billed = billable_segments(Lab.open(spark, source).billing_usage).dropna(
+    billed = billable_segments(Lab.open(spark, source).billing_segments).dropna(
         subset=["charging_id", "start_time", "end_time"]
     )
     start, end = micros("start_time").alias("start"), micros("end_time").alias("end")

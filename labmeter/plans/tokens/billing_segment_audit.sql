@@ -1,11 +1,11 @@
 -- Billed segments that look wrong, per tenant and month.
+-- uses: billable_segments
 WITH distinct_segments AS (
     SELECT
         fqdn, charging_id, start_time, end_time, num_of_tokens, count(*) AS copies,
         ceil((epoch_us(end_time) - epoch_us(start_time)) / 60000000)::BIGINT AS due
-    FROM billing_usage
-    WHERE status = 'Success' AND billing_trigger_type IN ('INTERACTIVE', 'ALLOCATION_CONTINUE', 'SCRIPT')
-        AND charging_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
+    FROM billable_segments
+    WHERE charging_id IS NOT NULL AND start_time IS NOT NULL AND end_time IS NOT NULL
     GROUP BY ALL
 ),
 chained AS (

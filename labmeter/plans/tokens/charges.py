@@ -30,7 +30,7 @@ BILLABLE_TRIGGERS = ("INTERACTIVE", "ALLOCATION_CONTINUE", "SCRIPT")
 
 CHARGE_COLUMNS = [
     "fqdn",
-    "usage_type",
+    "entry_type",
     "start_time",
     "end_time",
     "tokens_charged",
@@ -57,7 +57,7 @@ def token_sessions(spark: SparkSession, source: Source, settings: Settings = DEF
     """
     lab = Lab.open(spark, source)
     charges = (
-        billable_segments(lab.during(settings.report_period).billing_usage)
+        billable_segments(lab.during(settings.report_period).billing_segments)
         .where(half_open_window("end_time", settings.report_period))
         .groupBy(*USER_ON_DEVICE, F.col("charging_id").alias("charging_or_reservation_id"))
         .agg(
@@ -67,7 +67,7 @@ def token_sessions(spark: SparkSession, source: Source, settings: Settings = DEF
         )
     )
     derived = {
-        "usage_type": F.lit("Session"),
+        "entry_type": F.lit("Session"),
         "tokens_used": F.col("tokens_charged"),
         "initiated_by": F.col("username"),
         "initiation_time": F.col("start_time"),
@@ -84,7 +84,7 @@ def token_reservations(spark: SparkSession, source: Source, settings: Settings =
     """
     lab = Lab.open(spark, source)
     derived = {
-        "usage_type": F.lit("Reservation"),
+        "entry_type": F.lit("Reservation"),
         "start_time": from_micros("start"),
         "end_time": from_micros("end"),
         "charging_or_reservation_id": F.col("reservation_id"),

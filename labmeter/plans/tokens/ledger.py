@@ -25,7 +25,7 @@ CREDIT = "Credit"
 
 LEDGER_COLUMNS = [
     "fqdn",
-    "usage_type",
+    "entry_type",
     "initiation_time",
     "start_time",
     "end_time",
@@ -101,7 +101,7 @@ def _entries(spark: SparkSession, lab: Lab, settings: Settings) -> DataFrame:
 def _credits(lab: Lab, settings: Settings) -> DataFrame:
     ordered_at, nothing = F.col("event_time"), F.lit(None).cast("string")
     derived = {
-        "usage_type": F.lit(CREDIT),
+        "entry_type": F.lit(CREDIT),
         "start_time": ordered_at,
         "end_time": ordered_at,
         "initiation_time": ordered_at,
@@ -124,7 +124,7 @@ def _credits(lab: Lab, settings: Settings) -> DataFrame:
 
 def _ledger_lines(entries: DataFrame) -> DataFrame:
     """Lay out entries that carry their details. A credit belongs to no role or group."""
-    is_charge = F.col("usage_type") != CREDIT
+    is_charge = F.col("entry_type") != CREDIT
     shown = {
         "tokens_wasted": tokens_wasted("tokens_charged", "tokens_used"),
         "modified": modified_label("modified"),

@@ -6,7 +6,7 @@ WITH entries AS (
     FROM token_reservations
     UNION BY NAME
     SELECT
-        fqdn, 'Credit' AS usage_type, username, token_order_id AS charging_or_reservation_id,
+        fqdn, 'Credit' AS entry_type, username, token_order_id AS charging_or_reservation_id,
         event_time AS initiation_time, event_time AS start_time, event_time AS end_time,
         -num_of_tokens AS tokens_charged, 0 AS tokens_used
     FROM billing_admin
@@ -17,11 +17,11 @@ detailed AS (
     SELECT
         entries.*, first_name, last_name, company_name, email,
         manufacturer, model, distributor, location, os, os_version, d.wrapped_roles AS device_roles,
-        if(usage_type = 'Credit', NULL, u.wrapped_roles) AS user_roles,
-        if(usage_type = 'Credit', NULL, u.group_list) AS user_groups,
+        if(entry_type = 'Credit', NULL, u.wrapped_roles) AS user_roles,
+        if(entry_type = 'Credit', NULL, u.group_list) AS user_groups,
         row_number() OVER (
             PARTITION BY fqdn
-            ORDER BY start_time DESC NULLS FIRST, handset_id, usage_type, end_time, tokens_charged,
+            ORDER BY start_time DESC NULLS FIRST, handset_id, entry_type, end_time, tokens_charged,
                 tokens_used, username, initiated_by, charging_or_reservation_id, initiation_time
         ) AS position
     FROM entries

@@ -1,3 +1,3 @@
 -- The ledger lines of all token orders.
 -- uses: ledger_lines
-SELECT * EXCLUDE (position) FROM ledger_lines WHERE usage_type = 'Credit'
+SELECT * EXCLUDE (position) FROM ledger_lines WHERE entry_type = 'Credit'

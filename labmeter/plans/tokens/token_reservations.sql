@@ -3,7 +3,7 @@
 SELECT DISTINCT
     c.fqdn, c.reservation_id AS charging_or_reservation_id, c.username, c.initiated_by, c.handset_id,
     c.start_time, c.end_time, tokens_charged, tokens_used,
-    'Reservation' AS usage_type,
+    'Reservation' AS entry_type,
     a.event_time AS initiation_time,
     EXISTS (
         FROM reservation_events m

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from labmeter.functions.clock import day_of
 from labmeter.settings import Period
-from labmeter.sources.schemas import DATE_PARTITION, DATED_BY, TABLES, conform
+from labmeter.sources.schemas import BILLING_SEGMENTS, DATE_PARTITION, DATED_BY, TABLES, conform
 
 
 class Lab:
@@ -23,7 +23,6 @@ class Lab:
 
     device_events: DataFrame
     reservation_events: DataFrame
-    billing_usage: DataFrame
     billing_admin: DataFrame
     lab_users: DataFrame
     accounts: DataFrame
@@ -44,6 +43,10 @@ class Lab:
             raise AttributeError(name)
         return self.table(name)
 
+    @property
+    def billing_segments(self) -> DataFrame:
+        return self.table(BILLING_SEGMENTS)
+
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Lab:
         """The lab kept in a folder as ``<table>.parquet``, or ``source`` itself if it is a lab.

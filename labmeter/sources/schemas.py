@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import from_micros
 
+# The name under which the tenants keep their billing segments.
+BILLING_SEGMENTS = "billing_usage"
+
 TABLES: dict[str, dict[str, str]] = {
     "device_events": {
         "fqdn": "string",
@@ -40,7 +43,7 @@ TABLES: dict[str, dict[str, str]] = {
         "start_time": "timestamp_ntz",
         "end_time": "timestamp_ntz",
     },
-    "billing_usage": {
+    BILLING_SEGMENTS: {
         "fqdn": "string",
         "charging_id": "string",
         "username": "string",
@@ -117,7 +120,7 @@ TENANT_TABLES = sorted(TABLES.keys() - {"tenants", "upload_receipts", "automatio
 
 # A log may be stored in partitions named ``event_date``, which hold the UTC date of the given column.
 DATE_PARTITION = "event_date"
-DATED_BY = {"device_events": "event_time", "billing_usage": "end_time", "billing_admin": "event_time"}
+DATED_BY = {"device_events": "event_time", BILLING_SEGMENTS: "end_time", "billing_admin": "event_time"}
 
 # Other types that a source may use for a declared one, as they convert without loss.
 _CONVERTIBLE = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from labmeter import Lab
-from labmeter.sources.schemas import TABLES, ddl
+from labmeter.sources.schemas import BILLING_SEGMENTS, TABLES, ddl
 
 HOST = "a.lab.example"
 ANN = "ann@corp.example"
@@ -96,6 +97,22 @@ def reservation(row_id: int, action: str = "ADD", start: float = 0, end: float =
     } | changes
 
 
+def segment(start: float, end: float, **changes) -> dict:
+    """A billing segment between two minutes, correctly priced unless ``num_of_tokens`` says otherwise."""
+    row = {"fqdn": HOST, "charging_id": "c1", "username": ANN, "handsets": PHONE, "status": "Success"}
+    priced = {"start_time": at(start), "end_time": at(end), "num_of_tokens": math.ceil(end - start)}
+    return row | priced | {"billing_trigger_type": "SCRIPT"} | changes
+
+
+def billed(*segments: dict) -> dict[str, list[dict]]:
+    return {BILLING_SEGMENTS: list(segments)}
+
+
+def order(time: datetime, tokens: int, **changes) -> dict:
+    row = {"fqdn": HOST, "event_type": "ORDER_CREATE", "status": "Success", "username": ANN}
+    return row | {"event_time": time, "num_of_tokens": tokens} | changes
+
+
 def user(name: str = ANN, row_id: int = 1, **changes) -> dict:
     return {"id": row_id, "fqdn": HOST, "name": name, "email": name, "account_id": 1} | changes
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
+from labmeter.sources.schemas import BILLING_SEGMENTS
 from tests.builders import download, tenant
 
 HOSTS = ["a.lab.example", "bb.lab.example", "unlisted.example"]
@@ -35,7 +36,7 @@ def messy_tables(seed: int = 0) -> dict[str, list[dict]]:
     return {
         "device_events": make.with_repeats(make.device_event, 1500),
         "reservation_events": [make.reservation_event(row_id) for row_id in range(500)],
-        "billing_usage": make.with_repeats(make.segment, 200),
+        BILLING_SEGMENTS: make.with_repeats(make.segment, 200),
         "billing_admin": make.with_repeats(make.order, 60),
         "lab_users": [make.user(host, n, name) for host in HOSTS for n, name in enumerate(LOGINS)],
         "accounts": [{"id": n, "fqdn": host, "unit_cost": n / 2} for host in HOSTS for n in range(1, 5)],

@@ -32,10 +32,10 @@ def test_a_report_is_written_as_csv_with_the_given_settings(run, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"staff_domain": "@hq.example", "run_date": "2020-01-01"}))
     options = ["--tenant", HOST, "--settings", settings, "--run-date", "2024-04-01"]
-    assert run("query", "last_usage", *options, "--csv", tmp_path / "report") == 0
+    assert run("query", "last_opened", *options, "--csv", tmp_path / "report") == 0
     (file,) = (tmp_path / "report").glob("*.csv")
     assert file.read_text().splitlines() == [
-        "fqdn,last_usage,username,user_groups,first_name,last_name,company_name,email",
+        "fqdn,last_opened,username,user_groups,first_name,last_name,company_name,email",
         f"{HOST},2024-02-05 12:00:00.000,ann@corp.example,,,,,ann@corp.example",
     ]
 

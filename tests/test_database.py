@@ -72,8 +72,8 @@ def test_databases_of_their_own_are_tagged_with_their_tenant(spark, url):
     local = lab_of(spark, device_events=events + [row | {"fqdn": "b.example"} for row in events])
     assert rows_of(remote.device_events) == rows_of(local.device_events)
     straight_from_the_databases = local.with_tables(device_events=remote.device_events)
-    feed = rows_of(plans.session_usage(spark, straight_from_the_databases))
-    assert len(feed) == 40 and feed == rows_of(plans.session_usage(spark, local))
+    feed = rows_of(plans.feed_sessions(spark, straight_from_the_databases))
+    assert len(feed) == 40 and feed == rows_of(plans.feed_sessions(spark, local))
 
 
 def test_the_extract_command_divides_the_audit_log_by_tenant_and_date(spark, url, tmp_path):

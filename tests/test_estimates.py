@@ -74,7 +74,7 @@ def test_a_heavy_hitter_is_found_among_more_names_than_there_are_counters(spark)
 
 
 def test_the_export_size_matches_the_feed_as_written(spark, messy):
-    feed = plans.usage_export(spark, messy).withColumn("duration_hours", F.lit("x" * 18))
+    feed = plans.feed_export(spark, messy).withColumn("duration_hours", F.lit("x" * 18))
     exact = feed.groupBy("fqdn").agg(F.count("*"), F.avg(record_bytes(csv_record(feed.columns, FEED_TIME))))
     expected = [
         (fqdn, records, pytest.approx(mean), 5000 // mean, math.ceil(records / (5000 // mean)))

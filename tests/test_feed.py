@@ -20,7 +20,7 @@ def test_a_session_is_described_once_per_group(spark):
         lab_users=[user(company_name="Corp")],
         **labels_of_first_user(roles=["b", "B", "a"], groups=["QA", "Dev", "QA"]),
     )
-    feed = plans.usage_export(spark, lab)
+    feed = plans.feed_export(spark, lab)
     assert feed.dtypes == list(FEED_COLUMNS.items())
     session = ("a.lab.example", "Customer", at(0), "07", "Monday", 0.5)
     phone = ("Lab", "phone", "Acme", "A1", "iOS", "10.3.1", "iOS 10.3.1", "iOS 10", None)
@@ -35,8 +35,8 @@ def test_a_mixed_case_login_has_an_organization_in_sessions_and_roles_in_unused_
         lab_users=[user("Sam", company_name="Corp")],
         **labels_of_first_user(roles=["tester"], groups=["QA"]),
     )
-    columns = ["usage_type", "username", "organization", "user_roles", "group_name", "location"]
-    assert rows_of(plans.usage_export(spark, lab), *columns) == [
+    columns = ["feed_type", "username", "organization", "user_roles", "group_name", "location"]
+    assert rows_of(plans.feed_export(spark, lab), *columns) == [
         ("Customer", "sam", "Corp", None, None, None),
         ("Unused", "Sam", None, "tester", "QA", "N/A"),
     ]
@@ -44,8 +44,8 @@ def test_a_mixed_case_login_has_an_organization_in_sessions_and_roles_in_unused_
 
 def test_staff_are_told_by_their_login(spark):
     lab = lab_of(spark, device_events=[closed(at(0), username=name) for name in ("Bo@HQ.example", None)])
-    feed = plans.session_usage(spark, lab, Settings(staff_domain="@hq.example", staff_label="Staff"))
-    assert rows_of(feed, "username", "usage_type") == [("bo@hq.example", "Staff"), (None, "Customer")]
+    feed = plans.feed_sessions(spark, lab, Settings(staff_domain="@hq.example", staff_label="Staff"))
+    assert rows_of(feed, "username", "feed_type") == [("bo@hq.example", "Staff"), (None, "Customer")]
 
 
 def test_only_a_live_last_row_yields_unused_time(spark):
@@ -67,9 +67,9 @@ def test_only_a_live_last_row_yields_unused_time(spark):
 def test_adjacent_periods_add_up_to_the_whole(spark, messy):
     middle = date(2024, 2, 1)
     halves = [Settings(run_date=middle), Settings(report_start=middle)]
-    earlier, later = (rows_of(plans.usage_export(spark, messy, half)) for half in halves)
+    earlier, later = (rows_of(plans.feed_export(spark, messy, half)) for half in halves)
     assert earlier and later
-    assert in_order(earlier + later) == rows_of(plans.usage_export(spark, messy))
+    assert in_order(earlier + later) == rows_of(plans.feed_export(spark, messy))
 
 
 @pytest.mark.parametrize("zone, hours", [("Asia/Kolkata", ["05"]), ("Office Time", []), (None, [])])

@@ -12,9 +12,9 @@ from tests.builders import ANN, at, closed, device, lab_of, labels_of_first_user
 from tests.compare import assert_matches_sql, rows_of
 
 
-@pytest.mark.parametrize("report", [plans.device_usage_detail, plans.last_usage, plans.token_ledger])
+@pytest.mark.parametrize("report", [plans.session_detail, plans.last_opened, plans.token_ledger])
 def test_a_limit_cuts_each_tenants_report_where_sql_does(spark, messy, report):
-    limit = 2 if report is plans.last_usage else 25
+    limit = 2 if report is plans.last_opened else 25
     sql = statement(report.__name__).replace("10000", str(limit))
     assert_matches_sql(report(spark, messy, Settings(report_limit=limit)), messy, sql)
 
@@ -28,7 +28,7 @@ def test_the_detail_limit_counts_repeats_but_not_groups(spark, limit, minutes):
         devices=[device()],
         **labels_of_first_user(roles=[], groups=["QA", "Dev"]),
     )
-    report = plans.device_usage_detail(spark, lab, Settings(report_limit=limit))
+    report = plans.session_detail(spark, lab, Settings(report_limit=limit))
     assert [line.event_time for line in report.collect()] == [at(minute) for minute in minutes]
 
 
@@ -36,7 +36,7 @@ def test_users_who_never_came_are_listed_last(spark):
     people = [user("never@corp.example"), user(), user("bo@corp.example"), user("x@other.example")]
     events = [opened(at(9)), opened(at(5), username="bo@corp.example")]
     lab = lab_of(spark, lab_users=people, device_events=events)
-    report = plans.last_usage(spark, lab, Settings(email_pattern="%@corp.example"))
+    report = plans.last_opened(spark, lab, Settings(email_pattern="%@corp.example"))
     assert [line.username for line in report.collect()] == ["bo@corp.example", ANN, "never@corp.example"]
 
 
@@ -50,6 +50,6 @@ def test_monthly_totals_include_the_closing_midnight_and_count_under_each_role(s
         **labels_of_first_user(roles=["QTP", "a", "a", "b", None], groups=["QA"]),
     )
     totals = ["year", "month", "count", "sum_in_hours"]
-    assert rows_of(plans.monthly_usage(spark, lab), *totals) == [(2024, 4, 1, 3)]
-    by_role = rows_of(plans.role_monthly_usage(spark, lab), "role", *totals)
+    assert rows_of(plans.monthly_hours(spark, lab), *totals) == [(2024, 4, 1, 3)]
+    by_role = rows_of(plans.role_monthly_hours(spark, lab), "role", *totals)
     assert by_role == [("a", 2024, 4, 1, 3), ("b", 2024, 4, 1, 3)]

@@ -40,7 +40,7 @@ def test_no_plan_pairs_rows_forces_a_broadcast_or_leaves_the_jvm(spark, messy, n
 
 
 def test_the_feed_reads_only_the_rows_and_columns_that_it_needs(spark, messy):
-    scans = plan_of(plans.usage_export(spark, messy), "formatted").split("\n\n")
+    scans = plan_of(plans.feed_export(spark, messy), "formatted").split("\n\n")
     of_events = [scan for scan in scans if "device_events.parquet" in scan]
     assert of_events
     for scan in of_events:
@@ -67,7 +67,7 @@ def partitioned_without(spark, messy, folder, unneeded: str) -> Lab:
 def test_a_short_period_does_not_open_old_date_partitions(spark, messy, tmp_path):
     lab = partitioned_without(spark, messy, tmp_path, "*/event_date=2023-*")
     march = Settings(report_start=date(2024, 3, 1))
-    for query in (plans.usage_export, plans.token_reservations, plans.monthly_usage, plans.last_usage):
+    for query in (plans.feed_export, plans.token_reservations, plans.monthly_hours, plans.last_opened):
         assert rows_of(query(spark, lab, march)) == rows_of(query(spark, messy, march))
 
 

@@ -36,8 +36,8 @@ def test_tables_may_come_from_the_catalog(spark, messy):
 
 def test_one_tenant_gets_its_part_of_the_whole_result(spark, messy):
     lab = Lab.open(spark, messy)
-    own = rows_of(plans.monthly_usage(spark, lab.for_tenant(HOST.upper())))
-    assert own and own == rows_of(plans.monthly_usage(spark, lab).where(F.col("fqdn") == HOST))
+    own = rows_of(plans.monthly_hours(spark, lab.for_tenant(HOST.upper())))
+    assert own and own == rows_of(plans.monthly_hours(spark, lab).where(F.col("fqdn") == HOST))
 
 
 def test_csv_keeps_every_text_exactly(spark, tmp_path):

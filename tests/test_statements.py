@@ -6,9 +6,9 @@ import pytest
 
 from labmeter import plans
 from labmeter.export.dates import advance_sync_dates
-from labmeter.export.feed import hosted_usage_export, incremental_export
+from labmeter.export.feed import hosted_feed_export, incremental_export
 from labmeter.export.relay import automation_stats_relay
-from labmeter.export.reports import last_usage_csv
+from labmeter.export.reports import last_opened_csv
 from labmeter.loads.automation import automation_stats_load
 from labmeter.sql import statement, statement_names
 from tests.compare import assert_same_table, run_sql
@@ -17,9 +17,9 @@ _JOBS = [
     advance_sync_dates,
     automation_stats_load,
     automation_stats_relay,
-    hosted_usage_export,
+    hosted_feed_export,
     incremental_export,
-    last_usage_csv,
+    last_opened_csv,
 ]
 _QUERIES = [getattr(plans, name) for name in plans.__all__ if name in statement_names()]
 

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from labmeter import Settings, plans
-from tests.builders import ANN, HOST, PHONE, account, at, closed, device, lab_of, reservation, user
+from tests.builders import account, at, billed, closed, device, lab_of, order, reservation, segment, user
 from tests.compare import rows_of
 
 # Sessions as (minute of the close, minutes of duration) around a slot from minute 0 to 60, and then the
@@ -75,17 +75,11 @@ def test_reservations_are_charged_as_of_their_last_success(spark):
 
 
 def test_the_ledger_lists_charges_and_credits_newest_first(spark):
-    logged = {"fqdn": HOST, "username": ANN, "status": "Success"}
-    segment = logged | {"charging_id": "c,1", "handsets": PHONE, "billing_trigger_type": "SCRIPT"}
-    order = logged | {"event_type": "ORDER_CREATE", "event_time": at(-5), "num_of_tokens": 100}
     midnight = datetime(2024, 2, 6)
     lab = lab_of(
         spark,
-        billing_usage=[
-            segment | {"start_time": at(690), "end_time": at(705), "num_of_tokens": 15},
-            segment | {"start_time": at(705), "end_time": midnight, "num_of_tokens": 15},
-        ],
-        billing_admin=[order, order],
+        **billed(segment(690, 705, charging_id="c,1"), segment(705, 720, charging_id="c,1")),
+        billing_admin=[order(at(-5), 100)] * 2,
         reservation_events=[reservation(1, "UPDATE")],
         lab_users=[user(last_name="Lee, Jr.")],
         accounts=[account()],
