@@ -1,9 +1,9 @@
 """Session, reservation and token analytics for shared device labs, on Apache Spark."""
 
 from labmeter.session import build_session, ship_with_tasks
-from labmeter.settings import Period, Settings
+from labmeter.settings import Period, Settings, set_default_settings
 from labmeter.sources.lab import Lab
 
-__all__ = ["Lab", "Period", "Settings", "build_session"]
+__all__ = ["Lab", "Period", "Settings", "build_session", "set_default_settings"]
 
 ship_with_tasks(__name__)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import scratch_folder
 from labmeter.storage.tables import KeyedTable
@@ -30,12 +30,13 @@ class SyncDates:
 
 
 def advance_sync_dates(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings | None = None, folder: str | None = None
 ) -> DataFrame:
     """Store the registry's dates, merge the past deliveries into them, and report which tenants moved.
 
     A tenant moves to the end of its latest fully accepted window, whatever became of the others.
     """
+    settings = settings or default_settings()
     lab, first_sync = Lab.open(spark, source), F.lit(settings.first_sync)
     dates = SyncDates(spark, folder or scratch_folder(spark, "dates"))
     listed = lab.tenants.dropna(subset="url").groupBy(F.lower("url").alias("fqdn"))

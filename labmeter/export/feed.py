@@ -16,7 +16,7 @@ from labmeter.functions.csv import FEED_TIME
 from labmeter.functions.numbers import default_zero
 from labmeter.functions.replies import parse_acknowledgement
 from labmeter.plans.feed.rows import FEED_COLUMNS, feed_for_entries
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.sources.schemas import TABLES, ddl
 from labmeter.storage.scratch import materialize, scratch_folder, store
@@ -138,13 +138,15 @@ def _outcome(planned: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def hosted_feed_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def hosted_feed_export(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Rehearse the hosted export in a scratch folder, and return the rows in the files it would send."""
+    settings = settings or default_settings()
     run = FeedExport(spark, scratch_folder(spark, "export"), dry_run).run_hosted(source, settings)
     return run.chunks.records.select(*FEED_COLUMNS)
 
 
-def incremental_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def incremental_export(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Rehearse a first on-premises export in a scratch folder, and return the rows it would send."""
+    settings = settings or default_settings()
     run = FeedExport(spark, scratch_folder(spark, "export"), dry_run).run_on_premises(source, settings)
     return run.chunks.records.select(*FEED_COLUMNS)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labmeter.functions.csv import REPORT_TIME
 from labmeter.plans.reports.detail import last_opened
-from labmeter.settings import DEFAULTS, Settings
-from labmeter.sources.csv import read_csv_extract, write_csv
+from labmeter.settings import Settings, default_settings
+from labmeter.sources.csv import read_written_csv, write_csv
 from labmeter.sources.lab import Source
 from labmeter.storage.scratch import scratch_folder
 
@@ -15,11 +15,12 @@ from labmeter.storage.scratch import scratch_folder
 def publish_report(report: DataFrame, folder: str) -> DataFrame:
     """Write a report as headed CSV with times to the millisecond, and return the text that was written."""
     write_csv(report, folder, REPORT_TIME)
-    return read_csv_extract(report.sparkSession, folder)
+    return read_written_csv(report.sparkSession, folder)
 
 
 def last_opened_csv(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings | None = None, folder: str | None = None
 ) -> DataFrame:
     """Publish the list of customers and their last use, for administrators to work through."""
+    settings = settings or default_settings()
     return publish_report(last_opened(spark, source, settings), folder or scratch_folder(spark, "report"))

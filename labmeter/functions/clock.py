@@ -85,12 +85,13 @@ def _wall_clock(count: ColumnLike, zone: Column) -> Column:
 def half_open_window(time: ColumnLike, period: Period) -> Column:
     """Whether ``start <= time < end``."""
     time = as_column(time)
-    return (time >= instant(period.start)) & (time < instant(period.end))
+    return _has_begun(time, period) & (time < instant(period.end))
 
 
 def closed_window(time: ColumnLike, period: Period) -> Column:
     """Whether ``start <= time <= end``, where the end is a midnight and not a whole day."""
-    return as_column(time).between(instant(period.start), instant(period.end))
+    time = as_column(time)
+    return _has_begun(time, period) & (time <= instant(period.end))
 
 
 def trailing_window(time: ColumnLike, now: datetime, length: timedelta = timedelta(days=1)) -> Column:
@@ -105,4 +106,9 @@ def rounded_window(time: ColumnLike, period: Period) -> Column:
     The bounds are shifted instead of the column, so that a source can apply the filter while reading.
     """
     time, half = as_column(time), F.expr(_HALF_SECOND)
-    return (time >= instant(period.start) - half) & (time < instant(period.end) - half)
+    before_end = time < instant(period.end) - half
+    return before_end if period.start is None else (time >= instant(period.start) - half) & before_end
+
+
+def _has_begun(time: Column, period: Period) -> Column:
+    return F.lit(True) if period.start is None else time >= instant(period.start)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of, half_open_window
 from labmeter.learning.classifier import Classifier
-from labmeter.settings import DEFAULTS, Period, Settings
+from labmeter.settings import Period, Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize, scratch_folder
 from labmeter.views.events import USER, logins
@@ -23,39 +23,44 @@ _FEATURES = ("log_days_silent", "log_active_days", "log_opens", "log_recent_weig
 
 
 def user_churn_model(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings | None = None, folder: str | None = None
 ) -> DataFrame:
     """Each user's probability of churning in the last 30 days before the run date, beside what happened.
 
     The model is trained on the same question asked 30 days earlier, so it sees nothing of the days that
     it predicts. It is saved to ``folder``; :func:`score_churn` applies it as of any later date.
     """
-    events = Lab.open(spark, source).device_events
+    settings = settings or default_settings()
     folder = folder or scratch_folder(spark, "churn")
     cutoff = Period.before(settings.run_date, SILENT_DAYS).start
-    train_churn(events, cutoff, folder)
-    return score_churn(events, cutoff, folder)
+    watched = Period.before(settings.run_date, HISTORY_DAYS + 2 * SILENT_DAYS)
+    daily = materialize(daily_opens(Lab.open(spark, source), watched))
+    train_churn(daily, cutoff, folder)
+    return score_churn(daily, cutoff, folder)
 
 
-def train_churn(events: DataFrame, known_until: date, folder: str) -> None:
+def daily_opens(lab: Lab, period: Period) -> DataFrame:
+    """Each user's ``count`` of opens per ``day`` of the period: all that training and scoring need of the log."""
+    opens = logins(lab.during(period).device_events.where(half_open_window("event_time", period)))
+    return opens.groupBy(*USER, day_of("event_time").alias("day")).count()
+
+
+def train_churn(daily: DataFrame, known_until: date, folder: str) -> None:
     """Learn from the latest cutoff whose outcomes were all known by ``known_until``."""
-    examples = materialize(_users_at(events, Period.before(known_until, SILENT_DAYS).start))
+    examples = materialize(_users_at(daily, Period.before(known_until, SILENT_DAYS).start))
     Classifier(folder, _FEATURES).train(examples, "churned")
 
 
-def score_churn(events: DataFrame, cutoff: date, folder: str) -> DataFrame:
+def score_churn(daily: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Score the users active before ``cutoff``. ``churned`` is final once 30 more days are logged."""
-    scored = Classifier(folder, _FEATURES).score(_users_at(events, cutoff))
+    scored = Classifier(folder, _FEATURES).score(_users_at(daily, cutoff))
     return scored.select(*USER, "churned", "probability")
 
 
-def _users_at(events: DataFrame, cutoff: date) -> DataFrame:
+def _users_at(daily: DataFrame, cutoff: date) -> DataFrame:
     """The features of each user from the days before ``cutoff``, and ``churned`` from the days after."""
-    watched = Period(Period.before(cutoff, HISTORY_DAYS).start, Period.after(cutoff, SILENT_DAYS).end)
-    days = (
-        logins(events.where(half_open_window("event_time", watched)))
-        .groupBy(*USER, F.datediff(F.lit(cutoff), day_of("event_time")).alias("days_before"))
-        .count()
+    days = daily.withColumn("days_before", F.datediff(F.lit(cutoff), "day")).where(
+        F.col("days_before").between(1 - SILENT_DAYS, HISTORY_DAYS)
     )
     is_past = F.col("days_before") > 0
     age, active_days = F.when(is_past, F.col("days_before")), F.count_if(is_past)

@@ -9,11 +9,12 @@ from labmeter.functions.clock import instant, micros
 from labmeter.functions.columns import is_true
 from labmeter.functions.numbers import HOUR, default_zero
 from labmeter.learning.classifier import Classifier
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize, scratch_folder, store
 from labmeter.views.reservations import RESERVATION, bookings, successful_changes, with_attendance
 
+_LOGS = ("device_events", "reservation_events")
 _HOLDER = ["fqdn", "reserved_to"]
 _RECORD_COLUMNS = "fqdn string, reserved_to string, missed bigint, kept bigint"
 _FEATURES = ("holder_log_odds", "holder_novelty", "log_notice_hours", "log_hours", "delegated", "incomplete")
@@ -22,18 +23,20 @@ _SMOOTHING = 2
 
 
 def reservation_no_show_model(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, folder: str | None = None
+    spark: SparkSession, source: Source, settings: Settings | None = None, folder: str | None = None
 ) -> DataFrame:
     """The probability of a no-show for each finished booking of the latest month, beside what happened.
 
-    The model learns from the bookings that ended before that month and is saved to ``folder``;
-    :func:`score_no_shows` applies it to bookings that lie ahead.
+    The model learns from the bookings that ended before that month, as both logs showed them when it
+    began. It is saved to ``folder``; :func:`score_no_shows` applies it to bookings that lie ahead.
     """
+    settings = settings or default_settings()
     folder = folder or scratch_folder(spark, "no-show")
-    cutoff, now = micros(instant(settings.latest_month.start)), micros(instant(settings.run_date))
-    finished = materialize(booking_outcomes(Lab.open(spark, source)).where(F.col("end") <= now))
-    train_no_shows(finished.where(F.col("end") < cutoff), folder)
-    return score_no_shows(finished.where(F.col("start") >= cutoff), folder)
+    lab, cutoff = Lab.open(spark, source), instant(settings.latest_month.start)
+    past = lab.with_tables(**{log: lab.table(log).where(F.col("event_time") < cutoff) for log in _LOGS})
+    train_no_shows(materialize(booking_outcomes(past).where(F.col("end") < micros(cutoff))), folder)
+    in_month = (F.col("start") >= micros(cutoff)) & (F.col("end") <= micros(instant(settings.run_date)))
+    return score_no_shows(booking_outcomes(lab).where(in_month), folder)
 
 
 def booking_outcomes(lab: Lab) -> DataFrame:

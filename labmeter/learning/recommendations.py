@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from labmeter.functions.clock import instant
 from labmeter.functions.numbers import default_zero
 from labmeter.operators.joins import join_summary
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize
 from labmeter.views.directory import with_model
@@ -20,9 +20,10 @@ _MODEL = ["fqdn", "model"]
 
 
 def device_model_recommendations(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, suggestions: int = 5
+    spark: SparkSession, source: Source, settings: Settings | None = None, suggestions: int = 5
 ) -> DataFrame:
     """Suggestions as of the start of the latest month, which can then be held against that month."""
+    settings = settings or default_settings()
     return recommend_models(Lab.open(spark, source), settings.latest_month.start, suggestions)
 
 

@@ -10,19 +10,15 @@ from pyspark.sql import functions as F
 from labmeter.functions.columns import ColumnLike
 
 
-def earliest_day_per_key(rows: DataFrame, key: str, day: ColumnLike, max_keys: int = 1_000) -> Column:
-    """An expression of ``key`` that is no later than any of its days in ``rows``, or null if it has none.
+def earliest_day_per_key(rows: DataFrame, key: str, day: ColumnLike) -> Column:
+    """An expression of ``key`` that gives the earliest of its days in ``rows``, or null if it has none.
 
-    Unlike a join, such an expression prunes the partitions of each key separately. It is only good as a
-    coarse filter: with more than ``max_keys`` keys, all of them get the earliest day overall.
+    Unlike a join, such an expression prunes the partitions of each key separately. It names every key
+    once, so it suits tenants, which are as many as the registry lists, and not users or devices.
     """
     firsts = rows.groupBy(key).agg(F.min(day).alias("day")).dropna()
-    found = firsts.take(max_keys + 1)
-    if len(found) > max_keys:
-        return F.lit(firsts.agg(F.min("day")).first()[0])
-
     keys_by_day = defaultdict(list)
-    for name, first_day in found:
+    for name, first_day in firsts.collect():
         keys_by_day[first_day].append(name)
     days = [F.when(F.col(key).isin(names), first_day) for first_day, names in keys_by_day.items()]
     return F.coalesce(*days, F.lit(None).cast("date"))

@@ -9,7 +9,7 @@ from labmeter.functions.clock import from_micros, instant, micros
 from labmeter.functions.numbers import DAY, default_zero
 from labmeter.operators.intervals import flatten, gaps, timeline
 from labmeter.operators.slicing import Slicing
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize
 from labmeter.views.directory import devices
@@ -20,11 +20,12 @@ _FLEET = ["fqdn", "model"]
 
 
 def idle_device_spells(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_days: int = 14
+    spark: SparkSession, source: Source, settings: Settings | None = None, min_days: int = 14
 ) -> DataFrame:
     """The long stretches of the logged period in which a listed device had no session."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
-    first, last = micros(instant(settings.logs_start)), micros(instant(settings.run_date))
+    first, last = micros(instant(settings.logged_period.start)), micros(instant(settings.run_date))
     watched = devices(lab).select(*DEVICE, first.alias("start"), last.alias("end"))
     return gaps(watched, busy_intervals(lab.device_events), DEVICE, min_days * DAY).select(
         "fqdn",

@@ -14,7 +14,7 @@ from labmeter.functions.numbers import HOUR, MILLISECOND, default_zero, millis_t
 from labmeter.functions.text import in_domain
 from labmeter.operators.running import before, look_up_both_ends, up_to
 from labmeter.operators.slicing import Slicing
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import DEVICE, not_failed, valid_sessions, with_session_span
 from labmeter.views.reservations import (
@@ -45,9 +45,10 @@ def session_facts(lab: Lab, settings: Settings, since: Column | None = None) ->
     return closes.select(session_fact_columns(settings))
 
 
-def _first_day(settings: Settings, since: Column | None) -> Column:
+def _first_day(settings: Settings, since: Column | None) -> Column | None:
     """The day before the start, whose last half second is rounded into the period."""
-    return F.date_sub(F.lit(settings.report_start) if since is None else since, 1)
+    start = settings.report_start if since is None else since
+    return None if start is None else F.date_sub(F.lit(start), 1)
 
 
 def session_fact_columns(settings: Settings) -> list[Column]:
@@ -86,8 +87,9 @@ def unused_facts(lab: Lab, settings: Settings, since: Column | None = None) -> D
     )
 
 
-def reserved_time_balance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def reserved_time_balance(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Reserved against used hours of every live reservation, including the full ones that the feed omits."""
+    settings = settings or default_settings()
     return _reserved_and_used(Lab.open(spark, source), settings).select(
         "fqdn",
         "reservation_id",
@@ -101,7 +103,9 @@ def reserved_time_balance(spark: SparkSession, source: Source, settings: Setting
 def _reserved_and_used(lab: Lab, settings: Settings, since: Column | None = None) -> DataFrame:
     """The live reservations that ended in the period, with the ``used_millis`` of their device."""
     log, period = lab.reservation_events, settings.report_period
-    ends_in_period = rounded_window("end_time", period) & (day_of("end_time") >= _first_day(settings, since))
+    ends_in_period = rounded_window("end_time", period)
+    if since is not None:
+        ends_in_period &= day_of("end_time") >= _first_day(settings, since)
     current = latest_reservation_state(log).where(
         is_live() & ends_in_period & (F.col("start_time") <= F.col("end_time"))
     )

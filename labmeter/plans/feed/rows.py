@@ -11,7 +11,7 @@ from labmeter.functions.clock import local_hour, local_weekday
 from labmeter.functions.text import os_and_version, os_major_version, role_list
 from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.plans.feed.facts import UNUSED, feed_facts, session_facts, unused_facts
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.sources.schemas import ddl
 from labmeter.storage.tables import empty_frame
@@ -43,29 +43,33 @@ FEED_COLUMNS = {
 }
 
 
-def feed_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def feed_export(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The whole feed for the report period: sessions and unused reserved time, without repeats.
 
     A fact appears once per group of its user, each time with its full duration.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return _in_one_zone(feed_facts(lab, settings), lab, settings)
 
 
-def feed_sessions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def feed_sessions(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The part of the feed that describes sessions, labelled as a customer's or a staff member's."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return _in_one_zone(session_facts(lab, settings), lab, settings)
 
 
-def unused_reservations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def unused_reservations(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The part of the feed that describes reserved hours in which the device was not used."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return _in_one_zone(unused_facts(lab, settings), lab, settings)
 
 
-def multi_tenant_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def multi_tenant_export(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The feed rows that the registry says are due: each entry in its own zone, from its own date."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return feed_for_entries(lab, exportable_entries(lab.tenants, settings), settings)
 

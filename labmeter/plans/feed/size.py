@@ -9,33 +9,36 @@ from labmeter.functions.csv import csv_record, record_bytes
 from labmeter.functions.numbers import ceil_div
 from labmeter.plans.feed.facts import feed_facts
 from labmeter.plans.feed.rows import FEED_COLUMNS, with_directory_columns, with_local_time
-from labmeter.settings import CHUNK_BUDGET_BYTES, DEFAULTS, Settings
+from labmeter.settings import CHUNK_BUDGET_BYTES, Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import USER_ON_DEVICE
 
-# Fields whose width is fixed. That of the duration is typical of a double and the only guess made.
+# Fields whose width is fixed. That of the duration is typical of a double.
 _FIXED_BYTES = {"event_time": len("2024-01-31 23:59:59+00"), "hour_of_day": 2, "duration_hours": 18}
+# At most 16 KB per sketch, with a standard error of 0.8%. Small sets take four bytes a member and are exact.
+_SKETCH_BITS = 14
 
 
 def approx_export_size(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, budget: int = CHUNK_BUDGET_BYTES
+    spark: SparkSession, source: Source, settings: Settings | None = None, budget: int = CHUNK_BUDGET_BYTES
 ) -> DataFrame:
     """Each tenant's number of feed records, their mean size as CSV, and the chunks that they will fill.
 
-    Facts are counted per user and device first, so text is looked up and measured once for each pair.
+    No fact is shuffled: each task sketches the distinct facts of every user and device, and text is then
+    looked up and measured once for each such pair.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     facts = with_local_time(feed_facts(lab, settings), F.lit(settings.zone))
-    pairs = (
-        facts.distinct()
-        .groupBy(*USER_ON_DEVICE, "feed_type")
-        .agg(F.count("*").alias("records"), F.sum(F.length("day")).alias("day_bytes"))
+    sketch = F.hll_sketch_agg(F.xxhash64(*facts.columns), _SKETCH_BITS)
+    pairs = facts.groupBy(*USER_ON_DEVICE, "feed_type").agg(
+        F.hll_sketch_estimate(sketch).alias("records"), F.avg(F.length("day")).alias("day_bytes")
     )
 
     looked_up = [name for name in FEED_COLUMNS if name not in {*_FIXED_BYTES, "day"}]
     further_commas = len(FEED_COLUMNS) - len(looked_up)
     bytes_each = record_bytes(csv_record(looked_up)) + sum(_FIXED_BYTES.values()) + further_commas
-    total_bytes = F.sum(F.col("records") * bytes_each + F.col("day_bytes"))
+    total_bytes = F.sum(F.col("records") * (bytes_each + F.col("day_bytes")))
     return (
         with_directory_columns(pairs, lab)
         .groupBy("fqdn")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.functions.clock import day_of, half_open_window
+from labmeter.functions.clock import half_open_window
 from labmeter.functions.numbers import default_zero, millis_to_hours, millis_to_minutes
 from labmeter.plans.reports.layout import limit_per_tenant, without_commas
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
-from labmeter.storage.scratch import materialize
 from labmeter.views.directory import (
     USER_DETAILS,
     is_reported_customer,
@@ -18,7 +17,7 @@ from labmeter.views.directory import (
     labelled_users,
     with_details,
 )
-from labmeter.views.events import CLOSE, OPEN, USER, USER_ON_DEVICE, events_of_type, not_failed
+from labmeter.views.events import CLOSE, OPEN, USER, events_of_type, not_failed
 
 DETAIL_COLUMNS = [
     "fqdn",
@@ -46,54 +45,46 @@ DETAIL_COLUMNS = [
 ]
 
 
-def session_detail(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each tenant's newest customer sessions, with the details of device and user, once per group.
+def session_detail(
+    spark: SparkSession, source: Source, settings: Settings | None = None, ordered: bool = False
+) -> DataFrame:
+    """Every distinct customer session, with the details of device and user, once per group.
 
-    The limit counts logged closes, repeats included, before they are spread over groups. A report can
-    therefore have fewer or more lines than the limit. A missing duration shows as 0 minutes and hours.
+    A missing duration shows as 0 minutes and hours. ``ordered`` puts each tenant's newest first, which
+    takes a sort of the whole report. A ``report_limit`` counts logged closes, repeats included, before
+    they are spread over groups, so a limited report can have fewer or more lines than the limit.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source).during(settings.report_period)
     tie_breakers = ["handset_id", "username", "duration_in_millis", "cradle_id", "event_data"]
     order = [F.desc("event_time"), *map(F.asc_nulls_last, tie_breakers)]
-    closes = events_of_type(lab.device_events, CLOSE).where(
-        not_failed() & half_open_window("event_time", settings.report_period)
+    closes = (
+        events_of_type(lab.device_events, CLOSE)
+        .where(not_failed() & half_open_window("event_time", settings.report_period))
+        .groupBy("fqdn", "event_time", *tie_breakers)
+        .count()
     )
-    candidates = _of_newest_days(closes, lab, settings).groupBy("fqdn", "event_time", *tie_breakers).count()
-    of_customers = join_known_entities(candidates, lab, is_reported_customer(settings))
-    newest = limit_per_tenant(of_customers, order, settings, copies="count")
+    of_customers = join_known_entities(closes, lab, is_reported_customer(settings))
 
     millis = default_zero("duration_in_millis")
     lines = (
-        with_details(newest, lab)
+        with_details(limit_per_tenant(of_customers, order, settings, copies="count"), lab)
         .withColumn("user_groups", F.explode_outer(F.array_distinct("groups")))
         .withColumn("duration_in_minutes", millis_to_minutes(millis))
         .withColumn("duration_in_hours", millis_to_hours(millis))
         .select(DETAIL_COLUMNS)
-        .orderBy("fqdn", *order, F.asc_nulls_last("user_groups"))
     )
+    if ordered:
+        lines = lines.orderBy("fqdn", *order, F.asc_nulls_last("user_groups"))
     return without_commas(lines, keep=["cradle_id"])
 
 
-def _of_newest_days(closes: DataFrame, lab: Lab, settings: Settings) -> DataFrame:
-    """The closes of just enough days to fill each report. Counting first spares shuffling long texts."""
-    if settings.report_limit is None:
-        return closes
-    dated = closes.withColumn("day", day_of("event_time"))
-    counts = dated.groupBy(*USER_ON_DEVICE, "day").count()
-    daily = (
-        join_known_entities(counts, lab, is_reported_customer(settings))
-        .groupBy("fqdn", "day")
-        .agg(F.sum("count").alias("count"))
-    )
-    days = materialize(limit_per_tenant(daily, [F.desc("day")], settings, copies="count"))
-    return dated.join(days, ["fqdn", "day"], "semi")
-
-
-def last_opened(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def last_opened(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """When each customer last opened a device in the period, once per group, longest ago first.
 
-    Users who opened none come last, so they are the first to fall outside the limit.
+    Customers who opened none are listed too, and come last.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source).during(settings.report_period)
     last_opens = (
         events_of_type(lab.device_events, OPEN)

@@ -13,4 +13,6 @@ WITH lines AS (
 )
 SELECT fqdn, last_opened, user_groups, replace(COLUMNS(* EXCLUDE (fqdn, last_opened, user_groups)), ',', '')
 FROM lines l
-QUALIFY 10000 >= row_number() OVER (PARTITION BY l.fqdn ORDER BY l.last_opened, l.username, l.user_groups)
+QUALIFY getvariable('report_limit') IS NULL OR getvariable('report_limit') >= row_number() OVER (
+    PARTITION BY l.fqdn ORDER BY l.last_opened, l.username, l.user_groups
+)

@@ -1,4 +1,4 @@
-"""What all reports share: a row limit per tenant, an order, and text without commas."""
+"""What all reports share: an optional row limit per tenant, and text without commas."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from labmeter.settings import Settings
 def limit_per_tenant(
     rows: DataFrame, order: Sequence[ColumnLike], settings: Settings, copies: str | None = None
 ) -> DataFrame:
-    """The rows that fit into each tenant's report."""
+    """All rows, or each tenant's first ones if the settings ask for a limit."""
     if settings.report_limit is None:
         return rows
     return top_rows(rows, ["fqdn"], order, settings.report_limit, copies).drop("position")

@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 from labmeter.functions.clock import closed_window
 from labmeter.functions.numbers import rounded_hours, whole_seconds
 from labmeter.plans.reports.layout import limit_per_tenant
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_staff, join_known_entities, labelled_users
 from labmeter.views.events import CLOSE, USER, USER_ON_DEVICE, events_of_type
 
 
-def monthly_hours(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def monthly_hours(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The number of distinct customer sessions and their whole hours, per tenant and month."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return _monthly_totals(_customer_months(lab, settings), ["year", "month"], settings)
 
 
-def role_monthly_hours(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def role_monthly_hours(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Customer sessions and hours per tenant, user role and month.
 
     A session counts in full under each role of its user. System roles are left out, and so are users
     who have no other.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     roles = (
         labelled_users(lab)
@@ -45,10 +47,12 @@ def role_monthly_hours(spark: SparkSession, source: Source, settings: Settings =
 def _customer_months(lab: Lab, settings: Settings) -> DataFrame:
     """Totals per user, device and month. Summing before the lookups keeps a busy account out of the joins."""
     seconds = whole_seconds("duration_in_millis").alias("seconds")
+    # The free text only tells closes apart, so its digest is shuffled in its place.
+    note = F.unhex(F.sha2("event_data", 256)).alias("note")
     totals = (
         events_of_type(lab.during(settings.report_period).device_events, CLOSE)
         .where(closed_window("event_time", settings.report_period))
-        .select(*USER_ON_DEVICE, "event_time", "event_data", "cradle_id", seconds)
+        .select(*USER_ON_DEVICE, "event_time", note, "cradle_id", seconds)
         .distinct()
         .groupBy(*USER_ON_DEVICE, F.year("event_time").alias("year"), F.month("event_time").alias("month"))
         .agg(F.count("*").alias("count"), F.sum("seconds").alias("seconds"))

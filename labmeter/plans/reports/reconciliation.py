@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import month_of
 from labmeter.functions.columns import is_true
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import devices, is_current_staff, is_staff, users
 from labmeter.views.events import CLOSE, DEVICE, USER, USER_ON_DEVICE, events_of_type, is_session, not_failed
 
 
-def report_reconciliation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def report_reconciliation(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Per tenant and month, how many logged closes pass the rules of each report, of all, and of none."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     closes = (
         events_of_type(lab.device_events, CLOSE)

@@ -10,7 +10,7 @@ from labmeter.functions.columns import is_true
 from labmeter.functions.numbers import HOUR
 from labmeter.operators.intervals import with_covered_length
 from labmeter.operators.running import look_up, up_to
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import DEVICE, busy_intervals, sessions, with_session_span
 from labmeter.views.reservations import (
@@ -50,8 +50,9 @@ def reservation_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def reservation_outcomes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def reservation_outcomes(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Per tenant and month, the reservations that were cancelled, used, not shown up for, or lie ahead."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     unfinished = F.col("end_time") > instant(settings.run_date)
     settled = F.when(cancelled(), "cancelled").when(unfinished, "upcoming")

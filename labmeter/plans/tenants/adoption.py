@@ -9,21 +9,22 @@ from labmeter.functions.clock import half_open_window, month_of
 from labmeter.functions.numbers import default_zero, millis_to_hours
 from labmeter.functions.text import in_domain
 from labmeter.plans.feed.facts import CUSTOMER, UNUSED, feed_facts
-from labmeter.settings import DEFAULTS, Period, Settings
+from labmeter.settings import Period, Settings, default_settings
 from labmeter.sources.lab import Lab, Source
-from labmeter.views.automation import current_totals, download_totals
+from labmeter.views.automation import as_count, current_totals, download_totals
 from labmeter.views.events import sessions
 from labmeter.views.registry import active_hosts
 
 
 def tenant_health_scorecard(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, days: int = 30
+    spark: SparkSession, source: Source, settings: Settings | None = None, days: int = 30
 ) -> DataFrame:
     """For each active tenant: the share of its users seen lately, its trend in hours, and unused time.
 
     The figures are those of the feed for the last ``days`` days, with each fact counted once however
     many groups its user is in. ``trend`` compares them with the same number of days before.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     recent_days = Period.before(settings.run_date, days)
     recent = half_open_window("event_time", recent_days)
@@ -68,7 +69,10 @@ def _hours_where(condition: Column) -> Column:
 
 
 def automation_adoption(spark: SparkSession, source: Source) -> DataFrame:
-    """Each tenant's automated tests and their pass rate per month, beside its hours on devices."""
+    """Each tenant's automated tests and their pass rate per month, beside its hours on devices.
+
+    A count is null if, and only if, it is too large for a bigint.
+    """
     lab = Lab.open(spark, source)
     counts = ["executions", "passed", "failed"]
     tests = current_totals(download_totals(lab.automation_downloads)).select(
@@ -81,7 +85,7 @@ def automation_adoption(spark: SparkSession, source: Source) -> DataFrame:
         tests.unionByName(device_time, allowMissingColumns=True)
         .groupBy("fqdn", "month")
         .agg(
-            *[default_zero(F.sum(name)).cast("long").alias(name) for name in counts],
+            *[as_count(F.sum(name)).alias(name) for name in counts],
             F.try_divide(F.sum("passed").cast("double"), F.sum("executions")).alias("pass_rate"),
             millis_to_hours(default_zero(F.sum("duration_millis")).cast("double")).alias("automation_hours"),
             millis_to_hours(default_zero(F.sum("duration_in_millis"))).alias("session_hours"),

@@ -13,8 +13,9 @@ device_time AS (
     GROUP BY ALL
 )
 SELECT
-    fqdn, month, coalesce(runs, 0)::BIGINT AS executions, coalesce(good, 0)::BIGINT AS passed,
-    coalesce(bad, 0)::BIGINT AS failed, good / nullif(runs, 0) AS pass_rate,
+    fqdn, month, try_cast(coalesce(runs, 0) AS BIGINT) AS executions,
+    try_cast(coalesce(good, 0) AS BIGINT) AS passed, try_cast(coalesce(bad, 0) AS BIGINT) AS failed,
+    good / nullif(runs, 0) AS pass_rate,
     coalesce(test_millis, 0) / 3600000 AS automation_hours,
     coalesce(session_millis, 0) / 3600000 AS session_hours
 FROM tests FULL JOIN device_time USING (fqdn, month)

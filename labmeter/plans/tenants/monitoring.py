@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of, days_between, instant, round_to_second
 from labmeter.functions.numbers import default_zero
+from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.intervals import gaps
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import sessions
 from labmeter.views.receipts import deliveries
 from labmeter.views.registry import ENTRY, active_entries, active_hosts
 
 
-def active_tenants(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def active_tenants(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The registry entries that the hosted export visits, numbered in order.
 
     The registry is kept by hand and does not grow with the logs, so a single task numbers it.
     """
+    settings = settings or default_settings()
     position = F.row_number().over(Window.orderBy(*map(F.asc_nulls_last, ENTRY)))
     entries = active_entries(Lab.open(spark, source).tenants, settings)
     return entries.select(position.cast("long").alias("position"), *ENTRY)
@@ -30,12 +32,16 @@ def delivery_run_status(spark: SparkSession, source: Source) -> DataFrame:
     return deliveries(Lab.open(spark, source).upload_receipts)
 
 
-def export_backlog(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def export_backlog(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """How many days each active tenant is behind, and the sessions that wait to be sent."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     hosts = active_hosts(lab.tenants, settings)
     exported_at = round_to_second("event_time")
-    waiting = lab.device_events.join(hosts, "fqdn").where(
+    # The last half second of the day before is rounded into a tenant's first pending day.
+    first_day = earliest_day_per_key(hosts, "fqdn", F.date_sub("since", 1))
+    events = lab.between(first_day, F.lit(settings.run_date)).device_events
+    waiting = events.join(hosts, "fqdn").where(
         (exported_at >= F.col("since").cast("timestamp_ntz")) & (exported_at < instant(settings.run_date))
     )
     pending = (
@@ -57,8 +63,9 @@ def export_backlog(spark: SparkSession, source: Source, settings: Settings = DEF
     )
 
 
-def export_coverage_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def export_coverage_gaps(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The runs of days since a tenant's first delivery that none covered, and the sessions lost in them."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     owed = lab.upload_receipts.groupBy("fqdn").agg(
         F.unix_date(F.min("window_start")).alias("start"), F.unix_date(F.lit(settings.run_date)).alias("end")

@@ -10,7 +10,7 @@ from labmeter.functions.numbers import default_zero, minutes_to_tokens
 from labmeter.operators.running import before, running
 from labmeter.operators.slicing import Slicing
 from labmeter.plans.tokens.charges import billable_segments, reservation_charges
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.reservations import RESERVATION
 
@@ -18,13 +18,14 @@ _CHARGE = ["fqdn", "charging_id"]
 
 
 def reservation_charge_breakdown(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings | None = None
 ) -> DataFrame:
     """How the used tokens of each charged reservation come about.
 
     ``first_close`` is the holder's first close within the slot and ``next_close`` the first after it.
     The tokens used are the started minutes of ``inside_micros - head_micros + tail_micros``.
     """
+    settings = settings or default_settings()
     return reservation_charges(Lab.open(spark, source), settings).select(
         *RESERVATION,
         *[from_micros(name).alias(name) for name in ("first_close", "next_close")],
@@ -37,25 +38,34 @@ def reservation_charge_breakdown(
 def billing_segment_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Per tenant and month, the billed segments that look wrong, and tokens charged against tokens due.
 
-    ``repeated`` counts surplus copies of a segment. Of the distinct segments, ``overlapping`` ones start
-    while one of the same charge that started earlier still runs, those ``after_gap`` start when all of
-    these are over, and ``mispriced`` ones do not cost their started minutes.
+    ``incomplete`` segments lack a charging id or a time and are not set against others; those without an
+    end belong to the null month. ``repeated`` counts surplus copies of a complete segment. The distinct
+    segments of a charge are taken in order of start, end and tokens: ``overlapping`` ones start while an
+    earlier one still runs, and those ``after_gap`` start when all earlier ones are over. ``mispriced``
+    segments have both times and do not cost their started minutes.
     """
-    billed = billable_segments(Lab.open(spark, source).billing_segments).dropna(
-        subset=["charging_id", "start_time", "end_time"]
+    billed = billable_segments(Lab.open(spark, source).billing_segments).select(
+        *_CHARGE, micros("start_time").alias("start"), micros("end_time").alias("end"), "num_of_tokens"
     )
-    start, end = micros("start_time").alias("start"), micros("end_time").alias("end")
-    segments = billed.groupBy(*_CHARGE, start, end, "num_of_tokens").count()
+    is_complete = F.isnotnull("charging_id") & F.isnotnull("start") & F.isnotnull("end")
+    complete = billed.where(is_complete)
     chained = running(
-        segments, _CHARGE, "start", {"reach": before(F.max, "end")}, Slicing.measure(billed, _CHARGE, start)
+        complete.groupBy(complete.columns).count(),
+        _CHARGE,
+        "start",
+        {"reach": before(F.max, "end")},
+        Slicing.measure(complete, _CHARGE, "start"),
+        ties=["end", "num_of_tokens"],
     )
+    segments = chained.unionByName(billed.where(~is_complete).withColumn("count", F.lit(1)), allowMissingColumns=True)
     due = minutes_to_tokens(F.col("end") - F.col("start"))
-    return chained.groupBy("fqdn", month_of(from_micros("end")).alias("month")).agg(
+    return segments.groupBy("fqdn", month_of(from_micros("end")).alias("month")).agg(
         F.sum("count").alias("segments"),
+        F.count_if(~is_complete).alias("incomplete"),
         F.sum(F.col("count") - 1).alias("repeated"),
         F.count_if(F.col("start") < F.col("reach")).alias("overlapping"),
         F.count_if(F.col("start") > F.col("reach")).alias("after_gap"),
-        F.count_if(~due.eqNullSafe(F.col("num_of_tokens"))).alias("mispriced"),
+        F.count_if(due.isNotNull() & ~due.eqNullSafe(F.col("num_of_tokens"))).alias("mispriced"),
         default_zero(F.sum(F.col("num_of_tokens") * F.col("count"))).alias("tokens_charged"),
-        F.sum(due).alias("tokens_due"),
+        default_zero(F.sum(due)).alias("tokens_due"),
     )

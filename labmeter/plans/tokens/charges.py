@@ -10,7 +10,7 @@ from labmeter.functions.columns import is_true
 from labmeter.functions.numbers import MILLISECOND, default_zero, minutes_to_tokens
 from labmeter.operators.running import look_up_both_ends, onward
 from labmeter.operators.slicing import Slicing
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_reported_customer, join_known_entities, users, with_plan
 from labmeter.views.events import USER, USER_ON_DEVICE, succeeded, with_session_span
@@ -50,11 +50,12 @@ def billable_segments(billing: DataFrame) -> DataFrame:
     return charged.withColumnRenamed("handsets", "handset_id")
 
 
-def token_sessions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def token_sessions(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """One charge per billed customer session, summed over its segments. All of it counts as used.
 
     The period selects segments, so a session that runs past its end is split between two reports.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     charges = (
         billable_segments(lab.during(settings.report_period).billing_segments)
@@ -77,11 +78,12 @@ def token_sessions(spark: SparkSession, source: Source, settings: Settings = DEF
     return of_customers.withColumns(derived).select(CHARGE_COLUMNS)
 
 
-def token_reservations(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def token_reservations(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """One charge per reservation of a metered customer: its whole slot, against the minutes occupied.
 
     ``initiation_time`` is when the reservation was added; one added at several times has a row for each.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     derived = {
         "entry_type": F.lit("Reservation"),

@@ -1,4 +1,4 @@
-"""The token ledger: every charge and credit of a customer, newest first."""
+"""The token ledger: every charge and credit of a customer."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from labmeter.plans.tokens.charges import (
     token_reservations,
     token_sessions,
 )
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_reported_customer, users, with_details
 from labmeter.views.events import USER, events_of_type, succeeded
@@ -53,27 +53,35 @@ LEDGER_COLUMNS = [
 ]
 
 
-def token_ledger(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each tenant's newest session charges, reservation charges and credits, with the tokens wasted."""
+def token_ledger(
+    spark: SparkSession, source: Source, settings: Settings | None = None, ordered: bool = False
+) -> DataFrame:
+    """All session charges, reservation charges and credits, with the tokens wasted.
+
+    ``ordered`` puts each tenant's newest first, which takes a sort of the whole ledger.
+    """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     leading = ["start_time", "handset_id"]
     tie_breakers = [name for name in CHARGE_COLUMNS if name not in leading]
     order = [F.desc_nulls_first("start_time"), *map(F.asc_nulls_last, ["handset_id", *tie_breakers])]
-    newest = limit_per_tenant(_entries(spark, lab, settings), order, settings)
-    return _ledger_lines(with_details(newest, lab).orderBy("fqdn", *order))
+    entries = with_details(limit_per_tenant(_entries(spark, lab, settings), order, settings), lab)
+    return _ledger_lines(entries.orderBy("fqdn", *order) if ordered else entries)
 
 
-def token_credits(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def token_credits(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """The ledger lines of all token orders by customers. An order is a negative charge."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return _ledger_lines(with_details(_credits(lab, settings), lab))
 
 
-def token_balances(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def token_balances(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each account's tokens bought and spent per month, and its balance since the period began.
 
     An entry belongs to the month in which it ends. Users without an account share the null account.
     """
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     # Unlike the ledger, this takes a reservation once however often it was added.
     reserved = reservation_charges(lab, settings).withColumn("end_time", from_micros("end"))

@@ -1,3 +1,3 @@
--- Each tenant's newest 10,000 charges and credits.
+-- All charges and credits.
 -- uses: ledger_lines
-SELECT * EXCLUDE (position) FROM ledger_lines WHERE position <= 10000
+SELECT * EXCLUDE (position) FROM ledger_lines WHERE position <= coalesce(getvariable('report_limit'), position)

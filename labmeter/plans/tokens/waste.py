@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from labmeter.functions.numbers import tokens_wasted
 from labmeter.operators.ranking import top_rows
 from labmeter.plans.tokens.charges import reservation_charges
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import materialize
 from labmeter.views.events import USER
 
 
 def token_waste_leaders(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, leaders: int = 10
+    spark: SparkSession, source: Source, settings: Settings | None = None, leaders: int = 10
 ) -> DataFrame:
     """Each tenant's users who waste the most tokens on reservations, with their share of its waste."""
+    settings = settings or default_settings()
     wasters = materialize(
         reservation_charges(Lab.open(spark, source), settings)
         .where(F.isnotnull("tokens_charged"))

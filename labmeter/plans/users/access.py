@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.columns import is_true
 from labmeter.functions.text import group_list, role_list, wrapped_role_list
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.directory import is_staff, labelled_devices, labelled_users, with_plan
 from labmeter.views.events import DEVICE, USER, sessions
 
 
-def user_directory(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def user_directory(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """One row per user, with the staff and plan flags and the role and group lists that reports show."""
+    settings = settings or default_settings()
     lab = Lab.open(spark, source)
     return with_plan(labelled_users(lab), lab.accounts).select(
         *USER,

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of, days_between, half_open_window, month_of
-from labmeter.settings import DEFAULTS, Period, Settings
+from labmeter.settings import Period, Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.views.events import USER, logins
 
 _SPANS = (1, 7, 30)
 
 
-def rolling_active_users(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
     """Each tenant's distinct users of the last 1, 7 and 30 days, for every day of the logged period.
 
     On any date a user counts through their latest active day alone. Distinct counts thus become sums,
     and the users can be added up before their days are spread over the calendar.
     """
+    settings = settings or default_settings()
     period, longest = settings.logged_period, max(_SPANS)
     opens = logins(Lab.open(spark, source).device_events)
     days_to_next = F.datediff(F.lead("day").over(Window.partitionBy(USER).orderBy("day")), "day")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import Any
 
 # Roles that grant product features and say nothing about a person's team.
@@ -23,12 +23,14 @@ MAX_CHUNK_BYTES = 79_999_500
 CHUNK_BUDGET_BYTES = 79_000_000
 ASSUMED_ROW_BYTES = 725
 
+_TIME_FIELDS = {"run_date": date, "report_start": date, "first_sync": date, "logs_start": date, "as_of": datetime}
+
 
 @dataclass(frozen=True)
 class Period:
-    """The time from one UTC midnight to another."""
+    """The time from one UTC midnight to another. Without a start it reaches back indefinitely."""
 
-    start: date
+    start: date | None
     end: date
 
     @classmethod
@@ -46,12 +48,12 @@ class Period:
 class Settings:
     """What a run covers and how the lab tells staff from customers.
 
-    No job reads the wall clock, so any run can be repeated. The default dates and domains are those
-    of the sample lab; the command line uses today as the run date unless told otherwise.
+    No job reads the wall clock, so any run can be repeated. Only the command line takes today as the
+    run date unless told otherwise.
 
     Attributes:
         run_date: The day of the run. Reports and exports stop at the midnight that begins it.
-        report_start: The first day that reports cover.
+        report_start: The first day that reports cover, or ``None`` for all history.
         first_sync: Where the export of a tenant that was never exported begins.
         logs_start: The first day with complete logs. Calendars that show quiet days begin here.
         zone: The zone of the feed's hour and weekday where the registry does not supply one.
@@ -61,13 +63,14 @@ class Settings:
         operator_name: The registry's owner name for the lab's own tenants, which are not exported.
         system_roles: Roles left out of the report by role.
         email_pattern: A ``LIKE`` pattern that narrows the per-user reports.
-        report_limit: Rows per tenant in a report, or ``None`` for all of them.
+        report_limit: Cuts each tenant's report to its first rows. By default reports are whole.
+        as_of: The UTC instants at which trailing-day statistics are taken; by default the run date's midnight.
     """
 
-    run_date: date = date(2024, 4, 1)
-    report_start: date = date(2017, 1, 1)
+    run_date: date
+    report_start: date | None = None
     first_sync: date = date(2017, 1, 1)
-    logs_start: date = date(2023, 10, 1)
+    logs_start: date | None = None
     zone: str = "US/Eastern"
     staff_domain: str = "@internal.example"
     former_staff_domain: str = "@legacy.example"
@@ -75,16 +78,19 @@ class Settings:
     operator_name: str = "Lab Operator"
     system_roles: tuple[str, ...] = SYSTEM_ROLES
     email_pattern: str = "%"
-    report_limit: int | None = 10_000
+    report_limit: int | None = None
+    as_of: tuple[datetime, ...] = ()
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Settings from parsed JSON, in which dates are ISO text and tuples are lists."""
 
         def convert(name: str, value: Any) -> Any:
-            if isinstance(getattr(cls, name, None), date) and isinstance(value, str):
-                return date.fromisoformat(value)
-            return tuple(value) if isinstance(value, list) else value
+            if isinstance(value, list):
+                return tuple(convert(name, item) for item in value)
+            if isinstance(value, str) and name in _TIME_FIELDS:
+                return _TIME_FIELDS[name].fromisoformat(value)
+            return value
 
         return cls(**{name: convert(name, value) for name, value in values.items()})
 
@@ -94,7 +100,9 @@ class Settings:
 
     @property
     def logged_period(self) -> Period:
-        return Period(self.logs_start, self.run_date)
+        if not (start := self.logs_start or self.report_start):
+            raise ValueError("a calendar needs a first day: set logs_start or report_start")
+        return Period(start, self.run_date)
 
     @property
     def latest_month(self) -> Period:
@@ -102,4 +110,17 @@ class Settings:
         return Period((self.run_date - timedelta(days=1)).replace(day=1), self.run_date)
 
 
-DEFAULTS = Settings()
+_defaults: Settings | None = None
+
+
+def set_default_settings(settings: Settings | None) -> None:
+    """Choose the settings of every job that is called without any, as a notebook or scheduler might do once."""
+    global _defaults
+    _defaults = settings
+
+
+def default_settings() -> Settings:
+    """What :func:`set_default_settings` chose. There is no built-in run date that could silently cut the logs."""
+    if _defaults is None:
+        raise ValueError("pass Settings with a run date, or call set_default_settings first")
+    return _defaults

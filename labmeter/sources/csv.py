@@ -12,7 +12,6 @@ _READ_OPTIONS = {
     "enforceSchema": "false",
     "mode": "FAILFAST",
     "multiLine": "true",
-    "lineSep": "\n",
     "escape": '"',
     # The default is the NUL character, which would then get lost next to a quote.
     "charToEscapeQuoteEscaping": '"',
@@ -30,9 +29,16 @@ def write_csv(rows: DataFrame, path: str, time_format: str = EXACT_TIME) -> None
 def read_csv_extract(
     spark: SparkSession, path: str, schema: StructType | str | None = None, time_format: str = EXACT_TIME
 ) -> DataFrame:
-    """Read CSV with LF line ends unchanged: null and empty text stay apart, and quoted breaks survive.
+    """Read CSV that was produced elsewhere, whether its lines end in LF, CRLF or CR.
 
-    Without a schema every column is text. With one, a header that differs from it or a value that does
-    not fit fails the job.
+    Null and empty text stay apart, and a file's own line end reads as LF inside quotes. Without a schema
+    every column is text. With one, a header that differs from it or a value that does not fit fails the job.
     """
     return spark.read.options(**_READ_OPTIONS, timestampNTZFormat=time_format).csv(path, schema)
+
+
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, time_format: str = EXACT_TIME
+) -> DataFrame:
+    """Read this library's own CSV back exactly. Its lines end in LF, so every CR is part of a value."""
+    return spark.read.options(**_READ_OPTIONS, lineSep="\n", timestampNTZFormat=time_format).csv(path, schema)

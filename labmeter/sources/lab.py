@@ -79,9 +79,9 @@ class Lab:
 
     def during(self, period: Period) -> Lab:
         """This lab with its device and billing logs cut to a period and the day on which it ends."""
-        return self.between(F.lit(period.start), F.lit(period.end))
+        return self.between(period.start and F.lit(period.start), F.lit(period.end))
 
-    def between(self, first_day: Column, last_day: Column | None = None) -> Lab:
+    def between(self, first_day: Column | None, last_day: Column | None = None) -> Lab:
         """This lab with its device and billing logs cut to the given days, which may depend on ``fqdn``.
 
         Spark skips no Parquet data on a condition over ``timestamp_ntz``. Only with logs partitioned by
@@ -96,7 +96,8 @@ class Lab:
                 day = F.col(DATE_PARTITION)
             else:
                 rows, day = self.table(name), day_of(DATED_BY[name])
-            return rows.where(day >= first_day if last_day is None else day.between(first_day, last_day))
+            rows = rows if first_day is None else rows.where(day >= first_day)
+            return rows if last_day is None else rows.where(day <= last_day)
 
         return Lab(read)
 

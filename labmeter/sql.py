@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return.
 
 Beside most queries lies a ``.sql`` file in DuckDB's dialect that computes the same result in the
-most direct way, for the default settings and with no regard for scale. The files document the rules,
+most direct way, for one example period and with no regard for scale. The files document the rules,
 and the tests hold each Spark plan to its statement. A line ``-- uses: a, b`` makes other files
 available as named subqueries.
 """

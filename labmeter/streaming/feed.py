@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from labmeter.functions.clock import instant, micros
 from labmeter.plans.feed.facts import session_fact_columns
 from labmeter.plans.feed.rows import FEED_COLUMNS, describe, with_local_time
-from labmeter.settings import DEFAULTS, Settings
+from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.sources.schemas import ddl
 from labmeter.storage.scratch import materialize
@@ -35,9 +35,10 @@ class SessionFeed(StreamJob):
         spark: SparkSession,
         folder: str,
         directory: Source,
-        settings: Settings = DEFAULTS,
+        settings: Settings | None = None,
         memory: timedelta = timedelta(days=14),
     ):
+        settings = settings or default_settings()
         super().__init__(spark, folder)
         self.directory, self.settings, self.memory = directory, settings, memory
         self._feed = AppendTable(spark, f"{folder}/feed", ddl(FEED_COLUMNS))

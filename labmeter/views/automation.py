@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from labmeter.functions.clock import day_of, from_millis
 from labmeter.functions.columns import is_true
 from labmeter.functions.csv import split_record, unquoted
+from labmeter.functions.numbers import default_zero
 from labmeter.operators.joins import join_summary
 
 COUNTS = ["executions", "passed", "failed", "duration_millis"]
@@ -77,6 +78,14 @@ def current_totals(totals: DataFrame) -> DataFrame:
     return join_summary(totals, newest.select("download_id"), ["download_id"], "semi")
 
 
+def as_count(total: Column) -> Column:
+    """An exact total as a bigint. One that does not fit becomes null, which no other total is.
+
+    Only absurd counts in a download can cause that, and they must not stop the figures of everyone else.
+    """
+    return default_zero(total).try_cast("long")
+
+
 def _with_header(downloads: DataFrame) -> DataFrame:
     first_line = F.split("body", _LINE_END, 2)[0]
     return downloads.withColumn("header", F.transform(split_record(first_line), unquoted))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from labmeter import Lab
+from labmeter import Lab, Settings
 from labmeter.sources.schemas import BILLING_SEGMENTS, TABLES, ddl
 
 HOST = "a.lab.example"
@@ -20,6 +21,14 @@ ANN = "ann@corp.example"
 PHONE = "phone"
 NOON = datetime(2024, 2, 5, 12)
 
+# The period of the sample labs, which the SQL statements assume too.
+SAMPLE_SETTINGS = Settings(
+    run_date=date(2024, 4, 1),
+    report_start=date(2017, 1, 1),
+    logs_start=date(2023, 10, 1),
+    as_of=(datetime(2024, 2, 1), datetime(2024, 2, 2), datetime(2024, 4, 1, 18)),
+)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -41,6 +50,10 @@ def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def settings_with(**changes) -> Settings:
+    return replace(SAMPLE_SETTINGS, **changes)
+
+
 def at(minutes: float) -> datetime:
     return NOON + timedelta(minutes=minutes)
 

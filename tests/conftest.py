@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from labmeter import build_session
+from labmeter import build_session, set_default_settings
 from labmeter.operators.slicing import HOT_KEY_ROWS
-from tests.builders import write_lab
+from tests.builders import SAMPLE_SETTINGS, write_lab
 from tests.messy_lab import messy_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -23,6 +23,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
     }
+    set_default_settings(SAMPLE_SETTINGS)
     session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -31,6 +32,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample labs ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -76,8 +76,12 @@ def test_a_heavy_hitter_is_found_among_more_names_than_there_are_counters(spark)
 def test_the_export_size_matches_the_feed_as_written(spark, messy):
     feed = plans.feed_export(spark, messy).withColumn("duration_hours", F.lit("x" * 18))
     exact = feed.groupBy("fqdn").agg(F.count("*"), F.avg(record_bytes(csv_record(feed.columns, FEED_TIME))))
-    expected = [
-        (fqdn, records, pytest.approx(mean), 5000 // mean, math.ceil(records / (5000 // mean)))
-        for fqdn, records, mean in rows_of(exact)
-    ]
-    assert rows_of(plans.approx_export_size(spark, messy, budget=5000)) == expected
+    estimates = rows_of(plans.approx_export_size(spark, messy, budget=5000))
+    for (fqdn, records, mean, per_chunk, chunks), expected in zip(estimates, rows_of(exact), strict=True):
+        assert (fqdn, records, pytest.approx(mean, rel=0.001)) == expected
+        assert (per_chunk, chunks) == (5000 // mean, math.ceil(records / per_chunk))
+
+
+def test_the_export_size_of_a_busy_account_is_estimated_closely(spark):
+    lab = many(spark, closed(at(0)), 150_000, duration_in_millis="bigint(1 + n % 50000)")
+    assert rows_of(plans.approx_export_size(spark, lab), "records") == [(pytest.approx(50_000, rel=0.03),)]

@@ -9,14 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from labmeter import Settings, plans
+from labmeter import plans
 from labmeter.export.dates import SyncDates, advance_sync_dates
 from labmeter.export.delivery import Destination, Upload
 from labmeter.export.feed import FeedExport
 from labmeter.export.packing import ByteCap
 from labmeter.export.relay import relay_downloads
 from labmeter.plans.feed.rows import FEED_COLUMNS
-from tests.builders import HOST, at, closed, download, frame, lab_of, tenant
+from tests.builders import HOST, at, closed, download, frame, lab_of, settings_with, tenant
 from tests.compare import rows_of
 
 JANUARY, MARCH, APRIL = date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1)
@@ -50,7 +50,7 @@ def test_only_tenants_with_a_failed_chunk_are_sent_again(spark, tmp_path):
 
     def run(inbox: str, **failures: str):
         job = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / inbox, **failures))
-        return job, rows_of(job.run_hosted(lab, Settings(), ByteCap(500)).outcome, *OUTCOME)
+        return job, rows_of(job.run_hosted(lab, settings_with(), ByteCap(500)).outcome, *OUTCOME)
 
     job, outcome = run("first", refuse="refused_*_2", crash="crashed_*_1")
     assert outcome == [
@@ -83,7 +83,7 @@ def test_a_site_resumes_after_a_crash_and_then_sends_only_new_days(spark, tmp_pa
 
     def run(inbox: str, run_date: date) -> dict[str, bytes]:
         job = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / inbox))
-        job.run_on_premises(lab, Settings(run_date=run_date))
+        job.run_on_premises(lab, settings_with(run_date=run_date))
         return received(tmp_path / inbox)
 
     def crash(*_):
@@ -102,7 +102,7 @@ def test_a_site_resumes_after_a_crash_and_then_sends_only_new_days(spark, tmp_pa
 def test_a_host_name_that_is_awkward_in_a_path_is_delivered(spark, tmp_path):
     host = "bücher/a b%20:8443"
     lab = lab_of(spark, device_events=[closed(at(0), fqdn=host)], tenants=[tenant(host)])
-    run = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / "inbox")).run_hosted(lab, Settings())
+    run = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / "inbox")).run_hosted(lab, settings_with())
     assert rows_of(run.outcome, *OUTCOME) == [(host, 1, True, APRIL)]
 
 

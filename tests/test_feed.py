@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 import pytest
 
-from labmeter import Settings, plans
+from labmeter import plans
 from labmeter.plans.feed.rows import FEED_COLUMNS
-from tests.builders import ANN, at, closed, device, lab_of, labels_of_first_user, reservation, tenant, user
+from tests.builders import ANN, at, closed, device, lab_of, labels_of_first_user, reservation, settings_with, tenant, user
 from tests.compare import in_order, rows_of
 
 
@@ -44,7 +44,7 @@ def test_a_mixed_case_login_has_an_organization_in_sessions_and_roles_in_unused_
 
 def test_staff_are_told_by_their_login(spark):
     lab = lab_of(spark, device_events=[closed(at(0), username=name) for name in ("Bo@HQ.example", None)])
-    feed = plans.feed_sessions(spark, lab, Settings(staff_domain="@hq.example", staff_label="Staff"))
+    feed = plans.feed_sessions(spark, lab, settings_with(staff_domain="@hq.example", staff_label="Staff"))
     assert rows_of(feed, "username", "feed_type") == [("bo@hq.example", "Staff"), (None, "Customer")]
 
 
@@ -66,7 +66,7 @@ def test_only_a_live_last_row_yields_unused_time(spark):
 
 def test_adjacent_periods_add_up_to_the_whole(spark, messy):
     middle = date(2024, 2, 1)
-    halves = [Settings(run_date=middle), Settings(report_start=middle)]
+    halves = [settings_with(run_date=middle), settings_with(report_start=middle)]
     earlier, later = (rows_of(plans.feed_export(spark, messy, half)) for half in halves)
     assert earlier and later
     assert in_order(earlier + later) == rows_of(plans.feed_export(spark, messy))

@@ -9,9 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from labmeter import Lab, learning
+from labmeter import Lab, Period, learning
 from labmeter.functions.clock import instant
-from labmeter.learning.churn import score_churn
+from labmeter.learning.churn import daily_opens, score_churn
 from labmeter.learning.segments import HABITS
 from tests.builders import at, closed, device, lab_of, reservation
 from tests.compare import assert_matches_sql, rows_of, sql_rows
@@ -69,7 +69,8 @@ def test_churn_is_predicted_by_the_saved_model_from_the_past_alone(spark, messy,
     cutoff = date(2024, 3, 2)
     past = with_events_before(Lab.open(spark, messy), cutoff)
     expected = pytest.approx(probabilities(predictions))
-    assert probabilities(score_churn(past.device_events, cutoff, f"{tmp_path}/model")) == expected
+    daily = daily_opens(past, Period(None, cutoff))
+    assert probabilities(score_churn(daily, cutoff, f"{tmp_path}/model")) == expected
     assert probabilities(learning.user_churn_model(spark, past)) == expected
 
 
@@ -84,12 +85,24 @@ def test_no_shows_are_predicted_without_the_sessions_that_decide_them(spark, mes
     predictions = learning.reservation_no_show_model(spark, messy)
     assert_matches_sql(predictions.drop("probability"), messy, NO_SHOWS)
 
-    # Sessions that close during the first of March still decide bookings of February.
-    past = with_events_before(Lab.open(spark, messy), date(2024, 3, 2))
+    past = with_events_before(Lab.open(spark, messy), date(2024, 3, 1))
     blind = learning.reservation_no_show_model(spark, past)
     assert probabilities(blind) == pytest.approx(probabilities(predictions))
 
 
+def test_a_long_session_that_closes_later_does_not_reach_back_into_training(spark):
+    first_of_march = 24.5 * 24 * 60
+    in_march = reservation(2, reservation_id="r2", start=first_of_march + 60, end=first_of_march + 120)
+    long_session = closed(at(first_of_march + 33 * 60), minutes=30 * 24 * 60)
+    with_it, without = (
+        learning.reservation_no_show_model(
+            spark, lab_of(spark, reservation_events=[reservation(1), in_march], device_events=events)
+        )
+        for events in ([long_session], [])
+    )
+    assert probabilities(with_it) == pytest.approx(probabilities(without))
+
+
 def test_without_history_the_odds_are_even(spark):
     in_march = 30 * 24 * 60
     lab = lab_of(spark, reservation_events=[reservation(1, start=in_march, end=in_march + 60)])

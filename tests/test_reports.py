@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from labmeter import Settings, plans
+from labmeter import Settings, plans, settings
 from labmeter.sql import statement
-from tests.builders import ANN, at, closed, device, lab_of, labels_of_first_user, opened, user
+from tests.builders import ANN, at, closed, device, lab_of, labels_of_first_user, opened, order, settings_with, user
 from tests.compare import assert_matches_sql, rows_of
 
 
 @pytest.mark.parametrize("report", [plans.session_detail, plans.last_opened, plans.token_ledger])
 def test_a_limit_cuts_each_tenants_report_where_sql_does(spark, messy, report):
     limit = 2 if report is plans.last_opened else 25
-    sql = statement(report.__name__).replace("10000", str(limit))
-    assert_matches_sql(report(spark, messy, Settings(report_limit=limit)), messy, sql)
+    sql = statement(report.__name__).replace("getvariable('report_limit')", str(limit))
+    assert_matches_sql(report(spark, messy, settings_with(report_limit=limit)), messy, sql)
 
 
 @pytest.mark.parametrize("limit, minutes", [(2, [3, 3]), (3, [3, 3, 2, 2]), (None, [3, 3, 2, 2, 1, 1])])
@@ -28,7 +28,7 @@ def test_the_detail_limit_counts_repeats_but_not_groups(spark, limit, minutes):
         devices=[device()],
         **labels_of_first_user(roles=[], groups=["QA", "Dev"]),
     )
-    report = plans.session_detail(spark, lab, Settings(report_limit=limit))
+    report = plans.session_detail(spark, lab, settings_with(report_limit=limit), ordered=True)
     assert [line.event_time for line in report.collect()] == [at(minute) for minute in minutes]
 
 
@@ -36,7 +36,7 @@ def test_users_who_never_came_are_listed_last(spark):
     people = [user("never@corp.example"), user(), user("bo@corp.example"), user("x@other.example")]
     events = [opened(at(9)), opened(at(5), username="bo@corp.example")]
     lab = lab_of(spark, lab_users=people, device_events=events)
-    report = plans.last_opened(spark, lab, Settings(email_pattern="%@corp.example"))
+    report = plans.last_opened(spark, lab, settings_with(email_pattern="%@corp.example"))
     assert [line.username for line in report.collect()] == ["bo@corp.example", ANN, "never@corp.example"]
 
 
@@ -53,3 +53,34 @@ def test_monthly_totals_include_the_closing_midnight_and_count_under_each_role(s
     assert rows_of(plans.monthly_hours(spark, lab), *totals) == [(2024, 4, 1, 3)]
     by_role = rows_of(plans.role_monthly_hours(spark, lab), "role", *totals)
     assert by_role == [("a", 2024, 4, 1, 3), ("b", 2024, 4, 1, 3)]
+
+
+@pytest.mark.parametrize("report", [plans.session_detail, plans.last_opened, plans.token_ledger])
+def test_a_large_tenants_report_is_whole(spark, report):
+    names = [f"u{number}@corp.example" for number in range(12_000)]
+    lab = lab_of(
+        spark,
+        lab_users=[user(name, number) for number, name in enumerate(names)],
+        devices=[device()],
+        device_events=[closed(at(0), username=name) for name in names],
+        billing_admin=[order(at(0), 10, username=name) for name in names],
+    )
+    assert rows_of(report(spark, lab), "username") == sorted(zip(names))
+
+
+def test_without_a_start_the_reports_cover_all_history(spark):
+    times = [datetime(1969, 7, 20), datetime(2030, 5, 1)]
+    events = [event for time in times for event in (opened(time), closed(time))]
+    lab = lab_of(spark, device_events=events, lab_users=[user()], devices=[device()])
+    everything = Settings(run_date=date(2031, 1, 1))
+    for report in (plans.session_detail, plans.feed_export):
+        assert rows_of(report(spark, lab, everything), "event_time") == list(zip(times))
+    assert rows_of(plans.monthly_hours(spark, lab, everything), "year") == [(1969,), (2030,)]
+    with pytest.raises(ValueError, match="first day"):
+        plans.rolling_active_users(spark, lab, everything)
+
+
+def test_no_run_date_is_assumed(spark, monkeypatch):
+    monkeypatch.setattr(settings, "_defaults", None)
+    with pytest.raises(ValueError, match="run date"):
+        plans.monthly_hours(spark, lab_of(spark))

@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmeter import Lab, Settings, plans
+from labmeter import Lab, learning, plans
 from labmeter.operators.bounds import earliest_day_per_key
-from labmeter.operators.joins import join_summary
+from labmeter.operators.joins import join_summary, salted_join
 from labmeter.sql import statement
-from tests.builders import configured
+from tests.builders import configured, settings_with
 from tests.compare import assert_matches_sql, rows_of
 
 # The registry is numbered in one task, and the heavy hitters are a summary of fixed size.
@@ -66,7 +66,7 @@ def partitioned_without(spark, messy, folder, unneeded: str) -> Lab:
 
 def test_a_short_period_does_not_open_old_date_partitions(spark, messy, tmp_path):
     lab = partitioned_without(spark, messy, tmp_path, "*/event_date=2023-*")
-    march = Settings(report_start=date(2024, 3, 1))
+    march = settings_with(report_start=date(2024, 3, 1))
     for query in (plans.feed_export, plans.token_reservations, plans.monthly_hours, plans.last_opened):
         assert rows_of(query(spark, lab, march)) == rows_of(query(spark, messy, march))
 
@@ -76,12 +76,30 @@ def test_one_tenants_first_export_does_not_open_the_history_of_the_others(spark,
     assert_matches_sql(plans.multi_tenant_export(spark, lab), messy, statement("multi_tenant_export"))
 
 
-@pytest.mark.parametrize("max_keys, days", [(2, [1, 2, None]), (1, [1, 1, 1])])
-def test_too_many_keys_share_the_earliest_day(spark, max_keys, days):
-    limits = [("a", date(2024, 1, 1)), ("b", date(2024, 1, 3)), ("b", date(2024, 1, 2)), ("c", None)]
-    rows = spark.createDataFrame(limits, "key string, day date")
-    bound = F.dayofmonth(earliest_day_per_key(rows, "key", "day", max_keys))
-    assert rows_of(rows.select("key", bound).distinct()) == list(zip("abc", days))
+def test_the_backlog_and_the_churn_model_do_not_open_old_date_partitions(spark, messy, tmp_path):
+    lab = partitioned_without(spark, messy, tmp_path, "fqdn=a.lab.example/event_date=2023-*")
+    assert_matches_sql(plans.export_backlog(spark, lab), messy, statement("export_backlog"))
+    may = settings_with(run_date=date(2024, 5, 1))
+    pruned, whole = (learning.user_churn_model(spark, source, may).drop("probability") for source in (lab, messy))
+    assert rows_of(whole) and rows_of(pruned) == rows_of(whole)
+
+
+def test_each_of_many_keys_keeps_its_own_earliest_day(spark):
+    rows = spark.range(3_000).selectExpr("string(id % 1500) AS key", "date_from_unix_date(int(id div 100)) AS day")
+    bound = F.unix_date(earliest_day_per_key(rows, "key", "day"))
+    found = dict(rows_of(spark.range(1_501).selectExpr("id", "string(id) AS key").select("id", bound)))
+    assert found == {key: key // 100 for key in range(1_500)} | {1_500: None}
+
+
+@pytest.mark.parametrize("report", [plans.monthly_hours, plans.role_monthly_hours])
+def test_the_monthly_reports_shuffle_no_free_text(spark, messy, report):
+    exchanges = [step for step in plan_of(report(spark, messy), "formatted").split("\n\n") if ") Exchange" in step]
+    assert exchanges and not any("event_data" in step for step in exchanges)
+
+
+def test_the_size_estimate_shuffles_no_session(spark, messy):
+    steps = plan_of(plans.approx_export_size(spark, messy), "formatted").split("\n\n")
+    assert not any("duration_hours" in step for step in steps if ") Exchange" in step)
 
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
@@ -96,3 +114,12 @@ def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
+    rows = spark.range(9_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
+    lookup = spark.range(-1, 100).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, lookup, ["key"], spread_by=["id"], how="left")
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+        assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 3_000

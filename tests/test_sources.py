@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labmeter import Lab, plans
-from labmeter.sources.csv import read_csv_extract, write_csv
+from labmeter.sources.csv import read_csv_extract, read_written_csv, write_csv
 from labmeter.sources.schemas import SchemaMismatch, conform
 from tests.builders import HOST, closed, frame
 from tests.compare import in_order, rows_of
@@ -46,9 +46,16 @@ def test_csv_keeps_every_text_exactly(spark, tmp_path):
     rows = [(text, datetime(2024, 3, 10, 2, 30, 0, 1), text) for text in texts]
     schema = "first string, time timestamp_ntz, last string"
     write_csv(spark.createDataFrame(rows, schema), f"{tmp_path}/out")
-    assert rows_of(read_csv_extract(spark, f"{tmp_path}/out", schema)) == in_order(rows)
+    assert rows_of(read_written_csv(spark, f"{tmp_path}/out", schema)) == in_order(rows)
 
 
 def test_csv_without_a_schema_is_read_as_text(spark, tmp_path):
     (tmp_path / "extract.csv").write_text("serial,count\n007,\n")
     assert rows_of(read_csv_extract(spark, str(tmp_path)), "serial", "count") == [("007", None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_csv_from_elsewhere_may_have_any_line_end(spark, tmp_path, line_end):
+    (tmp_path / "extract.csv").write_bytes(line_end.join(["a,b", '"two', 'lines",2', "x,3", ""]).encode())
+    assert rows_of(read_csv_extract(spark, str(tmp_path)), "a", "b") == [("two\nlines", "2"), ("x", "3")]
+    assert rows_of(read_csv_extract(spark, str(tmp_path), "a string, b int"), "b") == [(2,), (3,)]

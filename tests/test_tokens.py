@@ -6,8 +6,8 @@ from datetime import datetime
 
 import pytest
 
-from labmeter import Settings, plans
-from tests.builders import account, at, billed, closed, device, lab_of, order, reservation, segment, user
+from labmeter import plans
+from tests.builders import account, at, billed, closed, device, lab_of, order, reservation, segment, settings_with, user
 from tests.compare import rows_of
 
 # Sessions as (minute of the close, minutes of duration) around a slot from minute 0 to 60, and then the
@@ -85,7 +85,7 @@ def test_the_ledger_lists_charges_and_credits_newest_first(spark):
         accounts=[account()],
         devices=[device()],
     )
-    ledger = plans.token_ledger(spark, lab, Settings(run_date=midnight.date()))
+    ledger = plans.token_ledger(spark, lab, settings_with(run_date=midnight.date()), ordered=True)
     shown = ["charging_or_reservation_id", "tokens_charged", "tokens_wasted", "modified", "last_name"]
     assert ledger.select(shown).collect() == [
         ("c,1", 15, 0, "", "Lee Jr."),
