@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.sources.schemas import TABLES, ddl
+from labmeter.storage.scratch import materialize
 from labmeter.storage.tables import KeyedTable
-from labmeter.views.reservations import RESERVATION, is_creation, is_live, is_modification
+from labmeter.views.reservations import RESERVATION, is_creation, is_live, is_modification, reservation_part
 
 _LOG = TABLES["reservation_events"]
 _COPIED = [name for name in _LOG if name not in RESERVATION]
@@ -23,28 +24,33 @@ class ReservationState:
     """The last row of each reservation, whether it is live, when it was created and if it ever changed.
 
     A merge keeps the higher id, the earlier creation and either side's modification. Batches can
-    therefore be split anyhow, come in any order, and come again.
+    therefore be split anyhow, come in any order, and come again. Each tenant's reservations are divided
+    into ``buckets``, a number that is fixed once the table exists.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, ddl(_COLUMNS), RESERVATION)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 2):
+        self._table = KeyedTable(spark, path, ddl(_COLUMNS), RESERVATION, reservation_part(buckets))
 
     def merge(self, batch: DataFrame) -> None:
-        """Insert the new reservations of a batch and update the known ones. Others are not rewritten."""
-        changes = batch.dropna(subset="reservation_id").withColumns(
+        """Insert the new reservations of a batch and update the known ones. Others are not shuffled or rewritten."""
+        rows = batch.dropna(subset="reservation_id").withColumns(
             {"created_at": F.when(is_creation(), F.col("event_time")), "modified": is_modification()}
         )
-        stored = self.read().join(changes.select(RESERVATION).distinct(), RESERVATION, "semi")
-        merged = (
-            changes.unionByName(stored.drop("live"))
-            .groupBy(RESERVATION)
-            .agg(
-                F.max_by(F.struct(*_COPIED), "id").alias("last"),
-                F.min("created_at").alias("created_at"),
-                F.bool_or("modified").alias("modified"),
-            )
-        )
-        self._table.upsert(merged.select("*", "last.*").withColumn("live", is_live()))
+        changed = materialize(_merged(rows))
+        self._table.upsert(_merged(changed.unionByName(self._table.look_up(changed))))
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(RESERVATION)
+        .agg(
+            F.max_by(F.struct(*_COPIED), "id").alias("last"),
+            F.min("created_at").alias("created_at"),
+            F.bool_or("modified").alias("modified"),
+        )
+        .select(*RESERVATION, "last.*", "created_at", "modified")
+        .withColumn("live", is_live())
+    )

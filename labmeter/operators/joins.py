@@ -19,6 +19,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def null_safe_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` join in which null is a value like any other."""
+    others = others.select(*[F.col(key).alias(f"_{key}") for key in keys])
+    return rows.join(others, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

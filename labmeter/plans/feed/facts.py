@@ -1,8 +1,4 @@
-"""The two kinds of time in the feed, before users and devices are looked up.
-
-Both have the columns ``fqdn``, ``feed_type``, ``event_time`` (rounded to a second), ``duration_hours``,
-``handset_id``, ``username``, and ``clock``: the microsecond from which local hour and weekday are read.
-"""
+"""The two kinds of time in the feed, before users and devices are looked up."""
 
 from __future__ import annotations
 
@@ -28,6 +24,17 @@ from labmeter.views.skew import busy_devices
 CUSTOMER = "Customer"
 UNUSED = "Unused"
 
+# ``event_time`` is rounded to a second; ``clock`` is the microsecond from which local hour and weekday are read.
+FACT_COLUMNS = {
+    "fqdn": "string",
+    "feed_type": "string",
+    "event_time": "timestamp_ntz",
+    "clock": "bigint",
+    "duration_hours": "double",
+    "handset_id": "string",
+    "username": "string",
+}
+
 
 def feed_facts(lab: Lab, settings: Settings, since: Column | None = None) -> DataFrame:
     """Sessions and unused reservations of the report period together. Repeats are still present.

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,6 +37,13 @@ def store(rows: DataFrame, path: str, spark: SparkSession | None = None) -> Data
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+def local_frame(spark: SparkSession, rows: Iterable[tuple | dict], columns: str) -> DataFrame:
+    """A few rows, such as one per tenant, as part of the plan, where the planner knows their size."""
+    schema = StructType.fromDDL(columns)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

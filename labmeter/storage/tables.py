@@ -7,19 +7,23 @@ job that stops midway leaves the table as it was. A table takes one writer at a
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labmeter.operators.joins import null_safe_join
 from labmeter.operators.ranking import latest_per_key
+from labmeter.storage.files import is_complete, names_in, read_text, write_text
 
 _COMMIT_FOLDER = re.compile(r"(?P<number>\d{10})-(?P<label>.*)-[0-9a-f]{8}")
-_SNAPSHOT = "snapshot"
+_PART_FOLDER = "_part="
+_INHERITED = "_inherited.json"
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -30,86 +34,129 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
 class Commit(NamedTuple):
     number: int
     label: str
-    path: str
+    name: str
 
 
-class AppendTable:
-    """A table that grows by whole commits."""
+class _Table:
+    """Numbered and labelled commits. Writing one takes a single listing and no look into the older ones."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
 
+    def last_commit(self, label: str | None = None) -> Commit | None:
+        """The newest completed commit, or the newest with the given label."""
+        candidates = (commit for commit in reversed(self._attempts()) if label in (None, commit.label))
+        return next(filter(self._is_complete, candidates), None)
+
+    def _attempts(self) -> list[Commit]:
+        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, names_in(self.spark, self.path)))
+        return [Commit(int(match["number"]), match["label"], match[0]) for match in matches]
+
+    def _is_complete(self, commit: Commit) -> bool:
+        return is_complete(self.spark, f"{self.path}/{commit.name}")
+
+    def _next_commit(self, label: str) -> Commit:
+        number = 1 + max((commit.number for commit in self._attempts()), default=0)
+        return Commit(number, label, f"{number:010d}-{label}-{uuid.uuid4().hex[:8]}")
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+
+
+class AppendTable(_Table):
+    """A table that grows by whole commits."""
+
     def commits(self) -> list[Commit]:
         """The completed commits, oldest first."""
-        matches = filter(None, map(_COMMIT_FOLDER.fullmatch, _completed_folders(self.spark, self.path)))
-        return sorted(Commit(int(m["number"]), m["label"], f"{self.path}/{m[0]}") for m in matches)
+        return list(filter(self._is_complete, self._attempts()))
 
     def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Commit ``rows`` and return them as stored, so that using them does not compute them again."""
-        number = 1 + max((commit.number for commit in self.commits()), default=0)
-        commit = Commit(number, label, f"{self.path}/{number:010d}-{label}-{uuid.uuid4().hex[:8]}")
-        rows.to(self.schema).write.parquet(commit.path)
+        commit = self._next_commit(label)
+        rows.to(self.schema).write.parquet(f"{self.path}/{commit.name}")
         return self.read([commit])
 
     def append_once(self, rows: DataFrame, label: str) -> DataFrame:
         """Like :meth:`append`, but if ``label`` was committed before, return that commit instead."""
-        done = [commit for commit in self.commits() if commit.label == label]
-        return self.read(done) if done else self.append(rows, label)
+        done = self.last_commit(label)
+        return self.read([done]) if done else self.append(rows, label)
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, or of all."""
-        commits = self.commits() if commits is None else commits
-        if not commits:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[commit.path for commit in commits])
+        return self._scan(commit.name for commit in (self.commits() if commits is None else commits))
 
     def read_last(self) -> DataFrame:
         """The rows of the newest commit, for a table in which each commit replaces the one before."""
-        return self.read(self.commits()[-1:])
+        last = self.last_commit()
+        return self.read([last] if last else [])
 
 
-class KeyedTable:
+class KeyedTable(_Table):
     """A table with one row per key, in which rows are inserted, updated and deleted.
 
-    A change stores only the rows that it touches, and reading picks the newest row of each key. After
-    ``compact_after`` changes the table is written out whole, which bounds the work of a read.
+    A change stores only the rows that it touches, and reading picks the newest row of each key. The
+    expression ``part``, of the keys, divides the table into folders and must stay the same for its whole
+    life. A change or lookup opens only its own parts, and a part that has ``compact_after`` changes is
+    written out whole, so their cost does not depend on the rest of the table or on its history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        part: Column | None = None,
+        compact_after: int = 20,
     ):
+        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean")
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._changes = AppendTable(spark, path, f"{schema}, _version bigint, _deleted boolean")
+        # Names that need no escaping in a path. Values that come out alike merely share a part.
+        self._part = F.regexp_replace(F.concat_ws("", F.lit("p"), F.lit(part)), r"[^a-z0-9.-]", "_").alias("_part")
 
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None, label: str = "rows") -> None:
         """Store ``rows``, one per key. Those that meet ``delete_where`` remove their key instead."""
-        commits = self._needed_commits()
-        version = F.lit(commits[-1].number + 1 if commits else 1)
-        deleted = F.lit(False) if delete_where is None else delete_where
-        self._changes.append(rows.withColumns({"_version": version, "_deleted": deleted}))
-        if len(commits) >= self.compact_after:
-            whole = self.read().withColumns({"_version": version, "_deleted": F.lit(False)})
-            self._changes.append(whole, _SNAPSHOT)
+        self._commit(rows, F.lit(False) if delete_where is None else delete_where, label, self._live())
+        live = self._live()
+        crowded = {part: live.pop(part) for part in list(live) if len(live[part]) > self.compact_after}
+        if crowded:
+            self._commit(self._current(crowded), F.lit(False), "snapshot", live)
 
     def read(self) -> DataFrame:
         """The current rows. Later changes to the table do not affect the returned DataFrame."""
-        commits = self._needed_commits()
-        rows = self._changes.read(commits)
-        if len(commits) > 1:
+        return self._current(self._live())
+
+    def look_up(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in ``keys``, which must determine the part."""
+        live = self._live()
+        parts = {part for (part,) in wanted.select(self._part).distinct().collect()} if live else set()
+        return self._current({part: live[part] for part in parts & live.keys()}, wanted.select(*keys or self.keys))
+
+    def _current(self, live: Mapping[str, list[str]], wanted: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(f"{name}/{_PART_FOLDER}{part}" for part, names in live.items() for name in names)
+        if wanted is not None:
+            rows = null_safe_join(rows, wanted.distinct(), wanted.columns, "semi")
+        if any(len(names) > 1 for names in live.values()):
             rows = latest_per_key(rows, self.keys, "_version")
         return rows.where("_deleted IS NOT TRUE").drop("_version", "_deleted")
 
-    def _needed_commits(self) -> list[Commit]:
-        commits = self._changes.commits()
-        snapshots = [index for index, commit in enumerate(commits) if commit.label == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-
-def _completed_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the subfolders that Spark finished writing, on whichever file system holds ``path``."""
-    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
-    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
-    return [status.getPath().getParent().getName() for status in found or ()]
+    def _live(self) -> dict[str, list[str]]:
+        """For each part, the commits that make it up: those that the newest one inherited, and itself."""
+        if not (last := self.last_commit()):
+            return {}
+        live = json.loads(read_text(self.spark, f"{self.path}/{last.name}/{_INHERITED}"))
+        for name in names_in(self.spark, f"{self.path}/{last.name}"):
+            if name.startswith(_PART_FOLDER):
+                live.setdefault(name.removeprefix(_PART_FOLDER), []).append(last.name)
+        return live
+
+    def _commit(self, rows: DataFrame, deleted: Column, label: str, inherited: Mapping[str, list[str]]) -> None:
+        commit = self._next_commit(label)
+        folder = f"{self.path}/{commit.name}"
+        write_text(self.spark, f"{folder}/{_INHERITED}", json.dumps(inherited))
+        stored = rows.withColumns({"_version": F.lit(commit.number), "_deleted": deleted}).to(self.schema)
+        stored.select("*", self._part).hint("rebalance", "_part").write.parquet(folder, "append", "_part")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from labmeter.functions.clock import month_of
 from labmeter.sources.schemas import TABLES, ddl
-from labmeter.storage.tables import AppendTable, KeyedTable
+from labmeter.storage.scratch import materialize
+from labmeter.storage.tables import KeyedTable
 from labmeter.streaming.job import StreamJob
-from labmeter.views.automation import COUNTS, REQUEST, current_totals, download_totals
+from labmeter.views.automation import COUNTS, REQUEST, as_count, current_totals, download_totals
 
 _DAY = ["fqdn", "stats_date"]
 _SUMS = ["lines", *COUNTS]
@@ -26,16 +28,17 @@ class DailyTestTotals(StreamJob):
     """Each tenant's test totals per day, from the newest readable download of every request.
 
     Downloads may arrive in any order. Each is parsed once and its totals are kept; a batch then adds up
-    anew only the days that it touches. A tenant that a newer download omits loses its row. A total too
-    large for a bigint becomes null instead of stopping the stream.
+    anew only the days that it touches, and opens only their months. A tenant that a newer download omits
+    loses its row. A total is null if, and only if, it is too large for a bigint.
     """
 
     table = "automation_downloads"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._downloads = AppendTable(spark, f"{folder}/downloads", ddl(_DOWNLOAD_COLUMNS))
-        self._totals = KeyedTable(spark, f"{folder}/totals", ddl(_TOTAL_COLUMNS), _DAY)
+        month, download_keys = month_of("stats_date"), [*_DAY, "download_id"]
+        self._downloads = KeyedTable(spark, f"{folder}/downloads", ddl(_DOWNLOAD_COLUMNS), download_keys, month)
+        self._totals = KeyedTable(spark, f"{folder}/totals", ddl(_TOTAL_COLUMNS), _DAY, month)
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -44,13 +47,14 @@ class DailyTestTotals(StreamJob):
         return stream.writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._downloads.append_once(download_totals(batch), f"batch-{batch_id}")
-        touched = self._downloads.read().join(arrived.select("stats_date").distinct(), "stats_date", "semi")
+        arrived = materialize(download_totals(batch), self.spark)
+        self._downloads.upsert(arrived)
+        touched = self._downloads.look_up(arrived, ["stats_date"])
         # Every tenant ever seen on these days takes part, so that one left without lines is deleted.
         totals = (
             current_totals(touched)
             .unionByName(touched.select(_DAY), allowMissingColumns=True)
             .groupBy(_DAY)
-            .agg(*[F.sum(name).try_cast("long").alias(name) for name in _SUMS])
+            .agg(*[as_count(F.sum(name)).alias(name) for name in _SUMS])
         )
-        self._totals.upsert(totals, delete_where=F.isnull("lines"))
+        self._totals.upsert(totals, delete_where=F.col("lines") == 0)

@@ -6,42 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from labmeter.storage.scratch import materialize
 from labmeter.storage.tables import KeyedTable
 from labmeter.streaming.job import StreamJob
-from labmeter.views.reservations import RESERVATION, is_booking, successful_changes
+from labmeter.views.reservations import RESERVATION, is_booking, reservation_part, successful_changes
 
 _COLUMNS = (
     "fqdn string, reservation_id string, id bigint, reserved_to string, handset_id string, "
-    "start_time timestamp_ntz, end_time timestamp_ntz, changes bigint"
+    "start_time timestamp_ntz, end_time timestamp_ntz, changes bigint, stands boolean"
 )
+_OF_LAST_ROW = ["id", "reserved_to", "handset_id", "start_time", "end_time", "stands"]
 
 
 class StandingBookings(StreamJob):
     """One row per standing booking, with the number of successful ``changes`` made to it.
 
-    Rows may arrive in any order and however late. The state therefore remembers the highest id of every
-    reservation, cancelled ones included, so that an older row cannot bring one back.
+    Rows may arrive in any order and however late. The table therefore keeps the highest id of every
+    reservation, cancelled ones included, so that an older row cannot bring one back. The stream itself
+    holds no state. Each tenant's reservations are divided into ``buckets``, fixed once the job has run.
     """
 
     table = "reservation_events"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 2):
         super().__init__(spark, folder)
-        self._bookings = KeyedTable(spark, f"{folder}/bookings", _COLUMNS, RESERVATION)
+        self._reservations = KeyedTable(spark, f"{folder}/bookings", _COLUMNS, RESERVATION, reservation_part(buckets))
 
     def read(self) -> DataFrame:
-        return self._bookings.read()
+        return self._reservations.read().where("stands").drop("stands")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        slot = ["reserved_to", "handset_id", "start_time", "end_time"]
-        row = F.struct("id", "event_type", "event_time", *slot)
-        current = (
-            successful_changes(stream)
-            .groupBy(RESERVATION)
-            .agg(F.max(row).alias("last"), F.count("*").alias("changes"))
-            .select(*RESERVATION, "last.*", "changes")
-        )
-        return current.writeStream.outputMode("update").foreachBatch(self._apply)
-
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        self._bookings.upsert(changed, delete_where=~is_booking())
+        return stream.writeStream.foreachBatch(self._apply)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        label = f"batch-{batch_id}"
+        if self._reservations.last_commit(label):
+            return
+        rows = successful_changes(batch).withColumns({"changes": F.lit(1), "stands": is_booking()})
+        changed = materialize(_merged(rows), self.spark)
+        self._reservations.upsert(_merged(changed.unionByName(self._reservations.look_up(changed))), label=label)
+
+
+def _merged(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy(RESERVATION)
+        .agg(F.max(F.struct(*_OF_LAST_ROW)).alias("last"), F.sum("changes").alias("changes"))
+        .select(*RESERVATION, "last.*", "changes")
+    )

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labmeter.functions.clock import instant, micros
-from labmeter.plans.feed.facts import session_fact_columns
+from labmeter.functions.clock import day_of, instant
+from labmeter.operators.joins import null_safe_join
+from labmeter.plans.feed.facts import FACT_COLUMNS, session_fact_columns
 from labmeter.plans.feed.rows import FEED_COLUMNS, describe, with_local_time
 from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.sources.schemas import ddl
 from labmeter.storage.scratch import materialize
-from labmeter.storage.tables import AppendTable
+from labmeter.storage.tables import AppendTable, KeyedTable
 from labmeter.streaming.job import StreamJob
 from labmeter.views.events import valid_sessions
 
@@ -23,43 +22,32 @@ from labmeter.views.events import valid_sessions
 class SessionFeed(StreamJob):
     """Feed rows for sessions as they arrive, described from the directories in ``directory``.
 
-    Rows must come in order of ``received_at``. A session that arrives after its day was processed is
-    still included, whereas the export by date would miss it. A repeat is dropped if it arrives within
-    ``memory`` of the first copy. Unused reservations stay with the batch export, as later rows revise them.
+    Rows may come in any order, however late and however often; each session is sent once. The sessions
+    sent so far are kept by day, and a batch is compared only with the days that it touches. Unused
+    reservations stay with the batch export, as later rows revise them.
     """
 
     table = "device_events"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        directory: Source,
-        settings: Settings | None = None,
-        memory: timedelta = timedelta(days=14),
-    ):
-        settings = settings or default_settings()
+    def __init__(self, spark: SparkSession, folder: str, directory: Source, settings: Settings | None = None):
         super().__init__(spark, folder)
-        self.directory, self.settings, self.memory = directory, settings, memory
+        self.directory, self.settings = directory, settings or default_settings()
         self._feed = AppendTable(spark, f"{folder}/feed", ddl(FEED_COLUMNS))
+        self._sent = KeyedTable(spark, f"{folder}/sent", ddl(FACT_COLUMNS), list(FACT_COLUMNS), day_of("event_time"))
 
     def read(self) -> DataFrame:
         return self._feed.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        arrived = F.timestamp_micros(micros("received_at")).alias("arrived")
-        facts = valid_sessions(stream).select(*session_fact_columns(self.settings), arrived)
-        first_copies = (
-            facts.where(F.col("event_time") >= instant(self.settings.first_sync))
-            .withWatermark("arrived", f"{self.memory.total_seconds():.0f} seconds")
-            .dropDuplicatesWithinWatermark(facts.drop("arrived").columns)
-        )
-        return first_copies.drop("arrived").writeStream.foreachBatch(self._apply)
+        facts = valid_sessions(stream).select(session_fact_columns(self.settings))
+        due = facts.where(F.col("event_time") >= instant(self.settings.first_sync))
+        return due.writeStream.foreachBatch(self._apply)
 
-    def _apply(self, facts: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         # The stream's own session plans without adaptive execution, which the lookups need for hot keys.
-        stored = materialize(facts, self.spark)
-        if not stored.isEmpty():
+        facts = materialize(batch.distinct(), self.spark)
+        new = materialize(null_safe_join(facts, self._sent.look_up(facts), facts.columns, "anti"))
+        if not new.isEmpty():
             lab = Lab.open(self.spark, self.directory)
-            rows = describe(with_local_time(stored, F.lit(self.settings.zone)), lab)
-            self._feed.append_once(rows, f"batch-{batch_id}")
+            self._feed.append_once(describe(with_local_time(new, F.lit(self.settings.zone)), lab), f"batch-{batch_id}")
+            self._sent.upsert(new)

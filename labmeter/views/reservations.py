@@ -23,6 +23,11 @@ DELETE = "RESERVATION_DELETE"
 RESERVATION = ["fqdn", "reservation_id"]
 
 
+def reservation_part(buckets: int) -> Column:
+    """Divides a stored table of reservations by tenant, and each tenant's by a hash of their ids."""
+    return F.concat_ws("-", "fqdn", F.pmod(F.xxhash64("reservation_id"), F.lit(buckets)))
+
+
 def cancelled() -> Column:
     """A delete made before the slot began. A later one releases a slot that was already held."""
     return (F.col("event_type") == DELETE) & (F.col("event_time") < F.col("start_time"))

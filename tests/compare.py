@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,12 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def assert_matches_sql(frame: DataFrame, folder: Path | str, sql: str) -> None:
     assert_same_table(frame.toArrow(), run_sql(folder, with_subqueries(sql)))
 

@@ -8,7 +8,18 @@ import pytest
 
 from labmeter import plans
 from labmeter.plans.feed.rows import FEED_COLUMNS
-from tests.builders import ANN, at, closed, device, lab_of, labels_of_first_user, reservation, settings_with, tenant, user
+from tests.builders import (
+    ANN,
+    at,
+    closed,
+    device,
+    lab_of,
+    labels_of_first_user,
+    reservation,
+    settings_with,
+    tenant,
+    user,
+)
 from tests.compare import in_order, rows_of
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 import shutil
 from datetime import date
@@ -17,7 +15,7 @@ from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.joins import join_summary, salted_join
 from labmeter.sql import statement
 from tests.builders import configured, settings_with
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 # The registry is numbered in one task, and the heavy hitters are a summary of fixed size.
 _BOUNDED = {"active_tenants", "approx_heavy_hitters"}
@@ -25,12 +23,6 @@ _BOUNDED = {"active_tenants", "approx_heavy_hitters"}
 _ITERATIVE = {"booking_delegation_rank", "device_sharing_clusters", "user_identity_clusters"}
 
 
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 @pytest.mark.parametrize("name", sorted(set(plans.__all__) - _BOUNDED - _ITERATIVE))
 def test_no_plan_pairs_rows_forces_a_broadcast_or_leaves_the_jvm(spark, messy, name):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

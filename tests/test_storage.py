@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from labmeter.storage.scratch import materialize, scratch_folder
 from labmeter.storage.tables import AppendTable, KeyedTable
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -60,3 +60,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 1)]
     table.upsert(spark.createDataFrame([("a", 2)], SCHEMA))
     assert rows_of(table.read()) == [("a", 2)]
+
+
+def test_a_change_opens_and_compacts_only_its_own_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], part=F.left("key", F.lit(1)), compact_after=2)
+    table.upsert(spark.createDataFrame([("a1", 0), ("a2", 0), ("b1", 0), (None, 0)], SCHEMA))
+    (untouched,) = tmp_path.glob("*/_part=pb/*.parquet")
+    content = untouched.read_bytes()
+    # Made-up content that corrupts the file on purpose, so that reading it would fail.
+    untouched.write_text("not Parquet")
+
+    for value in (1, 2, 3):
+        changed = spark.createDataFrame([("a1", value), (None, value)], SCHEMA)
+        table.upsert(changed)
+        assert rows_of(table.look_up(changed)) == [("a1", value), (None, value)]
+    assert {part.name for part in tmp_path.glob("*-snapshot-*/_part=*")} == {"_part=pa", "_part=p"}
+
+    untouched.write_bytes(content)
+    assert rows_of(table.read()) == [("a1", 3), ("a2", 0), ("b1", 0), (None, 3)]
+
+
+def test_a_lookup_narrows_to_its_keys_before_picking_the_newest_rows(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), spark.createDataFrame([("a", 1)], SCHEMA)
+    table.upsert(rows)
+    table.upsert(rows)
+    plan = plan_of(table.look_up(rows))
+    assert plan.rindex("Window") < plan.index("LeftSemi")

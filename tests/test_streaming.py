@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from labmeter.sources.stream import read_stream
-from labmeter.storage.tables import AppendTable
+from labmeter.storage.tables import AppendTable, KeyedTable
 from labmeter.streaming import DailyTestTotals, SessionFeed, StandingBookings, UnclosedOpens, UserVisits
 from tests.builders import ANN, arrow_table, at, closed, download, lab_of, opened, reservation, user
 from tests.compare import rows_of
@@ -124,27 +124,48 @@ def test_late_sessions_reach_the_feed_once(spark, tmp_path):
     assert rows_of(feed, "event_time", "organization") == [(at(-90 * DAY), "Corp"), (at(0), "Corp")]
 
 
-EVENT_BATCHES = [[opened(at(0)), opened(at(9 * DAY))], [opened(at(9 * DAY + 1)), opened(at(20 * DAY))]]
-DOWNLOAD_BATCHES = [[download(1, statistics("a", "b"))], [download(2, statistics("a", "a"))]]
+def test_neither_a_much_later_repeat_nor_a_back_filled_file_disturbs_the_feed(spark, tmp_path):
+    feeder = Feeder(spark, tmp_path, SessionFeed, directory=lab_of(spark))
+    feeder.feed(closed(at(0), username=None), closed(at(300 * DAY)))
+    (other_day,) = tmp_path.glob("job/sent/*/_part=p2024-12-01/*.parquet")
+    # Made-up content that corrupts the file on purpose, so that reading it would fail.
+    other_day.write_text("not Parquet")
+    feed = feeder.feed(closed(at(0), username=None, received_at=at(400 * DAY)), closed(at(5)))
+    assert rows_of(feed, "event_time") == [(at(0),), (at(5),), (at(300 * DAY),)]
 
 
-@pytest.mark.parametrize(
-    "kind, batches",
-    [(UserVisits, EVENT_BATCHES), (UnclosedOpens, EVENT_BATCHES), (DailyTestTotals, DOWNLOAD_BATCHES)],
-)
-def test_a_batch_counts_once_despite_a_crash_after_each_write(spark, tmp_path, monkeypatch, kind, batches):
-    feeder, append = Feeder(spark, tmp_path / "crashing", kind), AppendTable.append
+OPEN_BATCHES = [[opened(at(0)), opened(at(9 * DAY))], [opened(at(9 * DAY + 1)), opened(at(20 * DAY))]]
+CRASH_CASES = [
+    (UserVisits, OPEN_BATCHES, 2),
+    (UnclosedOpens, OPEN_BATCHES, 2),
+    (DailyTestTotals, [[download(1, statistics("a", "b"))], [download(2, statistics("a", "a"))]], 2),
+    (StandingBookings, [[reservation(2)], [reservation(1), reservation(3, reservation_id="r2")]], 1),
+    (SessionFeed, [[closed(at(0))], [closed(at(0)), closed(at(1))]], 2),
+]
 
-    def append_and_crash(*arguments):
-        append(*arguments)
-        raise OSError("crashed after a write")
+
+@pytest.mark.parametrize("kind, batches, tables", CRASH_CASES)
+def test_a_batch_counts_once_despite_a_crash_after_each_write(spark, tmp_path, monkeypatch, kind, batches, tables):
+    options = {"directory": lab_of(spark)} if kind is SessionFeed else {}
+    feeder, crashed = Feeder(spark, tmp_path / "crashing", kind, **options), set()
+
+    def crashing_once(write):
+        def write_and_crash(table, *arguments, **keywords):
+            result = write(table, *arguments, **keywords)
+            if table.path not in crashed:
+                crashed.add(table.path)
+                raise OSError("crashed after a write")
+            return result
+
+        return write_and_crash
 
     feeder.feed(*batches[0])
     with monkeypatch.context() as patch:
-        patch.setattr(AppendTable, "append", append_and_crash)
-        for attempt in (lambda: feeder.feed(*batches[1]), feeder.resume):
+        patch.setattr(AppendTable, "append", crashing_once(AppendTable.append))
+        patch.setattr(KeyedTable, "upsert", crashing_once(KeyedTable.upsert))
+        for attempt in (lambda: feeder.feed(*batches[1]), feeder.resume)[:tables]:
             with pytest.raises(StreamingQueryException, match="crashed"):
                 attempt()
 
-    undisturbed = rows_of(Feeder(spark, tmp_path / "undisturbed", kind).feed(*batches[0], *batches[1]))
+    undisturbed = rows_of(Feeder(spark, tmp_path / "undisturbed", kind, **options).feed(*batches[0], *batches[1]))
     assert undisturbed and rows_of(feeder.resume()) == undisturbed
