@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.export.packing import ByteCap, Packing, RowBudget
+from labmeter.export.packing import ORDER, ByteCap, Packing, RowBudget
 from labmeter.functions.csv import EXACT_TIME, csv_record, record_bytes, write_options
 from labmeter.session import shuffle_partitions
-from labmeter.sources.csv import read_csv_extract
+from labmeter.sources.csv import read_written_csv
 from labmeter.sources.lab import Lab, Source
 from labmeter.storage.scratch import scratch_folder, store
 from labmeter.storage.tables import empty_frame
@@ -23,26 +23,16 @@ _SMALL_CHUNK_BYTES = 1_000_000
 
 @dataclass(frozen=True)
 class Chunks:
-    """Written chunks, as read back from storage.
+    """Written chunks.
 
     Attributes:
-        folder: Where the files lie.
         manifest: Per file: ``series``, ``chunk``, ``path``, ``records``, ``record_bytes``, ``file_bytes``.
-        records: The rows in the files, with their ``series`` and ``chunk``.
+        records: The rows in the files, with their ``series`` and ``chunk``. They are parsed only if used.
     """
 
-    folder: str
     manifest: DataFrame
     records: DataFrame
 
-    def payloads(self) -> DataFrame:
-        """Per file: its ``series`` and ``chunk``, and its bytes as ``payload``."""
-        spark = self.manifest.sparkSession
-        contents = spark.read.load(self.folder, "binaryFile")
-        if "chunk" not in contents.columns:
-            return empty_frame(spark, "series string, chunk bigint, payload binary")
-        return contents.selectExpr("string(series) AS series", "bigint(chunk) AS chunk", "content AS payload")
-
 
 def write_chunks(
     rows: DataFrame,
@@ -51,7 +41,7 @@ def write_chunks(
     time_format: str = EXACT_TIME,
     summaries: Sequence[Column] = (),
 ) -> Chunks:
-    """Write ``rows`` as one headed CSV file per chunk, and a manifest that is measured from the files.
+    """Write ``rows`` as one headed CSV file per chunk, and a manifest of their records and sizes.
 
     The text column ``series`` is not written. It keeps apart rows that must not share a file, and each
     series numbers its chunks from 1. Files go to ``<folder>/files/series=<s>/chunk=<n>/``, and none is
@@ -59,26 +49,43 @@ def write_chunks(
     """
     spark, files = rows.sparkSession, f"{folder}/files"
     columns = rows.drop("series").columns
+    placed = packing.pack(rows, csv_record(columns, time_format))
     lines = (
-        packing.pack(rows, csv_record(columns, time_format))
-        .repartition(shuffle_partitions(spark), "series", "chunk")
+        placed.repartition(shuffle_partitions(spark), "series", "chunk")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
-        .sortWithinPartitions("series", "chunk", "_offset")
+        .sortWithinPartitions("series", "chunk", *ORDER)
         .select(*columns, "series", "chunk")
     )
     options = {**write_options(time_format), "header": True, "maxRecordsPerFile": 0}
     lines.write.options(**options).partitionBy("series", "chunk").csv(files)
 
-    records = read_csv_extract(spark, files, lines.schema, time_format)
-    file_bytes, header_bytes = F.max("_metadata.file_size"), len(",".join(columns).encode()) + 1
-    path = F.col("_metadata.file_path").alias("path")
-    manifest = records.groupBy("series", "chunk", path).agg(
-        F.count("*").alias("records"),
-        (file_bytes - header_bytes).alias("record_bytes"),
-        file_bytes.alias("file_bytes"),
-        *summaries,
+    header_bytes = len(",".join(columns).encode()) + 1
+    sizes = _files(spark, folder).selectExpr(
+        "series", "chunk", "path", f"length - {header_bytes} AS record_bytes", "length AS file_bytes"
     )
-    return Chunks(files, store(manifest, f"{folder}/manifest"), records)
+    counts = placed.groupBy("series", "chunk").agg(F.sum("_copies").alias("records"), *summaries)
+    manifest = store(counts.join(sizes, ["series", "chunk"], "left"), f"{folder}/manifest")
+    return Chunks(manifest, read_written_csv(spark, files, lines.schema, time_format))
+
+
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``records`` of each ``series`` and ``chunk`` that was written to ``folder``."""
+    counts = spark.read.schema("series string, chunk bigint, records bigint").parquet(f"{folder}/manifest")
+    return counts.withColumn("folder", F.lit(folder))
+
+
+def read_payloads(spark: SparkSession, folder: str, series: Sequence[str]) -> DataFrame:
+    """The bytes of each file of the given series, as ``payload``. Those of other series are not opened."""
+    files = _files(spark, folder).where(F.col("series").isin(*series))
+    return files.select(F.lit(folder).alias("folder"), "series", "chunk", F.col("content").alias("payload"))
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file. Only ``content`` needs more than a listing."""
+    files = spark.read.load(f"{folder}/files", "binaryFile")
+    if "chunk" not in files.columns:
+        return empty_frame(spark, "series string, chunk bigint, path string, length bigint, content binary")
+    return files.withColumns({"series": F.col("series").cast("string"), "chunk": F.col("chunk").cast("long")})
 
 
 def chunk_by_bytes(

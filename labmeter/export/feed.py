@@ -3,27 +3,48 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from datetime import date
+from functools import reduce
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.export.chunks import Chunks, write_chunks
+from labmeter.export.chunks import Chunks, read_manifest, read_payloads, write_chunks
 from labmeter.export.dates import SyncDates
 from labmeter.export.delivery import Destination, deliver, dry_run
 from labmeter.export.packing import ByteCap, Packing, RowBudget
 from labmeter.functions.csv import FEED_TIME
-from labmeter.functions.numbers import default_zero
 from labmeter.functions.replies import parse_acknowledgement
 from labmeter.plans.feed.rows import FEED_COLUMNS, feed_for_entries
 from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
 from labmeter.sources.schemas import TABLES, ddl
-from labmeter.storage.scratch import materialize, scratch_folder, store
+from labmeter.storage.scratch import local_frame, scratch_folder
 from labmeter.storage.tables import AppendTable
-from labmeter.views.registry import exportable_entries
+from labmeter.views.registry import exportable_entries, skipped_entries
 
 _RECEIPT_COLUMNS = {**TABLES["upload_receipts"], "upload_id": "string", "error": "string"}
+_ENTRY_COLUMNS = "entry int, fqdn string, tz string, since date"
+_WINDOW_COLUMNS = "fqdn string, window_start date, window_end date"
+_SHIPMENT_COLUMNS = f"{_WINDOW_COLUMNS}, series string, folder string, chunks bigint, records bigint"
+_OUTCOME_COLUMNS = f"{_WINDOW_COLUMNS}, entries int, records_sent bigint, succeeded boolean, last_sync date"
+
+
+@dataclass(frozen=True)
+class Shipment:
+    """The files that hold one tenant's window: the ``series`` of that name in ``folder``."""
+
+    fqdn: str
+    window_start: date
+    window_end: date
+    series: str
+    folder: str
+    chunks: int = 0
+    records: int = 0
 
 
 @dataclass(frozen=True)
@@ -31,23 +52,28 @@ class ExportRun:
     """What one run did.
 
     Attributes:
-        outcome: Per tenant: its window, ``records_sent``, ``succeeded``, and ``last_sync`` afterwards.
-        chunks: The files that were handed over.
+        outcome: Per tenant: its window, ``records_sent``, ``succeeded`` and ``last_sync`` afterwards.
+            Where ``entries`` is above 1, the registry lists it several times and each entry was sent.
+        chunks: The files that this run wrote, without older ones that it sent again.
+        skipped: Active registry entries that were passed over for want of a host name or time zone.
     """
 
     run_id: str
     outcome: DataFrame
     chunks: Chunks
+    skipped: DataFrame | None = None
 
 
 class FeedExport:
     """Sends each tenant the feed from its last sync date up to the run date.
 
-    A chunk holds the rows of one tenant. The replies to all chunks are stored first, and only then does
-    a tenant's date move, and only if none of its chunks was refused. After a refusal or a crash the
-    next run sends that tenant's whole window again, and nothing of the tenants that succeeded.
+    A tenant's files are recorded as a *shipment* before any is sent. The replies are stored next, and
+    only then does its date move, and only if no file was refused. After a refusal or a crash the next run,
+    on whatever day, first sends those very files again under the same ids, and opens a new window only
+    once they are accepted. A destination that replaces by id thus holds every row once.
 
-    ``folder`` holds the ``dates`` and ``receipts`` tables and, below ``runs``, the files of each run.
+    ``folder`` holds the tables ``dates``, ``shipments`` and ``receipts`` and, below ``runs``, the files.
+    The job itself keeps one record per tenant; rows and files stay on the executors.
     """
 
     def __init__(self, spark: SparkSession, folder: str, destination: Destination):
@@ -56,20 +82,20 @@ class FeedExport:
         self.destination = destination
         self.dates = SyncDates(spark, f"{folder}/dates")
         self.receipts = AppendTable(spark, f"{folder}/receipts", ddl(_RECEIPT_COLUMNS))
+        self._shipments = AppendTable(spark, f"{folder}/shipments", _SHIPMENT_COLUMNS)
 
     def run_hosted(self, source: Source, settings: Settings, packing: Packing = ByteCap()) -> ExportRun:
         """Export every active entry of the registry, each in its own zone."""
         lab = Lab.open(self.spark, source)
-        return self._run(lab, exportable_entries(lab.tenants, settings).drop("last_sync"), settings, packing)
+        entries = exportable_entries(lab.tenants, settings).select("fqdn", "tz", "since").collect()
+        return replace(self._run(lab, entries, settings, packing), skipped=skipped_entries(lab.tenants, settings))
 
     def run_on_premises(
-        self, source: Source, settings: Settings, packing: Packing = RowBudget()
+        self, source: Source, sites: Iterable[str], settings: Settings, packing: Packing = RowBudget()
     ) -> ExportRun:
-        """Export whichever sites the logs hold, in the zone of the settings. No registry is needed."""
-        lab = Lab.open(self.spark, source)
-        sites = lab.device_events.select("fqdn").union(lab.reservation_events.select("fqdn")).distinct()
-        entries = sites.withColumns({"tz": F.lit(settings.zone), "since": F.lit(settings.first_sync)})
-        return self._run(lab, entries, settings, packing)
+        """Export the sites with the given host names, in the zone of the settings. No registry is needed."""
+        entries = [(site, settings.zone, settings.first_sync) for site in set(sites)]
+        return self._run(Lab.open(self.spark, source), entries, settings, packing)
 
     def with_progress(self, source: Source) -> Lab:
         """The lab with this export's dates in its registry and its receipts, for the monitoring queries."""
@@ -81,72 +107,94 @@ class FeedExport:
             upload_receipts=self.receipts.read(),
         )
 
-    def _run(self, lab: Lab, entries: DataFrame, settings: Settings, packing: Packing) -> ExportRun:
+    def _run(
+        self, lab: Lab, entries: Sequence[tuple[str, str, date]], settings: Settings, packing: Packing
+    ) -> ExportRun:
         run_id = f"run-{settings.run_date:%Y%m%d}-{uuid.uuid4().hex[:12]}"
-        run_folder = f"{self.folder}/runs/{run_id}"
-        entries = materialize(
-            entries.join(self.dates.read(), "fqdn", "left")
-            .withColumn("since", F.greatest("since", "last_sync"))
-            .drop("last_sync")
-            .distinct()
-        )
-        windows = (
-            entries.groupBy("fqdn")
-            .agg(F.min("since").alias("window_start"), F.lit(settings.run_date).alias("window_end"))
-            .withColumn("series", F.concat_ws("_", F.url_encode("fqdn"), "window_start", "window_end"))
+        dates = dict(self.dates.read().collect())
+        starts = _window_starts(entries, dates)
+
+        recorded = (Shipment(*row) for row in self._shipments.read_last().collect())
+        owed = [old for old in recorded if old.window_end > dates.get(old.fqdn, date.min)]
+        resent = [old for old in owed if old.fqdn in starts]
+        dates |= self._deliver(resent, run_id)
+        owed = [old for old in owed if old.window_end > dates.get(old.fqdn, date.min)]
+        blocked = {old.fqdn for old in owed}
+
+        due = [(fqdn, tz, max(since, dates.get(fqdn, since))) for fqdn, tz, since in entries if fqdn not in blocked]
+        chunks, shipments = self._write(lab, due, settings, packing, run_id)
+        self._shipments.append(self._frame(owed + shipments), run_id)
+        accepted = self._deliver(shipments, run_id)
+
+        failed = blocked | {new.fqdn for new in shipments if new.fqdn not in accepted}
+        ends, listed, sent = _window_starts(entries, dates | accepted), Counter(row[0] for row in entries), Counter()
+        for shipment in resent + shipments:
+            sent[shipment.fqdn] += shipment.records
+        outcome = [
+            (fqdn, start, settings.run_date, listed[fqdn], sent[fqdn], fqdn not in failed, ends[fqdn])
+            for fqdn, start in starts.items()
+        ]
+        return ExportRun(run_id, local_frame(self.spark, outcome, _OUTCOME_COLUMNS), chunks)
+
+    def _write(
+        self, lab: Lab, entries: Sequence[tuple[str, str, date]], settings: Settings, packing: Packing, run_id: str
+    ) -> tuple[Chunks, list[Shipment]]:
+        """Write the files of the new windows. A tenant without rows gets a shipment without files."""
+        folder, end = f"{self.folder}/runs/{run_id}", settings.run_date
+        windows = [
+            Shipment(fqdn, start, end, f"{quote_plus(fqdn)}_{start}_{end}", folder)
+            for fqdn, start in _window_starts(entries, {}).items()
+            if start < end
+        ]
+        numbered = local_frame(self.spark, [(number, *entry) for number, entry in enumerate(entries)], _ENTRY_COLUMNS)
+        feed = feed_for_entries(lab, numbered, settings).join(self._frame(windows), "fqdn")
+        chunks = write_chunks(feed.select(*FEED_COLUMNS, "series"), folder, packing, FEED_TIME)
+        totals = chunks.manifest.groupBy("series").agg(F.count("*"), F.sum("records")).collect()
+        sizes = {series: {"chunks": files, "records": records} for series, files, records in totals}
+        return chunks, [replace(window, **sizes.get(window.series, {})) for window in windows]
+
+    def _deliver(self, shipments: Sequence[Shipment], run_id: str) -> dict[str, date]:
+        """Send every file, store the replies, and then move and return the dates of those fully accepted."""
+        if not shipments:
+            return {}
+        folders = {shipment.folder for shipment in shipments}
+        files = reduce(
+            DataFrame.union,
+            (read_payloads(self.spark, at, [s.series for s in shipments if s.folder == at]) for at in folders),
         )
-
-        feed = feed_for_entries(lab, entries, settings).join(windows, "fqdn").select(*FEED_COLUMNS, "series")
-        chunks = write_chunks(feed, run_folder, packing, FEED_TIME)
-        planned = materialize(_with_totals(windows, chunks.manifest))
-        receipts = self._send(chunks, planned, run_id)
-        outcome = store(_outcome(planned, receipts), f"{run_folder}/outcome")
-        self.dates.advance(outcome.where("succeeded"))
-        return ExportRun(run_id, outcome, chunks)
-
-    def _send(self, chunks: Chunks, planned: DataFrame, run_id: str) -> DataFrame:
-        """Deliver every file and store the replies. Files are sent by the tasks that read them."""
-        uploads = (
-            chunks.payloads()
-            .join(planned.drop("records_sent"), "series")
-            .withColumns({"run_id": F.lit(run_id), "upload_id": F.format_string("%s_%d", "series", "chunk")})
+        uploads = files.join(self._frame(shipments).drop("folder", "records"), "series").withColumns(
+            {"run_id": F.lit(run_id), "upload_id": F.format_string("%s_%d", "series", "chunk")}
         )
-        replies = deliver(uploads, self.destination).join(chunks.manifest, ["series", "chunk"], "left")
-        return self.receipts.append(replies, run_id)
+        manifests = reduce(DataFrame.union, (read_manifest(self.spark, at) for at in folders))
+        replies = deliver(uploads, self.destination).join(manifests, ["folder", "series", "chunk"], "left")
+        receipts = self.receipts.append(replies, run_id)
 
+        acceptances = dict(receipts.where(parse_acknowledgement("body")).groupBy("fqdn").count().collect())
+        reached = {s.fqdn: s.window_end for s in shipments if acceptances.get(s.fqdn, 0) == s.chunks}
+        self.dates.advance(local_frame(self.spark, reached.items(), "fqdn string, last_sync date"))
+        return reached
 
-def _with_totals(windows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Add the number of ``chunks`` and of ``records_sent`` to each tenant's window."""
-    return (
-        windows.join(manifest, "series", "left")
-        .groupBy(windows.columns)
-        .agg(F.count("chunk").alias("chunks"), default_zero(F.sum("records")).alias("records_sent"))
-    )
+    def _frame(self, shipments: Iterable[Shipment]) -> DataFrame:
+        return local_frame(self.spark, map(asdict, shipments), _SHIPMENT_COLUMNS)
 
 
-def _outcome(planned: DataFrame, receipts: DataFrame) -> DataFrame:
-    """A tenant has succeeded if it has an acceptance for each of its chunks, even if it has none."""
-    acceptances = receipts.where(parse_acknowledgement("body")).groupBy("fqdn").count()
-    succeeded = default_zero("count") == F.col("chunks")
-    return planned.join(acceptances, "fqdn", "left").select(
-        "fqdn",
-        "window_start",
-        "window_end",
-        "records_sent",
-        succeeded.alias("succeeded"),
-        F.greatest("window_start", F.when(succeeded, F.col("window_end"))).alias("last_sync"),
-    )
+def _window_starts(entries: Iterable[tuple[str, str, date]], dates: dict[str, date]) -> dict[str, date]:
+    """Each tenant's first day that any of its entries still owes."""
+    starts = {}
+    for fqdn, _, since in entries:
+        starts[fqdn] = min(starts.get(fqdn, date.max), max(since, dates.get(fqdn, since)))
+    return starts
 
 
 def hosted_feed_export(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
-    """Rehearse the hosted export in a scratch folder, and return the rows in the files it would send."""
-    settings = settings or default_settings()
-    run = FeedExport(spark, scratch_folder(spark, "export"), dry_run).run_hosted(source, settings)
-    return run.chunks.records.select(*FEED_COLUMNS)
+    """Rehearse the hosted export in a scratch folder, and return the rows of its files with their ``chunk``."""
+    job = FeedExport(spark, scratch_folder(spark, "export"), dry_run)
+    return job.run_hosted(source, settings or default_settings()).chunks.records.select(*FEED_COLUMNS, "chunk")
 
 
 def incremental_export(spark: SparkSession, source: Source, settings: Settings | None = None) -> DataFrame:
-    """Rehearse a first on-premises export in a scratch folder, and return the rows it would send."""
-    settings = settings or default_settings()
-    run = FeedExport(spark, scratch_folder(spark, "export"), dry_run).run_on_premises(source, settings)
+    """Rehearse the first on-premises export of every site in the logs, and return the rows it would send."""
+    lab, job = Lab.open(spark, source), FeedExport(spark, scratch_folder(spark, "export"), dry_run)
+    sites = lab.device_events.select("fqdn").union(lab.reservation_events.select("fqdn")).distinct().collect()
+    run = job.run_on_premises(lab, [site.fqdn for site in sites], settings or default_settings())
     return run.chunks.records.select(*FEED_COLUMNS)

@@ -2,11 +2,13 @@
 
 The records of a series are laid end to end by a running sum of their weights, and a record belongs to
 the chunk in whose stretch it starts. The same records always give the same chunks, however the input is
-partitioned, so a chunk that is sent again has the same content.
+partitioned, so a chunk that is sent again has the same content. Series, which are as many as the
+tenants, are measured once, and only those that need several chunks pay for the running sum.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +20,11 @@ from labmeter.functions.numbers import ceil_div, default_zero, div
 from labmeter.operators.running import running, up_to
 from labmeter.operators.slicing import Slicing
 from labmeter.settings import ASSUMED_ROW_BYTES, CHUNK_BUDGET_BYTES, MAX_CHUNK_BYTES
-from labmeter.storage.scratch import materialize
+from labmeter.storage.scratch import local_frame, materialize
+
+# The columns that order the records within a chunk.
+ORDER = ["_position", "_hash"]
 
-_PLACEMENT = ["chunk", "_copies", "_offset"]
 _POSITIONS = 2**62
 _SPREAD = 2**10
 
@@ -40,22 +44,20 @@ class ByteCap:
     max_bytes: int = MAX_CHUNK_BYTES
 
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
-        """Add each row's ``chunk`` in its ``series``, its order ``_offset``, and its ``_copies`` there."""
+        """Add each row's ``chunk`` in its ``series``, its ``_copies`` there, and the columns of ``ORDER``."""
         records = _staged(rows, _bytes=record_bytes(record))
-        series = materialize(self._measure_series(records))
-        if oversized := series.where(F.col("_longest") > self.max_bytes).first():
-            raise RecordTooLarge(f"a record of {oversized['_longest']} bytes exceeds {self.max_bytes}")
-
-        # Large records come first and take up one whole stretch each.
-        alone, scattered = self._is_large() & F.col("_is_split"), F.pmod("_hash", F.lit(_POSITIONS))
-        weighed = (
-            _with_copies(records)
-            .join(series, "series")
-            .withColumn("_position", F.when(alone, scattered - _POSITIONS).otherwise(scattered))
-            .withColumn("_weight", F.when(alone, F.col("_stretch")).otherwise(F.col("_bytes")))
+        series = self._measure_series(records).collect()
+        if (longest := max((row["_longest"] for row in series), default=0)) > self.max_bytes:
+            raise RecordTooLarge(f"a record of {longest} bytes exceeds {self.max_bytes}")
+
+        # Large records come first and, where a series is split, take up one whole stretch each.
+        scattered = F.pmod("_hash", F.lit(_POSITIONS))
+        return _place(
+            records.withColumn("_position", F.when(self._is_large(), scattered - _POSITIONS).otherwise(scattered)),
+            {row["series"]: row["_stretch"] for row in series if row["_is_split"]},
+            F.when(self._is_large(), F.col("_stretch")).otherwise(F.col("_bytes")),
+            lambda _: Slicing.even(rows.sparkSession, "true", -_POSITIONS, _POSITIONS),
         )
-        slicing = Slicing.even(rows.sparkSession, "_is_split", -_POSITIONS, _POSITIONS)
-        return _lay_out(weighed, slicing).select(*rows.columns, *_PLACEMENT)
 
     def _is_large(self) -> Column:
         return F.col("_bytes") * 2 > self.max_bytes
@@ -93,11 +95,10 @@ class RowBudget:
 
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
         """Like :meth:`ByteCap.pack`, but the text of a record plays no part."""
-        weighed = _with_copies(_staged(rows)).withColumns(
-            {"_position": self._position(), "_weight": F.lit(1), "_stretch": F.lit(self.rows_per_chunk)}
-        )
-        slicing = Slicing.measure(weighed, ["series"], "_position")
-        return _lay_out(weighed, slicing).select(*rows.columns, *_PLACEMENT)
+        records = _staged(rows).withColumn("_position", self._position())
+        split = records.groupBy("series").count().where(F.col("count") > self.rows_per_chunk).collect()
+        stretches = {row["series"]: self.rows_per_chunk for row in split}
+        return _place(records, stretches, F.lit(1), lambda some: Slicing.measure(some, ["series"], "_position"))
 
     def _position(self) -> Column:
         """The time, with the records of one microsecond spread out so that slices can part them.
@@ -118,6 +119,20 @@ def _staged(rows: DataFrame, **measures: Column) -> DataFrame:
     return materialize(rows.withColumns(identity | measures))
 
 
+def _place(
+    records: DataFrame, stretches: Mapping[str, int], weight: Column, slicing: Callable[[DataFrame], Slicing]
+) -> DataFrame:
+    """Lay out the series that have a stretch. Any other series is one chunk."""
+    whole = records.where(~F.col("series").isin(*stretches))
+    placed = whole.withColumns({"chunk": F.lit(1).cast("long"), "_copies": F.lit(1).cast("long")})
+    if not stretches:
+        return placed
+    split = records.where(F.col("series").isin(*stretches))
+    lengths = local_frame(records.sparkSession, stretches.items(), "series string, _stretch bigint")
+    weighed = _with_copies(split).join(lengths, "series").withColumn("_weight", weight)
+    return placed.union(_lay_out(weighed, slicing(split)).select(placed.columns))
+
+
 def _with_copies(records: DataFrame) -> DataFrame:
     """Fold a record into one row with its ``_copies`` if there are too many of them for one task."""
     repeated = Slicing.measure(records, ["_hash"], "_hash").is_hot()

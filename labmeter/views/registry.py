@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labmeter.functions.columns import is_true
 from labmeter.settings import Settings
 
 ENTRY = ["fqdn", "ip", "tz", "last_sync"]
 
+# What the JVM takes for a zone although it is no IANA name, and the IANA names that only Spark adds to it.
+_OFFSET_ZONE = r"^(?!GMT[+-]0$)((UTC|GMT|UT)?[+-]|UT$|Z$|SystemV/)"
+_FIXED_ZONES = ("EST", "HST", "MST")
+
 
 def active_entries(tenants: DataFrame, settings: Settings) -> DataFrame:
     """The distinct entries of valid production tenants that belong to a customer."""
@@ -32,7 +37,7 @@ def active_hosts(tenants: DataFrame, settings: Settings) -> DataFrame:
 
 
 def exportable_entries(tenants: DataFrame, settings: Settings) -> DataFrame:
-    """The active entries that name a host and a real time zone, each with its own ``since``.
+    """The active entries that name a host and an IANA time zone, each with its own ``since``.
 
     An entry with a missing or mistyped zone is passed over and keeps its date until it is corrected.
     """
@@ -47,4 +52,5 @@ def skipped_entries(tenants: DataFrame, settings: Settings) -> DataFrame:
 def _is_complete() -> Column:
     """Spark's time functions fail on an unknown zone, so the JVM is asked whether it knows this one."""
     zone = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), F.col("tz"))
-    return F.isnotnull("fqdn") & zone.isNotNull()
+    is_named = (zone.isNotNull() & ~F.col("tz").rlike(_OFFSET_ZONE)) | F.col("tz").isin(*_FIXED_ZONES)
+    return is_true(F.isnotnull("fqdn") & is_named)

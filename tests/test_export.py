@@ -83,7 +83,7 @@ def test_a_site_resumes_after_a_crash_and_then_sends_only_new_days(spark, tmp_pa
 
     def run(inbox: str, run_date: date) -> dict[str, bytes]:
         job = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / inbox))
-        job.run_on_premises(lab, settings_with(run_date=run_date))
+        job.run_on_premises(lab, [HOST], settings_with(run_date=run_date))
         return received(tmp_path / inbox)
 
     def crash(*_):
@@ -99,6 +99,32 @@ def test_a_site_resumes_after_a_crash_and_then_sends_only_new_days(spark, tmp_pa
     assert list(run("next", APRIL)) == [f"{HOST}_2024-03-01_2024-04-01_1"]
 
 
+def test_a_refused_window_goes_out_unchanged_on_a_later_day_before_a_new_one(spark, tmp_path):
+    february = [closed(at(minute)) for minute in range(12)]
+    grown = [*february, closed(at(99), received_at=datetime(2024, 3, 2)), closed(datetime(2024, 3, 1, 9))]
+
+    def run(inbox: str, events: list[dict], day: int, **failures: str):
+        job = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / inbox, **failures))
+        lab = lab_of(spark, device_events=events, tenants=[tenant(last_sync=JANUARY)])
+        outcome = job.run_hosted(lab, settings_with(run_date=date(2024, 3, day)), ByteCap(500)).outcome
+        return rows_of(outcome, *OUTCOME), received(tmp_path / inbox)
+
+    _, first = run("first", february, 1, refuse="*_2")
+    assert run("second", grown, 2, refuse="*_1") == ([(HOST, 12, False, JANUARY)], first)
+    outcome, third = run("third", grown, 3)
+    assert outcome == [(HOST, 13, True, date(2024, 3, 3))]
+    assert third.pop(f"{HOST}_2024-03-01_2024-03-03_1").count(b"\n") == 2 and third == first
+
+
+def test_a_tenant_with_two_entries_and_entries_without_a_zone_are_reported(spark, tmp_path):
+    zones = {"twice": ["UTC", "EST"], "offset": ["+01:00"], "unknown": ["Office Time"]}
+    registry = [tenant(host, tz=zone) for host, own in zones.items() for zone in own]
+    lab = lab_of(spark, device_events=[closed(at(0), fqdn="twice")], tenants=registry)
+    run = FeedExport(spark, f"{tmp_path}/export", destination(tmp_path / "inbox")).run_hosted(lab, settings_with())
+    assert rows_of(run.outcome, "fqdn", "entries", "records_sent") == [("twice", 2, 2)]
+    assert rows_of(run.skipped, "fqdn") == [("offset",), ("unknown",)]
+
+
 def test_a_host_name_that_is_awkward_in_a_path_is_delivered(spark, tmp_path):
     host = "bücher/a b%20:8443"
     lab = lab_of(spark, device_events=[closed(at(0), fqdn=host)], tenants=[tenant(host)])
