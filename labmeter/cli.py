@@ -8,26 +8,31 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from labmeter import learning, plans, streaming
 from labmeter.export.feed import FeedExport
+from labmeter.export.packing import ByteCap
 from labmeter.export.relay import relay_downloads
 from labmeter.export.reports import publish_report
 from labmeter.functions.clock import from_millis, trailing_window
 from labmeter.functions.replies import parse_acknowledgement
+from labmeter.loads.access import import_access_tables
 from labmeter.loads.automation import automation_stats_load
 from labmeter.loads.extract import extract_table
+from labmeter.loads.incremental import IncrementalExtract
 from labmeter.loads.reservation_state import ReservationState
 from labmeter.session import build_session
-from labmeter.settings import Settings
-from labmeter.sources.database import Database
+from labmeter.settings import MAX_CHUNK_BYTES, Settings
+from labmeter.sources.database import Database, scan_days
 from labmeter.sources.lab import Lab
-from labmeter.sources.schemas import TENANT_TABLES
+from labmeter.sources.schemas import ACCESS_TABLES, DATED_BY, TENANT_TABLES
 from labmeter.sources.stream import read_stream
-from labmeter.views.registry import skipped_entries
+from labmeter.storage.files import names_in
+from labmeter.storage.scratch import scratch_folder
 
 QUERIES = {name: getattr(package, name) for package in (plans, learning) for name in package.__all__}
 STREAMS = {
@@ -42,7 +47,7 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if the destination refused anything, so a scheduler can retry."""
+    """Run one command. The status is 1 after a refusal or an unreachable tenant, so a scheduler can retry."""
     args = _parser().parse_args(argv)
     return args.run(build_session(), args) or 0
 
@@ -50,8 +55,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, analysis or model."""
     query = QUERIES[args.name]
-    options = {"settings": _settings(args)} if "settings" in inspect.signature(query).parameters else {}
-    result = query(spark, _lab(spark, args), **options)
+    options = {"settings": _settings(args), "ordered": not args.parquet}
+    accepted = inspect.signature(query).parameters
+    result = query(spark, _lab(spark, args), **{name: value for name, value in options.items() if name in accepted})
     if args.csv:
         publish_report(result, args.csv)
     elif args.parquet:
@@ -64,10 +70,11 @@ def _export(spark: SparkSession, args: Namespace) -> int:
     """Send the feed from each tenant's last sync date up to the run date."""
     job, lab, settings = FeedExport(spark, args.folder, args.destination), _lab(spark, args), _settings(args)
     if args.on_premises:
-        run = job.run_on_premises(lab, settings)
+        run = job.run_on_premises(lab, args.on_premises, settings)
     else:
-        _show_any("Skipped for want of a host name or time zone:", skipped_entries(lab.tenants, settings))
-        run = job.run_hosted(lab, settings)
+        run = job.run_hosted(lab, settings, ByteCap(args.max_bytes))
+        _show_any("Skipped for want of a host name or time zone:", run.skipped)
+        _show_any("Sent once for each of their registry entries:", run.outcome.where("entries > 1"))
     _show_any(f"Delivered in {run.run_id}:", run.outcome.where("succeeded"))
     return int(_show_any("Refused, to be sent again:", run.outcome.where("NOT succeeded")))
 
@@ -84,10 +91,26 @@ def _relay(spark: SparkSession, args: Namespace) -> int:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy tables out of the databases of the active tenants."""
-    database = Database(**json.loads(args.database.read_text(encoding="utf-8")))
+    """Copy whole tables out of the databases of the active tenants."""
     for table in args.tables:
-        extract_table(_lab(spark, args).tenants, database, table, args.folder, _settings(args))
+        extract_table(_lab(spark, args).tenants, _database(args), table, args.folder, _settings(args))
+
+
+def _pull(spark: SparkSession, args: Namespace) -> int:
+    """Add the new days of the active tenants' logs to those pulled before."""
+    unreached = False
+    for table in args.tables:
+        source = partial(scan_days, spark, _database(args), table)
+        results = IncrementalExtract(spark, args.folder, table).run(_lab(spark, args).tenants, source, _settings(args))
+        unreached |= _show_any(f"Not reached for {table}:", results.where("NOT reached"))
+    return int(unreached)
+
+
+def _import_access(spark: SparkSession, args: Namespace) -> None:
+    """Copy the five tables of roles, groups and links, and stack them for the other jobs."""
+    tenants, copies = _lab(spark, args).tenants, scratch_folder(spark, "access")
+    tables = {name: extract_table(tenants, _database(args), name, copies, _settings(args)) for name in ACCESS_TABLES}
+    import_access_tables(args.folder, **tables)
 
 
 def _load_statistics(spark: SparkSession, args: Namespace) -> None:
@@ -123,7 +146,13 @@ def _show_any(heading: str, rows: DataFrame) -> bool:
 
 
 def _lab(spark: SparkSession, args: Namespace) -> Lab:
-    return _narrowed(Lab.open(spark, args.source), args)
+    pulled = DATED_BY.keys() & names_in(spark, args.pulled) if args.pulled else ()
+    logs = {table: IncrementalExtract(spark, args.pulled, table).read() for table in pulled}
+    return _narrowed(Lab.open(spark, args.source).with_tables(**logs), args)
+
+
+def _database(args: Namespace) -> Database:
+    return Database(**json.loads(args.database.read_text(encoding="utf-8")))
 
 
 def _narrowed(lab: Lab, args: Namespace) -> Lab:
@@ -133,7 +162,7 @@ def _narrowed(lab: Lab, args: Namespace) -> Lab:
 def _settings(args: Namespace) -> Settings:
     """Today as the run date, overridden by the settings file, overridden by single options."""
     stored = json.loads(args.settings.read_text(encoding="utf-8")) if args.settings else {}
-    options = {name: getattr(args, name) for name in ("run_date", "report_start", "email_pattern")}
+    options = {name: getattr(args, name) for name in ("run_date", "report_start", "email_pattern", "as_of")}
     given = {name: value for name, value in options.items() if value is not None}
     return Settings.from_mapping({"run_date": datetime.now(timezone.utc).date(), **stored, **given})
 
@@ -156,15 +185,19 @@ def _parser() -> ArgumentParser:
     output.add_argument("--parquet", help="write Parquet to this new folder")
 
     export = add("export", _export, "sync dates, receipts and the files sent")
-    export.add_argument("--on-premises", action="store_true", help="no registry; chunks by row count")
+    export.add_argument("--on-premises", nargs="+", metavar="site", help="these hosts, in chunks by row count")
+    export.add_argument("--max-bytes", type=int, default=MAX_CHUNK_BYTES, help="cap on a hosted chunk's records")
     relay = add("relay", _relay, "receipts")
     relay.add_argument("--last-hours", type=float, help="only downloads whose day ended this recently")
     for sender in (export, relay):
         sender.add_argument("--destination", required=True, type=pkgutil.resolve_name, help="module:function")
 
     extract = add("extract", _extract, "the extracted tables")
-    extract.add_argument("--database", required=True, type=Path, help="JSON file with the fields of Database")
     extract.add_argument("--tables", nargs="+", choices=TENANT_TABLES, default=TENANT_TABLES)
+    pull = add("pull", _pull, "the pulled logs")
+    pull.add_argument("--tables", nargs="+", choices=DATED_BY, default=list(DATED_BY))
+    for reader in (extract, pull, add("import-access", _import_access, "the two stacked tables")):
+        reader.add_argument("--database", required=True, type=Path, help="JSON file with the fields of Database")
 
     add("load-statistics", _load_statistics, "the parsed tables")
     add("merge-reservations", _merge_reservations, "the state table")
@@ -178,9 +211,11 @@ def _parser() -> ArgumentParser:
 def _common_options() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--source", required=True, help="folder that holds the tables as <table>.parquet")
+    common.add_argument("--pulled", help="folder of the pull command, whose logs replace the source's")
     common.add_argument("--tenant", help="only this host name")
     common.add_argument("--settings", type=Path, help="JSON file with fields of Settings")
     common.add_argument("--run-date", type=date.fromisoformat, help="first day left out; today by default")
     common.add_argument("--report-start", type=date.fromisoformat, help="first day that reports cover")
+    common.add_argument("--as-of", nargs="+", help="UTC instants for the trailing-day statistics")
     common.add_argument("--email-pattern", help="LIKE pattern that narrows the per-user reports")
     return common

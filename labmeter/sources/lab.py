@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import date
 from functools import cache, lru_cache
 from os import PathLike
 
@@ -88,16 +89,25 @@ class Lab:
         ``event_date`` does a short period therefore read less than the whole history.
         """
 
+        def is_wanted(day: Column) -> Column:
+            has_begun = F.lit(True) if first_day is None else day >= first_day
+            return has_begun if last_day is None else has_begun & (day <= last_day)
+
+        return self._of_days(is_wanted)
+
+    def on_days(self, days: Iterable[date]) -> Lab:
+        """This lab with its device and billing logs cut to single days."""
+        wanted = sorted(days)
+        return self._of_days(lambda day: day.isin(wanted))
+
+    def _of_days(self, is_wanted: Callable[[Column], Column]) -> Lab:
         def read(name: str) -> DataFrame:
             rows = self._stored(name)
             if name not in DATED_BY:
                 return rows
             if DATE_PARTITION in rows.columns:
-                day = F.col(DATE_PARTITION)
-            else:
-                rows, day = self.table(name), day_of(DATED_BY[name])
-            rows = rows if first_day is None else rows.where(day >= first_day)
-            return rows if last_day is None else rows.where(day <= last_day)
+                return rows.where(is_wanted(F.col(DATE_PARTITION)))
+            return self.table(name).where(is_wanted(day_of(DATED_BY[name])))
 
         return Lab(read)
 

@@ -115,6 +115,16 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# How a tenant's database keeps what ``access_labels`` and ``memberships`` hold.
+ACCESS_TABLES = {
+    "roles": {"id": "bigint", "fqdn": "string", "name": "string"},
+    "groups": {"id": "bigint", "fqdn": "string", "label": "string"},
+    "user_roles": {"fqdn": "string", "user_id": "bigint", "role_id": "bigint"},
+    "user_groups": {"fqdn": "string", "user_id": "bigint", "group_id": "bigint"},
+    "device_roles": {"fqdn": "string", "handset_id": "bigint", "role_id": "bigint"},
+}
+DECLARED = TABLES | ACCESS_TABLES
+
 # The tables that lie in each tenant's own database. The others are kept by the lab's operator.
 TENANT_TABLES = sorted(TABLES.keys() - {"tenants", "upload_receipts", "automation_downloads"})
 
@@ -148,15 +158,15 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     found = {name.lower(): kind for name, kind in rows.dtypes}
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {kind}"
-        for name, kind in TABLES[table].items()
+        for name, kind in DECLARED[table].items()
         if found.get(name) not in {kind, *_CONVERTIBLE.get(kind, ())}
     ]
     if problems:
         raise SchemaMismatch(f"{table}: {'; '.join(problems)}")
     converted = {
         name: from_micros(F.unix_micros(name)) if found[name] == "timestamp" else F.col(name).cast(kind)
-        for name, kind in TABLES[table].items()
+        for name, kind in DECLARED[table].items()
         if found[name] != kind
     }
-    declared = rows.selectExpr(*TABLES[table])
+    declared = rows.selectExpr(*DECLARED[table])
     return declared.withColumns(converted) if converted else declared

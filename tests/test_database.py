@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from labmeter import Lab, plans
+from labmeter import Lab, Period, plans
 from labmeter.cli import main
 from labmeter.loads.extract import extract_table
-from labmeter.sources.database import Database, database_lab, range_predicates
+from labmeter.loads.incremental import IncrementalExtract
+from labmeter.sources.database import Database, database_lab, range_predicates, scan_days
 from labmeter.sources.schemas import SchemaMismatch
-from tests.builders import HOST, at, closed, frame, lab_of, reservation, tenant, write_lab
+from tests.builders import HOST, at, closed, device, frame, lab_of, reservation, settings_with, tenant, user, write_lab
 from tests.compare import rows_of
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -94,3 +96,70 @@ def test_the_columns_are_checked_before_anything_is_written(spark, url, tmp_path
     with pytest.raises(SchemaMismatch, match="id is missing"):
         extract_table(frame(spark, "tenants", [tenant()]), Database(url), "reservation_events", str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_only_new_days_are_pulled_and_an_unreachable_tenant_catches_up(spark, url, tmp_path):
+    times = [datetime(2024, 1, 31, 23, 59, 59, 900_000), datetime(2024, 2, 1), datetime(2024, 3, 1), None]
+    events = frame(spark, "device_events", [closed(at(0), event_time=time) for time in times * 2]).drop("fqdn")
+    registry = frame(spark, "tenants", [tenant(HOST), tenant("b:80", date(2024, 2, 1), mcm_ip_address="192.0.2.1")])
+    database, asked = Database(url + "-{ip}"), []
+
+    def source(fqdn, ip, days):
+        asked.append((fqdn, days))
+        return scan_days(spark, database, "device_events", fqdn, ip, days)
+
+    def run(month: int):
+        job = IncrementalExtract(spark, str(tmp_path))
+        results = job.run(registry, source, settings_with(run_date=date(2024, month, 1)))
+        return rows_of(results, "fqdn", "reached", "rows_added", F.month("last_sync"))
+
+    load(events, f"{url}-{HOST}", "device_events")
+    assert run(3) == [(HOST, True, 4, 3), ("b:80", False, 0, 2)]
+    load(events, f"{url}-192.0.2.1", "device_events")
+    assert run(4) == [(HOST, True, 2, 4), ("b:80", True, 4, 4)]
+    assert run(3) == [(HOST, True, 0, 4), ("b:80", True, 0, 4)]
+
+    march = Period(date(2024, 3, 1), date(2024, 4, 1))
+    assert (HOST, march) in asked and source(HOST, None, march).count() == 2
+    job = IncrementalExtract(spark, str(tmp_path))
+    assert rows_of(job.runs.read().where("error LIKE '%not found%'"), "fqdn") == [("b:80",)]
+    pulled = lab_of(spark).with_tables(device_events=job.read())
+    expected = [(HOST, time) for time in times[:3]] + [("b:80", time) for time in times[1:3]]
+    assert rows_of(pulled.device_events, "fqdn", "event_time") == sorted(expected * 2)
+
+
+def test_a_pull_that_breaks_off_midway_leaves_no_row_behind(spark, tmp_path):
+    registry, job = frame(spark, "tenants", [tenant()]), IncrementalExtract(spark, str(tmp_path))
+    events = frame(spark, "device_events", [closed(at(minute)) for minute in range(8)]).repartition(8)
+    breaking = events.withColumn("cradle_id", F.expr("if(minute(event_time) = 7, raise_error('reset'), '')"))
+    assert rows_of(job.run(registry, lambda *_: breaking, settings_with()), "reached") == [(False,)]
+    assert job.read().isEmpty()
+    job.run(registry, lambda *_: events, settings_with())
+    assert rows_of(job.read(), *events.columns) == rows_of(events)
+
+
+def test_pulled_logs_and_imported_roles_reach_the_feed_from_the_command_line(spark, url, tmp_path):
+    load(frame(spark, "device_events", [closed(at(0))]), url, "device_events")
+    separate = {
+        "roles": "1 AS id, 'tester' AS name",
+        "teams": "1 AS id, 'QA' AS label",
+        "user_roles": "1 AS user_id, explode(array(1, 1, 9)) AS role_id",
+        "user_groups": "1 AS user_id, 1 AS group_id",
+        "device_roles": "1 AS handset_id, 1 AS role_id",
+    }
+    for table, columns in separate.items():
+        spark.sql(f"SELECT {columns}").write.jdbc(url, table)
+    database = tmp_path / "database.json"
+    database.write_text(json.dumps({"url": url, "tables": {"groups": "teams"}}))
+    for table, rows in {"tenants": [tenant()], "lab_users": [user()], "devices": [device()]}.items():
+        frame(spark, table, rows).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    def command(*arguments) -> int:
+        return main([*map(str, arguments), "--source", str(tmp_path)])
+
+    assert command("pull", "--database", database, "--folder", tmp_path / "logs", "--tables", "device_events") == 0
+    assert command("pull", "--database", database, "--folder", tmp_path / "logs", "--tables", "billing_admin") == 1
+    command("import-access", "--database", database, "--folder", tmp_path)
+    command("query", "feed_sessions", "--pulled", tmp_path / "logs", "--parquet", tmp_path / "feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    assert rows_of(feed, "user_roles", "group_name", "device_roles") == [("tester", "QA", "tester")]
