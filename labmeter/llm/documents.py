@@ -42,10 +42,10 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str)
     Repeats are thinned out before the shuffle, which the join then shares. Where they differ in other
     columns, a hash of those decides, so that reruns agree.
     """
-    others = [docs[index].cast("string") for index, name in enumerate(docs.columns) if name != text_col]
     repeats = Window.partitionBy("document").orderBy("precedence")
     return (
-        docs.select(document_key(id_col, text_col), F.xxhash64(*others).alias("precedence"), whole_row())
+        docs.select(document_key(id_col, text_col), whole_row())
+        .withColumn("precedence", F.xxhash64(F.col("row").dropFields(text_col).cast("string")))
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
         .join(kept.select("document"), "document", "left_semi")

@@ -185,18 +185,19 @@ def find_personal_data(
 
 
 def mask_spans(text: ColumnLike, spans: ColumnLike) -> Column:
-    """The text with each span replaced by ``<kind>``. Overlapping spans share the first one's mask."""
+    """The text with each span replaced by ``<kind>``. Overlapping spans share the mask of the first, longest one."""
     text = as_column(text)
-    ordered = F.array_sort(F.transform(as_column(spans), lambda span: F.struct(span.start, span.end, span.kind)))
+    by_start = F.transform(spans, lambda span: F.struct(span.start, (-span.end).alias("order"), span.end, span.kind))
 
     def mask(done: Column, span: Column) -> Column:
-        start, end, kind = (span[f"col{number}"] for number in (1, 2, 3))
-        plain = F.substr(text, done.end + 1, start - done.end)
-        masked = F.when(start < done.end, done.text).otherwise(F.concat(done.text, plain, F.lit("<"), kind, F.lit(">")))
-        return F.struct(masked.alias("text"), F.greatest(done.end, end).alias("end"))
+        plain = F.substr(text, done.end + 1, span.start - done.end)
+        added = F.when(span.start >= done.end, F.concat(plain, F.lit("<"), span.kind, F.lit(">")))
+        return F.struct(F.concat_ws("", done.text, added).alias("text"), F.greatest(done.end, span.end).alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(ordered, nothing, mask, lambda done: F.concat(done.text, F.substr(text, done.end + 1)))
+    return F.aggregate(
+        F.array_sort(by_start), nothing, mask, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
+    )
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:
