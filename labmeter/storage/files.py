@@ -19,6 +19,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return system.exists(marker)
 
 
+def uri_of(spark: SparkSession, location: str) -> str:
+    """The full URI that Spark means by a path, for tools that do not know its default file system."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toUri().toString()
+
+
 def write_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small file that must not exist yet."""
     system, path = _resolve(spark, file)
