@@ -1,6 +1,6 @@
 """Near-duplicate detection with SimHash fingerprints (Charikar, STOC 2002) and vantage-point trees.
 
-Equal fingerprints are merged first. The top of one tree, fitted on a sample, deals the distinct ones
+Equal fingerprints are merged first. The top of each tree, fitted on a sample, deals the distinct ones
 into shards; a fingerprint whose search ball overlaps a boundary also visits the shards beyond it. Each
 shard continues the tree over its residents and searches it, so every close pair is found. A task
 reports only enough links to connect what it found, never all pairs of a dense group.
@@ -9,7 +9,7 @@ reports only enough links to connect what it found, never all pairs of a dense g
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike
-from labmeter.llm.batches import offsets_of, sorted_groups
+from labmeter.llm.batches import list_array, offsets_of, sorted_groups
 from labmeter.llm.documents import document_key, keep_documents, text_or_empty
-from labmeter.llm.vantage import VantageTree, distances
+from labmeter.llm.vantage import Ball, VantageTree, distances, search_regions
 from labmeter.operators.components import connected_components, lowest_connected
 from labmeter.operators.joins import salted_join
 from labmeter.session import shuffle_partitions
@@ -33,6 +33,7 @@ _SHINGLES_AT_ONCE = 1 << 15
 _SAMPLE_PER_SHARD = 128
 _MAX_SAMPLE = 4_000_000
 _LEAF_SIZE = 128
+_PACKET_SIZE = 256
 _QUERIES_AT_ONCE = 1 << 18
 _COMPARISONS_AT_ONCE = 1 << 17
 _LINKS_IN_MEMORY = 1 << 20
@@ -90,11 +91,11 @@ def drop_near_duplicates(
 
 def spanning_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Edges ``(a, b)`` that connect the distinct values of ``fingerprint`` just as all close pairs do."""
-    tree = _shard_tree(fingerprints, settings)
+    trees = _shard_trees(fingerprints, settings)
     return (
         fingerprints.select("fingerprint")
-        .mapInArrow(partial(_deal, tree, settings.max_distance), "slot int, fingerprint long")
-        .repartitionById(tree.leaves, F.shiftright("slot", 1))
+        .mapInArrow(partial(_deal, trees), "slot int, fingerprints array<long>")
+        .repartitionById(sum(tree.leaves for tree in trees), F.shiftright("slot", 1))
         .sortWithinPartitions("slot")
         .mapInArrow(partial(_search_shards, settings.max_distance), "a long, b long")
     )
@@ -131,8 +132,8 @@ def _with_leaders(distinct: DataFrame, settings: SimHash) -> DataFrame:
     )
 
 
-def _shard_tree(fingerprints: DataFrame, settings: SimHash) -> VantageTree:
-    """The tree's top levels. The bounded sample only balances the shards; any tree gives exact pairs."""
+def _shard_trees(fingerprints: DataFrame, settings: SimHash) -> list[VantageTree]:
+    """The trees' top levels. The bounded sample only balances the shards; any tree gives exact pairs."""
     total = fingerprints.count()
     busy = min(shuffle_partitions(fingerprints.sparkSession), total // settings.min_shard_size)
     shards = max(busy, math.ceil(total / settings.max_shard_size))
@@ -141,7 +142,7 @@ def _shard_tree(fingerprints: DataFrame, settings: SimHash) -> VantageTree:
         one_in = math.ceil(total / min(shards * _SAMPLE_PER_SHARD, _MAX_SAMPLE))
         drawn = fingerprints.where(F.xxhash64("fingerprint") % one_in == 0)
         sample = drawn.select("fingerprint").toArrow()["fingerprint"].to_numpy()
-    return VantageTree.fit(sample.view(np.uint64), shards, settings.max_distance)
+    return [VantageTree.fit(sample.view(np.uint64), shards, region) for region in search_regions(settings.max_distance)]
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> bytes:
@@ -157,27 +158,31 @@ def _fingerprint(text: bytes, shingle_words: int, seed: int) -> bytes:
     return np.packbits(2 * votes > total).tobytes()
 
 
-def _deal(tree: VantageTree, radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each fingerprint to slot ``2s`` of its home shard and to slot ``2s + 1`` of those it visits.
+def _deal(trees: Sequence[VantageTree], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each fingerprint to slot ``2s`` of its home shards and to slot ``2s + 1`` of those it visits.
 
-    The ends of a close pair reach each other's shards, so visiting the later shards is enough.
+    The ends of a close pair reach each other's shards, so visiting the later shards is enough. The trees
+    take turns in numbering their shards, and fingerprints travel in packets to keep the rows few.
     """
-    for values in _gathered(batches):
-        home = tree.home(values)
-        for shard, rows in tree.reach(values, radius):
-            rows = rows[home[rows] <= shard]
-            slots = (2 * shard + (home[rows] < shard)).astype(np.int32)
-            yield pa.record_batch({"slot": slots, "fingerprint": values[rows].view(np.int64)})
+    for values in _gathered(batch["fingerprint"] for batch in batches):
+        for number, tree in enumerate(trees):
+            home = tree.home(values)
+            for leaf, rows in tree.reach(values):
+                shard = leaf * len(trees) + number
+                for slot, sent in enumerate([rows[home[rows] == leaf], rows[home[rows] < leaf]], start=2 * shard):
+                    sizes = np.diff([*range(0, len(sent), _PACKET_SIZE), len(sent)])
+                    packets = list_array(values[sent].view(np.int64), sizes)
+                    yield pa.record_batch({"slot": np.full(len(sizes), slot, np.int32), "fingerprints": packets})
 
 
 def _search_shards(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hold one shard's residents at a time, and stream its visitors past them."""
-    shard, residents_slot = None, None
+    regions, shard, residents_slot = search_regions(radius), None, None
     for slot, parts in sorted_groups(batches, "slot"):
-        queries = _gathered(parts)
+        queries = _gathered(part["fingerprints"].flatten() for part in parts)
         if slot % 2 == 0:
-            queries = list(queries)
-            shard, residents_slot = _Shard(np.concatenate(queries), radius), slot
+            queries, residents_slot = list(queries), slot
+            shard = _Shard(np.concatenate(queries), regions[slot // 2 % len(regions)], radius)
         elif slot - 1 != residents_slot:
             continue
         for some in queries:
@@ -185,11 +190,11 @@ def _search_shards(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                 yield pa.record_batch({"a": a.view(np.int64), "b": b.view(np.int64)})
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The fingerprints of the batches, in portions large enough to walk a tree with."""
+def _gathered(fingerprints: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    """The fingerprints in portions large enough to walk a tree with."""
     held = []
-    for batch in batches:
-        held.append(batch["fingerprint"].to_numpy().view(np.uint64))
+    for some in fingerprints:
+        held.append(some.to_numpy().view(np.uint64))
         if sum(map(len, held)) >= _QUERIES_AT_ONCE:
             yield np.concatenate(held)
             held = []
@@ -200,9 +205,9 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 class _Shard:
     """The residents of a shard, ordered by the leaves of their own tree."""
 
-    def __init__(self, residents: np.ndarray, radius: int):
+    def __init__(self, residents: np.ndarray, region: Sequence[Ball], radius: int):
         self.radius = radius
-        self.tree = VantageTree.fit(residents, len(residents) // _LEAF_SIZE, radius)
+        self.tree = VantageTree.fit(residents, len(residents) // _LEAF_SIZE, region)
         home = self.tree.home(residents)
         self.residents = residents[np.argsort(home)]
         self.offsets = offsets_of(np.bincount(home, minlength=self.tree.leaves))
@@ -220,7 +225,7 @@ class _Shard:
             yield _spanning(np.hstack(held))
 
     def _close_pairs(self, queries: np.ndarray) -> Iterator[np.ndarray]:
-        for leaf, rows in self.tree.reach(queries, self.radius):
+        for leaf, rows in self.tree.reach(queries):
             members = self.residents[self.offsets[leaf] : self.offsets[leaf + 1]]
             step = max(1, _COMPARISONS_AT_ONCE // max(1, len(members)))
             for start in range(0, len(rows), step):

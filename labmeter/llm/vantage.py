@@ -3,59 +3,77 @@
 A node splits its fingerprints at the median of their distances to one of them, the vantage point. By
 the triangle inequality, a fingerprint at distance ``d`` from that point has neighbours within
 ``radius`` only among those at ``d - radius`` to ``d + radius``, which often rules out one side.
+
+Distances between unrelated fingerprints crowd around the median, so at radius 3 over half of the
+queries must follow both sides of a node. But a pair that close differs in at most one bit of either the
+high or the low half. One tree for each half can therefore measure on that half at radius 1, where only
+a quarter follow both sides, and the search grows as n^1.35 instead of n^1.63.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+_ALL_BITS, _LOW_HALF = np.uint64(2**64 - 1), np.uint64(2**32 - 1)
+_NODE = np.dtype([("point", "u8"), ("mask", "u8"), ("radius", "i8"), ("bound", "i8")])
 _CANDIDATE_POINTS = 8
 _TRIAL_FINGERPRINTS = 512
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+class Ball(NamedTuple):
+    """The fingerprints that differ from a given one in at most ``radius`` of the bits in ``mask``."""
+
+    mask: np.uint64
+    radius: int
+
+
+def search_regions(radius: int) -> list[list[Ball]]:
+    """Two regions, each the intersection of its balls, that together hold every neighbour within ``radius``."""
+    return [[Ball(half, radius // 2), Ball(_ALL_BITS, radius)] for half in (_LOW_HALF, ~_LOW_HALF)]
+
+
+def distances(a: np.ndarray, b: np.ndarray, mask: np.ndarray | None = None) -> np.ndarray:
+    return np.bitwise_count(a ^ b if mask is None else (a ^ b) & mask)
 
 
 @dataclass(frozen=True)
 class VantageTree:
     """A complete binary tree in heap order. Node ``i`` has the inner child ``2i``, which holds the
-    fingerprints at most ``bounds[i]`` bits from ``points[i]``, and the outer child ``2i + 1``."""
+    fingerprints at most ``bound`` from its ``point``, and the outer child ``2i + 1``."""
 
-    points: np.ndarray
-    bounds: np.ndarray
+    nodes: np.ndarray
 
     @classmethod
-    def fit(cls, fingerprints: np.ndarray, leaves: int, radius: int) -> VantageTree:
-        """A tree that splits ``fingerprints`` evenly into ``leaves``, rounded up to a power of two."""
-        size = 1 << max(leaves - 1, 0).bit_length()
-        tree = cls(np.zeros(size, dtype=np.uint64), np.full(size, 64, dtype=np.int64))
-        random = np.random.default_rng(0)
-        pending = [(1, random.permutation(np.sort(fingerprints)))]
+    def fit(cls, fingerprints: np.ndarray, leaves: int, region: Sequence[Ball]) -> VantageTree:
+        """A tree for searching ``region`` that splits evenly into ``leaves``, rounded up to a power of two."""
+        nodes = np.zeros(1 << max(leaves - 1, 0).bit_length(), dtype=_NODE)
+        pending = [(1, np.random.default_rng(0).permutation(np.sort(fingerprints)))]
         while pending:
             node, members = pending.pop()
-            if node < size and len(members) > 1:
-                tree.points[node], tree.bounds[node] = _best_split(members, radius)
-                inner = distances(members, tree.points[node]) <= tree.bounds[node]
+            if node < len(nodes) and len(members) > 1:
+                nodes[node] = point, mask, _, bound = min(_best_split(members, ball) for ball in region)[1:]
+                inner = distances(members, point, mask) <= bound
                 pending += [(2 * node, members[inner]), (2 * node + 1, members[~inner])]
-        return tree
+        return cls(nodes)
 
     @property
     def leaves(self) -> int:
-        return len(self.points)
+        return len(self.nodes)
 
     def home(self, fingerprints: np.ndarray) -> np.ndarray:
         """The leaf that each fingerprint belongs to."""
-        nodes = np.ones(len(fingerprints), dtype=np.int64)
+        places = np.ones(len(fingerprints), dtype=np.int64)
         for _ in range(self.leaves.bit_length() - 1):
-            nodes = 2 * nodes + (distances(fingerprints, self.points[nodes]) > self.bounds[nodes])
-        return nodes - self.leaves
+            nodes = self.nodes.take(places)
+            places = 2 * places + (distances(fingerprints, nodes["point"], nodes["mask"]) > nodes["bound"])
+        return places - self.leaves
 
-    def reach(self, queries: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the positions of the queries that may have a neighbour in it."""
+    def reach(self, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the positions of the queries whose region may overlap it."""
         pending = [(1, np.arange(len(queries)))]
         while pending:
             node, rows = pending.pop()
@@ -64,15 +82,19 @@ class VantageTree:
             if node >= self.leaves:
                 yield node - self.leaves, rows
                 continue
-            found, bound = distances(queries[rows], self.points[node]), int(self.bounds[node])
-            pending.append((2 * node, rows[found <= bound + radius]))
-            pending.append((2 * node + 1, rows[found > bound - radius]))
+            point, mask, radius, bound = self.nodes[node].item()
+            found = distances(queries[rows], point, mask)
+            pending += [(2 * node, rows[found <= bound + radius]), (2 * node + 1, rows[found > bound - radius])]
+
 
+def _best_split(members: np.ndarray, ball: Ball) -> tuple:
+    """The cost and the fields of the best of a few nodes that measure on the ball's bits.
 
-def _best_split(members: np.ndarray, radius: int) -> tuple[np.uint64, int]:
-    """Of a few vantage points, the one whose median bound leaves a query the least to compare with."""
+    The cost is the share of the members that a query must still be compared with, plus the imbalance.
+    Members that agree in one half cannot be split on it, and so get a node that measures on all bits.
+    """
     points, trial = members[:_CANDIDATE_POINTS], members[-_TRIAL_FINGERPRINTS:]
-    histograms = [np.bincount(row, minlength=65) for row in distances(points[:, None], trial)]
+    histograms = [np.bincount(row, minlength=65) for row in distances(points[:, None], trial, ball.mask)]
     within = np.cumsum(histograms, axis=1) / len(trial)
     bounds = np.abs(within - 0.5).argmin(axis=1)
 
@@ -80,6 +102,7 @@ def _best_split(members: np.ndarray, radius: int) -> tuple[np.uint64, int]:
         return np.where(bits < 0, 0, within[np.arange(len(points)), bits.clip(0, 64)])
 
     inner = share_within(bounds)
-    work = inner * share_within(bounds + radius) + (1 - inner) * (1 - share_within(bounds - radius))
-    best = (work + np.abs(inner - 0.5)).argmin()
-    return points[best], bounds[best]
+    compared = inner * share_within(bounds + ball.radius) + (1 - inner) * (1 - share_within(bounds - ball.radius))
+    costs = compared + np.abs(inner - 0.5)
+    best = costs.argmin()
+    return costs[best], points[best], *ball, bounds[best]

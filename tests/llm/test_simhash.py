@@ -10,7 +10,7 @@ import xxhash
 
 from labmeter.llm import queries
 from labmeter.llm.simhash import SimHash, drop_near_duplicates, near_duplicates, spanning_links
-from labmeter.llm.vantage import VantageTree
+from labmeter.llm.vantage import VantageTree, search_regions
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -76,13 +76,21 @@ def test_no_link_is_lost_between_many_shards(spark, radius):
     assert len(links) < len(pairs) / 2
 
 
-def test_the_tree_prunes_most_leaves_but_none_with_a_neighbour():
+def test_the_trees_prune_most_leaves_but_never_both_of_a_neighbour():
     values = np.array(chains_and_a_crowd(1_000), dtype=np.uint64)
-    tree = VantageTree.fit(values, leaves=256, radius=3)
-    reached = {(leaf, row) for leaf, rows in tree.reach(values, 3) for row in rows}
-    home = tree.home(values)
-    assert all((home[b], a) in reached for a, b in np.argwhere(np.bitwise_count(values[:, None] ^ values) <= 3))
-    assert len(reached) < 0.35 * 256 * len(values)
+    compared = np.zeros((len(values), len(values)), dtype=bool)
+    for region in search_regions(3):
+        tree = VantageTree.fit(values, 256, region)
+        home = tree.home(values)
+        for leaf, rows in tree.reach(values):
+            compared[np.ix_(rows, home == leaf)] = True
+    assert compared[np.bitwise_count(values[:, None] ^ values) <= 3].all() and compared.mean() < 0.2
+
+
+def test_fingerprints_that_agree_in_one_half_are_still_split_evenly():
+    values = np.random.default_rng(0).integers(2**32, size=4_000, dtype=np.uint64)
+    for region in search_regions(3):
+        assert np.bincount(VantageTree.fit(values, 16, region).home(values)).max() < 500
 
 
 def test_the_smallest_id_of_each_component_is_kept_once(spark):
