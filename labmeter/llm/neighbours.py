@@ -82,14 +82,15 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int,
-        beam: int = GraphSettings.search_beam,
+        beam: int | None = GraphSettings.search_beam,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
         skip_own_id: bool = True,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        The score is the exact inner product in double precision, and ties go to the smaller id.
+        The score is the exact inner product in double precision, and ties go to the smaller id. Without
+        a ``beam``, the shards compare each block of queries with all their vectors instead.
         """
         last, dimension = self.shards.agg(F.max("shard"), F.max("dimension")).first()
         shards = 1 + (last or 0)
@@ -106,7 +107,7 @@ class VectorIndex:
             .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", F.col("dimension").asc_nulls_last())
             .mapInArrow(
-                partial(_search_shards, k, max(beam, k + 1), skip_own_id),
+                partial(_search_shards, k, beam and max(beam, k + 1), skip_own_id),
                 "query_id long, query_key long, vec_id long, score double",
             )
         )
@@ -115,6 +116,13 @@ class VectorIndex:
             "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
         ).where(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int, beam: int = GraphSettings.search_beam, **options) -> float:
+        """The share of the queries' true ``k`` nearest rows that :meth:`search` finds with this ``beam``."""
+        found = self.search(queries, k, beam, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        exact = self.search(queries, k, None, **options).join(found.distinct(), ["query_id", "vec_id"], "left")
+        hits, total = exact.agg(F.count("hit"), F.count("*")).first()
+        return hits / total if total else 1.0
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -182,7 +190,7 @@ def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _search_shards(
-    k: int, beam: int, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+    k: int, beam: int | None, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for _, parts in sorted_groups(batches, "shard"):
         rows = (part[at : at + 1] for part in parts for at in range(len(part)))
@@ -201,11 +209,11 @@ class _Shard:
         self.ids, self.ids_per_node = _matrix(row["ids"])[0], _matrix(row["ids_per_node"])[0]
         self.first_id = offsets_of(self.ids_per_node)
 
-    def answer(self, block: pa.RecordBatch, k: int, beam: int, skip_own_id: bool) -> pa.RecordBatch:
+    def answer(self, block: pa.RecordBatch, k: int, beam: int | None, skip_own_id: bool) -> pa.RecordBatch:
         """This shard's ``k`` best rows for each query of a block."""
         query_ids, query_keys = _matrix(block["query_ids"])[0], _matrix(block["query_keys"])[0]
         queries = _matrix(block["queries"]).reshape(len(query_ids), -1)
-        found = self.graph.search(_for_walking(queries, axis=1), beam)
+        found = self.graph.search(_for_walking(queries, axis=1), beam) if beam else self._scan(queries, k + 1)
         asker, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
         # Summing in the order of the components gives equal vectors the very same score in every shard.
         scores = sum(query[asker] * stored[nodes] for query, stored in zip(queries.T, self.vectors.T))
@@ -230,3 +238,8 @@ class _Shard:
                 "score": scores[best],
             }
         )
+
+    def _scan(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """For each query the ``count`` nearest of all nodes, ties going to the smaller id."""
+        smallest_ids = self.ids[self.first_id[:-1]]
+        return np.stack([np.lexsort((smallest_ids, -(self.vectors @ query)))[:count] for query in queries])

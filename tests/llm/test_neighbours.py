@@ -50,6 +50,16 @@ def test_the_sample_embeddings_are_recalled(spark, samples):
     assert recall(rows_of(queries.nearest_embeddings(spark, samples / "sf0.1")), vectors, 20) >= 0.95
 
 
+def test_an_index_measures_its_own_recall(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(2_000, 32))
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    sparse = VectorIndex.build(rows, f"{tmp_path}/index", GraphSettings(shard_size=1_000, degree=3))
+    asking = rows.where("vec_id % 20 = 0")
+    assert recall(rows_of(sparse.search(asking, 5, beam=None)), vectors, 5) == 1
+    narrow = recall(rows_of(sparse.search(asking, 5, beam=6)), vectors, 5)
+    assert narrow < 0.9 and sparse.recall(asking, 5, beam=6) == pytest.approx(narrow)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, -5.0]), (4, [-1e100, 0.0])]
