@@ -1,6 +1,6 @@
 """Sampled SentencePiece segmentations for subword regularisation, and their lossless decoding.
 
-Both directions are column expressions that work on Arrow batches, without a shuffle.
+Both directions work on Arrow batches, without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,21 +22,6 @@ ALPHA = 0.3
 _TEXT_BYTES_AT_ONCE = 1 << 21
 
 
-def sampled_pieces(text: ColumnLike, seed: Column, vocabulary: Vocabulary, alpha: float = ALPHA) -> Column:
-    """The piece ids of one segmentation of the whole text, fixed by the non-null long ``seed``.
-
-    ``alpha`` sharpens the distribution: at 0 all segmentations are equally likely, and large values
-    approach the single most probable one. A null or empty text has no pieces.
-    """
-
-    @F.arrow_udf("array<int>")
-    def sample(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        slices = text_slices(texts, _TEXT_BYTES_AT_ONCE)
-        return pa.concat_arrays([vocabulary.sample(texts[rows], seeds[rows].to_numpy(), alpha) for rows in slices])
-
-    return sample(text_or_empty(text).cast("binary"), seed)
-
-
 def decoded_text(piece_ids: ColumnLike, vocabulary: Vocabulary) -> Column:
     """The very text that any of its segmentations came from, byte for byte.
 
@@ -60,6 +45,9 @@ def sample_segmentations(
 ) -> DataFrame:
     """For every row its ``doc_id``, sampled ``piece_ids``, ``n_pieces`` and whether decoding is ``lossless``.
 
+    ``alpha`` sharpens the distribution: at 0 all segmentations of the whole text are equally likely, and
+    large values approach the single most probable one. A null or empty text has no pieces.
+
     The sample depends only on the row's id, its text and ``epoch``, so reruns, retries and other
     partitionings agree, and another epoch draws anew. Rows that repeat id and text draw alike, and so do
     equal texts without an id. Other columns are ignored, and no rows give no rows.

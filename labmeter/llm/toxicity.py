@@ -64,9 +64,10 @@ def train_toxicity_model(
     chosen = _telling_subwords(examples, training).toArrow().sort_by("bucket")
     buckets = chosen["bucket"].to_numpy()
 
-    share = training.max_entries / max(chosen["examples"].to_numpy().sum(), 1)
+    entries = int(chosen["examples"].to_numpy().sum())
+    share = min(training.max_entries / max(entries, 1), training.max_examples / max(examples.count(), 1))
     table = (
-        examples.where(F.pmod("draw", F.lit(1 << 20)) < float(share) * (1 << 20))
+        examples.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
         .mapInArrow(partial(_bags, buckets), "draw long, label int, features array<int>, shares array<float>")
         .toArrow()
         .sort_by("draw")
@@ -97,7 +98,7 @@ def drop_toxic(
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int, id_col: str, text_col: str, label_col: str) -> DataFrame:
-    """Up to ``size`` distinct labelled texts. Sampling the ids first spares the corpus a shuffle."""
+    """The distinct texts of up to ``size`` labelled ids. Sampling the ids first spares the corpus a shuffle."""
     drawn = (
         labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
         .where("doc_id IS NOT NULL AND label IN (0, 1)")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import io
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
@@ -32,6 +32,7 @@ from labmeter.functions.columns import ColumnLike, as_column
 from labmeter.llm.warc_records import Record, as_member, escape_uri, pack, unpack
 from labmeter.operators.joins import salted_join
 from labmeter.session import shuffle_partitions
+from labmeter.storage.files import uri_of
 from labmeter.storage.scratch import materialize, store
 
 _HEADERS = pa.schema(
@@ -106,7 +107,7 @@ class Archives:
             F.coalesce(date, F.lit(_UNKNOWN_DATE)).alias("date"),
             F.coalesce(as_column(payload).cast("binary"), F.lit(b"")).alias("payload"),
         )
-        return cls._commit(rows, partial(_write_responses, folder, media_type, layout), folder)
+        return cls._commit(rows, partial(_write_responses, media_type, layout), folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Archives:
@@ -154,7 +155,7 @@ class Archives:
             .repartition(shuffle_partitions(self.headers.sparkSession), "file")
             .sortWithinPartitions("file", "offset")
         )
-        return self._commit(plan, partial(_rewrite_files, folder, layout), folder)
+        return self._commit(plan, partial(_rewrite_files, layout), folder)
 
     def _with_first_response(self, records: DataFrame) -> DataFrame:
         order = [F.col("capture_id").isNull().alias("unnamed"), "capture_id", "date", "url", "file", "offset"]
@@ -173,8 +174,9 @@ class Archives:
         return cls(materialize(_read(files, _HEADERS)))
 
     @classmethod
-    def _commit(cls, rows: DataFrame, write: partial, folder: str) -> Archives:
-        return cls(store(rows.mapInArrow(write, from_arrow_schema(_HEADERS)), f"{folder}/_index/headers"))
+    def _commit(cls, rows: DataFrame, write: Callable[..., Iterator[pa.RecordBatch]], folder: str) -> Archives:
+        written = rows.mapInArrow(partial(write, uri_of(rows.sparkSession, folder)), from_arrow_schema(_HEADERS))
+        return cls(store(written, f"{folder}/_index/headers"))
 
 
 def _read(files: DataFrame, schema: pa.Schema) -> DataFrame:
@@ -226,7 +228,7 @@ def _new_record(record_type: str, fields: dict, http_head: bytes, payload: bytes
 
 
 def _write_responses(
-    folder: str, media_type: str, layout: Layout, batches: Iterator[pa.RecordBatch]
+    media_type: str, layout: Layout, folder: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def response(row: dict) -> tuple[dict, bytes]:
         payload = row["payload"]
@@ -243,7 +245,7 @@ def _write_responses(
     return _batched(_write_files(map(response, _rows(batches)), folder, layout), _HEADERS)
 
 
-def _rewrite_files(folder: str, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rewrite_files(layout: Layout, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rewritten() -> Iterator[tuple[dict, bytes]]:
         for path, rows in groupby(_rows(batches), key=itemgetter("file")):
             with _open(path) as file:
@@ -293,12 +295,11 @@ def _write_files(records: Iterator[tuple[dict, bytes]], folder: str, layout: Lay
                     break
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme = urlsplit(path).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(urlsplit(path).path) if scheme else path
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), unquote(urlsplit(uri).path)
     # Hadoop's name for the S3 scheme differs from Arrow's.
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _open(path: str) -> io.BufferedReader:
