@@ -27,6 +27,19 @@ def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
 
 
+def bytes_of(strings: pa.Array) -> np.ndarray:
+    """The bytes of non-null texts or binary values, end to end and without a copy."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[strings.offset :]
+    return np.frombuffer(data or b"", dtype=np.uint8)[bounds[0] : bounds[len(strings)]]
+
+
+def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive ``bounds`` as binary values, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def text_slices(texts: pa.Array, size: int) -> Iterator[slice]:
     """Cover ``texts`` with slices of about ``size`` bytes, which bounds a task's working arrays.
 

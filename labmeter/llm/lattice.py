@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from labmeter.llm.batches import list_array, mix, offsets_of, run_starts
+from labmeter.llm.batches import byte_strings, bytes_of, list_array, mix, offsets_of, run_starts
 
 _MARKER = "\u2581"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -88,8 +88,7 @@ class Vocabulary:
             return list_array(np.empty(0, dtype=np.int32), np.diff(bounds))
 
         cuts = self._cuts(data, bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        stretches = byte_strings(data, cuts).dictionary_encode()
         lattice = _Lattice(self, stretches.dictionary, alpha)
 
         per_text = np.diff(np.searchsorted(cuts, bounds))
@@ -128,7 +127,7 @@ class _Lattice:
     def __init__(self, vocabulary: Vocabulary, stretches: pa.Array, alpha: float):
         sizes = pc.binary_length(stretches).to_numpy()
         bounds = offsets_of(sizes)
-        data = np.frombuffer(stretches.buffers()[2], dtype=np.uint8, count=bounds[-1])
+        data = bytes_of(stretches)
         self.last_node = bounds[1:] - 1
         self.depth = np.arange(1, len(data) + 1) - np.repeat(bounds[:-1], sizes)
 

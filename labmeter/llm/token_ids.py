@@ -5,16 +5,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from labmeter.llm.batches import list_array
+from labmeter.llm.batches import byte_strings, bytes_of, list_array, mix, offsets_of
 
 # The steps before the model in lower-casing, word-end BPE tokenizers. They drop white space and join
 # nothing across it, so a text's ids are those of its words in turn.
@@ -40,11 +40,13 @@ _WORDWISE_STEPS = {
         ],
     },
 }
-# Those steps do nothing to a run of Latin-1 letters but lower its case and spell out its bytes, and
-# they split it from a mark that follows.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,:;!?]?)")
-_CACHE_BYTES = 200_000_000
-_ENTRY_OVERHEAD_BYTES = 130
+# Those steps do nothing to a word of small Latin-1 letters but spell out its bytes.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+_FIRST_COMBINING_BYTE = 0xCC
+
+_CACHE_SLOTS = 1 << 22
+_KEY_BYTES = 16
+_IDS_PER_SLOT = 8
 
 
 def tokenizer_file(name: str) -> str:
@@ -59,68 +61,104 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int | None) -> Callab
     special tokens are added, and truncation and padding are off whatever the file says.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
-    ending = _packed([] if end_id is None else [end_id])
 
     def encode(texts: pa.Array) -> pa.ListArray:
         # A worker keeps a broadcast value between tasks, and so the encoder and what it remembers.
         held = shared.value
         if "encode" not in held:
             held["encode"] = text_encoder(held["definition"])
-        packed = [held["encode"](text) + ending for text in texts.cast(pa.large_binary()).to_pylist()]
-        return list_array(np.frombuffer(b"".join(packed), dtype=np.int32), [len(ids) // 4 for ids in packed])
+        ids = held["encode"](texts)
+        if end_id is None:
+            return ids
+        lengths = ids.value_lengths().to_numpy()
+        return list_array(np.insert(ids.flatten().to_numpy(), np.cumsum(lengths), end_id), lengths + 1)
 
     return encode
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its ids as packed 32-bit integers.
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from non-null texts to their ids.
 
-    Where the tokenizer works word by word, each distinct word is encoded once and remembered, which is
-    several times faster than encoding every text. The ids are the same either way.
+    Where the tokenizer works word by word, it gets only the words that have not come up lately, which
+    is many times faster than giving it every text. The ids are the same either way.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _is_wordwise(json.loads(definition)):
-        return lambda text: _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-    ids_of = _WordIds(tokenizer).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    if _is_wordwise(json.loads(definition)):
+        return _WordwiseEncoder(tokenizer)
+    return lambda texts: _id_lists(tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
 
 
 def _is_wordwise(definition: dict) -> bool:
     return (
         all(definition[step] == expected for step, expected in _WORDWISE_STEPS.items())
         and not definition["model"].get("dropout")
-        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<[|/\w]+>", token["content"]) for token in definition["added_tokens"])
     )
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    return pa.array(lists, pa.list_(pa.int32()))
 
 
-class _WordIds(dict):
-    """Packed ids by word. Once it is full, further words are encoded each time; the common ones came first."""
+class _WordwiseEncoder:
+    """Remembers short words in a table of fixed size, where each has one slot and replaces what was there."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.merge = tokenizer.model.tokenize
-        self.room = _CACHE_BYTES
         spell = tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {code: spell(chr(code))[0][0] for code in range(ord("ß"), ord("ÿ") + 1)}
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode())
-        if self.room > 0:
-            self[word] = ids
-            self.room -= len(word) + len(ids) + _ENTRY_OVERHEAD_BYTES
-        return ids
-
-    def _encode(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
-        letters = plain[1].lower()
-        if letters != word:
-            return self[letters.encode()] + self[plain[2].encode()]
-        return _packed([token.id for token in self.merge(word if word.isascii() else word.translate(self.spelling))])
+        self.padding = max(tokenizer.get_vocab().values()) + 1
+        self.keys = np.zeros((_CACHE_SLOTS, _KEY_BYTES // 8), dtype=np.uint64)
+        self.ids = np.zeros((_CACHE_SLOTS, _IDS_PER_SLOT), dtype=np.min_scalar_type(self.padding))
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        split = pc.ascii_split_whitespace(_with_fewer_word_forms(texts))
+        words = split.flatten().dictionary_encode()
+        ids, places = self._look_up(words.dictionary)
+        in_turn = ids.take(places[words.indices])
+        return pa.ListArray.from_arrays(in_turn.offsets.take(split.offsets), in_turn.values)
+
+    def _look_up(self, words: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """The ids of distinct words in some order, and each word's place in it."""
+        padded = pc.binary_slice(pc.ascii_rpad(words, _KEY_BYTES).cast(pa.binary()), 0, _KEY_BYTES)
+        keys = bytes_of(padded).view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+        slots = (mix(mix(keys[:, 0]) + keys[:, 1]) % _CACHE_SLOTS).view(np.int64)
+        is_short = pc.binary_length(words).to_numpy() <= _KEY_BYTES
+        known = is_short & (self.keys.take(slots, axis=0) == keys).all(axis=1)
+        rows = self.ids.take(slots[known], axis=0)
+        remembered = list_array(rows[rows != self.padding].astype(np.int32), (rows != self.padding).sum(axis=1))
+
+        new = np.flatnonzero(~known)
+        encoded = _id_lists(map(self._encode, words.take(new).to_numpy(zero_copy_only=False)))
+        fits = np.flatnonzero(is_short[new] & (encoded.value_lengths().to_numpy() <= _IDS_PER_SLOT))
+        fits = fits[np.unique(slots[new[fits]], return_index=True)[1]]
+        self._remember(slots[new[fits]], keys[new[fits]], encoded.take(fits))
+        places = np.where(known, np.cumsum(known), len(remembered) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([remembered, encoded]), places
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, ids: pa.ListArray) -> None:
+        rows = np.full((len(slots), _IDS_PER_SLOT), self.padding)
+        rows[np.arange(_IDS_PER_SLOT) < ids.value_lengths().to_numpy()[:, None]] = ids.flatten()
+        self.keys[slots], self.ids[slots] = keys, rows
+
+    def _encode(self, word: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(word):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return [token.id for token in self.merge(word if word.isascii() else word.translate(self.spelling))]
+
+
+def _with_fewer_word_forms(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids, in which ``Word,`` reads ``word ,`` as it will after the tokenizer's own steps.
+
+    A capital before a combining mark stays, as the small letter might be composed with it differently.
+    """
+    data, bounds = bytes_of(texts).copy(), offsets_of(pc.binary_length(texts))
+    capitals = 1 + np.flatnonzero(data[1:-1] - np.uint8(ord("A")) < 26)
+    data[capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < _FIRST_COMBINING_BYTE)]] |= 0x20
+    marks = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    marks = marks[data[marks - 1] - np.uint8(ord("a")) < 26]
+    spaced = byte_strings(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
+    return spaced.view(pa.large_string())

@@ -5,13 +5,14 @@ from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from tokenizers import Tokenizer
 
-from labmeter.llm import queries
+from labmeter.llm import queries, token_ids
 from labmeter.llm.token_ids import text_encoder, tokenizer_file
 from labmeter.llm.token_store import Stripes, TokenStore
 from tests.builders import configured
@@ -21,7 +22,8 @@ from tests.llm.corpus import ODD_ROWS, documents, needs_tokenizers, prose
 pytestmark = needs_tokenizers
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-TRICKY = [*"aZé́ÀßÿΣİ×1.,!' \t\n\x0b\x1c\x85 　\0品😀", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [*"aZé́ÀßÿΣİ×1.,!' \t\n\x0b\x1c\x85 　\0品😀", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", " J\u030c"]
+TEXTS = st.lists(st.sampled_from(TRICKY)).map("".join) | st.text() | st.text(st.characters(max_codepoint=255))
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +43,17 @@ def rows_scanned(frame) -> int:
 
 
 @settings(deadline=None, max_examples=1_000, database=None)
-@given(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text() | st.text(st.characters(max_codepoint=255)))
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizers, wordwise, text):
-    expected = tokenizers[WORDS].encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(wordwise(text.encode()), dtype=np.int32).tolist() == expected
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizers, wordwise, texts):
+    expected = [tokenizers[WORDS].encode(text, add_special_tokens=False).ids for text in texts]
+    assert wordwise(pa.array(["skipped", *texts])[1:]).to_pylist() == expected
+
+
+def test_words_that_compete_for_a_slot_or_share_a_long_beginning_keep_their_own_ids(tokenizers, monkeypatch):
+    monkeypatch.setattr(token_ids, "_CACHE_SLOTS", 16)
+    encode = text_encoder(tokenizers[WORDS].to_str())
+    for text in [prose(1), prose(1), "internationalist", "internationalists", "zqxjzqxjzqxjzqxj"] * 2:
+        assert encode(pa.array([text])).to_pylist() == [tokenizers[WORDS].encode(text).ids]
 
 
 @pytest.mark.parametrize("name", [WORDS, BYTES])
