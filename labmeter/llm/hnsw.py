@@ -28,14 +28,22 @@ class Graph:
         self.neighbours = np.full(ends[-1], -1, dtype=np.int32) if neighbours is None else neighbours
         self.layers = [part.reshape(shape) for part, shape in zip(np.split(self.neighbours, ends[1:-1]), shapes)]
 
-    @classmethod
-    def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        graph, done = cls(vectors, degree), 1
-        while done < len(vectors):
-            end = min(done + min(done, _INSERT_BATCH, graph._batch_size()), len(vectors))
-            graph._insert(np.arange(done, end), beam)
-            done = end
-        return graph
+    def insert(self, start: int, end: int, beam: int) -> None:
+        """Add the nodes ``start`` to ``end``, exclusive, to a graph that holds those before them."""
+        done = max(start, 1)
+        while done < end:
+            new = np.arange(done, min(done + min(done, _INSERT_BATCH, self._batch_size()), end))
+            self._insert(new, beam)
+            done += len(new)
+
+    def beam_for(self, recall: float, k: int, queries: np.ndarray, size: int) -> int:
+        """A beam that finds ``recall`` of the queries' true ``k`` nearest, while the graph has ``size`` nodes."""
+        beam = 2 * k
+        if len(queries) and size > beam:
+            nearest = np.stack([np.argpartition(-(self.vectors[:size] @ query), k)[:k].copy() for query in queries])
+            while beam < size and (self.search(queries, beam)[:, None] == nearest[..., None]).any(2).mean() < recall:
+                beam += beam // 2
+        return beam
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the ``beam`` nearest nodes found, padded with -1."""

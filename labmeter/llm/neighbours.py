@@ -22,21 +22,34 @@ from labmeter.llm.hnsw import Graph
 from labmeter.storage.scratch import scratch_folder, store
 
 _INDEX = (
-    "shard int, dimension int, degree int, vectors array<double>, neighbours array<int>, "
+    "shard int, dimension int, degree int, beam int, vectors array<double>, neighbours array<int>, "
     "ids array<long>, ids_per_node array<int>"
 )
+_MAX_SHARD_BYTES = 1 << 27
 _QUERIES_PER_BLOCK = 1024
+_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 100, 20
 
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Wider beams find more and cost more. Every query visits every shard, so for a large collection
-    raise ``shard_size`` as far as a task's memory allows, and ``search_beam`` with it."""
+    """How an index is built.
 
-    shard_size: int = 10_000
+    Before a shard inserts its last vectors, it searches for them and compares with an exact scan. It
+    stores the narrowest beam that reaches ``recall``, so hard data and large shards cost time, not results.
+
+    Every query visits every shard, so by default shards grow with the square root of the collection,
+    from 10,000 vectors to about 128 MB. ``shard_size`` sets their number of vectors instead.
+    """
+
+    recall: float = 0.96
+    shard_size: int | None = None
     degree: int = 16
     build_beam: int = 64
-    search_beam: int = 128
+
+    def shards_for(self, vectors: int, dimension: int) -> int:
+        fitting = _MAX_SHARD_BYTES // (8 * (dimension + 2 * self.degree))
+        size = self.shard_size or min(max(40 * math.sqrt(vectors), 10_000), fitting)
+        return max(1, math.ceil(vectors / size))
 
 
 @dataclass(frozen=True)
@@ -63,7 +76,7 @@ class VectorIndex:
         usable = _usable(vectors, id_col, vector_col)
         lengths = usable.groupBy(F.size("vector").alias("dimension")).count()
         dimension, total = lengths.orderBy(F.desc("count"), "dimension").first() or (0, 0)
-        shards = max(1, math.ceil(total / settings.shard_size))
+        shards = settings.shards_for(total, dimension)
         graphs = (
             usable.where(F.size("vector") == dimension)
             .distinct()
@@ -82,15 +95,15 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int,
-        beam: int | None = GraphSettings.search_beam,
+        exact: bool = False,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
         skip_own_id: bool = True,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-        The score is the exact inner product in double precision, and ties go to the smaller id. Without
-        a ``beam``, the shards compare each block of queries with all their vectors instead.
+        The score is the exact inner product in double precision, and ties go to the smaller id. With
+        ``exact``, the shards compare each block of queries with all their vectors instead.
         """
         last, dimension = self.shards.agg(F.max("shard"), F.max("dimension")).first()
         shards = 1 + (last or 0)
@@ -107,7 +120,7 @@ class VectorIndex:
             .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", F.col("dimension").asc_nulls_last())
             .mapInArrow(
-                partial(_search_shards, k, beam and max(beam, k + 1), skip_own_id),
+                partial(_search_shards, k, exact, skip_own_id),
                 "query_id long, query_key long, vec_id long, score double",
             )
         )
@@ -116,11 +129,12 @@ class VectorIndex:
             "query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score"
         ).where(F.col("rank") <= k)
 
-    def recall(self, queries: DataFrame, k: int, beam: int = GraphSettings.search_beam, **options) -> float:
-        """The share of the queries' true ``k`` nearest rows that :meth:`search` finds with this ``beam``."""
-        found = self.search(queries, k, beam, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
-        exact = self.search(queries, k, None, **options).join(found.distinct(), ["query_id", "vec_id"], "left")
-        hits, total = exact.agg(F.count("hit"), F.count("*")).first()
+    def recall(self, queries: DataFrame, k: int, **options) -> float:
+        """The share of the queries' true ``k`` nearest rows that :meth:`search` finds."""
+        found = self.search(queries, k, **options).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        exact = self.search(queries, k, exact=True, **options)
+        both = exact.join(found.distinct(), ["query_id", "vec_id"], "left")
+        hits, total = both.agg(F.count("hit"), F.count("*")).first()
         return hits / total if total else 1.0
 
 
@@ -134,7 +148,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Build a :class:`VectorIndex` in the scratch folder and search it. A query never finds its own id."""
     index = VectorIndex.build(vectors, scratch_folder(vectors.sparkSession, "graphs"), settings, id_col, vector_col)
-    return index.search(queries, k, settings.search_beam, id_col, vector_col)
+    return index.search(queries, k, id_col=id_col, vector_col=vector_col)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -168,8 +182,8 @@ def _build_shards(settings: GraphSettings, batches: Iterator[pa.RecordBatch]) ->
         _, first, group = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
         node = np.argsort(np.argsort(first))[group.ravel()]
         distinct = vectors[np.sort(first)]
-        graph = Graph.build(_for_walking(distinct), settings.degree, settings.build_beam)
-        numbers = {"shard": shard, "dimension": vectors.shape[1], "degree": settings.degree}
+        graph, beam = _calibrated_graph(_for_walking(distinct), settings)
+        numbers = {"shard": shard, "dimension": vectors.shape[1], "degree": settings.degree, "beam": beam}
         yield pa.record_batch(
             {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
             | {
@@ -181,6 +195,14 @@ def _build_shards(settings: GraphSettings, batches: Iterator[pa.RecordBatch]) ->
         )
 
 
+def _calibrated_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[Graph, int]:
+    graph, known = Graph(vectors, settings.degree), len(vectors) - min(_TRIAL_QUERIES, len(vectors) // 10)
+    graph.insert(0, known, settings.build_beam)
+    beam = graph.beam_for(settings.recall, _TRIAL_NEIGHBOURS, vectors[known:], known)
+    graph.insert(known, len(vectors), settings.build_beam)
+    return graph, beam
+
+
 def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _QUERIES_PER_BLOCK):
@@ -190,7 +212,7 @@ def _pack_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _search_shards(
-    k: int, beam: int | None, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
+    k: int, exact: bool, skip_own_id: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for _, parts in sorted_groups(batches, "shard"):
         rows = (part[at : at + 1] for part in parts for at in range(len(part)))
@@ -199,7 +221,7 @@ def _search_shards(
             continue
         shard = _Shard(first)
         for block in rows:
-            yield shard.answer(block, k, beam, skip_own_id)
+            yield shard.answer(block, k, exact, skip_own_id)
 
 
 class _Shard:
@@ -207,13 +229,15 @@ class _Shard:
         self.vectors = _matrix(row["vectors"]).reshape(-1, row["dimension"][0].as_py())
         self.graph = Graph(_for_walking(self.vectors), row["degree"][0].as_py(), _matrix(row["neighbours"])[0])
         self.ids, self.ids_per_node = _matrix(row["ids"])[0], _matrix(row["ids_per_node"])[0]
+        self.beam = row["beam"][0].as_py()
         self.first_id = offsets_of(self.ids_per_node)
 
-    def answer(self, block: pa.RecordBatch, k: int, beam: int | None, skip_own_id: bool) -> pa.RecordBatch:
+    def answer(self, block: pa.RecordBatch, k: int, exact: bool, skip_own_id: bool) -> pa.RecordBatch:
         """This shard's ``k`` best rows for each query of a block."""
         query_ids, query_keys = _matrix(block["query_ids"])[0], _matrix(block["query_keys"])[0]
         queries = _matrix(block["queries"]).reshape(len(query_ids), -1)
-        found = self.graph.search(_for_walking(queries, axis=1), beam) if beam else self._scan(queries, k + 1)
+        beam = math.ceil(self.beam * max(1, k / _TRIAL_NEIGHBOURS))
+        found = self._scan(queries, k + 1) if exact else self.graph.search(_for_walking(queries, axis=1), beam)
         asker, nodes = np.nonzero(found >= 0)[0], found[found >= 0]
         # Summing in the order of the components gives equal vectors the very same score in every shard.
         scores = sum(query[asker] * stored[nodes] for query, stored in zip(queries.T, self.vectors.T))

@@ -50,14 +50,20 @@ def test_the_sample_embeddings_are_recalled(spark, samples):
     assert recall(rows_of(queries.nearest_embeddings(spark, samples / "sf0.1")), vectors, 20) >= 0.95
 
 
-def test_an_index_measures_its_own_recall(spark, tmp_path):
+@pytest.mark.parametrize("target, lowest, highest", [(0.1, 0.1, 0.8), (0.95, 0.92, 1.0)])
+def test_a_sparse_graph_widens_its_beam_to_the_recall_asked_for(spark, tmp_path, target, lowest, highest):
     vectors = np.random.default_rng(0).normal(size=(2_000, 32))
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    sparse = VectorIndex.build(rows, f"{tmp_path}/index", GraphSettings(shard_size=1_000, degree=3))
+    sparse = VectorIndex.build(rows, f"{tmp_path}/index", GraphSettings(target, shard_size=1_000, degree=3))
     asking = rows.where("vec_id % 20 = 0")
-    assert recall(rows_of(sparse.search(asking, 5, beam=None)), vectors, 5) == 1
-    narrow = recall(rows_of(sparse.search(asking, 5, beam=6)), vectors, 5)
-    assert narrow < 0.9 and sparse.recall(asking, 5, beam=6) == pytest.approx(narrow)
+    assert recall(rows_of(sparse.search(asking, 20, exact=True)), vectors, 20) == 1
+    reached = recall(rows_of(sparse.search(asking, 20)), vectors, 20)
+    assert lowest <= reached <= highest and sparse.recall(asking, 20) == pytest.approx(reached)
+
+
+def test_shards_grow_with_the_collection_up_to_a_bound_in_bytes():
+    sizes = [count / GraphSettings().shards_for(count, 768) for count in (10**4, 25 * 10**4, 10**10)]
+    assert sizes == [10_000, pytest.approx(20_000, rel=0.05), pytest.approx(21_000, rel=0.01)]
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
@@ -77,7 +83,8 @@ def test_without_another_row_nothing_is_found(spark, rows):
 
 
 def test_each_layer_links_only_its_own_nodes_and_each_once():
-    graph = Graph.build(np.random.default_rng(0).normal(size=(700, 8)).astype(np.float32), degree=4, beam=16)
+    graph = Graph(np.random.default_rng(0).normal(size=(700, 8)).astype(np.float32), degree=4)
+    graph.insert(0, 700, beam=16)
     assert [layer.shape for layer in graph.layers] == [(700, 8), (175, 4), (44, 4), (11, 4), (3, 4)]
     for layer in graph.layers:
         for node, row in enumerate(layer):
