@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _CALIBRATION_FOLDS = 20
 _BINS_PER_BIT = 100
+_INDEPENDENT_GRAMS = 4
 _REMEMBERED_COSTS = 1 << 23
 
 
@@ -79,7 +80,7 @@ class LanguageIdentifier:
     def identify(self, text: ColumnLike) -> Column:
         """A struct of ``lang``, ``score``, ``cross_entropy`` and ``rejected`` for the whole text.
 
-        ``score`` is the posterior probability of ``lang`` among the learned languages, and ties go to
+        ``score`` is a tempered posterior of ``lang`` among the learned languages, and ties go to
         the first of them. A null text, one without a letter, and any text if nothing was learned, is
         ``und`` and rejected, with the score 0 and no cross-entropy.
         """
@@ -104,8 +105,9 @@ class LanguageIdentifier:
 
         best = np.where(known, bits.argmin(axis=1), len(self.models))
         cross_entropy = (bits / characters).min(axis=1)
-        # Each character is part of ``order`` n-grams, whose evidence is far from independent.
-        odds = np.exp2((bits.min(axis=1, keepdims=True) - bits) / self.order)
+        # N-grams are far from independent, so a long text that mixes two languages must not seem certain.
+        evidence = np.minimum(characters / self.order, _INDEPENDENT_GRAMS)
+        odds = np.exp2((cross_entropy[:, None] - bits / characters) * evidence)
         columns = {
             "lang": pa.array([*self.languages, UNDETERMINED]).take(best),
             "score": pa.array(known / odds.sum(axis=1)),

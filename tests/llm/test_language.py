@@ -79,6 +79,12 @@ def test_about_the_stated_share_of_good_texts_and_all_foreign_ones_are_rejected(
     assert all(result.rejected and result.lang in SYLLABLES for result in foreign)
 
 
+def test_a_text_in_two_languages_scores_lower_than_one_in_either(spark, identifier):
+    halves = [prose(-1, 300, SYLLABLES["ka"]), prose(-1, 200, SYLLABLES["zh"])]
+    *pure, mixed = identified(spark, identifier, enumerate([*halves, " ".join(halves)]))
+    assert mixed.rejected and mixed.score < min(result.score for result in pure)
+
+
 def test_odd_rows_have_a_defined_language(spark, identifier):
     assert identifier.languages == ("ka", "zh")
     *found, digits = identified(spark, identifier, [*ODD_ROWS, (7, "12 + 3 = 15 😀")])
