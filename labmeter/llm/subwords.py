@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -99,17 +100,18 @@ def fit(
     n-grams of a small sample memorise it before the telling ones have moved.
     """
     random = np.random.default_rng(0)
-    typical = np.sqrt(np.sum((bags.shares * scales[bags.features]) ** 2) / max(len(labels), 1))
-    scales = scales / (typical or 1)
+    batches = [
+        (bags.slice(start, start + _BATCH_EXAMPLES), labels[start : start + _BATCH_EXAMPLES])
+        for start in range(0, len(labels), _BATCH_EXAMPLES)
+    ]
+    squares = sum(np.sum((batch.shares * scales[batch.features]) ** 2) for batch, _ in batches)
+    scales = scales / np.sqrt(squares / len(labels)) if squares else scales
     vectors = np.zeros((len(buckets), dimension))
     weights = random.normal(0, dimension**-0.5, (dimension, 2))
     biases = np.log(np.bincount(labels, minlength=2) + [1, 0.1])
     optimizers = [_Adam(parameters) for parameters in (vectors, weights, biases)]
 
-    starts = np.arange(0, len(labels), _BATCH_EXAMPLES)
-    for step in range(steps if len(buckets) else 0):
-        start = starts[step % len(starts)]
-        batch, wanted = bags.slice(start, start + _BATCH_EXAMPLES), labels[start : start + _BATCH_EXAMPLES]
+    for step, (batch, wanted) in enumerate(islice(cycle(batches), steps)):
         rows, inputs = batch.rows(), batch.shares * scales[batch.features]
         hidden = _sum_into(rows, inputs, vectors[batch.features], len(wanted))
         errors = (_softmax(hidden @ weights + biases) - np.eye(2)[wanted]) / _BATCH_EXAMPLES
