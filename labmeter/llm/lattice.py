@@ -10,6 +10,7 @@ therefore matches no piece, is spelled in byte pieces, and survives decoding.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from labmeter.llm.batches import byte_strings, bytes_of, list_array, mix, offset
 
 _MARKER = "\u2581"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_STRETCHES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -84,16 +86,17 @@ class Vocabulary:
         marked = [self.prefix + text if text else b"" for text in texts.to_pylist()]
         data = np.frombuffer(b"".join(marked), dtype=np.uint8)
         bounds = offsets_of([len(text) for text in marked])
-        if not len(data):
-            return list_array(np.empty(0, dtype=np.int32), np.diff(bounds))
-
         cuts = self._cuts(data, bounds)
-        stretches = byte_strings(data, cuts).dictionary_encode()
-        lattice = _Lattice(self, stretches.dictionary, alpha)
-
         per_text = np.diff(np.searchsorted(cuts, bounds))
         streams = np.repeat(seeds.view(np.uint64) - bounds[:-1].view(np.uint64) * _GOLDEN_RATIO, per_text)
-        ending_at = lattice.sample(stretches.indices.to_numpy(), cuts[1:], streams)
+        ending_at = np.full(len(data) + 1, -1, dtype=np.int32)
+        for first in range(0, len(streams), _STRETCHES_AT_ONCE):
+            some = cuts[first : first + _STRETCHES_AT_ONCE + 1]
+            stretches = byte_strings(data, some).dictionary_encode()
+            lattice = _Lattice(self, stretches.dictionary, alpha)
+            own_streams = streams[first : first + _STRETCHES_AT_ONCE]
+            for ends, pieces in lattice.sample(stretches.indices.to_numpy(), some[1:], own_streams):
+                ending_at[ends] = pieces
         ends = np.flatnonzero(ending_at >= 0)
         return list_array(ending_at[ends], np.diff(np.searchsorted(ends, bounds, side="right")))
 
@@ -150,8 +153,11 @@ class _Lattice:
             sources[places] = np.where(self.depth[nodes] == length, -1, nodes - length)
         self.shares = self._filter(alpha * vocabulary.log_probabilities[self.pieces], sources, by_depth, offsets)
 
-    def _filter(self, weights: np.ndarray, sources: np.ndarray, by_depth: np.ndarray, offsets: np.ndarray):
-        """The forward pass, in logarithms. The last entry of ``forward`` is the start of every stretch."""
+    def _filter(
+        self, weights: np.ndarray, sources: np.ndarray, by_depth: np.ndarray, offsets: np.ndarray
+    ) -> np.ndarray:
+        """The forward pass over log weights, which gives each edge's cumulative share in units of 2^-32."""
+        # The extra last entry stands for the start of every stretch.
         forward, shares = np.zeros(len(self.depth) + 1), np.empty(len(weights))
         steps = [*run_starts(self.depth[by_depth]).tolist(), len(by_depth)]
         for low, high in zip(steps, steps[1:]):
@@ -170,9 +176,8 @@ class _Lattice:
         cumulative[offsets[1:] - 1] = 2**32
         return cumulative
 
-    def sample(self, stretches: np.ndarray, ends: np.ndarray, streams: np.ndarray) -> np.ndarray:
-        """The backward pass for stretches that end at ``ends``: the piece ending at each position, or -1."""
-        ending_at = np.full(ends[-1] + 1, -1, dtype=np.int32)
+    def sample(self, stretches: np.ndarray, ends: np.ndarray, streams: np.ndarray) -> Iterator[tuple]:
+        """The backward pass for stretches that end at ``ends``. Each step gives pieces and where they end."""
         nodes = self.last_node[stretches]
         while len(nodes):
             draws = (mix(streams + ends.view(np.uint64) * _GOLDEN_RATIO) >> 32).view(np.int64)
@@ -181,11 +186,10 @@ class _Lattice:
             while len(further):
                 edges[further] += 1
                 further = further[self.shares[edges[further]] <= draws[further]]
-            ending_at[ends] = self.pieces[edges]
+            yield ends, self.pieces[edges]
             lengths = self.lengths[edges]
             going = np.flatnonzero(self.depth[nodes] > lengths)
             nodes, ends, streams = (nodes - lengths)[going], (ends - lengths)[going], streams[going]
-        return ending_at
 
 
 def _edges_by_length(vocabulary: Vocabulary, data: np.ndarray, following: np.ndarray) -> list[tuple]:

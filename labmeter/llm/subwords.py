@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from labmeter.llm.batches import offsets_of
+from labmeter.llm.batches import run_starts
 from labmeter.llm.characters import CharacterWindow, character_windows, columns_of, suffix_hashes
 
 BUCKET_BITS = 22
@@ -73,11 +73,15 @@ class SubwordModel:
 
 
 def subword_bags(texts: pa.Array) -> Bags:
-    """The bags of non-null texts, with hash buckets as features."""
-    found = [np.empty(0, dtype=np.int64)]
-    for window, buckets in _gram_buckets(texts):
-        found.append((np.repeat(window.rows << BUCKET_BITS, window.counts) | buckets)[buckets != _NO_GRAM])
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    """The bags of one or more non-null texts, with hash buckets as features."""
+    tallies = [
+        np.unique((np.repeat(window.rows << BUCKET_BITS, window.counts) | found)[found != _NO_GRAM], return_counts=True)
+        for window, found in _gram_buckets(texts)
+    ]
+    keys, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
     rows = keys >> BUCKET_BITS
     shares = counts / np.bincount(rows, counts)[rows]
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
