@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,10 @@ _CONTEXT_CHARS = 40
 _SUPPORT = 0.3
 _DOUBT = 0.2
 _SPANS_PER_BLOCK = 256
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 _SPANS = "array<struct<kind: string, start: int, end: int, score: double>>"
 
 
-def digits_of(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]+", "")
-
-
 def passes_luhn(value: Column) -> Column:
     """Whether the digits of ``value`` end in the check digit of payment cards."""
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -39,7 +37,7 @@ def passes_luhn(value: Column) -> Column:
         F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0),
         lambda digit, place: F.when(place % 2 == 1, doubled[digit.cast("int")]).otherwise(digit.cast("int")),
     )
-    return _total(terms) % 10 == 0
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
 
 
 def passes_mod97(value: Column) -> Column:
@@ -60,7 +58,7 @@ def _has_byte_parts(address: Column) -> Column:
 
 
 def _has_phone_length(number: Column) -> Column:
-    return F.length(digits_of(number)).between(8, 15)
+    return F.regexp_count(number, F.lit("[0-9]")).between(8, 15)
 
 
 def _is_issuable_ssn(number: Column) -> Column:
@@ -117,7 +115,7 @@ PHONE = Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", 0.6, _has_phone
 
 IBAN = Recognizer(
     "iban",
-    r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?:[A-Z0-9]{1,3}| [0-9][A-Z0-9]{0,2})?(?![A-Za-z0-9])",
     trigger="[0-9]",
     score=0.7,
     validator=passes_mod97,
@@ -189,15 +187,21 @@ def mask_spans(text: ColumnLike, spans: ColumnLike) -> Column:
     text = as_column(text)
     by_start = F.transform(spans, lambda span: F.struct(span.start, (-span.end).alias("order"), span.end, span.kind))
 
-    def mask(done: Column, span: Column) -> Column:
-        plain = F.substr(text, done.end + 1, span.start - done.end)
-        added = F.when(span.start >= done.end, F.concat(plain, F.lit("<"), span.kind, F.lit(">")))
-        return F.struct(F.concat_ws("", done.text, added).alias("text"), F.greatest(done.end, span.end).alias("end"))
+    def mask(ordered: Column, wide: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            part = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return F.aggregate(
-        F.array_sort(by_start), nothing, mask, lambda done: F.concat(done.text, F.substr(text, done.end + 1))
-    )
+        def up_to(span: Column, done: Column) -> Column:
+            masked = F.concat(between(done, span.start), F.lit("<"), span.kind, F.lit(">"))
+            return F.when(span.isNull(), between(done, F.length(text))).when(span.start >= done, masked)
+
+        covered = F.array_prepend(_running(F.greatest, ordered["end"]), 0)
+        return F.array_join(F.zip_with(ordered, covered, up_to), "")
+
+    # With four bytes to a character, a position is found without scanning the text before it.
+    held = F.struct(F.array_sort(by_start).alias("ordered"), F.encode(text, "UTF-32").alias("wide"))
+    return F.when(text.isNotNull(), _let(held, lambda both: mask(both["ordered"], both["wide"])))
 
 
 def _spans(text: Column, recognizer: Recognizer) -> Column:
@@ -208,7 +212,7 @@ def _spans(text: Column, recognizer: Recognizer) -> Column:
     """
 
     def locate(matches: Column, gaps: Column) -> Column:
-        ends = _running_totals(F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match)))
+        ends = _running(add, F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match)))
         return F.transform(
             ends,
             lambda end, at: F.struct(
@@ -243,14 +247,10 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
-
-
-def _running_totals(numbers: Column) -> Column:
-    """Cumulative sums of an integer array.
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """The cumulative sums or maxima of an array of non-negative integers.
 
-    Appending to an array copies it, so the sums are built in blocks; otherwise a text with a million
+    Appending to an array copies it, so the results are built in blocks; otherwise a text with a million
     matches would take quadratic time.
     """
 
@@ -258,7 +258,7 @@ def _running_totals(numbers: Column) -> Column:
         return F.aggregate(
             values,
             F.array(start).cast("array<int>"),
-            lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + value)),
+            lambda done, value: F.concat(done, F.array(combine(F.element_at(done, -1), value))),
         )
 
     def cut(values: Column) -> Column:
@@ -266,7 +266,8 @@ def _running_totals(numbers: Column) -> Column:
         return F.transform(firsts, lambda first: F.slice(values, first, _SPANS_PER_BLOCK))
 
     def continue_each(blocks: Column) -> Column:
-        starts = F.slice(scan(F.transform(blocks, _total), F.lit(0)), 1, F.size(blocks))
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: combine(a, b)))
+        starts = F.slice(scan(totals, F.lit(0)), 1, F.size(blocks))
         return F.flatten(F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, F.size(block))))
 
     return _let(_let(numbers, cut), continue_each)

@@ -58,6 +58,7 @@ def test_checksums_confirm_and_context_adjusts(spark):
         "pay GB82 WEST 1234 5698 7654 32.": [("iban", "GB82 WEST 1234 5698 7654 32", 0.7)],
         "IBAN DE89370400440532013000": [("iban", "DE89370400440532013000", 1.0)],
         "IBAN DE89370400440532013001": [],
+        "BE68 5390 0754 7034 EUR": [("iban", "BE68 5390 0754 7034", 0.7)],
         "Card: 4111111111111111": [("card", "4111111111111111", 1.0)],
         "4111111111111111 is the order": [("card", "4111111111111111", 0.5)],
         "card 4111111111111112": [],
@@ -82,9 +83,15 @@ def test_long_runs_and_very_many_matches_take_linear_time(spark):
 
 
 def test_spans_are_masked_even_where_they_overlap(spark):
-    texts = [None, "", "é a@b.example, +1 202.555.0143 or 10.0.0.1", "x 10.0.0.1@b.example y"]
-    masked = documents(spark, enumerate(texts)).select("doc_id", mask_spans("text", personal_spans("text")))
-    assert [text for _, text in rows_of(masked)] == [None, "", "é <email>, <phone> or <ip>", "x <email> y"]
+    cases = {
+        None: None,
+        "": "",
+        "😀 a@b.example\ufeff, +1 202.555.0143 or 10.0.0.1": "😀 <email>\ufeff, <phone> or <ip>",
+        "x 10.0.0.1@b.example y": "x <email> y",
+        "é a@b.c " * 50_000: "é <email> " * 50_000,
+    }
+    masked = documents(spark, enumerate(cases)).select("doc_id", mask_spans("text", personal_spans("text")))
+    assert [text for _, text in rows_of(masked)] == list(cases.values())
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:2]])
