@@ -27,9 +27,9 @@ from labmeter.loads.incremental import IncrementalExtract
 from labmeter.loads.reservation_state import ReservationState
 from labmeter.session import build_session
 from labmeter.settings import MAX_CHUNK_BYTES, Settings
-from labmeter.sources.database import Database, scan_days
+from labmeter.sources.database import Database, scan_tenant
 from labmeter.sources.lab import Lab
-from labmeter.sources.schemas import ACCESS_TABLES, DATED_BY, TENANT_TABLES
+from labmeter.sources.schemas import ACCESS_TABLES, TENANT_TABLES
 from labmeter.sources.stream import read_stream
 from labmeter.storage.files import names_in
 from labmeter.storage.scratch import scratch_folder
@@ -97,10 +97,10 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 
 def _pull(spark: SparkSession, args: Namespace) -> int:
-    """Add the new days of the active tenants' logs to those pulled before."""
+    """Bring tables up to date from the active tenants' databases, reading only what is new."""
     unreached = False
     for table in args.tables:
-        source = partial(scan_days, spark, _database(args), table)
+        source = partial(scan_tenant, spark, _database(args), table)
         results = IncrementalExtract(spark, args.folder, table).run(_lab(spark, args).tenants, source, _settings(args))
         unreached |= _show_any(f"Not reached for {table}:", results.where("NOT reached"))
     return int(unreached)
@@ -146,9 +146,9 @@ def _show_any(heading: str, rows: DataFrame) -> bool:
 
 
 def _lab(spark: SparkSession, args: Namespace) -> Lab:
-    pulled = DATED_BY.keys() & names_in(spark, args.pulled) if args.pulled else ()
-    logs = {table: IncrementalExtract(spark, args.pulled, table).read() for table in pulled}
-    return _narrowed(Lab.open(spark, args.source).with_tables(**logs), args)
+    names = set(TENANT_TABLES).intersection(names_in(spark, args.pulled) if args.pulled else ())
+    pulled = {table: IncrementalExtract(spark, args.pulled, table).read() for table in names}
+    return _narrowed(Lab.open(spark, args.source).with_tables(**pulled), args)
 
 
 def _database(args: Namespace) -> Database:
@@ -193,9 +193,9 @@ def _parser() -> ArgumentParser:
         sender.add_argument("--destination", required=True, type=pkgutil.resolve_name, help="module:function")
 
     extract = add("extract", _extract, "the extracted tables")
-    extract.add_argument("--tables", nargs="+", choices=TENANT_TABLES, default=TENANT_TABLES)
-    pull = add("pull", _pull, "the pulled logs")
-    pull.add_argument("--tables", nargs="+", choices=DATED_BY, default=list(DATED_BY))
+    pull = add("pull", _pull, "the pulled tables")
+    for copier in (extract, pull):
+        copier.add_argument("--tables", nargs="+", choices=TENANT_TABLES, default=TENANT_TABLES)
     for reader in (extract, pull, add("import-access", _import_access, "the two stacked tables")):
         reader.add_argument("--database", required=True, type=Path, help="JSON file with the fields of Database")
 
@@ -211,7 +211,7 @@ def _parser() -> ArgumentParser:
 def _common_options() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--source", required=True, help="folder that holds the tables as <table>.parquet")
-    common.add_argument("--pulled", help="folder of the pull command, whose logs replace the source's")
+    common.add_argument("--pulled", help="folder of the pull command, whose tables replace the source's")
     common.add_argument("--tenant", help="only this host name")
     common.add_argument("--settings", type=Path, help="JSON file with fields of Settings")
     common.add_argument("--run-date", type=date.fromisoformat, help="first day left out; today by default")

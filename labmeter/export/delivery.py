@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-
 REPLY_COLUMNS = "sent_at timestamp_ntz, body string, error string"
 
 

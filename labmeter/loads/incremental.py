@@ -1,4 +1,4 @@
-"""Pulling only the new days of a log from each tenant's own source."""
+"""Pulling only what is new from each tenant's own source, one tenant's failure stopping no other."""
 
 from __future__ import annotations
 
@@ -8,20 +8,21 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.functions.clock import day_of, half_open_window
 from labmeter.settings import Period, Settings
-from labmeter.sources.schemas import DATE_PARTITION, DATED_BY, TABLES, conform, ddl
+from labmeter.sources.schemas import DATE_PARTITION, DATED_BY, NUMBERED_LOG, TABLES, conform, ddl
 from labmeter.storage.files import is_complete, names_in
 from labmeter.storage.scratch import local_frame
 from labmeter.storage.tables import AppendTable, empty_frame
 from labmeter.views.registry import active_entries, sync_start
 
-# Takes a tenant's host name, its database address and the days that are due, and returns its rows of those days.
-TenantSource = Callable[[str, str | None, Period], DataFrame]
+# Takes a tenant's host name, its database address and, for a dated log, the days that are due. Returns its rows.
+TenantSource = Callable[[str, str | None, Period | None], DataFrame]
 
 _RUN_COLUMNS = "fqdn string, run_date date, reached boolean, rows_added bigint, last_sync date, error string"
 _PULL = "until="
@@ -29,9 +30,12 @@ _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 class IncrementalExtract:
-    """One table of a dated log from all active tenants, which each run extends up to its run date.
+    """One table from all active tenants, which each run brings up to its run date.
 
-    A tenant's new days are one Spark write to ``rows/fqdn=<tenant>/until=<run date>_<random>``, and its
+    A device or billing log is extended by the days that are due, and the reservation log by the rows
+    above the highest id so far. A directory has no history, so each tenant's newest copy is its content.
+
+    A tenant's new rows are one Spark write to ``rows/fqdn=<tenant>/until=<run date>_<random>``, and its
     date is that of its newest completed folder. Rows and date therefore change together: a tenant that
     fails, or a run that stops, leaves neither behind. Up to ``parallel_tenants`` are read at once.
     ``by_date`` divides each write by ``event_date`` too, which lets queries skip days of a long pull.
@@ -47,11 +51,10 @@ class IncrementalExtract:
     ):
         self.spark = spark
         self.table = table
-        self.by_date = by_date
+        self.by_date = by_date and table in DATED_BY
         self.parallel_tenants = parallel_tenants
         self.runs = AppendTable(spark, f"{folder}/{table}/runs", _RUN_COLUMNS)
         self._rows = f"{folder}/{table}/rows"
-        self._time = DATED_BY[table]
 
     def run(self, tenants: DataFrame, source: TenantSource, settings: Settings) -> DataFrame:
         """Pull what is due, and return each tenant's result, which is also added to the table ``runs``.
@@ -70,7 +73,8 @@ class IncrementalExtract:
         """All rows pulled so far, in a form that :meth:`Lab.with_tables` takes."""
         schema = ddl(TABLES[self.table] | ({DATE_PARTITION: "date"} if self.by_date else {}))
         tenants = (f"{self._rows}/{name}" for name in names_in(self.spark, self._rows))
-        pulls = [f"{folder}/{name}" for folder in tenants for name in self._completed(folder)]
+        newest = None if self.table in {*DATED_BY, NUMBERED_LOG} else 1
+        pulls = [f"{folder}/{name}" for folder in tenants for name in islice(self._completed(folder), newest)]
         if not pulls:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self._rows).parquet(*pulls)
@@ -82,19 +86,30 @@ class IncrementalExtract:
         last = next(self._completed(folder), None)
         since = date.fromisoformat(last.removeprefix(_PULL).partition("_")[0]) if last else host.since
         result = {"fqdn": host.fqdn, "run_date": run_date, "reached": True, "rows_added": 0, "last_sync": since}
-        days, path = Period(since, max(since, run_date)), f"{folder}/{_PULL}{run_date}_{uuid.uuid4().hex[:8]}"
-        dates = {DATE_PARTITION: day_of(self._time)} if self.by_date else {}
+        days = Period(since, max(since, run_date)) if self.table in DATED_BY else None
+        path = f"{folder}/{_PULL}{run_date}_{uuid.uuid4().hex[:8]}"
+        dates = {DATE_PARTITION: day_of(DATED_BY[self.table])} if self.by_date else {}
         try:
             rows = conform(source(host.fqdn, host.ip, days).withColumn("fqdn", F.lit(host.fqdn)), self.table)
             if since >= run_date:
                 return result
-            stored = rows.where(half_open_window(self._time, days)).drop("fqdn").withColumns(dates)
+            stored = rows.where(self._is_new(folder, days)).drop("fqdn").withColumns(dates)
             stored.write.parquet(path, partitionBy=list(dates))
         except Exception as error:
             return result | {"reached": False, "error": f"{type(error).__name__}: {error}"}
         added = self.spark.read.schema(stored.schema).parquet(path).count()
         return result | {"rows_added": added, "last_sync": run_date}
 
+    def _is_new(self, folder: str, days: Period | None) -> Column:
+        """A condition that Spark passes on to the source."""
+        if days:
+            return half_open_window(DATED_BY[self.table], days)
+        for name in self._completed(folder) if self.table == NUMBERED_LOG else ():
+            (highest,) = self.spark.read.schema("id bigint").parquet(f"{folder}/{name}").agg(F.max("id")).first()
+            if highest is not None:
+                return F.col("id") > highest
+        return F.lit(True)
+
     def _completed(self, folder: str) -> Iterator[str]:
         """The names of a tenant's completed pulls, newest first."""
         return (name for name in reversed(names_in(self.spark, folder)) if is_complete(self.spark, f"{folder}/{name}"))

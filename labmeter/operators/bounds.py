@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,16 @@ def earliest_day_per_key(rows: DataFrame, key: str, day: ColumnLike) -> Column:
     Unlike a join, such an expression prunes the partitions of each key separately. It names every key
     once, so it suits tenants, which are as many as the registry lists, and not users or devices.
     """
-    firsts = rows.groupBy(key).agg(F.min(day).alias("day")).dropna()
+    return day_per_key(earliest_days(rows, key, day), key)
+
+
+def earliest_days(rows: DataFrame, key: str, day: ColumnLike) -> dict[str, date]:
+    return dict(rows.groupBy(key).agg(F.min(day).alias("day")).dropna().collect())
+
+
+def day_per_key(firsts: Mapping[str, date], key: str) -> Column:
     keys_by_day = defaultdict(list)
-    for name, first_day in firsts.collect():
+    for name, first_day in firsts.items():
         keys_by_day[first_day].append(name)
     days = [F.when(F.col(key).isin(names), first_day) for first_day, names in keys_by_day.items()]
     return F.coalesce(*days, F.lit(None).cast("date"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.clock import local_hour, local_weekday
 from labmeter.functions.text import os_and_version, os_major_version, role_list
-from labmeter.operators.bounds import earliest_day_per_key
+from labmeter.operators.bounds import day_per_key, earliest_days
 from labmeter.plans.feed.facts import UNUSED, feed_facts, session_facts, unused_facts
 from labmeter.settings import Settings, default_settings
 from labmeter.sources.lab import Lab, Source
@@ -79,10 +79,10 @@ def feed_for_entries(lab: Lab, entries: DataFrame, settings: Settings) -> DataFr
 
     Each distinct entry is an export of its own, so a tenant with two of them has two sets of rows.
     """
-    earliest = entries.agg(F.min("since")).first()[0]
-    if earliest is None or earliest >= settings.run_date:
+    firsts = earliest_days(entries, "fqdn", "since")
+    if (earliest := min(firsts.values(), default=settings.run_date)) >= settings.run_date:
         return empty_frame(entries.sparkSession, ddl(FEED_COLUMNS))
-    since = earliest_day_per_key(entries, "fqdn", "since")
+    since = day_per_key(firsts, "fqdn")
     facts = feed_facts(lab, replace(settings, report_start=earliest), since).join(entries, "fqdn")
     due = facts.where(F.col("event_time") >= F.col("since").cast("timestamp_ntz"))
     return describe(with_local_time(due, F.col("tz")).distinct(), lab)

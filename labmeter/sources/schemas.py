@@ -131,6 +131,8 @@ TENANT_TABLES = sorted(TABLES.keys() - {"tenants", "upload_receipts", "automatio
 # A log may be stored in partitions named ``event_date``, which hold the UTC date of the given column.
 DATE_PARTITION = "event_date"
 DATED_BY = {"device_events": "event_time", BILLING_SEGMENTS: "end_time", "billing_admin": "event_time"}
+# The log whose ``id`` rises in the order of writing.
+NUMBERED_LOG = "reservation_events"
 
 # Other types that a source may use for a declared one, as they convert without loss.
 _CONVERTIBLE = {

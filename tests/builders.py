@@ -40,14 +40,18 @@ _ARROW_TYPES = {
 
 @contextmanager
 def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Apply settings that are otherwise unset."""
+    """Apply settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in conf:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def settings_with(**changes) -> Settings:

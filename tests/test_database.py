@@ -16,9 +16,22 @@ from labmeter import Lab, Period, plans
 from labmeter.cli import main
 from labmeter.loads.extract import extract_table
 from labmeter.loads.incremental import IncrementalExtract
-from labmeter.sources.database import Database, database_lab, range_predicates, scan_days
+from labmeter.sources.database import Database, database_lab, range_predicates, scan_tenant
 from labmeter.sources.schemas import SchemaMismatch
-from tests.builders import HOST, at, closed, device, frame, lab_of, reservation, settings_with, tenant, user, write_lab
+from tests.builders import (
+    HOST,
+    account,
+    at,
+    closed,
+    device,
+    frame,
+    lab_of,
+    reservation,
+    settings_with,
+    tenant,
+    user,
+    write_lab,
+)
 from tests.compare import rows_of
 
 LONGS = st.integers(-(2**63), 2**63 - 1)
@@ -106,7 +119,7 @@ def test_only_new_days_are_pulled_and_an_unreachable_tenant_catches_up(spark, ur
 
     def source(fqdn, ip, days):
         asked.append((fqdn, days))
-        return scan_days(spark, database, "device_events", fqdn, ip, days)
+        return scan_tenant(spark, database, "device_events", fqdn, ip, days)
 
     def run(month: int):
         job = IncrementalExtract(spark, str(tmp_path))
@@ -128,6 +141,18 @@ def test_only_new_days_are_pulled_and_an_unreachable_tenant_catches_up(spark, ur
     assert rows_of(pulled.device_events, "fqdn", "event_time") == sorted(expected * 2)
 
 
+@pytest.mark.parametrize(
+    "table, row, ids", [("reservation_events", reservation, [1, 2, 3]), ("accounts", account, [3])]
+)
+def test_the_reservation_log_grows_by_id_and_a_directory_is_replaced(spark, tmp_path, table, row, ids):
+    registry, job = frame(spark, "tenants", [tenant()]), IncrementalExtract(spark, str(tmp_path), table)
+    for day, held in enumerate([[1, 2], [1, 2], [3], None], start=1):
+        rows = held and frame(spark, table, [row(row_id=number) for number in held])
+        results = job.run(registry, lambda *_: rows, settings_with(run_date=date(2024, 4, day)))
+        assert rows_of(results, "reached") == [(held is not None,)]
+    assert rows_of(job.read(), "id") == list(zip(ids))
+
+
 def test_a_pull_that_breaks_off_midway_leaves_no_row_behind(spark, tmp_path):
     registry, job = frame(spark, "tenants", [tenant()]), IncrementalExtract(spark, str(tmp_path))
     events = frame(spark, "device_events", [closed(at(minute)) for minute in range(8)]).repartition(8)

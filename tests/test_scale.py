@@ -7,20 +7,28 @@ import shutil
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labmeter import Lab, learning, plans
 from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.joins import join_summary, salted_join
 from labmeter.sql import statement
-from tests.builders import configured, settings_with
+from tests.builders import at, closed, configured, frame, settings_with
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
 # The registry is numbered in one task, and the heavy hitters are a summary of fixed size.
 _BOUNDED = {"active_tenants", "approx_heavy_hitters"}
 # These iterate, and leave little of their work to the plan that they return.
 _ITERATIVE = {"booking_delegation_rank", "device_sharing_clusters", "user_identity_clusters"}
+# Spark's own defaults for skew, scaled down to a few thousand rows.
+_SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.mark.parametrize("name", sorted(set(plans.__all__) - _BOUNDED - _ITERATIVE))
@@ -96,18 +104,23 @@ def test_the_size_estimate_shuffles_no_session(spark, messy):
 
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with configured(spark, small_cluster):
+    with configured(spark, _SMALL_CLUSTER):
         joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("query, lookups", [(plans.feed_sessions, 2), (plans.approx_duration_quantiles, 1)])
+def test_directory_lookups_split_a_hot_account_in_any_session(spark, messy, query, lookups):
+    events = frame(spark, "device_events", [closed(at(0))]).selectExpr("*", "explode(sequence(1, 30000)) AS n")
+    name = F.expr("if(n % 2 = 0, 'hot', string(n))")
+    log = events.repartition(8).withColumns({"username": name, "handset_id": name, "duration_in_millis": F.col("n")})
+    with configured(spark, _SMALL_CLUSTER):
+        result = query(spark, Lab.open(spark, messy).with_tables(device_events=log))
+        result.collect()
+    assert plan_of(result).count("skew=true") >= lookups
+
+
 def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
     rows = spark.range(9_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
     lookup = spark.range(-1, 100).selectExpr("id AS key", "-id AS value")
