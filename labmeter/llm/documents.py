@@ -42,9 +42,11 @@ def keep_documents(docs: DataFrame, kept: DataFrame, id_col: str, text_col: str)
     Repeats are thinned out before the shuffle, which the join then shares. Where they differ in other
     columns, a hash of those decides, so that reruns agree.
     """
+    # With keys of the very same type the join needs no cast, which would cost the rows a second shuffle.
+    key = document_key(id_col, text_col).cast(kept.schema["document"].dataType).alias("document")
     repeats = Window.partitionBy("document").orderBy("precedence")
     return (
-        docs.select(document_key(id_col, text_col), whole_row())
+        docs.select(key, whole_row())
         .withColumn("precedence", F.xxhash64(F.col("row").dropFields(text_col).cast("string")))
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")

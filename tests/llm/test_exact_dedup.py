@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from labmeter.llm import exact_dedup, queries
 from labmeter.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.builders import configured
-from tests.compare import assert_same_table, in_order, rows_of
+from tests.compare import assert_same_table, in_order, plan_of, rows_of
 from tests.llm.corpus import ODD_ROWS, by_statement, documents
 
 
@@ -54,6 +54,12 @@ def test_one_unchanged_row_of_each_text_is_kept(spark):
     assert rows_of(kept, "doc_id") == [(2,), (3,), (5,), (5,), (6,), (None,)]
 
 
+def test_applying_the_decisions_shuffles_the_rows_once(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        steps = plan_of(drop_exact_duplicates(documents(spark, ODD_ROWS[:5])), "formatted").split("\n\n")
+    assert sum(") Exchange" in step and "row#" in step for step in steps) == 1
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates, drop_exact_duplicates])
 def test_no_rows_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
