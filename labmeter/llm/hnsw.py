@@ -7,6 +7,8 @@ batch of vectors in step, which leaves the inner loops to NumPy. Nearness is the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from labmeter.llm.batches import offsets_of, run_starts
@@ -14,6 +16,7 @@ from labmeter.llm.batches import offsets_of, run_starts
 _INSERT_BATCH = 256
 _SEARCH_BATCH = 512
 _VISITED_FLAGS = 1 << 26
+_BLOCK_BYTES = 1 << 18
 _EXPANSIONS_PER_STEP = 4
 
 
@@ -36,13 +39,12 @@ class Graph:
             self._insert(new, beam)
             done += len(new)
 
-    def beam_for(self, recall: float, k: int, queries: np.ndarray, size: int) -> int:
-        """A beam that finds ``recall`` of the queries' true ``k`` nearest, while the graph has ``size`` nodes."""
-        beam = 2 * k
+    def beam_for(self, recall: float, k: int, queries: np.ndarray, size: int, beam: int) -> int:
+        """Widen ``beam`` until it finds ``recall`` of the queries' true ``k`` nearest among ``size`` nodes."""
         if len(queries) and size > beam:
             nearest = np.stack([np.argpartition(-(self.vectors[:size] @ query), k)[:k].copy() for query in queries])
             while beam < size and (self.search(queries, beam)[:, None] == nearest[..., None]).any(2).mean() < recall:
-                beam += beam // 2
+                beam += beam // 4
         return beam
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
@@ -78,7 +80,7 @@ class Graph:
     def _walk(self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int) -> tuple:
         """Beam search in one layer: expand the best unexpanded nodes until the beam has none."""
         rows = np.arange(len(queries))
-        # The extra last column is where the padding -1 points, and always counts as visited.
+        # The padding -1 points into the extra last column, which always counts as visited.
         visited = np.zeros((len(queries), len(layer) + 1), dtype=bool)
         visited[:, -1] = True
         nodes, scores = _best(entries, self._visit(queries, rows, entries, visited), beam)
@@ -100,12 +102,20 @@ class Graph:
 
     def _visit(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray, visited: np.ndarray) -> np.ndarray:
         """The scores of the nodes that each query has not seen yet, and minus infinity for the rest."""
-        fresh = ~visited[rows[:, None], nodes]
-        askers, targets = np.repeat(rows, fresh.sum(axis=1)), nodes[fresh]
-        visited[askers, targets] = True
-        scores = np.full(nodes.shape, -np.inf, dtype=np.float32)
-        scores[fresh] = np.einsum("ij,ij->i", queries.take(askers, axis=0), self.vectors.take(targets, axis=0))
-        return scores
+        flags = rows[:, None] * visited.shape[1] + nodes
+        seen = visited.take(flags)
+        visited.put(flags, True)
+        return np.where(seen, -np.inf, self._scores(queries[rows], np.where(seen, 0, nodes)))
+
+    def _scores(self, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each vector's inner products with its row of nodes."""
+        return np.vstack([(block @ vectors[rows, :, None])[..., 0] for rows, block in self._gathered(nodes)])
+
+    def _gathered(self, nodes: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The vectors of rows of nodes, in blocks that stay within the processor's cache."""
+        step = max(1, _BLOCK_BYTES // (nodes.shape[1] * self.vectors[0].nbytes))
+        for start in range(0, len(nodes), step):
+            yield slice(start, start + step), self.vectors.take(nodes[start : start + step], axis=0)
 
     def _diverse(self, candidates: np.ndarray, scores: np.ndarray, width: int) -> np.ndarray:
         """Choose neighbours from candidates sorted by score, preferring those in new directions.
@@ -113,12 +123,10 @@ class Graph:
         A candidate is passed over if it is nearer to one already chosen than to the node itself, which
         keeps the links out of dense clusters. Free places go to the best of those passed over.
         """
-        vectors = self.vectors[candidates]
-        between = vectors @ vectors.transpose(0, 2, 1)
+        nearer = np.vstack([block @ block.mT > scores[rows, None] for rows, block in self._gathered(candidates)])
         passed_over = scores == -np.inf
         for place in range(candidates.shape[1] - 1):
-            nearer = between[:, place, place + 1 :] > scores[:, place + 1 :]
-            passed_over[:, place + 1 :] |= nearer & ~passed_over[:, place, None]
+            passed_over[:, place + 1 :] |= nearer[:, place, place + 1 :] & ~passed_over[:, place, None]
         order = np.argsort(passed_over, axis=1, kind="stable")[:, :width]
         chosen = np.take_along_axis(np.where(scores > -np.inf, candidates, -1), order, axis=1)
         return np.pad(chosen, ((0, 0), (0, width - chosen.shape[1])), constant_values=-1)
@@ -140,7 +148,7 @@ class Graph:
             offered = np.where(places < count[:, None], sources.take(first[:, None] + places, mode="clip"), -1)
             nodes = targets[first]
             candidates = np.hstack([layer[nodes], offered])
-            scores = np.einsum("ij,ikj->ik", self.vectors[nodes], self.vectors[candidates])
+            scores = self._scores(self.vectors[nodes], candidates)
             scores[candidates < 0] = -np.inf
             layer[nodes] = self._diverse(*_best(candidates, scores, candidates.shape[1]), layer.shape[1])
 

@@ -27,7 +27,7 @@ _INDEX = (
 )
 _MAX_SHARD_BYTES = 1 << 27
 _QUERIES_PER_BLOCK = 1024
-_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 100, 20
+_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 128, 20
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class VectorIndex:
             .withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
             .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", "key")
-            .mapInArrow(partial(_build_shards, settings), _INDEX)
+            .mapInArrow(partial(_build_shards, settings, shards), _INDEX)
         )
         return cls(store(graphs, path))
 
@@ -174,7 +174,7 @@ def _for_walking(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _build_shards(settings: GraphSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _build_shards(settings: GraphSettings, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, parts in sorted_groups(batches, "shard"):
         rows = pa.concat_batches(list(parts))
         vectors, ids = _matrix(rows["vector"]), rows["id"].to_numpy()
@@ -182,7 +182,7 @@ def _build_shards(settings: GraphSettings, batches: Iterator[pa.RecordBatch]) ->
         _, first, group = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
         node = np.argsort(np.argsort(first))[group.ravel()]
         distinct = vectors[np.sort(first)]
-        graph, beam = _calibrated_graph(_for_walking(distinct), settings)
+        graph, beam = _calibrated_graph(_for_walking(distinct), settings, shards)
         numbers = {"shard": shard, "dimension": vectors.shape[1], "degree": settings.degree, "beam": beam}
         yield pa.record_batch(
             {name: pa.array([number], pa.int32()) for name, number in numbers.items()}
@@ -195,10 +195,12 @@ def _build_shards(settings: GraphSettings, batches: Iterator[pa.RecordBatch]) ->
         )
 
 
-def _calibrated_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[Graph, int]:
+def _calibrated_graph(vectors: np.ndarray, settings: GraphSettings, shards: int) -> tuple[Graph, int]:
+    """A shard holds its share of a query's neighbours, so the more shards, the narrower a beam it needs."""
     graph, known = Graph(vectors, settings.degree), len(vectors) - min(_TRIAL_QUERIES, len(vectors) // 10)
     graph.insert(0, known, settings.build_beam)
-    beam = graph.beam_for(settings.recall, _TRIAL_NEIGHBOURS, vectors[known:], known)
+    share = min(1 + math.ceil(_TRIAL_NEIGHBOURS / shards), _TRIAL_NEIGHBOURS)
+    beam = graph.beam_for(settings.recall, share, vectors[known:], known, beam=2 * _TRIAL_NEIGHBOURS)
     graph.insert(known, len(vectors), settings.build_beam)
     return graph, beam
 
