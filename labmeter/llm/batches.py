@@ -8,6 +8,19 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send Python batches of 4 MB, unless its owner chose a size.
+
+    Spark's default suits narrow rows. A batch of texts is copied several times outside the JVM's heap,
+    and both sides keep the largest buffers that they ever needed.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

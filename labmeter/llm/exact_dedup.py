@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labmeter.llm.batches import limit_batch_bytes
 from labmeter.llm.documents import document_key, keep_documents, text_or_empty
 from labmeter.operators.joins import salted_join
 from labmeter.storage.scratch import materialize
@@ -56,6 +57,7 @@ def drop_exact_duplicates(
 
 
 def _decide(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     named = _identities(_blocks(docs, id_col, text_col, block_bytes))
     groups = named.groupBy("identity").agg(
         F.max("document.doc_id").alias("keep_id"), F.sum("rows").alias("group_size")

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labmeter.llm.batches import byte_strings
 from labmeter.llm.characters import CharacterWindow, character_windows, columns_of, suffix_hashes
 from labmeter.storage.scratch import materialize
 
@@ -98,15 +99,11 @@ def window_grams(texts: Sequence[str], order: int) -> Iterator[WindowGrams]:
         yield WindowGrams(window, distinct, np.stack([column[example] for column in columns], axis=1), sequence)
 
 
-def count_grams(texts: Sequence[str], order: int) -> pa.Table:
-    """The ``gram`` and ``count`` of every n-gram of that order in at least one text."""
-    tables = []
+def count_grams(texts: Sequence[str], order: int) -> Iterator[pa.Table]:
+    """For each window of the texts, the ``count`` of every ``gram`` of that order in it."""
     for found in window_grams(texts, order):
-        buffers = [None, pa.py_buffer(found.codes)]
-        grams = pa.Array.from_buffers(pa.binary(_CHAR_BYTES * order), len(found.codes), buffers)
-        tables.append(pa.table({"gram": grams, "count": np.bincount(found.sequence)}))
-    totals = pa.concat_tables(tables).group_by("gram", use_threads=False).aggregate([("count", "sum")])
-    return pa.table({"gram": totals["gram"].cast(pa.binary()), "count": totals["count_sum"]})
+        grams = byte_strings(found.codes, np.arange(len(found.codes) + 1) * _CHAR_BYTES * order)
+        yield pa.table({"gram": grams.cast(pa.binary()), "count": np.bincount(found.sequence)})
 
 
 def estimate(counts: DataFrame, order: int, max_grams: int) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike
+from labmeter.llm.batches import limit_batch_bytes
 from labmeter.llm.documents import valid_text
 from labmeter.llm.kneser_ney import CharacterModel, WindowGrams, count_grams, estimate, window_grams
 
@@ -29,6 +30,7 @@ _LETTER = r"\p{L}"
 _CALIBRATION_FOLDS = 20
 _BINS_PER_BIT = 100
 _INDEPENDENT_GRAMS = 4
+_COUNTS_IN_MEMORY = 1 << 19
 _REMEMBERED_COSTS = 1 << 23
 
 
@@ -59,6 +61,7 @@ class LanguageIdentifier:
         """
         if order < 2:
             raise ValueError("order must be at least 2")
+        limit_batch_bytes(docs.sparkSession)
         labelled = (
             docs.select(F.col(lang_col).cast("string").alias("lang"), valid_text(text_col).alias("text"))
             .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
@@ -66,7 +69,7 @@ class LanguageIdentifier:
         )
         sets = F.when(F.col("spare"), F.lit([True])).otherwise(F.lit([True, False]))
         counts = (
-            labelled.mapInArrow(partial(_count, order), "gram binary, count long, lang string, spare boolean")
+            labelled.mapInArrow(partial(_count, order), "lang string, spare boolean, gram binary, count long")
             .withColumn("complete", F.explode(sets))
             .groupBy("lang", "complete", "gram")
             .agg(F.sum("count").alias("count"))
@@ -167,8 +170,21 @@ class _Costs:
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-gram counts of each language and fold, added up over as many batches as fit into memory."""
+    held = []
     for batch in batches:
         for (lang, spare), rows in batch.select(["lang", "spare"]).to_pandas().groupby(["lang", "spare"]):
-            grams = count_grams(batch["text"].take(rows.index.to_numpy()).to_pylist(), order)
-            grams = grams.append_column("lang", pa.repeat(lang, len(grams)))
-            yield from grams.append_column("spare", pa.repeat(bool(spare), len(grams))).to_batches()
+            for grams in count_grams(batch["text"].take(rows.index.to_numpy()).to_pylist(), order):
+                fold = {"lang": pa.repeat(lang, len(grams)), "spare": pa.repeat(bool(spare), len(grams))}
+                held.append(pa.table(fold | {"gram": grams["gram"], "count": grams["count"]}))
+        if sum(map(len, held)) >= _COUNTS_IN_MEMORY:
+            yield from _added_up(held)
+            held = []
+    if held:
+        yield from _added_up(held)
+
+
+def _added_up(tables: list[pa.Table]) -> list[pa.RecordBatch]:
+    keys = ["lang", "spare", "gram"]
+    totals = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return totals.select([*keys, "count_sum"]).rename_columns([*keys, "count"]).to_batches()

@@ -23,7 +23,7 @@ from labmeter.llm.batches import byte_strings, bytes_of, list_array, mix, offset
 
 _MARKER = "\u2581"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
-_STRETCHES_AT_ONCE = 1 << 20
+_STRETCHES_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)

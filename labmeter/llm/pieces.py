@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike, as_column
-from labmeter.llm.batches import text_slices
+from labmeter.llm.batches import limit_batch_bytes, text_slices
 from labmeter.llm.documents import text_or_empty
 from labmeter.llm.lattice import Vocabulary
 
 ALPHA = 0.3
 
-_TEXT_BYTES_AT_ONCE = 1 << 21
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def decoded_text(piece_ids: ColumnLike, vocabulary: Vocabulary) -> Column:
@@ -62,6 +62,7 @@ def sample_segmentations(
                 columns = [batch["doc_id"][rows], ids, ids.value_lengths().cast(pa.int64()), lossless]
                 yield pa.record_batch(columns, names=["doc_id", "piece_ids", "n_pieces", "lossless"])
 
+    limit_batch_bytes(docs.sparkSession)
     seeded = docs.select(
         F.col(id_col).alias("doc_id"),
         text_or_empty(text_col).cast("binary").alias("text"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike
-from labmeter.llm.batches import list_array, offsets_of, sorted_groups
+from labmeter.llm.batches import limit_batch_bytes, list_array, offsets_of, sorted_groups
 from labmeter.llm.documents import document_key, keep_documents, text_or_empty
 from labmeter.llm.vantage import Ball, VantageTree, distances, search_regions
 from labmeter.operators.components import connected_components, lowest_connected
@@ -110,6 +110,7 @@ def _components(docs: DataFrame, settings: SimHash, id_col: str, text_col: str)
 
 
 def _fingerprinted(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> DataFrame:
+    limit_batch_bytes(docs.sparkSession)
     return materialize(
         docs.select(document_key(id_col, text_col), fingerprint(text_col, settings).alias("fingerprint"))
     )

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labmeter.llm.batches import offsets_of, text_slices
+from labmeter.llm.batches import limit_batch_bytes, offsets_of, text_slices
 from labmeter.llm.documents import valid_text
 from labmeter.llm.token_ids import shared_encoder
 
@@ -77,6 +77,7 @@ class TokenStore:
         columns are ignored, and no rows give an empty store.
         """
         spark = docs.sparkSession
+        limit_batch_bytes(spark)
         order = ["doc_id", F.xxhash64("text")]
         tokens = (
             docs.select(F.col(id_col).cast("long").alias("doc_id"), valid_text(text_col).alias("text"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike
 from labmeter.llm import subwords
-from labmeter.llm.batches import list_array, offsets_of, text_slices
+from labmeter.llm.batches import limit_batch_bytes, list_array, offsets_of, text_slices
 from labmeter.llm.documents import valid_text
 from labmeter.llm.subwords import Bags, SubwordModel, subword_bags
 from labmeter.storage.scratch import materialize
@@ -60,6 +60,7 @@ def train_toxicity_model(
     Null ids and other labels are ignored. An id or a text that is labelled both ways counts once, as
     toxic. Without any examples the model gives every text the same low score.
     """
+    limit_batch_bytes(docs.sparkSession)
     examples = _sample(docs, labels, training.max_examples, id_col, text_col, label_col)
     chosen = _telling_subwords(examples, training).toArrow().sort_by("bucket")
     buckets = chosen["bucket"].to_numpy()
@@ -94,6 +95,7 @@ def drop_toxic(
     docs: DataFrame, model: SubwordModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
     """The rows of ``docs``, repeated or not and with all their columns, that score below ``threshold``."""
+    limit_batch_bytes(docs.sparkSession)
     return docs.where(toxicity(text_col, model) < threshold)
 
 
@@ -119,7 +121,7 @@ def _sample(docs: DataFrame, labels: DataFrame, size: int, id_col: str, text_col
 def _telling_subwords(examples: DataFrame, training: Training) -> DataFrame:
     """The n-grams that are the most surely commoner, or rarer, among toxic examples than others are."""
     counts = materialize(
-        examples.mapInArrow(_count_examples, "bucket int, clean long, toxic long")
+        examples.mapInArrow(_count_examples, "bucket int, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -144,10 +146,10 @@ def _bagged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of this task's clean and toxic examples each bucket occurs."""
-    counts = np.zeros((2, 1 << subwords.BUCKET_BITS), dtype=np.int64)
+    counts = np.zeros((2, 1 << subwords.BUCKET_BITS), dtype=np.int32)
     for batch, bags in _bagged(batches):
         labels = batch["label"].to_numpy()[bags.rows()]
-        np.add.at(counts.ravel(), labels << subwords.BUCKET_BITS | bags.features, 1)
+        np.add.at(counts.ravel(), labels << subwords.BUCKET_BITS | bags.features, np.int32(1))
     seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 

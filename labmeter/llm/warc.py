@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from labmeter.functions.columns import ColumnLike, as_column
+from labmeter.llm.batches import limit_batch_bytes
 from labmeter.llm.warc_records import Record, as_member, escape_uri, pack, unpack
 from labmeter.operators.joins import salted_join
 from labmeter.session import shuffle_partitions
@@ -98,6 +99,7 @@ class Archives:
         Text is stored as UTF-8 and a null payload as empty. A null id is left out, a null or empty URL
         becomes ``about:blank``, and an unknown time the start of 1970. Other columns are ignored.
         """
+        limit_batch_bytes(captures.sparkSession)
         instant = F.lit(None).cast("timestamp") if captured_at is None else as_column(captured_at)
         utc = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
         date = F.concat(F.replace(utc.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
