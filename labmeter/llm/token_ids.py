@@ -44,7 +44,7 @@ _WORDWISE_STEPS = {
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 _FIRST_COMBINING_BYTE = 0xCC
 
-_CACHE_SLOTS = 1 << 22
+_CACHE_SLOTS = 1 << 21
 _KEY_BYTES = 16
 _IDS_PER_SLOT = 8
 
