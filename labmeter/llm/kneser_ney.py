@@ -15,14 +15,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmeter.llm.batches import byte_strings
 from labmeter.llm.characters import CharacterWindow, character_windows, columns_of, suffix_hashes
-from labmeter.storage.scratch import materialize
+from labmeter.storage.scratch import local_frame, materialize
 
-_CHAR_BYTES = 4
+CHAR_BYTES = 4
 _ALL_CHARACTERS = 0x110000
 _EMPTY_CONTEXT = np.uint64(0)
 _DISCOUNT_RANGE = (0.1, 0.9)
@@ -40,6 +40,12 @@ class SortedHashes:
         distinct, places = np.unique(hashes, return_inverse=True)
         return cls(distinct, np.bincount(places, values, len(distinct)))
 
+    @classmethod
+    def numbering(cls, hashes: np.ndarray) -> SortedHashes:
+        """The places of distinct ``hashes``, counted from 1."""
+        order = np.argsort(hashes)
+        return cls(hashes[order], order + 1)
+
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The values of ``hashes``, with zero for those that are absent."""
         if not len(self.hashes):
@@ -61,9 +67,8 @@ class CharacterModel:
         """Build one model from the columns ``gram`` and ``mass`` of :func:`estimate`."""
         grams, contexts, masses = [], [], []
         for length in range(1, order + 1):
-            part = table.filter(pc.equal(pc.binary_length(table["gram"]), _CHAR_BYTES * length)).sort_by("gram")
-            codes = np.frombuffer(b"".join(part["gram"].to_pylist()), dtype="<u4").reshape(-1, length)
-            *_, (gram, context) = _hashes_by_order(list(codes.T))
+            part = table.filter(pc.equal(pc.binary_length(table["gram"]), CHAR_BYTES * length)).sort_by("gram")
+            gram, context = gram_hashes(part["gram"], length)
             grams.append(gram)
             contexts.append(context)
             masses.append(part["mass"].to_numpy())
@@ -102,48 +107,82 @@ def window_grams(texts: Sequence[str], order: int) -> Iterator[WindowGrams]:
 def count_grams(texts: Sequence[str], order: int) -> Iterator[pa.Table]:
     """For each window of the texts, the ``count`` of every ``gram`` of that order in it."""
     for found in window_grams(texts, order):
-        grams = byte_strings(found.codes, np.arange(len(found.codes) + 1) * _CHAR_BYTES * order)
-        yield pa.table({"gram": grams.cast(pa.binary()), "count": np.bincount(found.sequence)})
+        yield pa.table({"gram": as_grams(found.codes), "count": np.bincount(found.sequence)})
+
+
+def as_grams(codes: np.ndarray) -> pa.Array:
+    """Rows of code points in the form that tables hold."""
+    return byte_strings(codes.ravel(), np.arange(len(codes) + 1) * CHAR_BYTES * codes.shape[1]).cast(pa.binary())
+
 
+def gram_hashes(grams: pa.ChunkedArray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a table's n-grams of one ``length``, and those of their contexts."""
+    codes = np.frombuffer(b"".join(grams.to_pylist()), dtype="<u4").reshape(-1, length)
+    *_, hashes = _hashes_by_order(list(codes.T))
+    return hashes
 
-def estimate(counts: DataFrame, order: int, max_grams: int) -> DataFrame:
-    """From each ``model``'s ``count`` of each longest ``gram``, the discounted ``mass`` of all its n-grams.
 
-    A shorter n-gram counts the distinct characters that precede it. The result has at most
-    ``max_grams`` rows, shared equally among models and lengths. Where that is too few, the rarest
-    n-grams are left out after all statistics are taken, and their mass goes to the shorter context.
+def estimate(counts: DataFrame, order: int) -> DataFrame:
+    """From each ``model``'s ``count`` of each longest ``gram``, the count and discounted ``mass`` of all its n-grams.
+
+    A shorter n-gram counts the distinct characters that precede it. The discount of each length is
+    ``n1 / (n1 + 2 n2)``, from the n-grams that count one and two. None is left out.
     """
     longest = levels = materialize(counts.select("model", "gram", "count"))
-    for dropped in range(1, order):
-        extended = longest.select("model", F.substr("gram", F.lit(_CHAR_BYTES * (dropped - 1) + 1)).alias("gram"))
-        shorter = extended.distinct().groupBy("model", F.substr("gram", F.lit(_CHAR_BYTES + 1))).count()
-        levels = levels.union(shorter)
+    for length in range(order, 1, -1):
+        extended = longest.select("model", _last(length).alias("gram")).distinct()
+        levels = levels.union(extended.groupBy("model", _last(length - 1)).count())
     # A context has at most one row per character.
-    context = Window.partitionBy("model", F.substr("gram", F.lit(1), F.length("gram") - _CHAR_BYTES))
-    levels = materialize(
-        levels.withColumns(
-            {"total": F.sum("count").over(context), "length": F.length("gram"), "magnitude": F.ceil(F.log2("count"))}
-        )
-    )
-    # There are at most 64 magnitudes per model and length.
-    kept = F.broadcast(_kept_magnitudes(levels, max_grams))
+    total = F.sum("count").over(Window.partitionBy("model", _context()))
+    levels = materialize(levels.withColumns({"total": total, "length": F.length("gram")}))
+
+    once, twice = (F.count_if(F.col("count") == times) for times in (1, 2))
+    lowest, highest = map(F.lit, _DISCOUNT_RANGE)
+    discount = F.greatest(F.least(F.try_divide(once, once + 2 * twice), highest), lowest)
+    # There is one discount per model and length.
+    discounts = F.broadcast(levels.groupBy("model", "length").agg(discount.alias("discount")))
     mass = (F.col("count") - F.col("discount")) / F.col("total")
-    return levels.join(kept, ["model", "length", "magnitude"]).select("model", "gram", mass.alias("mass"))
+    return levels.join(discounts, ["model", "length"]).select("model", "gram", "count", mass.alias("mass"))
 
 
-def _kept_magnitudes(levels: DataFrame, max_grams: int) -> DataFrame:
-    """The sizes of count that fit into each model's level, with the level's discount ``n1 / (n1 + 2 n2)``."""
-    histogram = materialize(levels.groupBy("model", "length", "magnitude").agg(F.count("*").alias("grams")))
-    level = Window.partitionBy("model", "length")
-    once, twice = (F.sum(F.when(F.col("magnitude") == m, F.col("grams")).otherwise(0)).over(level) for m in (0, 1))
-    lowest, highest = map(F.lit, _DISCOUNT_RANGE)
-    room = max_grams // max(histogram.select("model", "length").distinct().count(), 1)
-    return (
-        histogram.withColumn("discount", F.greatest(F.least(F.try_divide(once, once + 2 * twice), highest), lowest))
-        .withColumn("needed", F.sum("grams").over(level.orderBy(F.desc("magnitude"))))
-        .where(F.col("needed") <= room)
-        .select("model", "length", "magnitude", "discount")
-    )
+def joined_bits(wanted: DataFrame, grams: DataFrame, models: Sequence[str], order: int) -> DataFrame:
+    """Each longest ``gram`` of ``wanted`` with the ``bits`` that its last character costs in each of ``models``.
+
+    This interpolates as :class:`CharacterModel` does, but by joins with the ``grams`` of :func:`estimate`.
+    N-grams that share a context or a shorter ending differ in one character, so no key of a join is hot.
+    """
+
+    def by_model(rows: DataFrame, key: str) -> DataFrame:
+        masses = F.map_from_entries(F.collect_list(F.struct("model", "mass")))
+        return rows.groupBy(key).agg(masses.alias(f"{key}_masses"))
+
+    def interpolate(model: Column, shorter: Column) -> Column:
+        own, all_seen = (F.coalesce(F.try_element_at(f"{key}_masses", model), F.lit(0)) for key in ("gram", "context"))
+        return own + (1 - all_seen) * shorter
+
+    uniform = [(b"", [1 / _ALL_CHARACTERS] * len(models))]
+    known = local_frame(wanted.sparkSession, uniform, "gram binary, probabilities array<double>")
+    for length in range(1, order + 1):
+        level = grams.where(F.length("gram") == CHAR_BYTES * length)
+        contexts = level.groupBy("model", _context().alias("context")).agg(F.sum("mass").alias("mass"))
+        known = (
+            wanted.select(_last(length).alias("gram"))
+            .distinct()
+            .join(by_model(level, "gram"), "gram", "left")
+            .withColumns({"context": _context(), "ending": F.substr("gram", F.lit(CHAR_BYTES + 1))})
+            .join(by_model(contexts, "context"), "context", "left")
+            .join(known.toDF("ending", "shorter"), "ending")
+            .select("gram", F.zip_with(F.lit(list(models)), "shorter", interpolate).alias("probabilities"))
+        )
+    return known.select("gram", F.transform("probabilities", lambda probability: -F.log2(probability)).alias("bits"))
+
+
+def _last(characters: int) -> Column:
+    return F.substr("gram", F.lit(-CHAR_BYTES * characters))
+
+
+def _context() -> Column:
+    return F.substr("gram", F.lit(1), F.length("gram") - CHAR_BYTES)
 
 
 def _hashes_by_order(columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

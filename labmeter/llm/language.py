@@ -8,63 +8,63 @@ in a language that was not learned.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.functions.columns import ColumnLike
 from labmeter.llm.batches import limit_batch_bytes
 from labmeter.llm.documents import valid_text
-from labmeter.llm.kneser_ney import CharacterModel, WindowGrams, count_grams, estimate, window_grams
+from labmeter.llm.entropy import LETTER, StoredModels
+from labmeter.llm.kneser_ney import count_grams, estimate
+from labmeter.storage.scratch import local_frame, materialize
 
 UNDETERMINED = "und"
+MAX_SHIPPED = 4_000_000
 
-_LETTER = r"\p{L}"
 _CALIBRATION_FOLDS = 20
 _BINS_PER_BIT = 100
 _INDEPENDENT_GRAMS = 4
 _COUNTS_IN_MEMORY = 1 << 19
-_REMEMBERED_COSTS = 1 << 23
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """For each of the sorted ``languages``, its model and the cross-entropy above which it rejects."""
 
-    order: int
-    languages: tuple[str, ...]
-    models: tuple[CharacterModel, ...]
+    models: StoredModels
     thresholds: tuple[float, ...]
 
+    @property
+    def languages(self) -> tuple[str, ...]:
+        return self.models.names
+
     @classmethod
     def train(
         cls,
         docs: DataFrame,
         order: int = 4,
         rejection_rate: float = 0.005,
-        max_grams: int = 4_000_000,
+        max_shipped: int = MAX_SHIPPED,
         text_col: str = "text",
         lang_col: str = "lang",
     ) -> LanguageIdentifier:
-        """Learn from all rows that have a language and a text with a letter, repeats included.
+        """Learn every n-gram of all rows that have a language and a text with a letter, repeats included.
 
         For calibration, a second set of models leaves out a twentieth of the texts, and each threshold
         is set so that it rejects ``rejection_rate`` of those. A language with too few of them to tell
-        rejects nothing. ``max_grams`` bounds the size of both sets of models together.
+        rejects nothing. ``max_shipped`` bounds the probabilities that a task holds, and changes no result.
         """
         if order < 2:
             raise ValueError("order must be at least 2")
         limit_batch_bytes(docs.sparkSession)
         labelled = (
             docs.select(F.col(lang_col).cast("string").alias("lang"), valid_text(text_col).alias("text"))
-            .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
+            .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
             .withColumn("spare", F.xxhash64("text") % _CALIBRATION_FOLDS == 0)
         )
         sets = F.when(F.col("spare"), F.lit([True])).otherwise(F.lit([True, False]))
@@ -75,98 +75,72 @@ class LanguageIdentifier:
             .agg(F.sum("count").alias("count"))
             .withColumn("model", F.struct("lang", "complete"))
         )
-        grams = estimate(counts, order, max_grams).select("model.*", "gram", "mass").toArrow()
-        complete = cls._uncalibrated(grams.filter(pc.field("complete")), order)
-        limits = cls._uncalibrated(grams.filter(~pc.field("complete")), order)._limits(labelled, rejection_rate)
-        return replace(complete, thresholds=tuple(limits.get(lang, math.inf) for lang in complete.languages))
-
-    def identify(self, text: ColumnLike) -> Column:
-        """A struct of ``lang``, ``score``, ``cross_entropy`` and ``rejected`` for the whole text.
+        grams = materialize(
+            estimate(counts, order).withColumns({"complete": F.col("model.complete"), "model": F.col("model.lang")})
+        )
+        complete, trial = (
+            StoredModels.of(grams.where(chosen).drop("complete"), order, max_shipped)
+            for chosen in ("complete", "NOT complete")
+        )
+        limits = _limits(trial, labelled.where("spare"), rejection_rate)
+        return cls(complete, tuple(limits.get(lang, math.inf) for lang in complete.names))
 
-        ``score`` is a tempered posterior of ``lang`` among the learned languages, and ties go to
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, max_shipped: int = MAX_SHIPPED) -> LanguageIdentifier:
+        order, thresholds = spark.read.parquet(f"{folder}/calibration").first()
+        return cls(StoredModels.of(spark.read.parquet(f"{folder}/grams"), order, max_shipped), tuple(thresholds))
+
+    def save(self, folder: str) -> None:
+        """Store the models in a new ``folder``, from which :meth:`load` applies them to other corpora."""
+        grams, calibration = self.models.grams, [(self.models.order, list(self.thresholds))]
+        grams.write.parquet(f"{folder}/grams")
+        columns = "order int, thresholds array<double>"
+        local_frame(grams.sparkSession, calibration, columns).write.parquet(f"{folder}/calibration")
+
+    def identify(self, docs: DataFrame, keep: Sequence[ColumnLike] = ("doc_id",), text_col: str = "text") -> DataFrame:
+        """For every row, repeated or not, the columns ``keep`` and the ``language`` of its whole text.
+
+        That is a struct of ``lang``, ``score``, ``cross_entropy`` and ``rejected``, and replaces a kept column
+        of its name. ``score`` is a tempered posterior of ``lang`` among the learned languages, and ties go to
         the first of them. A null text, one without a letter, and any text if nothing was learned, is
         ``und`` and rejected, with the score 0 and no cross-entropy.
         """
+        rows = docs.select(F.struct(*keep).alias("row"), valid_text(text_col).alias("text"))
+        identified = F.col("row").withField("language", self._language())
+        return self.models.cross_entropies(rows).select(identified.alias("row")).select("row.*")
 
-        @F.arrow_udf("struct<lang: string, score: double, cross_entropy: double, rejected: boolean>")
-        def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            costs = _Costs(self.models)
-            for texts in batches:
-                yield self._identify(texts.to_pylist(), costs)
-
-        return identify(valid_text(text))
-
-    def _identify(self, texts: list[str], costs: _Costs) -> pa.StructArray:
-        has_letter = regex.compile(_LETTER).search
-        known = np.array([bool(self.models and has_letter(text)) for text in texts], dtype=bool)
-        bits, characters = np.zeros((len(texts), max(len(self.models), 1))), np.zeros((len(texts), 1))
-        for found in window_grams(texts, self.order):
-            window = found.window
-            characters[window.rows, 0] += window.counts
-            for model, cost in enumerate(costs.of(found)):
-                bits[window.rows, model] += window.total_by_row(cost.take(found.sequence))
-
-        best = np.where(known, bits.argmin(axis=1), len(self.models))
-        cross_entropy = (bits / characters).min(axis=1)
+    def _language(self) -> Column:
+        lowest = F.array_min("cross_entropies")
+        best = F.coalesce(F.array_position("cross_entropies", lowest), F.lit(0)).cast("int")
         # N-grams are far from independent, so a long text that mixes two languages must not seem certain.
-        evidence = np.minimum(characters / self.order, _INDEPENDENT_GRAMS)
-        odds = np.exp2((cross_entropy[:, None] - bits / characters) * evidence)
-        columns = {
-            "lang": pa.array([*self.languages, UNDETERMINED]).take(best),
-            "score": pa.array(known / odds.sum(axis=1)),
-            "cross_entropy": pa.array(cross_entropy, mask=~known),
-            "rejected": pa.array(cross_entropy > np.array([*self.thresholds, -math.inf])[best]),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    @classmethod
-    def _uncalibrated(cls, grams: pa.Table, order: int) -> LanguageIdentifier:
-        languages = tuple(sorted(grams["lang"].unique().to_pylist()))
-        models = (CharacterModel.from_table(grams.filter(pc.field("lang") == lang), order) for lang in languages)
-        return cls(order, languages, tuple(models), (math.inf,) * len(languages))
-
-    def _limits(self, labelled: DataFrame, rejection_rate: float) -> dict[str, float]:
-        """Conformal quantiles of the spare texts' cross-entropy, from a histogram per language."""
-        histogram = (
-            labelled.where("spare")
-            .select("lang", F.ceil(self.identify("text")["cross_entropy"] * _BINS_PER_BIT).alias("bin"))
-            .groupBy("lang", "bin")
-            .count()
-            .toArrow()
-            .to_pandas()
+        evidence = F.least(F.col("characters") / self.models.order, F.lit(_INDEPENDENT_GRAMS))
+        odds = F.aggregate(
+            "cross_entropies", F.lit(0.0), lambda total, bits: total + F.pow(2.0, (lowest - bits) * evidence)
+        )
+        return F.struct(
+            F.lit([UNDETERMINED, *self.languages])[best].alias("lang"),
+            F.when(best > 0, 1 / odds).otherwise(0.0).alias("score"),
+            lowest.alias("cross_entropy"),
+            F.coalesce(lowest > F.lit([math.inf, *self.thresholds])[best], F.lit(True)).alias("rejected"),
         )
-        limits = {}
-        for lang, bins in histogram[histogram["lang"].isin(self.languages)].dropna().sort_values("bin").groupby("lang"):
-            covered = bins["bin"][bins["count"].cumsum() >= (bins["count"].sum() + 1) * (1 - rejection_rate)]
-            if len(covered):
-                limits[lang] = covered.iloc[0] / _BINS_PER_BIT
-        return limits
-
-
-class _Costs:
-    """The bits that each model needs for an n-gram's last character, remembered by hash within a task."""
-
-    def __init__(self, models: tuple[CharacterModel, ...]):
-        self.models = models
-        self._forget()
-
-    def of(self, found: WindowGrams) -> np.ndarray:
-        """One row per model, with a column for each of the window's distinct n-grams."""
-        if self.bits.size + len(self.hashes) > _REMEMBERED_COSTS:
-            self._forget()
-        order = np.argsort(found.hashes)
-        hashes = found.hashes[order]
-        places = np.searchsorted(self.hashes, hashes)
-        new = places == np.searchsorted(self.hashes, hashes, side="right")
-        codes = found.codes[order[new]]
-        bits = -np.log2([model.probabilities(codes) for model in self.models])
-        self.hashes = np.insert(self.hashes, places[new], hashes[new])
-        self.bits = np.insert(self.bits, places[new], bits.reshape(len(self.models), len(codes)), axis=1)
-        places[order] = places + np.cumsum(new) - new
-        return self.bits.take(places, axis=1)
-
-    def _forget(self) -> None:
-        self.hashes, self.bits = np.empty(0, dtype=np.uint64), np.empty((len(self.models), 0))
+
+
+def _limits(models: StoredModels, unseen: DataFrame, rejection_rate: float) -> dict[str, float]:
+    """Conformal quantiles of the unseen texts' cross-entropy, from a histogram per language."""
+    histogram = (
+        models.cross_entropies(unseen.select(F.col("lang").alias("row"), "text"))
+        .select(F.col("row").alias("lang"), F.ceil(F.array_min("cross_entropies") * _BINS_PER_BIT).alias("bin"))
+        .groupBy("lang", "bin")
+        .count()
+        .toArrow()
+        .to_pandas()
+    )
+    limits = {}
+    for lang, bins in histogram[histogram["lang"].isin(models.names)].dropna().sort_values("bin").groupby("lang"):
+        covered = bins["bin"][bins["count"].cumsum() >= (bins["count"].sum() + 1) * (1 - rejection_rate)]
+        if len(covered):
+            limits[lang] = float(covered.iloc[0]) / _BINS_PER_BIT
+    return limits
 
 
 def _count(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,12 +94,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language as predicted from its text, and whether it was held out from learning."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
-    identifier = LanguageIdentifier.train(docs.where(~held_out))
-    return (
-        docs.select("doc_id", held_out.alias("held_out"), identifier.identify("text").alias("found"))
-        .select("doc_id", "held_out", "found.*")
-        .withColumnRenamed("lang", "lang_pred")
-    )
+    found = LanguageIdentifier.train(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out.alias("held_out"), "language.*").withColumnRenamed("lang", "lang_pred")
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:

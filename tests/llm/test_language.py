@@ -5,8 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from labmeter.llm import queries
+from labmeter.llm.kneser_ney import CharacterModel
 from labmeter.llm.language import LanguageIdentifier
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -21,7 +23,8 @@ def labelled(spark, rows):
 
 
 def identified(spark, identifier, rows) -> list:
-    return [row[0] for row in documents(spark, rows).select(identifier.identify("text")).collect()]
+    found = identifier.identify(documents(spark, rows).withColumn("place", F.monotonically_increasing_id()), ["place"])
+    return [row.language for row in sorted(found.collect())]
 
 
 def plain_cross_entropy(texts: list[str], text: str, order: int) -> float:
@@ -63,10 +66,24 @@ def test_the_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
     assert found == pytest.approx([plain_cross_entropy(texts, probe, 3) for probe in probes])
 
 
-def test_a_pruned_model_is_small_and_still_sums_to_one(spark):
-    pruned = LanguageIdentifier.train(labelled(spark, [(prose(n), "ka") for n in range(50)]), max_grams=800)
-    (model,) = pruned.models
-    assert 0 < len(model.grams.hashes) <= 400
+@pytest.mark.parametrize("max_shipped", [0, 400])
+def test_models_too_large_to_ship_give_the_same_results(spark, identifier, tmp_path, max_shipped):
+    identifier.save(str(tmp_path))
+    joined = LanguageIdentifier.load(spark, str(tmp_path), max_shipped)
+    assert joined.models.size == identifier.models.size > max_shipped and joined.thresholds == identifier.thresholds
+    rows = [*ODD_ROWS, *[(n, prose(-n, 40, parts)) for n in range(20) for parts in SYLLABLES.values()]]
+    expected = [pytest.approx(tuple(result)) for result in identified(spark, identifier, rows)]
+    assert [tuple(result) for result in identified(spark, joined, rows)] == expected
+
+
+def test_all_columns_can_be_kept(spark, identifier):
+    docs = documents(spark, [(1, "kami", "old")], ", language string")
+    found = identifier.identify(docs, ["*"])
+    assert found.columns == docs.columns and rows_of(found, "text", "language.lang") == [("kami", "ka")]
+
+
+def test_a_model_sums_to_one(identifier):
+    model = CharacterModel.from_table(identifier.models.grams.where("model = 'ka'").toArrow(), order=4)
     grams = np.empty((ALL_CHARACTERS, 4), dtype=np.uint32)
     grams[:, :3], grams[:, 3] = [ord(letter) for letter in " ka"], np.arange(ALL_CHARACTERS)
     assert model.probabilities(grams).sum() == pytest.approx(1)
