@@ -3,7 +3,7 @@
 Each pass merges every node into a connected node of lower random rank and rewrites the edges, which
 shrinks the graph by a steady factor even along a long chain (Bögeholz, Brand and Todor, "In-database
 connected component analysis", ICDE 2020). A task merges all that its own share of the edges connects,
-which saves most of the passes. Edges are never grouped by node, so a hub is spread over all tasks.
+which saves most of the passes. Joins by node are salted, so a hub is spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labmeter.operators.joins import lookup_join
 from labmeter.storage.scratch import materialize
 
 # Arrow batches, of 10,000 edges by default, that a task holds in memory at once.
@@ -45,9 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes have fewer nodes, so resolving from the last one keeps the joins small.
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        resolved = lookup_join(merge, labels.toDF("component", "final"), ["component"], spread_by=["node"], how="left")
+        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -65,7 +65,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     """The distinct edges that remain between merged nodes."""
     for end in "ab":
-        edges = edges.join(merges.toDF(end, f"new_{end}"), end)
+        edges = lookup_join(edges, merges.toDF(end, f"new_{end}"), [end], spread_by=["a", "b"])
     return (
         edges.where(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

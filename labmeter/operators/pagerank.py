@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labmeter.operators.joins import join_summary
+from labmeter.session import shuffle_partitions
 from labmeter.storage.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 7
@@ -18,13 +19,19 @@ def pagerank(edges: DataFrame, graph: str, iterations: int, damping: float) -> D
     of its score along its edges, in proportion to their weights. The rest, or everything if the node
     has no edge, is shared equally among all nodes. Returns ``(graph, node, score)``.
     """
-    moves = materialize(_transitions(edges, graph, damping))
+    # A pool has a move to every node of its graph, so these are salted and its score goes to every salt.
+    salts = shuffle_partitions(edges.sparkSession)
+    salt = F.when(F.isnull("source"), F.pmod(F.hash("target"), F.lit(salts))).otherwise(0)
+    salts_reached = F.explode(F.sequence(F.lit(0), F.when(F.isnull("_node"), salts - 1).otherwise(0)))
+    leaves_from = F.expr(f"`{graph}` = _graph AND source <=> _node AND _salt = _reached")
+
+    moves = materialize(_transitions(edges, graph, damping).withColumn("_salt", salt))
     scores = moves.where(F.isnull("source")).select(graph, "source", F.lit(1.0).alias("score")).distinct()
     # All score begins in the pool, so the first step only deals out the equal starting scores.
     for step in range(1, iterations + 2):
-        held = scores.toDF("_graph", "_node", "score")
+        held = scores.toDF("_graph", "_node", "score").withColumn("_reached", salts_reached)
         scores = (
-            moves.join(held, (F.col(graph) == F.col("_graph")) & F.col("source").eqNullSafe(F.col("_node")))
+            moves.join(held, leaves_from)
             .groupBy(graph, F.col("target").alias("node"))
             .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
         )

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from labmeter import Lab, learning, plans
 from labmeter.operators.bounds import earliest_day_per_key
-from labmeter.operators.joins import join_summary, salted_join
+from labmeter.operators.components import connected_components
+from labmeter.operators.joins import join_summary, lookup_join, salted_join
 from labmeter.sql import statement
+from labmeter.storage.scratch import materialize
 from tests.builders import at, closed, configured, frame, settings_with
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
@@ -128,3 +130,22 @@ def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
         joined = salted_join(rows, lookup, ["key"], spread_by=["id"], how="left")
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
         assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 3_000
+
+
+@pytest.mark.parametrize("threshold, is_broadcast", [("10m", True), ("100", False)])
+def test_a_lookup_is_broadcast_only_within_the_threshold(spark, threshold, is_broadcast):
+    rows = spark.range(300).selectExpr("id % 3 AS key", "id")
+    lookup = materialize(spark.range(2).selectExpr("id AS key", "-id AS value"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = lookup_join(rows, lookup, ["key"], spread_by=["id"], how="left")
+        plan = plan_of(joined)
+        assert ("BroadcastExchange" in plan, "_salt" in plan) == (is_broadcast, not is_broadcast)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+
+
+def test_components_around_hubs_are_found_without_any_broadcast(spark):
+    spokes = spark.range(3, 3_000, numPartitions=4).selectExpr("id AS a", "id % 3 AS b")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        labels = connected_components(spokes).groupBy("component", F.col("node") % 3).count()
+        assert [size for _, _, size in rows_of(labels)] == [1_000] * 3
+        assert labels.select("component").distinct().count() == 3
