@@ -5,6 +5,8 @@ documents a whole number of times, and once more those whose draw is below a thr
 is read from a histogram of words by the leading bits of the draw; only the bucket in which the budget
 runs out is refined by further bits. No document is sorted or shuffled for this, and mixes are nested:
 whatever a smaller budget takes, a larger one takes too.
+
+Sources may be as many as the hosts of a crawl: they never meet in one task.
 """
 
 from __future__ import annotations
@@ -17,27 +19,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmeter.llm.documents import WORD, text_or_empty, whole_row
+from labmeter.operators.joins import lookup_join
 from labmeter.storage.scratch import materialize
 
 _DRAW_BITS = 60
 _BITS_PER_LEVEL = 12
 
-Weights = Callable[[Column], Column]
+# A function that adds a ``weight`` to a table with one row per ``source``.
+Weights = Callable[[DataFrame], DataFrame]
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
     """Weigh sources by name, where ``None`` names the null source. Unlisted sources weigh nothing."""
     named = [F.lit(part) for name, weight in weights.items() if name is not None for part in (name, float(weight))]
     table = F.create_map(*named).cast("map<string, double>")
-    return lambda source: F.when(source.isNull(), weights.get(None)).otherwise(F.try_element_at(table, source))
+    weight = F.when(F.isnull("source"), weights.get(None)).otherwise(F.try_element_at(table, "source"))
+    return lambda sources: sources.withColumn("weight", weight)
 
 
 def cycling_weights(weights: Sequence[float]) -> Weights:
     """Hand ``weights`` out in turn to the sources in code point order, with the null source last."""
 
-    def weigh(source: Column) -> Column:
-        turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+    def weigh(sources: DataFrame) -> DataFrame:
+        in_turn = F.lit([float(weight) for weight in weights])[F.col("turn") % len(weights)]
+        return _with_turns(sources).withColumn("weight", in_turn)
 
     return weigh
 
@@ -69,7 +74,7 @@ def plan_mix(
     and no rows give no rows.
     """
     sizes = _sizes(docs, mix, id_col, text_col, source_col)
-    return sizes.join(_thresholds(sizes, mix), "origin").select(
+    return lookup_join(sizes, _thresholds(sizes, mix), ["origin"], spread_by=["draw"]).select(
         "doc_id",
         "size",
         "source_size",
@@ -85,9 +90,9 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as many times as :func:`plan_mix` says."""
     thresholds = _thresholds(_sizes(docs, mix, id_col, text_col, source_col), mix)
+    drawn = docs.select(_origin(source_col), _draw(id_col, text_col, mix.seed), whole_row())
     return (
-        docs.select(_origin(source_col), _draw(id_col, text_col, mix.seed), whole_row())
-        .join(thresholds, "origin")
+        lookup_join(drawn, thresholds, ["origin"], spread_by=["draw"])
         .select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int"))))
         .select("row.*")
     )
@@ -113,59 +118,76 @@ def _sizes(docs: DataFrame, mix: Mix, id_col: str, text_col: str, source_col: st
     return materialize(docs.select(F.col(id_col).alias("doc_id"), _origin(source_col), size, draw))
 
 
-def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Share the budget by weight, under each source's ceiling. This sees one row per source.
+def _with_turns(sources: DataFrame) -> DataFrame:
+    """Number the sources from 0 as ``turn``: each sorted range numbers its own, after those before it."""
+    order = F.asc_nulls_last("source")
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(sources.repartitionByRange(order).sortWithinPartitions(order).withColumns(places))
+    ranges = placed.groupBy("range").agg(F.count("*").alias("sources"), F.max("place").alias("last"))
+    shift = F.sum("sources").over(Window.orderBy("range")) - 1 - F.col("last")
+    # There is one range per partition, so the broadcast does not grow with the sources.
+    shifts = F.broadcast(ranges.select("range", shift.alias("shift")))
+    return placed.join(shifts, "range").select(*sources.columns, (F.col("place") + F.col("shift")).alias("turn"))
 
-    Sources reach their ceilings in order of ceiling per weight. Holding those before a source at their
-    ceilings leaves some number of words per unit of weight for the rest; the true level is the highest.
-    """
-    weight = F.greatest(F.nanvl(mix.weights(F.col("origin.source")).cast("double"), F.lit(0.0)), F.lit(0.0))
-    ceiling = F.when(F.col("weight") > 0, F.col("source_size") * mix.max_repeats).otherwise(0)
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("ceiling", "weight"), "origin")
-    emptying = Window.orderBy(F.try_divide("ceiling", "weight").desc(), F.desc("origin"))
-    held = F.sum("ceiling").over(filling) - F.col("ceiling")
-    left = F.sum("source_size").over(everything) * float(mix.budget) - held
-    return (
-        sizes.groupBy("origin")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("weight", weight)
-        .withColumn("ceiling", ceiling)
-        .withColumn("level", F.try_divide(left, F.sum("weight").over(emptying)))
-        .withColumn("target", F.least(F.max("level").over(everything) * F.col("weight"), "ceiling"))
-        .select("origin", "source_size", "target")
+
+def _targets(sizes: DataFrame, mix: Mix) -> DataFrame:
+    """Share the budget by weight, under each source's ceiling."""
+    sources = materialize(
+        mix.weights(sizes.groupBy("origin.source").agg(F.sum("size").alias("source_size")))
+        .withColumn("weight", F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0)))
+        .withColumn("ceiling", F.when(F.col("weight") > 0, F.col("source_size") * mix.max_repeats).otherwise(0))
     )
+    target = F.least(_words_per_weight(sources, mix.budget) * F.col("weight"), "ceiling")
+    return sources.select(_origin("source"), "source_size", target.alias("target"))
 
 
-def _thresholds(sizes: DataFrame, mix: Mix) -> DataFrame:
-    """Each source's ``target``, its whole ``passes`` and the ``threshold`` for one more copy.
+def _words_per_weight(sources: DataFrame, budget: float) -> float:
+    """Hold the full sources at their ceilings and share the rest anew, until no further one fills up.
 
-    The tables of sources are stored, so the planner broadcasts them only if they measure small.
+    This is Newton's method on a concave function, so it takes few steps however many sources there are.
+    The weights are added as decimals, whose sum does not depend on the order of the tasks.
     """
+    level = 0.0
+    while True:
+        is_full = F.col("ceiling") <= level * F.col("weight")
+        words, held, weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, F.col("ceiling")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 18)"))),
+        ).first()
+        raised = (words * budget - held) / float(weight) if weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _thresholds(sizes: DataFrame, mix: Mix) -> DataFrame:
+    """Each source's ``target``, its whole ``passes`` and the ``threshold`` for one more copy."""
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = materialize(_targets(sizes, mix).withColumn("passes", passes))
+    targets = _targets(sizes, mix).withColumn("passes", passes)
     wanted = F.col("target") - F.col("passes") * F.col("source_size")
-    unsettled = targets.select("origin", F.lit(0).cast("long").alias("prefix"), wanted.alias("wanted"))
+    unsettled = targets.select("origin", wanted.alias("wanted"))
 
-    settled = []
+    settled, in_question = [], sizes
     for shift in reversed(range(0, _DRAW_BITS, _BITS_PER_LEVEL)):
-        boundaries = materialize(_boundary_buckets(sizes, unsettled, shift))
+        boundaries = materialize(_boundary_buckets(in_question, unsettled, shift))
         nearer_with_it = (2 * F.col("wanted") > F.col("words")).cast("long")
         threshold = (F.col("lowest") + nearer_with_it).alias("threshold")
         settled.append(boundaries.where("lowest = highest").select("origin", threshold))
         unsettled = boundaries.where("lowest < highest").select("origin", "prefix", "wanted")
         if unsettled.isEmpty():
             break
+        prefixed = sizes.withColumn("prefix", F.shiftright("draw", shift))
+        in_question = prefixed.join(unsettled, ["origin", "prefix"], "left_semi")
     return materialize(targets.join(reduce(DataFrame.union, settled), "origin", "left").fillna(0, "threshold"))
 
 
 def _boundary_buckets(sizes: DataFrame, unsettled: DataFrame, shift: int) -> DataFrame:
-    """Split each source's bucket ``prefix``, and find the part in which its ``wanted`` words run out."""
+    """Divide each source's documents into buckets, and find the one in which its ``wanted`` words run out."""
     histogram = (
-        sizes.withColumn("prefix", F.shiftright("draw", shift + _BITS_PER_LEVEL))
-        .join(unsettled, ["origin", "prefix"])
-        .groupBy("origin", "wanted", F.shiftright("draw", shift).alias("prefix"))
+        sizes.groupBy("origin", F.shiftright("draw", shift).alias("prefix"))
         .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+        .join(unsettled.select("origin", "wanted"), "origin")
     )
     before = F.sum("words").over(Window.partitionBy("origin").orderBy("prefix")) - F.col("words")
     return histogram.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= words")

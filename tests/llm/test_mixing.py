@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from labmeter.llm import queries
 from labmeter.llm.mixing import Mix, cycling_weights, mix_sources, named_weights, plan_mix
+from tests.builders import configured
 from tests.compare import rows_of
 from tests.llm.corpus import LONG_TEXT, documents
 
@@ -51,6 +52,25 @@ def test_the_mixed_corpus_repeats_unchanged_rows_as_planned_however_it_is_partit
     assert set(planned.values()) == {0, 1, 2, 3}
 
 
+def test_sources_too_many_to_broadcast_get_the_targets_of_plain_resharing(spark):
+    draw = random.Random(1)
+    sizes = {f"host{number}.example": [int(draw.lognormvariate(1, 1.5))] * 2 for number in range(1_000)}
+    weights = {source: [5, 2, 1][turn % 3] for turn, source in enumerate(sorted(sizes))}
+    expected, excess = dict.fromkeys(sizes, 0.0), sum(map(sum, sizes.values()))
+    while excess > 1e-9:
+        below = [source for source in sizes if expected[source] < 3 * sum(sizes[source])]
+        share, excess = excess / sum(map(weights.get, below)), 0
+        for source in below:
+            offered = expected[source] + share * weights[source]
+            expected[source] = min(offered, 3 * sum(sizes[source]))
+            excess += offered - expected[source]
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        found = by_source(plan_mix(corpus(spark, **sizes), Mix(cycling_weights([5, 2, 1]))))
+    assert {source: target for source, (target, _) in found.items()} == pytest.approx(expected)
+    assert all(abs(target - taken) <= sizes[source][0] / 2 for source, (target, taken) in found.items())
+
+
 def test_odd_rows_have_defined_sizes(spark):
     rows = [(1, None, "empty"), (2, " \n", "empty"), *[(None, "a b\x0bc", "x")] * 2, (3, LONG_TEXT, None)]
     plan = plan_mix(documents(spark, rows, ", source string"), Mix(cycling_weights([1])))
