@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmeter.export.packing import ORDER, ByteCap, Packing, RowBudget
+from labmeter.export.packing import ByteCap, Packing, RowBudget
 from labmeter.functions.csv import EXACT_TIME, csv_record, record_bytes, write_options
 from labmeter.session import shuffle_partitions
 from labmeter.sources.csv import read_written_csv
@@ -50,10 +50,13 @@ def write_chunks(
     spark, files = rows.sparkSession, f"{folder}/files"
     columns = rows.drop("series").columns
     placed = packing.pack(rows, csv_record(columns, time_format))
+    # Hashes do not compress, so the sort keys are computed anew after the shuffle instead of being carried.
+    order = {f"_order{place}": key for place, key in enumerate(packing.order(rows.columns))}
     lines = (
         placed.repartition(shuffle_partitions(spark), "series", "chunk")
+        .withColumns(order)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
-        .sortWithinPartitions("series", "chunk", *ORDER)
+        .sortWithinPartitions("series", "chunk", *order)
         .select(*columns, "series", "chunk")
     )
     options = {**write_options(time_format), "header": True, "maxRecordsPerFile": 0}

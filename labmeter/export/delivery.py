@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import json
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 REPLY_COLUMNS = "sent_at timestamp_ntz, body string, error string"
 
+# Spark's default Arrow batch of 10,000 rows then holds about 5 MB.
+_PIECE_BYTES = 512
+
 
 class Upload(NamedTuple):
     """One payload for the destination.
@@ -45,25 +50,47 @@ def deliver(uploads: DataFrame, destination: Destination) -> DataFrame:
 
     If the destination raises, ``body`` is null, ``error`` says why, and the other uploads go ahead.
     Every action on the result sends again, so store it once and go on from the stored rows.
+
+    Payloads reach Python in small pieces, so a worker holds only the one that it is sending, and that once.
     """
 
     def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reply_fields = [("sent_at", pa.timestamp("us")), ("body", pa.string()), ("error", pa.string())]
+        received = io.BytesIO()
         for batch in batches:
-            described = batch.drop_columns(["payload"])
-            receipts = [
-                details | _attempt(destination, Upload(details["upload_id"], payload.as_py(), dict(details)))
-                for details, payload in zip(described.to_pylist(), batch["payload"])
-            ]
-            yield pa.RecordBatch.from_pylist(receipts, pa.schema([*described.schema, *reply_fields]))
+            receipts = []
+            for details, piece in zip(batch["details"].to_pylist(), batch["piece"]):
+                received.write(piece.as_py() or b"")
+                if details is not None:
+                    receipts.append(_attempt(destination, received.getvalue() if piece.is_valid else None, details))
+                    received = io.BytesIO()
+            yield pa.RecordBatch.from_pylist(receipts, pa.schema([*batch["details"].type, *reply_fields]))
 
     schema = StructType([*uploads.drop("payload").schema, *StructType.fromDDL(REPLY_COLUMNS)])
-    return uploads.mapInArrow(send_all, schema)
+    return _in_pieces(uploads).mapInArrow(send_all, schema)
+
+
+def _in_pieces(uploads: DataFrame) -> DataFrame:
+    """Each payload as consecutive rows of one ``piece``. The last carries the other columns as ``details``."""
+    last = F.greatest(F.ceil(F.octet_length("payload") / _PIECE_BYTES).cast("int") - 1, F.lit(0))
+
+    def cut(payload: Column) -> Column:
+        places = F.sequence(F.lit(0), "last")
+        return F.transform(places, lambda place: F.substring(payload, place * _PIECE_BYTES + 1, _PIECE_BYTES))
+
+    # As an argument the payload is read once; as a column it would be copied whole for every piece.
+    pieces = F.transform(F.array("payload"), cut)[0]
+    return (
+        uploads.select(F.struct(uploads.drop("payload").columns).alias("details"), "payload", last.alias("last"))
+        .select("details", "last", F.posexplode(pieces).alias("place", "piece"))
+        .select(F.when(F.col("place") == F.col("last"), F.col("details")).alias("details"), "piece")
+    )
 
 
-def _attempt(destination: Destination, upload: Upload) -> dict[str, Any]:
+def _attempt(destination: Destination, payload: bytes | None, details: dict[str, Any]) -> dict[str, Any]:
+    upload = Upload(details["upload_id"], payload, dict(details))
     sent_at = datetime.now(timezone.utc).replace(tzinfo=None)
     try:
-        return {"sent_at": sent_at, "body": destination(upload)}
+        return details | {"sent_at": sent_at, "body": destination(upload)}
     except Exception as error:
-        return {"sent_at": sent_at, "error": repr(error)}
+        return details | {"sent_at": sent_at, "error": repr(error)}

@@ -4,11 +4,14 @@ The records of a series are laid end to end by a running sum of their weights, a
 the chunk in whose stretch it starts. The same records always give the same chunks, however the input is
 partitioned, so a chunk that is sent again has the same content. Series, which are as many as the
 tenants, are measured once, and only those that need several chunks pay for the running sum.
+
+That sum runs over the sort keys alone. It yields the key at which each chunk ends, one per file like the
+bounds of a range partitioning, and every record finds its chunk among those without being shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +21,12 @@ from labmeter.functions.clock import micros
 from labmeter.functions.csv import record_bytes
 from labmeter.functions.numbers import ceil_div, default_zero, div
 from labmeter.operators.running import running, up_to
-from labmeter.operators.slicing import Slicing
+from labmeter.operators.slicing import Slicing, with_bounds_below
 from labmeter.settings import ASSUMED_ROW_BYTES, CHUNK_BUDGET_BYTES, MAX_CHUNK_BYTES
 from labmeter.storage.scratch import local_frame, materialize
 
-# The columns that order the records within a chunk.
-ORDER = ["_position", "_hash"]
-
+# The columns that order the records of a series.
+_KEY = ["_position", "_hash", "_id"]
 _POSITIONS = 2**62
 _SPREAD = 2**10
 
@@ -44,7 +46,7 @@ class ByteCap:
     max_bytes: int = MAX_CHUNK_BYTES
 
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
-        """Add each row's ``chunk`` in its ``series``, its ``_copies`` there, and the columns of ``ORDER``."""
+        """Add each row's ``chunk`` in its ``series``, and its ``_copies`` there."""
         records = _staged(rows, _bytes=record_bytes(record))
         series = self._measure_series(records).collect()
         if (longest := max((row["_longest"] for row in series), default=0)) > self.max_bytes:
@@ -59,6 +61,11 @@ class ByteCap:
             lambda _: Slicing.even(rows.sparkSession, "true", -_POSITIONS, _POSITIONS),
         )
 
+    def order(self, columns: Sequence[str]) -> list[Column]:
+        """What sorts the records within a chunk, computed from the ``columns`` of the rows that were packed."""
+        digest = F.xxhash64(*columns)
+        return [F.pmod(digest, F.lit(_POSITIONS)), digest]
+
     def _is_large(self) -> Column:
         return F.col("_bytes") * 2 > self.max_bytes
 
@@ -95,19 +102,24 @@ class RowBudget:
 
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
         """Like :meth:`ByteCap.pack`, but the text of a record plays no part."""
-        records = _staged(rows).withColumn("_position", self._position())
+        records = _staged(rows).withColumn("_position", self._position(F.col("_hash")))
         split = records.groupBy("series").count().where(F.col("count") > self.rows_per_chunk).collect()
         stretches = {row["series"]: self.rows_per_chunk for row in split}
         return _place(records, stretches, F.lit(1), lambda some: Slicing.measure(some, ["series"], "_position"))
 
-    def _position(self) -> Column:
+    def order(self, columns: Sequence[str]) -> list[Column]:
+        """Like :meth:`ByteCap.order`, but by time first."""
+        digest = F.xxhash64(*columns)
+        return [self._position(digest), digest]
+
+    def _position(self, digest: Column) -> Column:
         """The time, with the records of one microsecond spread out so that slices can part them.
 
         Times too far from 1970 to leave room for that in a bigint keep their order and are not spread.
         """
         time, limit = default_zero(micros(self.time)), _POSITIONS // _SPREAD
         near = F.least(F.greatest(time, F.lit(-limit)), F.lit(limit))
-        return near * _SPREAD + F.when(F.abs(time) < limit, F.pmod("_hash", _SPREAD)).otherwise(time - near)
+        return near * _SPREAD + F.when(F.abs(time) < limit, F.pmod(digest, _SPREAD)).otherwise(time - near)
 
 
 Packing = ByteCap | RowBudget
@@ -123,25 +135,44 @@ def _place(
     records: DataFrame, stretches: Mapping[str, int], weight: Column, slicing: Callable[[DataFrame], Slicing]
 ) -> DataFrame:
     """Lay out the series that have a stretch. Any other series is one chunk."""
-    whole = records.where(~F.col("series").isin(*stretches))
-    placed = whole.withColumns({"chunk": F.lit(1).cast("long"), "_copies": F.lit(1).cast("long")})
+    spark, one = records.sparkSession, F.lit(1).cast("long")
+    placed = records.where(~F.col("series").isin(*stretches)).withColumns({"chunk": one, "_copies": one})
     if not stretches:
         return placed
     split = records.where(F.col("series").isin(*stretches))
-    lengths = local_frame(records.sparkSession, stretches.items(), "series string, _stretch bigint")
-    weighed = _with_copies(split).join(lengths, "series").withColumn("_weight", weight)
-    return placed.union(_lay_out(weighed, slicing(split)).select(placed.columns))
-
-
-def _with_copies(records: DataFrame) -> DataFrame:
-    """Fold a record into one row with its ``_copies`` if there are too many of them for one task."""
-    repeated = Slicing.measure(records, ["_hash"], "_hash").is_hot()
-    folded = (
-        records.where(repeated)
-        .groupBy(records.drop("_id").columns)
-        .agg(F.min("_id").alias("_id"), F.count("*").alias("_copies"))
+    repeated = Slicing.measure(split, ["_hash"], "_hash").is_hot()
+    single, folded = split.where(~repeated).withColumn("_copies", one), _folded(split.where(repeated))
+
+    lengths = local_frame(spark, stretches.items(), "series string, _stretch bigint")
+    weighed = single.unionByName(folded).join(F.broadcast(lengths), "series")
+    keys = weighed.select("series", *_KEY, "_copies", "_stretch", weight.alias("_weight"))
+    is_last = F.col("_end") >= F.col("chunk") * F.col("_stretch")
+    marks = (
+        _lay_out(keys, slicing(split))
+        .select("series", *_KEY, "chunk", "_copies", is_last.alias("is_last"), repeated.alias("is_folded"))
+        .where("is_last OR is_folded")
+        .collect()
     )
-    return records.where(~repeated).withColumn("_copies", F.lit(1)).unionByName(folded)
+    lasts = [tuple(mark[name] for name in ["series", *_KEY]) for mark in marks if mark.is_last]
+    shares = [(mark["_id"], mark["chunk"], mark["_copies"]) for mark in marks if mark.is_folded]
+    shared = folded.drop("_copies").join(local_frame(spark, shares, "_id bigint, chunk bigint, _copies bigint"), "_id")
+    return placed.unionByName(_with_chunk(single, lasts)).unionByName(shared)
+
+
+def _folded(records: DataFrame) -> DataFrame:
+    """One row with its ``_copies`` for each record, of which there would be too many for one task."""
+    return records.groupBy(records.drop("_id").columns).agg(F.min("_id").alias("_id"), F.count("*").alias("_copies"))
+
+
+def _with_chunk(records: DataFrame, lasts: Iterable[tuple]) -> DataFrame:
+    """Add each record's ``chunk``, given the series and key of every record that completes one."""
+    earlier, bounds = {}, []
+    for series, *key in sorted(lasts):
+        # The count of the bounds of earlier series also serves as a number for this one.
+        bounds.append((earlier.setdefault(series, len(bounds)), *key))
+    numbers = local_frame(records.sparkSession, earlier.items(), "series string, _earlier bigint")
+    found = with_bounds_below(records.join(F.broadcast(numbers), "series"), ["_earlier", *_KEY], bounds)
+    return found.withColumn("chunk", F.col("_below") - F.col("_earlier") + 1).drop("_below", "_earlier")
 
 
 def _lay_out(records: DataFrame, slicing: Slicing) -> DataFrame:

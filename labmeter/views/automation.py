@@ -13,6 +13,7 @@ from labmeter.functions.columns import is_true
 from labmeter.functions.csv import split_record, unquoted
 from labmeter.functions.numbers import default_zero
 from labmeter.operators.joins import join_summary
+from labmeter.session import shuffle_partitions
 
 COUNTS = ["executions", "passed", "failed", "duration_millis"]
 FIELDS = ["tenant", "project", *COUNTS]
@@ -37,7 +38,8 @@ def stats_lines(downloads: DataFrame) -> DataFrame:
     """
     places = {name: F.array_position("header", name).cast("int") for name in FIELDS}
     # Text compresses so well that one input split can hold far more parsing than a task should do.
-    spread = downloads.repartition("download_id")
+    # Without a stated number of partitions, Spark would merge them again by their compressed size.
+    spread = downloads.repartition(shuffle_partitions(downloads.sparkSession), "download_id")
     files = _with_header(spread).where(_is_readable()).withColumns({**places, "width": F.size("header")})
     lines = (
         files.select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))

@@ -5,18 +5,21 @@ from __future__ import annotations
 import csv
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from labmeter import Lab
 from labmeter.export.chunks import chunk_by_bytes, chunk_by_rows, write_chunks
 from labmeter.export.packing import ByteCap, RecordTooLarge, RowBudget
 from labmeter.views.events import valid_sessions
 from tests.builders import at, closed, lab_of
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 
 CAP = 100
 
@@ -86,6 +89,43 @@ def test_the_same_records_give_the_same_files(spark, tmp_path):
     assert contents[0] == contents[1]
 
 
+@pytest.mark.parametrize("packing", [ByteCap(CAP), RowBudget(12 * 725)])
+def test_records_find_their_chunks_without_being_shuffled(spark, packing):
+    rows = [(series, at(minute), f"{minute:09d}") for series in "ab" for minute in range(25)]
+    frame = spark.createDataFrame(rows, "series string, event_time timestamp_ntz, text string")
+    placed = packing.pack(frame, F.col("text"))
+    assert "Exchange hashpartitioning" not in plan_of(placed)
+    found = rows_of(placed, *frame.columns, "chunk")
+    assert [row[:3] for row in found] == rows
+    assert {(row[0], row[3]) for row in found} == {(series, chunk) for series in "ab" for chunk in (1, 2, 3)}
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_a_much_repeated_record_fills_chunks_between_its_neighbours(spark, tmp_path):
+    minutes = [*range(7), *[7] * 26, *range(8, 15)]
+    lab = lab_of(spark, device_events=[closed(at(minute)) for minute in minutes])
+    manifest = chunk_by_rows(spark, lab, str(tmp_path), budget_bytes=12 * 725)
+    assert rows_of(manifest, "chunk", "records", "first_time", "last_time") == [
+        (number + 1, 10, at(minutes[10 * number]), at(minutes[10 * number + 9])) for number in range(4)
+    ]
+    assert [len(file.read_text().splitlines()) for file in files_in(tmp_path).values()] == [11] * 4
+
+
+@pytest.mark.parametrize("job, limit", [(chunk_by_bytes, 1_000), (chunk_by_rows, 12 * 725)])
+def test_writing_shuffles_the_records_once_and_without_their_sort_keys(spark, tmp_path, monkeypatch, job, limit):
+    plans, write = [], DataFrameWriter.csv
+
+    def explain_and_write(writer: DataFrameWriter, path: str):
+        plans.append(plan_of(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", explain_and_write)
+    job(spark, lab_of(spark, device_events=[closed(at(minute)) for minute in range(30)]), str(tmp_path), limit)
+    (shuffle,) = [step for plan in plans for step in plan.split("\n\n") if ") Exchange" in step]
+    assert len(files_in(tmp_path)) > 1
+    assert "event_data" in shuffle and not re.search(r"\b_(hash|position|id|order)", shuffle)
+
+
 def test_the_audit_log_is_written_exactly(spark, messy, tmp_path):
     found = rows_of(chunk_by_bytes(spark, messy, str(tmp_path), max_bytes=20_000))
     events = Lab.open(spark, messy).device_events.drop("received_at")

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
+import tracemalloc
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from labmeter import plans
 from labmeter.export.dates import SyncDates, advance_sync_dates
-from labmeter.export.delivery import Destination, Upload
+from labmeter.export.delivery import Destination, Upload, deliver
 from labmeter.export.feed import FeedExport
 from labmeter.export.packing import ByteCap
 from labmeter.export.relay import relay_downloads
 from labmeter.plans.feed.rows import FEED_COLUMNS
-from tests.builders import HOST, at, closed, download, frame, lab_of, settings_with, tenant
+from tests.builders import HOST, at, closed, configured, download, frame, lab_of, settings_with, tenant
 from tests.compare import rows_of
 
 JANUARY, MARCH, APRIL = date(2024, 1, 1), date(2024, 3, 1), date(2024, 4, 1)
@@ -157,6 +161,31 @@ def test_the_relay_sends_files_with_records_unchanged_until_they_are_accepted(sp
     assert list(received(tmp_path / "second")) == ["automation_1"]
 
 
+def test_payloads_of_any_length_arrive_whole_with_their_own_details(spark):
+    payloads = {str(size): random.Random(size).randbytes(size) for size in (0, 1, 511, 512, 513, 1_024, 5_000)}
+    rows = [*payloads.items(), ("missing", None)]
+    uploads = spark.createDataFrame(rows, "upload_id string, payload binary").coalesce(1)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        replies = rows_of(deliver(uploads, lambda upload: repr(tuple(upload))), "upload_id", "body")
+    assert replies == sorted((name, repr((name, payload, {"upload_id": name}))) for name, payload in rows)
+
+
+def test_a_worker_holds_one_payload_at_a_time_and_that_once(spark):
+    size = 70_000_000
+
+    def report_memory(upload: Upload) -> str:
+        peak = tracemalloc.get_traced_memory()[1] + pa.total_allocated_bytes()
+        (tracemalloc.stop if upload.id == "2" else tracemalloc.start)()
+        return f"{peak} {hashlib.sha256(upload.payload).hexdigest()}"
+
+    uploads = spark.range(3, numPartitions=1).selectExpr(
+        "string(id) AS upload_id", f"binary(repeat(string(id), {size})) AS payload"
+    )
+    peaks, digests = zip(*(body.split() for _, body in rows_of(deliver(uploads, report_memory), "upload_id", "body")))
+    assert digests == tuple(hashlib.sha256(digit * size).hexdigest() for digit in (b"0", b"1", b"2"))
+    assert size <= int(peaks[-1]) < 1.5 * size
+
+
 def test_a_task_that_dies_while_sending_leaves_one_receipt_per_upload(spark, tmp_path):
     def die_at_first(upload: Upload) -> str:
         if TaskContext.get().attemptNumber() == 0:

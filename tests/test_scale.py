@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import shutil
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -15,7 +16,8 @@ from labmeter.operators.components import connected_components
 from labmeter.operators.joins import join_summary, lookup_join, salted_join
 from labmeter.sql import statement
 from labmeter.storage.scratch import materialize
-from tests.builders import at, closed, configured, frame, settings_with
+from labmeter.views.automation import download_totals
+from tests.builders import at, closed, configured, download, frame, settings_with
 from tests.compare import assert_matches_sql, plan_of, rows_of
 
 # The registry is numbered in one task, and the heavy hitters are a summary of fixed size.
@@ -104,6 +106,13 @@ def test_the_size_estimate_shuffles_no_session(spark, messy):
     assert not any("duration_hours" in step for step in steps if ") Exchange" in step)
 
 
+def test_downloads_that_compress_well_are_not_totalled_in_one_task(spark):
+    lines = ["tenant,project,executions,passed,failed,duration_millis", *(f"t{n},p,3,2,1,9" for n in range(20))]
+    downloads = frame(spark, "automation_downloads", [download(n, "\n".join(lines)) for n in range(200)])
+    per_task = Counter(rows_of(download_totals(downloads).select(F.spark_partition_id())))
+    assert per_task.total() == 4_000 and max(per_task.values()) < 1_000
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
     with configured(spark, _SMALL_CLUSTER):
