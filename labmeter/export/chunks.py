@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmeter.export.packing import ByteCap, Packing, RowBudget
 from labmeter.functions.csv import EXACT_TIME, csv_record, record_bytes, write_options
+from labmeter.functions.numbers import div
 from labmeter.session import shuffle_partitions
 from labmeter.sources.csv import read_written_csv
 from labmeter.sources.lab import Lab, Source
-from labmeter.storage.scratch import scratch_folder, store
+from labmeter.storage.scratch import local_frame, materialize, scratch_folder, store
 from labmeter.storage.tables import empty_frame
 from labmeter.views.events import valid_sessions
 
 # The default size for dumps of the audit log. Pass a larger one for a large log, to keep the files few.
 _SMALL_CHUNK_BYTES = 1_000_000
+# The most CSV that one task writes, unless a single file is larger. Sorting it takes about twice that memory.
+_TASK_BYTES = 240_000_000
 
 
 @dataclass(frozen=True)
@@ -50,10 +55,11 @@ def write_chunks(
     spark, files = rows.sparkSession, f"{folder}/files"
     columns = rows.drop("series").columns
     placed = packing.pack(rows, csv_record(columns, time_format))
+    counts = materialize(placed.groupBy("series", "chunk").agg(F.sum("_copies").alias("records"), *summaries))
     # Hashes do not compress, so the sort keys are computed anew after the shuffle instead of being carried.
     order = {f"_order{place}": key for place, key in enumerate(packing.order(rows.columns))}
     lines = (
-        placed.repartition(shuffle_partitions(spark), "series", "chunk")
+        _dealt_to_writers(placed, counts, packing.chunk_bytes)
         .withColumns(order)
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int"))))
         .sortWithinPartitions("series", "chunk", *order)
@@ -66,11 +72,24 @@ def write_chunks(
     sizes = _files(spark, folder).selectExpr(
         "series", "chunk", "path", f"length - {header_bytes} AS record_bytes", "length AS file_bytes"
     )
-    counts = placed.groupBy("series", "chunk").agg(F.sum("_copies").alias("records"), *summaries)
     manifest = store(counts.join(sizes, ["series", "chunk"], "left"), f"{folder}/manifest")
     return Chunks(manifest, read_written_csv(spark, files, lines.schema, time_format))
 
 
+def _dealt_to_writers(placed: DataFrame, files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Give every task a run of consecutive ``files``, short enough to be sorted without spilling.
+
+    More data makes more tasks, not larger ones. Neighbouring files hold similar rows, which compress well together.
+    """
+    spark, per_series = placed.sparkSession, dict(sorted(files.groupBy("series").count().collect()))
+    total = sum(per_series.values())
+    run = max(1, min(_TASK_BYTES // chunk_bytes, math.ceil(total / shuffle_partitions(spark))))
+    firsts = zip(per_series, accumulate(per_series.values(), initial=0))
+    numbered = placed.join(F.broadcast(local_frame(spark, firsts, "series string, _first bigint")), "series")
+    task = div(F.col("_first") + F.col("chunk") - 1, run).cast("int")
+    return numbered.repartitionById(max(1, math.ceil(total / run)), task)
+
+
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The ``records`` of each ``series`` and ``chunk`` that was written to ``folder``."""
     counts = spark.read.schema("series string, chunk bigint, records bigint").parquet(f"{folder}/manifest")

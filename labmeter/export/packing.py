@@ -45,6 +45,11 @@ class ByteCap:
 
     max_bytes: int = MAX_CHUNK_BYTES
 
+    @property
+    def chunk_bytes(self) -> int:
+        """The size to expect of a full chunk."""
+        return self.max_bytes
+
     def pack(self, rows: DataFrame, record: Column) -> DataFrame:
         """Add each row's ``chunk`` in its ``series``, and its ``_copies`` there."""
         records = _staged(rows, _bytes=record_bytes(record))
@@ -95,6 +100,11 @@ class RowBudget:
         if self.rows_per_chunk < 1:
             raise ValueError(f"{self.budget_bytes} bytes leave no room for a row of {self.row_bytes}")
 
+    @property
+    def chunk_bytes(self) -> int:
+        """The size to expect of a full chunk."""
+        return self.budget_bytes
+
     @property
     def rows_per_chunk(self) -> int:
         """The lines that the budget allows, less the header and one to spare."""

@@ -18,7 +18,7 @@ from labmeter import Lab
 from labmeter.export.chunks import chunk_by_bytes, chunk_by_rows, write_chunks
 from labmeter.export.packing import ByteCap, RecordTooLarge, RowBudget
 from labmeter.views.events import valid_sessions
-from tests.builders import at, closed, lab_of
+from tests.builders import at, closed, configured, lab_of
 from tests.compare import plan_of, rows_of
 
 CAP = 100
@@ -126,6 +126,16 @@ def test_writing_shuffles_the_records_once_and_without_their_sort_keys(spark, tm
     assert "event_data" in shuffle and not re.search(r"\b_(hash|position|id|order)", shuffle)
 
 
+@pytest.mark.parametrize("partitions, most", [(1, 3), (12, 2)])
+def test_a_task_writes_a_few_consecutive_files_however_many_there_are(spark, tmp_path, partitions, most):
+    rows = [(series, at(minute)) for series in "ab" for minute in range(24)]
+    frame = spark.createDataFrame(rows, "series string, event_time timestamp_ntz")
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        write_chunks(frame, str(tmp_path), RowBudget(80_000_000, row_bytes=20_000_000))
+    writers = [int(file.name.split("-")[1]) for _, file in sorted(files_in(tmp_path).items())]
+    assert writers == [place // most for place in range(24)]
+
+
 def test_the_audit_log_is_written_exactly(spark, messy, tmp_path):
     found = rows_of(chunk_by_bytes(spark, messy, str(tmp_path), max_bytes=20_000))
     events = Lab.open(spark, messy).device_events.drop("received_at")
