@@ -18,6 +18,7 @@ _DEFAULT_HOT_KEY_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 1_000
 _SLICES_PER_PARTITION = 8
 _POSITIONS_PER_SLICE = 20
+_LEAST_BIGINT = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -98,11 +99,14 @@ def with_bounds_below(rows: DataFrame, keys: Sequence[str], bounds: Sequence[tup
     """Add ``_below``: how many of the sorted ``bounds`` are less than the row's bigint ``keys``.
 
     This is a bisection like that of :meth:`Slicing.with_slices`, so never filter on its result either.
+    Keys are compared as hex digits that sort as they do, which makes the bounds of a step one constant array.
     """
-    rows = rows.withColumns({"_below": F.lit(0), "_sought": F.struct(*keys)})
-    for power in reversed(range(len(bounds).bit_length())):
-        midpoints = ", ".join(map(_array, zip(*bounds[2**power - 1 :: 2 ** (power + 1)])))
-        in_upper_half = f"_sought > get(arrays_zip({midpoints}), _below)"
+    digits = [F.lpad(F.hex(F.col(key).bitwiseXOR(_LEAST_BIGINT)), 16, "0") for key in keys]
+    texts = ["".join(f"{part - _LEAST_BIGINT:016X}" for part in bound) for bound in bounds]
+    rows = rows.withColumns({"_below": F.lit(0), "_sought": F.concat(*digits)})
+    for power in reversed(range(len(texts).bit_length())):
+        midpoints = ",".join(texts[2**power - 1 :: 2 ** (power + 1)])
+        in_upper_half = f"_sought > get(split('{midpoints}', ','), _below)"
         rows = rows.withColumn("_below", F.expr(f"2 * _below + if({in_upper_half}, 1, 0)"))
     return rows.drop("_sought")
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import shutil
+from bisect import bisect_left
 from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from labmeter import Lab, learning, plans
 from labmeter.operators.bounds import earliest_day_per_key
 from labmeter.operators.components import connected_components
 from labmeter.operators.joins import join_summary, lookup_join, salted_join
+from labmeter.operators.slicing import with_bounds_below
 from labmeter.sql import statement
 from labmeter.storage.scratch import materialize
 from labmeter.views.automation import download_totals
@@ -113,6 +116,15 @@ def test_downloads_that_compress_well_are_not_totalled_in_one_task(spark):
     assert per_task.total() == 4_000 and max(per_task.values()) < 1_000
 
 
+@pytest.mark.parametrize("step", [1, 3, 100])
+def test_the_search_among_chunk_bounds_builds_no_array_per_row(spark, step):
+    keys = list(product([-(2**63), -17, -1, 0, 9, 10, 16, 2**63 - 1], repeat=2))
+    bounds = keys[1::step]
+    found = with_bounds_below(materialize(spark.createDataFrame(keys, "a bigint, b bigint")), ["a", "b"], bounds)
+    assert not re.search(r"\b(arrays_zip|split|array)\(", plan_of(found))
+    assert rows_of(found) == [(*key, bisect_left(bounds, key)) for key in keys]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_summary(spark):
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")))
     with configured(spark, _SMALL_CLUSTER):
