@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import and_
 
@@ -22,6 +23,8 @@ OK = "ok"
 
 _LINE_END = r"\r?\n"
 _NUMBER = r"\A[0-9]{1,18}\z"
+# The text that one task parses. Its totals take some twenty times as much memory.
+_TASK_BYTES = 8 * 2**20
 
 
 def refused_downloads(downloads: DataFrame) -> DataFrame:
@@ -35,11 +38,13 @@ def stats_lines(downloads: DataFrame) -> DataFrame:
 
     The verdict is the first that fits of ``bad_shape``, ``no_tenant``, ``bad_number`` and ``ok``. Only
     ``ok`` lines carry ``fqdn``, ``project`` and the counts; ``line`` is always the raw text.
+
+    The call measures the text at once, so that more downloads make more tasks and no larger ones.
     """
     places = {name: F.array_position("header", name).cast("int") for name in FIELDS}
     # Text compresses so well that one input split can hold far more parsing than a task should do.
     # Without a stated number of partitions, Spark would merge them again by their compressed size.
-    spread = downloads.repartition(shuffle_partitions(downloads.sparkSession), "download_id")
+    spread = downloads.repartition(_parsing_tasks(downloads), "download_id")
     files = _with_header(spread).where(_is_readable()).withColumns({**places, "width": F.size("header")})
     lines = (
         files.select("*", F.posexplode(F.split("body", _LINE_END)).alias("index", "line"))
@@ -88,6 +93,14 @@ def as_count(total: Column) -> Column:
     return default_zero(total).try_cast("long")
 
 
+def _parsing_tasks(downloads: DataFrame) -> int:
+    fewest = shuffle_partitions(downloads.sparkSession)
+    if downloads.isStreaming:
+        return fewest
+    text_bytes = downloads.agg(default_zero(F.sum(F.octet_length("body")))).first()[0]
+    return max(fewest, math.ceil(text_bytes / _TASK_BYTES))
+
+
 def _with_header(downloads: DataFrame) -> DataFrame:
     first_line = F.split("body", _LINE_END, 2)[0]
     return downloads.withColumn("header", F.transform(split_record(first_line), unquoted))

@@ -116,6 +116,17 @@ def test_downloads_that_compress_well_are_not_totalled_in_one_task(spark):
     assert per_task.total() == 4_000 and max(per_task.values()) < 1_000
 
 
+def test_more_downloads_make_more_tasks_and_no_larger_ones(spark):
+    # A made-up project name pads each file to 100 kB.
+    body = f"tenant,project,executions,passed,failed,duration_millis\nt,{'p' * 100_000},3,2,1,9"
+    one = frame(spark, "automation_downloads", [download(0, body)])
+    for count in (150, 600):
+        downloads = one.withColumn("download_id", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+            per_task = Counter(rows_of(download_totals(downloads).select(F.spark_partition_id())))
+        assert per_task.total() == count and max(per_task.values()) < 110
+
+
 @pytest.mark.parametrize("step", [1, 3, 100])
 def test_the_search_among_chunk_bounds_builds_no_array_per_row(spark, step):
     keys = list(product([-(2**63), -17, -1, 0, 9, 10, 16, 2**63 - 1], repeat=2))
